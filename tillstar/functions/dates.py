@@ -51,3 +51,8 @@ def month_label(month: ColumnOrName) -> Column:
     """A ``month_number`` as yyyy-MM."""
     month = column(month)
     return F.format_string("%04d-%02d", F.floor(month / 12), month % 12 + 1)
+
+
+def shopping_day(day: ColumnOrName = DATE) -> Column:
+    """The day of the month, which captures paydays, or 0 for a sale day such as 11.11."""
+    return F.when(F.day(day) == F.month(day), 0).otherwise(F.day(day))

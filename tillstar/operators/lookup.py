@@ -73,16 +73,18 @@ def lookup(
     )
 
 
-def absent_from(candidates: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The candidates, one per key, whose key a stored table lacks; null equals null.
+def entries_for(wanted: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a table of any size that have one of the keys of the stored table ``wanted``.
 
-    This is the test before an append, where the table is often far larger than the candidates.
-    The table is then scanned for the candidates' keys instead of being shuffled.
+    While ``wanted`` is small, as one batch of a feed is, the table is scanned but not shuffled.
     """
+    return join_null_safe(stored, broadcast_if_small(wanted.select(*keys)), keys, "semi")
+
+
+def absent_from(candidates: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The candidates, one per key, whose key a stored table lacks; null equals null."""
     known = stored.select(*keys)
     if fits_broadcast(known):
         return join_null_safe(candidates, F.broadcast(known), keys, "anti")
     candidates = materialize(candidates, "candidates")
-    if fits_broadcast(candidates):
-        known = join_null_safe(known, F.broadcast(candidates.select(*keys)), keys, "semi")
-    return join_null_safe(candidates, known, keys, "anti")
+    return join_null_safe(candidates, entries_for(candidates, known, keys), keys, "anti")

@@ -26,11 +26,11 @@ def stage(
 ) -> Staged:
     """Write the rows, not yet published. ``label`` divides the accepted ones into parts."""
     is_rejected = F.isnotnull(REJECT_REASON)
-    rows = conformed.withColumn("line_text", F.when(is_rejected, F.col("line_text")))
-    accepted_label = F.lit("accepted") if label is None else label.cast("string")
-    written = destination.write_parts(
-        rows.drop("is_broken"), name, F.when(is_rejected, _REJECTED).otherwise(accepted_label)
-    )
+    rows = conformed.drop("is_broken")
+    if "line_text" in rows.columns:
+        rows = rows.withColumn("line_text", F.when(is_rejected, F.col("line_text")))
+    part = F.when(is_rejected, _REJECTED).otherwise("accepted" if label is None else label)
+    written = destination.write_parts(rows, name, part)
     return Staged(written.without([_REJECTED]), written.only([_REJECTED]))
 
 
