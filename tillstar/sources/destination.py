@@ -35,7 +35,7 @@ class Part(NamedTuple):
 
 @dataclass(frozen=True)
 class Table:
-    """The folders that make up a table, by label: a month, say, or the id of an append."""
+    """The folders that make up a table, each labelled by what it holds or by its own path."""
 
     schema: dict[str, Any]
     file_format: str
@@ -56,8 +56,10 @@ class Table:
         return self.only(sorted(self.parts.keys() - set(labels)))
 
     def plus(self, other: "Table") -> "Table":
-        """Add the parts of ``other`` that hold rows. They replace parts with the same label."""
+        """Add the parts of ``other`` that hold rows. Their labels must be new."""
         filled = {label: part for label, part in other.parts.items() if part.n_rows}
+        if taken := filled.keys() & self.parts.keys():
+            raise ValueError(f"the table already has parts labelled {sorted(taken)}")
         return replace(self, parts=self.parts | filled)
 
     def select(self, *columns: str) -> "Table":
@@ -114,8 +116,7 @@ class Destination:
         """Write rows to a new folder. Readers see them once the table is published."""
         if file_format not in FILE_FORMATS:
             raise ValueError(f"the file format must be one of {FILE_FORMATS}, not {file_format!r}")
-        label = uuid4().hex
-        folder = f"{name}/{label}"
+        folder = f"{name}/{uuid4().hex}"
         written = Observation()
         counted = rows.observe(written, F.count(F.lit(1)).alias("n_rows"))
         if file_format == "csv":
@@ -123,7 +124,7 @@ class Destination:
         else:
             counted.write.parquet(f"{self.root}/{folder}")
         part = Part(folder, written.get["n_rows"])
-        return Table(rows.schema.jsonValue(), file_format, {label: part})
+        return Table(rows.schema.jsonValue(), file_format, {folder: part})
 
     def write_parts(self, rows: DataFrame, name: str, label: Column) -> Table:
         """Write Parquet in one pass, with a part for each label (letters, digits and dashes)."""
@@ -135,14 +136,14 @@ class Destination:
         parts = {part: Part(f"{folder}/part={part}", n_rows) for part, n_rows in sorted(counts)}
         return Table(rows.schema.jsonValue(), "parquet", parts)
 
-    def extended(self, name: str, rows: DataFrame) -> Table:
-        """A Parquet table with rows added in a new part; a new table if the name is unknown."""
-        if name not in self.tables:
-            return self.write(rows, name)
-        table = self.tables[name]
-        if table.file_format != "parquet" or table.columns != rows.columns:
-            raise ConflictError(f"{name} is not a Parquet table of {rows.columns}")
-        return table.plus(self.write(rows, name))
+    def extended(self, name: str, addition: DataFrame | Table) -> Table:
+        """A table with rows or written parts added to it; a new table if the name is unknown."""
+        if isinstance(addition, DataFrame):
+            addition = self.write(addition, name)
+        table = self.tables.get(name, addition.only([]))
+        if (table.file_format, table.columns) != (addition.file_format, addition.columns):
+            raise ConflictError(f"{name} is not a {addition.file_format} table of {addition.columns}")
+        return table.plus(replace(addition, parts={p.folder: p for p in addition.parts.values()}))
 
     def with_parts_replaced(
         self, name: str, old_labels: Iterable[str], rows: DataFrame, label: Column

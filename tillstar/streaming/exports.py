@@ -46,7 +46,7 @@ def start_export_ingest(
             INGESTED: accepted.select("file_name", *TRANSACTION_COLUMNS),
             QUARANTINE: rejected.select("file_name", REJECT_REASON, "line_text"),
         }
-        return {name: published.tables.get(name, new).plus(new) for name, new in arrived.items()}
+        return {name: published.extended(name, new) for name, new in arrived.items()}
 
     lines = export.file_lines(reader.text(folder))
     return publish_batches(lines, destination, "export_ingest", ingest, every)

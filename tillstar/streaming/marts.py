@@ -34,7 +34,7 @@ def start_mart(
         checked = batch.withColumn(REJECT_REASON, F.when(F.isnull(DATE), f"{DATE}:missing"))
         dated, undated = stage(checked, published, "feed")
         tables = grown_mart(positioned(published.read(dated), after), published, mart)
-        return tables | {quarantine: published.tables.get(quarantine, undated).plus(undated)}
+        return tables | {quarantine: published.extended(quarantine, undated)}
 
     arrivals = first_deliveries(feed, "entered_at", *TRANSACTION_COLUMNS)
     return publish_batches(arrivals, destination, f"{mart.name}_mart", append, every)

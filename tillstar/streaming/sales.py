@@ -65,7 +65,7 @@ def start_city_sales(feed: DataFrame, destination: str, every: str | None = None
         cities = published.read_or_empty(CITY_SALES, moves).unionByName(moves).groupBy("city")
         report = cities.agg(*(F.sum(name).alias(name) for name in moves.columns if name != "city"))
         return {
-            VERSIONS: published.tables.get(VERSIONS, changes).plus(changes),
+            VERSIONS: published.extended(VERSIONS, changes),
             CITY_SALES: published.write(report.where("n_transactions > 0"), CITY_SALES),
         }
 
