@@ -31,6 +31,7 @@ MISSING_TOKENS = (
 
 # A bare cast would also take tabs, "1d", "0x1p3" and "Infinity", so the shape is checked first.
 _ID = r"\A *[+-]?[0-9]+ *\z"
+_SHORT_DECIMAL = r"\A[0-9]{1,15}\.[0-9]*\z"
 _NUMBER = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
 
 
@@ -48,5 +49,6 @@ def parse_id(cell: ColumnOrName) -> Column:
 def parse_number(cell: ColumnOrName) -> Column:
     """A finite decimal such as ``12``, ``.5`` or ``1.25E+07``, with optional outer spaces."""
     cell = column(cell)
-    number = F.when(cell.rlike(_NUMBER), cell.try_cast("double"))
-    return F.when(is_finite(number), number)
+    number = cell.try_cast("double")
+    # Nearly all cells are short decimals, which cannot overflow and so are converted only once.
+    return F.when(cell.rlike(_SHORT_DECIMAL) | (cell.rlike(_NUMBER) & is_finite(number)), number)

@@ -9,29 +9,29 @@ from pyspark.sql import functions as F
 
 from tillstar.functions import ColumnOrName, column
 
-# One cell and its comma, starting where the last match ended. Nothing here can backtrack.
-_NEXT_CELL = r'\G("(?:[^"]++|"")*+"|(?!")[^,]*+),'
+# A quoted or a bare cell, and its comma. Nothing here can backtrack, however long the line.
+_CELL = r'("(?:[^"]++|"")*+"|(?!")[^,]*+),'
 
 
 def has_content(line: ColumnOrName) -> Column:
     """Whether the line holds more than spaces and tabs."""
-    return F.btrim(line, F.lit(" \t")) != ""
+    return column(line).rlike(r"[^ \t]")
 
 
 def split_cells(line: ColumnOrName) -> Column:
-    """The cells with their quotes still on; null if a quoted cell is not closed properly."""
+    """The texts of a line's cells; null if a quoted cell does not end at a comma or the end."""
     line = column(line)
-    cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_CELL), 1)
-    covers_line = F.array_join(cells, ",") == line
-    return F.when(~line.contains('"'), F.split(line, ",")).when(covers_line, cells)
-
-
-def unquote(cell: Column) -> Column:
-    """The text of a cell from ``split_cells``."""
-    inner = F.substring(cell, 2, F.length(cell) - 2)
-    return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+    closed = F.concat(line, F.lit(","))
+    unquoted = F.transform(F.regexp_extract_all(closed, F.lit(_CELL), 1), _unquote)
+    is_well_formed = closed.rlike(rf"\A(?:{_CELL})++\z")
+    return F.when(~line.contains('"'), F.split(line, ",")).when(is_well_formed, unquoted)
 
 
 def header_names(line: ColumnOrName) -> Column:
     """The column names in a header, without a byte order mark; null if its quoting is bad."""
-    return F.transform(split_cells(F.regexp_replace(line, r"\A\x{FEFF}", "")), unquote)
+    return split_cells(F.regexp_replace(line, r"\A\x{FEFF}", ""))
+
+
+def _unquote(cell: Column) -> Column:
+    inner = F.substring(cell, 2, F.length(cell) - 2)
+    return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)

@@ -10,7 +10,7 @@ from tillstar.runtime.files import FileSystem
 from tillstar.runtime.scratch import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.tillstar.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
+DEFAULT_BROADCAST_LIMIT = 10 * 1024 * 1024
 
 # With this many of the most frequent keys set apart, no other key has over 1/10,000 of the rows.
 HOT_KEYS = 10_000

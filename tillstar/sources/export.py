@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillstar.errors import MissingInputError
 from tillstar.functions.cells import null_if_missing
-from tillstar.functions.csv_lines import has_content, header_names, split_cells, unquote
+from tillstar.functions.csv_lines import has_content, header_names, split_cells
 from tillstar.operators.lookup import broadcast_if_small
 from tillstar.operators.ordering import with_running_totals
 from tillstar.runtime.files import FileSystem
@@ -95,20 +95,15 @@ def file_headers(lines: DataFrame, file_name: Column) -> DataFrame:
 
 def split_records(lines: DataFrame, *keep: str) -> DataFrame:
     """Cut lines that are joined to their ``file_headers`` into ``is_broken`` and eleven cells."""
-    cut = lines.where(F.col("line_id") != F.col("header_id"))
-    cut = cut.withColumn("cells", split_cells("line_text"))
-    is_whole = F.coalesce(F.array_size("cells") <= F.col("header_width"), F.lit(False))
-    places = F.col("places")
-    quoted = cut.select(
-        *keep,
-        (~is_whole).alias("is_broken"),
-        *(
-            F.when(is_whole, F.get("cells", places[index])).alias(name)
-            for index, name in enumerate(TRANSACTION_COLUMNS)
-        ),
+    fits_header = F.array_size("cells") <= F.col("header_width")
+    in_column_order = F.transform("places", lambda place: null_if_missing(F.get("cells", place)))
+    records = (
+        lines.where(F.col("line_id") != F.col("header_id"))
+        .withColumn("cells", split_cells("line_text"))
+        .select(*keep, F.when(fits_header, in_column_order).alias("cells"))
     )
-    texts = quoted.withColumns({name: unquote(F.col(name)) for name in TRANSACTION_COLUMNS})
-    return texts.withColumns({name: null_if_missing(name) for name in TRANSACTION_COLUMNS})
+    named = (f"cells[{index}] as {name}" for index, name in enumerate(TRANSACTION_COLUMNS))
+    return records.selectExpr(*keep, "cells is null as is_broken", *named)
 
 
 def _numbered_records(lines: DataFrame, file_name: Column, index_in_block: Column) -> DataFrame:
