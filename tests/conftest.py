@@ -60,7 +60,9 @@ def as_if_large(with_settings):
     """Take the paths meant for large data: nothing fits a broadcast, and no partitions merge."""
     with_settings(
         {
-            "spark.tillstar.broadcastLimitBytes": "0",
+            "spark.tillstar.broadcastBytes": "0",
+            "spark.tillstar.singleTaskBytes": "0",
+            "spark.tillstar.hotKeyRows": "20",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }

@@ -11,17 +11,20 @@ from tillstar.operators.lookup import lookup
 from tillstar.operators.quantiles import exact_quantiles
 from tillstar.schema import POSITION
 
-# 2^14 HyperLogLog registers take at most 16 KB and have a standard error of 0.8%.
-REGISTER_BITS = 14
+# 2^13 HyperLogLog registers take at most 8 KB and have a standard error of 1.2%.
+REGISTER_BITS = 13
 ACTIVE_DAYS = 30
 
 PERCENTILES = (25, 50, 75, 90, 99)
-# A percentile's rank is off by at most the number of amounts divided by this.
-PERCENTILE_ACCURACY = 5_000
+# A KLL sketch of this size takes 200 KB, and its ranks are within about 0.04% of all amounts.
+QUANTILE_SKETCH_SIZE = 8_192
 
 # A count from the frequent-items sketch is off by at most 3.5 / this of all rows.
 TRACKED_CUSTOMERS = 10_000
 
+# Large sketches are merged in two steps, so that no task receives one from every input split.
+SPLITS_PER_MERGE = 1_024
+
 
 def customers_by_city_month(transactions: DataFrame) -> DataFrame:
     """Estimated distinct customers per city and month, and per city under the label ``all``."""
@@ -62,11 +65,17 @@ def active_customers(daily_sketches: DataFrame) -> DataFrame:
 def amount_percentiles(transactions: DataFrame) -> DataFrame:
     """Estimated percentiles of the amount per payment method. Each is an amount that occurs."""
     shares = [percent / 100 for percent in PERCENTILES]
-    methods = transactions.where(is_finite()).groupBy("payment_method").agg(
-        F.count("*").alias("n_amounts"),
-        F.percentile_approx(AMOUNT, shares, PERCENTILE_ACCURACY).alias("amounts"),
+    size = QUANTILE_SKETCH_SIZE
+    methods = (
+        transactions.where(is_finite())
+        .withColumn("splits", _group_of_splits())
+        .groupBy("payment_method", "splits")
+        .agg(F.count("*").alias("n"), F.kll_sketch_agg_double(AMOUNT, size).alias("sketch"))
+        .groupBy("payment_method")
+        .agg(F.sum("n").alias("n_amounts"), F.kll_merge_agg_double("sketch", size).alias("sketch"))
     )
-    estimates = methods.select("*", F.posexplode("amounts").alias("index", "approx_amount"))
+    amounts = F.kll_sketch_get_quantile_double("sketch", F.lit(shares))
+    estimates = methods.select("*", F.posexplode(amounts).alias("index", "approx_amount"))
     percent = F.get(F.lit(list(PERCENTILES)), "index").alias("pct")
     return estimates.select("payment_method", percent, "n_amounts", "approx_amount")
 
@@ -77,14 +86,20 @@ def frequent_customers(transactions: DataFrame, share: float = 0.0015) -> DataFr
     Estimates are within 0.035% of all rows. The default therefore finds every account with 0.2%
     and none with under 0.1%.
     """
-    most_that_can_qualify = F.lit(int(2 / share))
-    top = F.call_function(
-        "approx_top_k", F.col("customer_id"), most_that_can_qualify, F.lit(TRACKED_CUSTOMERS)
-    )
-    summary = transactions.where("customer_id is not null").agg(
-        top.alias("top"), F.count("*").alias("n_total")
+    sketch = F.expr(f"approx_top_k_accumulate(customer_id, {TRACKED_CUSTOMERS})")
+    merged = F.expr(f"approx_top_k_combine(sketch, {TRACKED_CUSTOMERS})")
+    summary = (
+        transactions.where("customer_id is not null")
+        .withColumn("splits", _group_of_splits())
+        .groupBy("splits")
+        .agg(F.count("*").alias("n"), sketch.alias("sketch"))
+        # With a grouping key there is no result row, and so no empty merge, if there is no input.
+        .groupBy(F.lit("all"))
+        .agg(F.sum("n").alias("n_total"), merged.alias("sketch"))
     )
-    counted = summary.select(F.inline("top").alias("customer_id", "approx_transactions"), "n_total")
+    most_that_can_qualify = min(int(2 / share), TRACKED_CUSTOMERS)
+    top = F.expr(f"approx_top_k_estimate(sketch, {most_that_can_qualify})")
+    counted = summary.select(F.inline(top).alias("customer_id", "approx_transactions"), "n_total")
     return counted.where(F.col("approx_transactions") >= F.col("n_total") * share)
 
 
@@ -110,6 +125,10 @@ def stratified_sample(
     )
 
 
+def _group_of_splits() -> Column:
+    return F.floor(F.spark_partition_id() / SPLITS_PER_MERGE)
+
+
 def _customer_sketches(transactions: DataFrame, *by: Column) -> DataFrame:
     return (
         transactions.dropna(subset=["customer_id", DATE])

@@ -10,6 +10,7 @@ from tillstar.operators.cooccurrence import count_together
 from tillstar.operators.lookup import lookup
 from tillstar.operators.quantiles import exact_quantiles
 from tillstar.reports.trend import dated_amounts
+from tillstar.runtime.scratch import materialize
 from tillstar.schema import POSITION
 
 
@@ -32,7 +33,7 @@ def best_sellers(transactions: DataFrame, per_city: int = 5) -> DataFrame:
 def outlying_amounts(
     transactions: DataFrame, min_rows: int = 20, spreads: float = 3.0
 ) -> DataFrame:
-    """The transactions more than ``spreads`` interquartile ranges outside their product's quartiles.
+    """The amounts more than ``spreads`` interquartile ranges outside their product's quartiles.
 
     Products with fewer than ``min_rows`` amounts are not judged.
     """
@@ -52,11 +53,12 @@ def outlying_amounts(
 def bought_together(transactions: DataFrame, min_customers: int = 5) -> DataFrame:
     """Pairs of products with enough buyers in common, and their lift over chance. All exact."""
     purchases = transactions.select("customer_id", "product_id").dropna()
-    pairs = count_together(purchases, "customer_id", "product_id")
-    pairs = pairs.toDF("product_a", "product_b", "n_both").where(F.col("n_both") >= min_customers)
-    buyers = purchases.groupBy("product_id").agg(F.count_distinct("customer_id"))
+    counts = count_together(purchases, "customer_id", "product_id")
+    counts = materialize(counts.where(F.col("n_both") >= min_customers), "pairs")
+    pairs = counts.where("item_a < item_b").toDF("product_a", "product_b", "n_both")
+    buyers = counts.where("item_a = item_b").drop("item_b")
     n_customers = purchases.agg(F.count_distinct("customer_id")).scalar()
-    lift = F.col("n_both").cast("double") * n_customers / (F.col("n_a").cast("double") * F.col("n_b"))
+    lift = F.expr("double(n_both)") * n_customers / F.expr("double(n_a) * n_b")
     return (
         pairs.join(buyers.toDF("product_a", "n_a"), "product_a")
         .join(buyers.toDF("product_b", "n_b"), "product_b")

@@ -35,9 +35,10 @@ _SHORT_DECIMAL = r"\A[0-9]{1,15}\.[0-9]*\z"
 _NUMBER = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
 
 
-def null_if_missing(cell: ColumnOrName) -> Column:
-    cell = column(cell)
-    return F.when(~cell.isin(*MISSING_TOKENS), cell)
+def null_if_missing(name: str) -> Column:
+    """The cell in column ``name``, or null if it is one of the ``MISSING_TOKENS``."""
+    tokens = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
+    return F.expr(f"if(`{name}` in ({tokens}), null, `{name}`)")
 
 
 def parse_id(cell: ColumnOrName) -> Column:

@@ -15,23 +15,28 @@ _CELL = r'("(?:[^"]++|"")*+"|(?!")[^,]*+),'
 
 def has_content(line: ColumnOrName) -> Column:
     """Whether the line holds more than spaces and tabs."""
-    return column(line).rlike(r"[^ \t]")
+    line = column(line)
+    # A line that opens with a visible character is settled by its first byte.
+    return (line >= "!") | line.rlike(r"[^ \t]")
 
 
 def split_cells(line: ColumnOrName) -> Column:
-    """The texts of a line's cells; null if a quoted cell does not end at a comma or the end."""
+    """A line's cells, quotes still on; null if a quoted cell does not end at a comma or the end."""
     line = column(line)
     closed = F.concat(line, F.lit(","))
-    unquoted = F.transform(F.regexp_extract_all(closed, F.lit(_CELL), 1), _unquote)
-    is_well_formed = closed.rlike(rf"\A(?:{_CELL})++\z")
-    return F.when(~line.contains('"'), F.split(line, ",")).when(is_well_formed, unquoted)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(
+        closed.rlike(rf"\A(?:{_CELL})++\z"), F.regexp_extract_all(closed, F.lit(_CELL), 1)
+    )
 
 
-def header_names(line: ColumnOrName) -> Column:
-    """The column names in a header, without a byte order mark; null if its quoting is bad."""
-    return split_cells(F.regexp_replace(line, r"\A\x{FEFF}", ""))
+def unquote(name: str) -> Column:
+    """The text of the cell in column ``name``."""
+    cell = f"`{name}`"
+    inner = f"substr({cell}, 2, length({cell}) - 2)"
+    return F.expr(f"""if(startswith({cell}, '"'), replace({inner}, '""', '"'), {cell})""")
 
 
-def _unquote(cell: Column) -> Column:
-    inner = F.substring(cell, 2, F.length(cell) - 2)
-    return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+def header_names(line: ColumnOrName) -> Column:
+    """A header's names without outer quotes or a byte order mark; null if its quoting is bad."""
+    cells = split_cells(F.regexp_replace(line, r"\A\x{FEFF}", ""))
+    return F.transform(cells, lambda cell: F.regexp_replace(cell, r'\A"(.*)"\z', "$1"))

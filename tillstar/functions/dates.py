@@ -24,8 +24,8 @@ def plain_date(text: ColumnOrName = DATE) -> Column:
 
 def loose_date(text: ColumnOrName = DATE) -> Column:
     """A plain date that may have outer spaces and a time or zone, which never moves the day."""
-    day = F.regexp_substr(text, F.lit(rf"\A *{_YEAR_MONTH_DAY}(?=[ T]|\z)"))
-    return day.try_cast("date")
+    text = column(text)
+    return F.when(text.rlike(rf"\A *{_YEAR_MONTH_DAY}(?:[ T]|\z)"), text.try_cast("date"))
 
 
 def lenient_date(

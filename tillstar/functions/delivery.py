@@ -31,10 +31,13 @@ def speed_category(
     The default rules match characters, not numbers, so ``10 hari`` is fast and ``7 hari`` is
     unknown. Published keys depend on that; pass other rules for another reading.
     """
-    lowered = F.lower(column(text).cast("string"))
-    matches = (
-        F.when(reduce(or_, map(lowered.contains, pieces)), category) for category, pieces in rules
-    )
+    text = column(text).cast("string")
+
+    def holds(piece: str) -> Column:
+        # Digits have no case, so most rows are settled without lower-casing anything.
+        return (text if piece.isdigit() else F.lower(text)).contains(piece)
+
+    matches = (F.when(reduce(or_, map(holds, pieces)), category) for category, pieces in rules)
     return F.coalesce(*matches, F.lit(UNKNOWN))
 
 

@@ -1,6 +1,7 @@
 """Sums of money that do not depend on the order or split of the rows, and money formats."""
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ AMOUNT = "total_amount"
 EXACT_TYPE = "decimal(38,4)"
 
 # Amounts of this size are beyond what a double can count in ten-thousandths.
-_OUTSIZE = "1e11"
+_OUTSIZE = 1e11
 
 
 def is_finite(number: ColumnOrName = AMOUNT) -> Column:
@@ -57,8 +58,13 @@ def round_to_cents(number: Column) -> Column:
 def rupiah(amount: ColumnOrName = AMOUNT) -> Column:
     """``Rp12500000.00``: two places, halves away from zero, no exponent; null unless finite."""
     amount = column(amount)
+    cents = F.rint(amount * 100)
+    # Most amounts are whole cents. Those need no rounding, and skip the slow cast to a decimal.
+    is_whole_cents = (F.abs(amount) < _OUTSIZE) & (cents / 100 == amount)
     digits = F.coalesce(
-        amount.try_cast("decimal(38,2)").cast("string"), F.format_string("%.2f", amount)
+        F.when(is_whole_cents, cents.cast("bigint") * F.lit(Decimal("0.01"))).cast("string"),
+        amount.try_cast("decimal(38,2)").cast("string"),
+        F.format_string("%.2f", amount),
     )
     return F.when(is_finite(amount), F.concat(F.lit("Rp"), digits))
 
@@ -71,8 +77,8 @@ def _partial_sums(name: str) -> tuple[str, str]:
     """
     amount = f"`{name}`"
     scaled = f"cast({amount} * 1e4 + sign({amount}) * 5e-1 as bigint)"
-    units = f"if(abs({amount}) < {_OUTSIZE}, {scaled}, null)"
-    is_outsize = f"abs({amount}) >= {_OUTSIZE} and abs({amount}) < double('inf')"
+    units = f"if(abs({amount}) < {_OUTSIZE:e}, {scaled}, null)"
+    is_outsize = f"abs({amount}) >= {_OUTSIZE:e} and abs({amount}) < double('inf')"
     return (
         f"(sum({units} div 10000) + sum({units} % 10000) * 0.0001)",
         f"sum(if({is_outsize}, {amount}, null))",

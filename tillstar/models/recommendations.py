@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.cooccurrence import count_together
 from tillstar.runtime.scratch import materialize
+from tillstar.runtime.tasks import sent_with_tasks
 
 # This many buyers in common are put down to chance; catch-all accounts alone produce them.
 CHANCE_BUYERS = 2
@@ -78,7 +79,7 @@ def _copied(rows: DataFrame, n_copies: int) -> DataFrame:
 def _votes(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """Per product, the products that vote for it and the weight of each vote."""
     pairs = count_together(purchases, "customer_id", "product_id")
-    pairs = pairs.where(F.col("n_both") > CHANCE_BUYERS)
+    pairs = pairs.where(f"item_a < item_b and n_both > {CHANCE_BUYERS}")
     both_ways = F.stack(F.lit(2), "item_a", "item_b", "item_b", "item_a")
     weight = (F.col("n_both") - CHANCE_BUYERS) / (F.col("n_buyers") + IMAGINED_BUYERS)
     return (
@@ -90,6 +91,7 @@ def _votes(purchases: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+@sent_with_tasks
 def _best_in_block(customers: pa.Table, candidates: pa.Table, n_best: int) -> pa.Table:
     """Score every candidate for every customer, and keep each customer's ``n_best``."""
     schema = pa.schema({"customer_id": pa.int64(), "product_id": pa.int64(), "score": pa.float64()})

@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.runtime.tasks import sent_with_tasks
+
 ITEMS_PER_TILE = 2048
 ROWS_PER_SHARD = 4_000_000
 
@@ -20,7 +22,10 @@ ROWS_PER_SHARD = 4_000_000
 def count_together(
     rows: DataFrame, basket: str, item: str, items_per_tile: int = ITEMS_PER_TILE
 ) -> DataFrame:
-    """``n_both`` for each pair ``item_a < item_b`` of integer items that share a basket."""
+    """``n_both`` for each pair ``item_a <= item_b`` of integer items that share a basket.
+
+    An item's count with itself is the number of baskets that hold it.
+    """
     n_rows, n_items = rows.agg(F.count("*"), F.approx_count_distinct(item)).first()
     n_tiles = max(1, math.ceil(n_items / items_per_tile))
     n_shards = max(
@@ -47,6 +52,7 @@ def count_together(
     return partial_counts.groupBy("item_a", "item_b").agg(F.sum("n_both").alias("n_both"))
 
 
+@sent_with_tasks
 def _multiply(task: tuple[pa.Scalar, ...], baskets: pa.Table) -> pa.Table:
     """The non-zero counts between the ``left`` and ``right`` items of some baskets."""
     left, right = baskets["left"].combine_chunks(), baskets["right"].combine_chunks()
@@ -67,7 +73,7 @@ def _multiply(task: tuple[pa.Scalar, ...], baskets: pa.Table) -> pa.Table:
         row[:] = np.bincount(right_codes[contents], minlength=len(right_items))
 
     left_tile, right_tile, _ = task
-    rows, columns = np.nonzero(np.triu(counts, 1) if left_tile == right_tile else counts)
+    rows, columns = np.nonzero(np.triu(counts) if left_tile == right_tile else counts)
     a, b = left_items[rows].astype(np.int64), right_items[columns].astype(np.int64)
     return pa.table(
         {"item_a": np.minimum(a, b), "item_b": np.maximum(a, b), "n_both": counts[rows, columns]}

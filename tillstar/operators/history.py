@@ -3,18 +3,15 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import DATE
+from tillstar.operators.hot_keys import hot_key_test
 from tillstar.schema import POSITION
 
-# A key with more rows than this is busy. Beyond the busiest few, none has over 1/2000 of the rows.
-BUSY_ROWS = 10_000
-MAX_BUSY_KEYS = 2_000
-
-# A busy key is cut by day and by block of 2^20 positions, which bounds each slice.
-SLICE_BITS = 20
+# A hot key is cut by day and by block of 2^16 positions, which bounds each slice.
+SLICE_BITS = 16
 
 
 @dataclass(frozen=True)
@@ -31,61 +28,78 @@ class History:
     previous: Mapping[str, Column] = field(default_factory=dict)
     trailing: Mapping[str, tuple[Column, int]] = field(default_factory=dict)
 
+    @property
+    def terms(self) -> dict[str, Column]:
+        return {**self.running, **{name: term for name, (term, _) in self.trailing.items()}}
+
+    def of_summaries(self) -> "History":
+        """The same history over rows that hold each term's sum, or last value, under its name."""
+        return History(
+            {name: F.col(name) for name in self.running},
+            {name: F.col(name) for name in self.previous},
+            {name: (F.col(name), n_days) for name, (_, n_days) in self.trailing.items()},
+        )
+
 
 def with_history(
-    rows: DataFrame,
-    key: str,
-    history: History,
-    busy_rows: int = BUSY_ROWS,
-    slice_bits: int = SLICE_BITS,
+    rows: DataFrame, key: str, history: History, slice_bits: int = SLICE_BITS
 ) -> DataFrame:
     """Add history columns to rows with a key and a date, ordered by date and then position.
 
-    An ordinary key is one window. A busy key is cut into slices that are windowed apart and
-    then corrected from one summary row per slice. The rows are shuffled once either way.
+    An ordinary key is one window. A hot key is cut into slices that are windowed apart and then
+    corrected from one summary row per slice; those summaries are in turn windowed day by day and
+    corrected from one row per day. The rows themselves are shuffled once either way.
     """
-    counts = rows.groupBy(key).count().where(F.col("count") > busy_rows)
-    busy = [row[key] for row in counts.orderBy(F.desc("count")).take(MAX_BUSY_KEYS)]
-    if not busy:
-        return rows.withColumns(_look_back(history, [key], DATE, POSITION))
-
-    is_busy = F.col(key).isin(busy)
-    block = F.shiftright(POSITION, slice_bits)
-    slice_key = [key, "_day", "_block"]
-    sliced = rows.withColumns({"_day": F.when(is_busy, F.col(DATE)), "_block": F.when(is_busy, block)})
-    opens_slice = F.row_number().over(Window.partitionBy(slice_key).orderBy(_order(DATE, POSITION))) == 1
-    within = sliced.withColumns(
-        {**_look_back(history, slice_key, DATE, POSITION), "_opens_slice": opens_slice}
-    )
+    is_hot = hot_key_test(rows, [key])
+    if is_hot is None:
+        return _in_slices(rows, history, [key], POSITION)
+    cuts = {"_day": F.col(DATE), "_block": F.shiftright(POSITION, slice_bits)}
+    sliced = rows.withColumns({name: F.when(is_hot, cut) for name, cut in cuts.items()})
+    return _in_slices(sliced, history, [key, *cuts], POSITION).drop(*cuts)
+
+
+def _in_slices(rows: DataFrame, history: History, slice_key: Sequence[str], step: str) -> DataFrame:
+    """``slice_key`` is the key and its ever finer cuts, and ``step`` orders the rows of a day."""
+    columns = _look_back(history, slice_key, step)
+    *coarser, cut = slice_key
+    if not coarser:
+        return rows.withColumns(columns)
+
+    own = f"_own{cut}"
+    slices = rows.where(F.isnotnull(cut)).groupBy(*slice_key, DATE)
+    summaries = slices.agg(
+        *(F.sum(term).alias(name) for name, term in history.terms.items()),
+        *(F.max_by(value, step).alias(name) for name, value in history.previous.items()),
+    ).withColumn(own, F.struct(*columns))
+    summaries = _in_slices(summaries, history.of_summaries(), coarser, cut)
+    summaries = summaries.select(*slice_key, own, F.struct(*columns).alias("_overall"))
 
     corrected = {
-        name: F.col(name) + F.coalesce(f"_earlier.{name}", F.lit(0))
-        for name in (*history.running, *history.trailing)
-    } | {
-        name: F.when(F.col("_opens_slice"), F.col(f"_earlier.{name}")).otherwise(F.col(name))
-        for name in history.previous
-    }
-    earlier = _from_other_slices(sliced.where(is_busy), slice_key, history)
+        name: F.expr(f"{name} + zeroifnull(_overall.{name} - {own}.{name})")
+        for name in history.terms
+    } | {name: F.expr(f"if(_opens_slice, _overall.{name}, {name})") for name in history.previous}
+    opens_slice = F.row_number().over(_in_order(slice_key, step)) == 1
     return (
-        within.join(earlier, slice_key, "left")
+        rows.withColumns({**columns, "_opens_slice": opens_slice})
+        .join(summaries, list(slice_key), "left")
         .withColumns(corrected)
-        .select(*rows.columns, *corrected)
+        .select(*rows.columns, *(name for name in columns if name not in rows.columns))
     )
 
 
-def _order(day: str, tie_breaker: str) -> list[Column]:
-    return [F.unix_date(day), F.col(tie_breaker)]
+def _in_order(by: Sequence[str], step: str) -> WindowSpec:
+    return Window.partitionBy(*by).orderBy(F.unix_date(DATE), step)
 
 
-def _look_back(history: History, by: Sequence[str], day: str, tie_breaker: str) -> dict[str, Column]:
-    in_order = Window.partitionBy(*by).orderBy(_order(day, tie_breaker))
-    by_day = Window.partitionBy(*by).orderBy(F.unix_date(day))
+def _look_back(history: History, by: Sequence[str], step: str) -> dict[str, Column]:
+    in_order = _in_order(by, step)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    by_day = Window.partitionBy(*by).orderBy(F.unix_date(DATE))
 
     def through(term: Column, days_ago: int) -> Column:
-        total = F.sum(term).over(by_day.rangeBetween(Window.unboundedPreceding, -days_ago))
-        return F.coalesce(total, F.lit(0))
+        up_to_then = by_day.rangeBetween(Window.unboundedPreceding, -days_ago)
+        return F.coalesce(F.sum(term).over(up_to_then), F.lit(0))
 
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     return {
         **{name: F.sum(term).over(so_far) for name, term in history.running.items()},
         **{name: F.lag(value).over(in_order) for name, value in history.previous.items()},
@@ -95,23 +109,3 @@ def _look_back(history: History, by: Sequence[str], day: str, tie_breaker: str)
             for name, (term, n_days) in history.trailing.items()
         },
     }
-
-
-def _from_other_slices(sliced: DataFrame, slice_key: Sequence[str], history: History) -> DataFrame:
-    """Per slice, the struct ``_earlier``: what the key's other slices add to each column."""
-    key, day, block = slice_key
-    terms = {**history.running, **{name: term for name, (term, _) in history.trailing.items()}}
-    slices = sliced.groupBy(*slice_key).agg(
-        *(F.sum(term).alias(name) for name, term in terms.items()),
-        *(F.max_by(value, POSITION).alias(name) for name, value in history.previous.items()),
-    )
-    of_slices = History(
-        running={name: F.col(name) for name in history.running},
-        previous={name: F.col(name) for name in history.previous},
-        trailing={name: (F.col(name), n_days) for name, (_, n_days) in history.trailing.items()},
-    )
-    parts = (
-        (value - F.col(name) if name in terms else value).alias(name)
-        for name, value in _look_back(of_slices, [key], day, block).items()
-    )
-    return slices.select(*slice_key, F.struct(*parts).alias("_earlier"))

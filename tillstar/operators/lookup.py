@@ -1,38 +1,17 @@
 """Many-to-one joins that broadcast only what is known to be small."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.runtime.files import FileSystem
+from tillstar.operators.hot_keys import hot_key_test
+from tillstar.runtime.limits import BROADCAST_BYTES, fits
 from tillstar.runtime.scratch import materialize
 
-BROADCAST_LIMIT_SETTING = "spark.tillstar.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 10 * 1024 * 1024
-
-# With this many of the most frequent keys set apart, no other key has over 1/10,000 of the rows.
-HOT_KEYS = 10_000
-
-
-def fits_broadcast(stored: DataFrame) -> bool:
-    """Whether the files of a stored table are within the broadcast limit.
-
-    ``stored`` may filter or project a table, but must not join or explode it. Rows that do not
-    come from files have no known size and never fit.
-    """
-    spark = stored.sparkSession
-    files = stored.inputFiles()
-    if not files:
-        return False
-    limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    sizes = map(FileSystem(spark, files[0]).size, files)
-    return all(total <= limit for total in accumulate(sizes))
-
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    return F.broadcast(stored) if fits_broadcast(stored) else stored
+    return F.broadcast(stored) if fits(stored, BROADCAST_BYTES) else stored
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -42,35 +21,24 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def lookup(
-    rows: DataFrame,
-    stored: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    hot_keys: int = HOT_KEYS,
-) -> DataFrame:
-    """Join ``rows`` to a stored table with few rows per key; null equals null.
+def lookup(rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``rows`` to a stored table with one row per key; null equals null.
 
     A small table is broadcast and the rows stay where they are. Of a large one, only the
-    entries for the most frequent keys are broadcast, and only the rows with rarer keys are
-    shuffled. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
+    entries for the hot keys are broadcast, and only the rows with other keys are shuffled.
+    ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
     """
-    if fits_broadcast(stored):
+    if any(rows.schema[key].dataType != stored.schema[key].dataType for key in keys):
+        raise TypeError(f"{keys} must have the same types on both sides, or their hashes differ")
+    if fits(stored, BROADCAST_BYTES):
         return join_null_safe(rows, F.broadcast(stored), keys, how)
+    is_hot = hot_key_test(rows, keys)
+    if is_hot is None:
+        return join_null_safe(rows, stored, keys, how)
 
-    # Hashes keep the hot list at a fixed width. They only choose the route: matches use the keys.
-    key_hash = F.xxhash64(*keys)
-    frequent = rows.groupBy(key_hash.alias("_hot_hash")).count()
-    frequent = frequent.orderBy(F.desc("count"), "_hot_hash").limit(hot_keys).drop("count")
-    hot_hashes = F.broadcast(materialize(frequent, "hot-keys"))
-    is_listed = key_hash == F.col("_hot_hash")
-
-    hot_entries = materialize(stored.join(hot_hashes, is_listed, "semi"), "hot-entries")
-    hot_rows = rows.join(hot_hashes, is_listed, "semi")
-    other_rows = rows.join(hot_hashes, is_listed, "anti")
-    return join_null_safe(hot_rows, broadcast_if_small(hot_entries), keys, how).unionByName(
-        join_null_safe(other_rows, stored, keys, how)
-    )
+    hot_entries = broadcast_if_small(materialize(stored.where(is_hot), "hot-entries"))
+    hot = join_null_safe(rows.where(is_hot), hot_entries, keys, how)
+    return hot.unionByName(join_null_safe(rows.where(~is_hot), stored, keys, how))
 
 
 def entries_for(wanted: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -84,7 +52,7 @@ def entries_for(wanted: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Da
 def absent_from(candidates: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The candidates, one per key, whose key a stored table lacks; null equals null."""
     known = stored.select(*keys)
-    if fits_broadcast(known):
+    if fits(known, BROADCAST_BYTES):
         return join_null_safe(candidates, F.broadcast(known), keys, "anti")
     candidates = materialize(candidates, "candidates")
     return join_null_safe(candidates, entries_for(candidates, known, keys), keys, "anti")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions import ColumnOrName
 from tillstar.operators.lookup import join_null_safe
+from tillstar.runtime.limits import SINGLE_TASK_BYTES, fits
 from tillstar.runtime.scratch import materialize
 
 
@@ -22,15 +23,20 @@ def with_running_totals(
     cut into ranges of similar size, whatever the size of a group. Each range is summed on its
     own and then shifted by the totals of the ranges before it. The ranges are stored, because
     their bounds come from a sample and would differ if they were computed again.
+
+    Rows that come from a few kilobytes of files are not worth cutting and are one range.
     """
+
+    def sum_within(part: DataFrame, keys: Sequence[str]) -> DataFrame:
+        so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return part.withColumns({name: F.sum(term).over(so_far) for name, term in totals.items()})
+
+    if fits(rows, SINGLE_TASK_BYTES):
+        return sum_within(rows.coalesce(1), by)
+
     ranged = rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
     ranged = materialize(ranged, "ranges")
     piece = ["_range", *by]
-    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    summed = ranged.withColumns({name: F.sum(term).over(so_far) for name, term in totals.items()})
-    if len(ranged.inputFiles()) <= 1:
-        return summed.drop("_range")
-
     carries = {name: f"_before_{name}" for name in totals}
     before = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     # Only the first group of a range can continue an earlier range: one row per shuffle partition.
@@ -42,7 +48,7 @@ def with_running_totals(
     )
     shifted = {name: F.col(name) + F.coalesce(carry, F.lit(0)) for name, carry in carries.items()}
     return (
-        join_null_safe(summed, F.broadcast(carried), piece, "left")
+        join_null_safe(sum_within(ranged, piece), F.broadcast(carried), piece, "left")
         .withColumns(shifted)
         .drop("_range", *carries.values())
     )

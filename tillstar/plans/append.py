@@ -50,7 +50,7 @@ def append_to_mart(transactions: DataFrame, destination: str, mart: Mart) -> Non
     # Parquet statistics let this filter skip everything that was loaded before the feed began.
     present = published.read(fact).select(POSITION).where(F.col(POSITION) >= first)
     with job_scratch(published.spark):
-        new = absent_from(transactions.dropDuplicates([POSITION]), present, [POSITION])
+        new = transactions.dropDuplicates([POSITION]).join(present, POSITION, "anti")
         published.publish(grown_mart(materialize(new, "appended"), published, mart))
 
 

@@ -51,7 +51,7 @@ def warehouse_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     options = RefreshOptions(file_format="csv", on_invalid="reject")
     run = refresh_marts(spark, tables.export_source(data_dir), destination, options)
     sizes = table_sizes(Destination(spark, destination), MARTS.values())
-    return sizes.withColumn("n_rejected", F.lit(run.n_rejected).cast("bigint"))
+    return sizes.withColumn("n_rejected", F.lit(run.count_rejected()).cast("bigint"))
 
 
 def mart_publish(spark: SparkSession, data_dir: str) -> DataFrame:

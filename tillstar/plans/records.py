@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.coupons import COUPON, record_coupon
 from tillstar.ingest.conform import REJECT_REASON, conform_records
 from tillstar.operators.latest import latest_per_key
-from tillstar.operators.lookup import lookup
+from tillstar.operators.lookup import entries_for, lookup
 from tillstar.plans.staging import OnInvalid, enforce, stage
 from tillstar.runtime.scratch import job_scratch, materialize
 from tillstar.schema import PARSED_COLUMNS, POSITION, TRANSACTION_COLUMNS
@@ -22,6 +22,8 @@ RECORD_COLUMNS = ("id", *TRANSACTION_COLUMNS)
 # shuffle, and corrections, which mostly concern recent sales, touch few of them.
 PART_BITS = 28
 
+_KEY = ["transaction_id"]
+
 
 def store_records(records: DataFrame, destination: str, part_bits: int = PART_BITS) -> None:
     """Publish typed records as the record table."""
@@ -66,14 +68,22 @@ def upsert_records(feed: DataFrame, destination: str) -> DataFrame:
     part = _part(published.notes["record_part_bits"])
     lacking = (F.when(F.isnull(name), f"{name}:missing") for name in PARSED_COLUMNS)
     checked = feed.withColumn(REJECT_REASON, F.coalesce(*lacking))
-    unusable = checked.where(F.isnotnull(REJECT_REASON)).dropDuplicates(["seq_no"])
+    unusable = checked.where(F.isnotnull(REJECT_REASON)).distinct()
     usable = checked.where(F.isnull(REJECT_REASON)).withColumn(COUPON, record_coupon())
-    usable = usable.select("transaction_id", "seq_no", F.struct(*TRANSACTION_COLUMNS).alias("new"))
+    usable = usable.select(*_KEY, "seq_no", F.struct(*TRANSACTION_COLUMNS).alias("new"))
 
+    last_part = sorted(table.parts, key=int)[-1:]
+    last_id = published.read(table.only(last_part)).agg(F.zeroifnull(F.max("id"))).scalar()
     with job_scratch(published.spark):
-        incoming = materialize(latest_per_key(usable, ["transaction_id"], "seq_no"), "incoming")
-        touched, last_id = _touched_parts(published.read(table), incoming, part)
-        rows = _merged(published.read(table.only(touched)), incoming, last_id)
+        incoming = materialize(latest_per_key(usable, _KEY, "seq_no"), "incoming")
+        # Only the keys meet the whole feed. Whole records meet just its corrections, which are few.
+        keys = published.read(table).select(*_KEY, part.alias("part"))
+        known = materialize(lookup(keys, incoming.select(*_KEY), _KEY, "semi").distinct(), "known")
+        corrections = materialize(entries_for(known, incoming, _KEY), "corrections")
+        touched = last_part + [str(label) for (label,) in known.select("part").distinct().collect()]
+        rows = _corrected(published.read(table.only(touched)), corrections).unionByName(
+            _inserted(incoming.join(known, _KEY, "anti"), last_id)
+        )
         rewritten = published.write_parts(rows, RECORDS, part)
     untouched = table.without(touched)
     quarantine = published.write(unusable, UPSERT_QUARANTINE)
@@ -83,29 +93,15 @@ def upsert_records(feed: DataFrame, destination: str) -> DataFrame:
 
 
 def _part(part_bits: int) -> Column:
-    return F.shiftright("id", part_bits).cast("string")
-
-
-def _touched_parts(records: DataFrame, incoming: DataFrame, part: Column) -> tuple[list[str], int]:
-    """The parts that hold an incoming transaction or may take inserts, and the largest id."""
-    matched = lookup(
-        records.select("id", "transaction_id"), incoming.drop("new"), ["transaction_id"]
-    )
-    parts = matched.groupBy(part).agg(F.max("id"), F.count("seq_no")).collect()
-    last_id = max((top_id for _, top_id, _ in parts), default=0)
-    return [label for label, top_id, n_matched in parts if n_matched or top_id == last_id], last_id
-
-
-def _merged(records: DataFrame, incoming: DataFrame, last_id: int) -> DataFrame:
-    matched = lookup(records, incoming, ["transaction_id"])
-    is_matched = F.isnotnull("seq_no")
-    old = matched.select(
-        "id",
-        F.coalesce("new", F.struct(*TRANSACTION_COLUMNS)).alias("new"),
-        F.when(is_matched, "updated").otherwise("kept").alias("action"),
-    )
-    known = matched.where(is_matched).select("transaction_id").distinct()
-    inserted = incoming.join(known, "transaction_id", "anti").select(
-        (F.col("seq_no") + last_id).alias("id"), "new", F.lit("inserted").alias("action")
-    )
-    return old.unionByName(inserted).select("id", "new.*", "action")
+    return F.shiftright("id", part_bits)
+
+
+def _corrected(records: DataFrame, corrections: DataFrame) -> DataFrame:
+    values = (f"if(new is null, {name}, new.{name}) as {name}" for name in TRANSACTION_COLUMNS)
+    action = "if(new is null, 'kept', 'updated') as action"
+    return lookup(records, corrections, _KEY).selectExpr("id", *values, action)
+
+
+def _inserted(unknown: DataFrame, last_id: Column) -> DataFrame:
+    new_id = F.col("seq_no") + last_id
+    return unknown.select(new_id.alias("id"), "new.*", F.lit("inserted").alias("action"))

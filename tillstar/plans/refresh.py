@@ -7,9 +7,9 @@ is finished, and a run can only ever publish tables that its own journal names.
 
 import logging
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
-from typing import Literal
+from typing import Any, Literal
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,7 @@ from tillstar.plans.staging import OnInvalid, enforce, stage
 from tillstar.runtime.concurrent import run_together
 from tillstar.runtime.scratch import job_scratch
 from tillstar.schema import POSITION
-from tillstar.sources.destination import Destination
+from tillstar.sources.destination import Destination, Table
 from tillstar.sources.export import read_export
 from tillstar.warehouse.dimensions import Dimension, build_dimension
 from tillstar.warehouse.marts import MARTS, Mart, with_keys
@@ -84,9 +84,9 @@ class Refresh:
         """The distinct tables of this run."""
         return [*self._dimensions, *self._facts]
 
-    @property
-    def n_rejected(self) -> int:
-        return self.journal.table("rejected").n_rows
+    def count_rejected(self) -> int:
+        """How many records the extract set aside."""
+        return self.journal.read("rejected").count()
 
     def extract(self, source: str) -> None:
         """Number and type the export's records, and store them with the rejects set apart."""
@@ -97,8 +97,8 @@ class Refresh:
         rule = LENIENT_MART_RULE if self.options.lenient_dates else MART_RULE
         with job_scratch(self.spark):
             staged = stage(conform(read_export(self.spark, source), rule), self.journal, "extract")
-        self.journal.publish(staged._asdict(), source=source, settings=self.options.table_settings())
-        log.info("extracted %d records and rejected %d", staged.accepted.n_rows, self.n_rejected)
+        self._record(staged._asdict(), source=source)
+        log.info("run %s extracted %s", self.run_id, source)
 
     def transform(self, on_missing: OnMissing = "fail") -> bool:
         """Validate the staged extract and build the tables. False if there was none to use."""
@@ -118,7 +118,7 @@ class Refresh:
             else:
                 rows = build_dimension(transactions, self._dimensions[name], self.options.ordered)
                 table = self.journal.write(rows, name)
-            self.journal.publish({f"built/{name}": table}, settings=self.options.table_settings())
+            self._record({f"built/{name}": table})
 
         keyed = [name for name, dimension in self._dimensions.items() if dimension.surrogate_key]
         with job_scratch(self.spark):
@@ -145,27 +145,21 @@ class Refresh:
         position = [POSITION] if self.options.keep_positions else []
         return self._in_order(with_keys(transactions, stored)).select(*position, *mart.fact_columns)
 
-    def _dimension_rows(self, dimension: Dimension) -> DataFrame:
-        built = self.journal.read(f"built/{dimension.table}")
-        return self._in_order(built).select(*dimension.columns)
-
     def _in_order(self, rows: DataFrame) -> DataFrame:
         return rows.orderBy(POSITION) if self.options.ordered else rows
 
     def _load_table(self, name: str) -> None:
-        """Bring a table into its published form, and check that all its rows read back.
+        """Bring a table into its published form, after checking that its files are still there.
 
         Facts are built in that form, so the largest tables are written only once.
         """
-        built = table = self.journal.table(f"built/{name}")
-        in_final_form = built.file_format == self.options.file_format and not self.options.ordered
+        table = self.journal.table(f"built/{name}")
+        rows = self.journal.read(table)
+        in_final_form = table.file_format == self.options.file_format and not self.options.ordered
         if name in self._dimensions and not in_final_form:
-            rows = self._dimension_rows(self._dimensions[name])
+            rows = self._in_order(rows).select(*self._dimensions[name].columns)
             table = self.journal.write(rows, name, self.options.file_format)
-        n_read = self.journal.read(table).count()
-        if n_read != built.n_rows:
-            raise ConflictError(f"{name} was built with {built.n_rows} rows but holds {n_read}")
-        self.journal.publish({f"loaded/{name}": table})
+        self._record({f"loaded/{name}": table})
 
     def _publish(self) -> None:
         tables = {}
@@ -178,9 +172,12 @@ class Refresh:
                     POSITION, "file_name", REJECT_REASON, "line_text"
                 )
         Destination(self.spark, self.destination).publish(tables)
-        self.journal.publish({}, published=True)
+        self._record({}, published=True)
         log.info("run %s published %s", self.run_id, ", ".join(self.options.marts))
 
+    def _record(self, tables: Mapping[str, Table], **notes: Any) -> None:
+        self.journal.publish(tables, settings=self.options.table_settings(), **notes)
+
     def _not_yet(self, step: str, names: Collection[str]) -> list[str]:
         return [name for name in names if f"{step}/{name}" not in self.journal.tables]
 

@@ -42,11 +42,13 @@ def restate_months(feed: DataFrame, destination: str) -> DataFrame:
 
     with job_scratch(published.spark):
         incoming = materialize(current_feed_rows(dated), "incoming")
-        keys = incoming.select(*IDENTITY)
-        removed = lookup(stored(before), keys, IDENTITY, "semi")
+        # Only the keys meet the whole feed. Whole rows meet just its corrections, which are few.
+        removed = lookup(stored(before), incoming.select(*IDENTITY), IDENTITY, "semi")
+        removed = materialize(removed.groupBy(*IDENTITY, DATE).count(), "removed")
+        corrected = materialize(removed.select(*IDENTITY).distinct(), "corrected")
         changes = published.write(_count_changes(removed, incoming), RESTATEMENT)
         months = [row.month_label for row in published.read(changes).collect()]
-        kept = lookup(stored(before.only(months)), keys, IDENTITY, "anti")
+        kept = lookup(stored(before.only(months)), corrected, IDENTITY, "anti")
         after = before.without(months).plus(_write_months(kept.unionByName(incoming), published))
     published.publish({MONTHLY_FACT: after, RESTATEMENT: changes})
 
@@ -62,31 +64,24 @@ def restate_months(feed: DataFrame, destination: str) -> DataFrame:
     )
 
 
-def _month() -> Column:
-    return F.date_format(DATE, "yyyy-MM")
-
-
 def _write_months(rows: DataFrame, published: Destination) -> Table:
     # Rebalancing gathers a small month into one file and splits a large one over many tasks.
     gathered = rows.withColumn("_month", month_number()).hint("rebalance", "_month")
-    return published.write_parts(gathered.select(*_STORED_COLUMNS), MONTHLY_FACT, _month())
+    label = F.substring(F.col(DATE).cast("string"), 1, len("yyyy-MM"))
+    return published.write_parts(gathered.select(*_STORED_COLUMNS), MONTHLY_FACT, label)
 
 
 def _count_changes(removed: DataFrame, added: DataFrame) -> DataFrame:
-    moves = removed.select(DATE, F.lit(False).alias("is_added")).unionByName(
-        added.select(DATE, F.lit(True).alias("is_added"))
-    )
-    return _per_month(
-        moves,
-        F.count_if(~F.col("is_added")).alias("n_removed"),
-        F.count_if("is_added").alias("n_added"),
-    )
+    moves = removed.select(DATE, F.col("count").alias("leaving"), F.lit(0).alias("arriving"))
+    moves = moves.union(added.select(DATE, F.lit(0), F.lit(1)))
+    return _per_month(moves, n_removed=F.sum("leaving"), n_added=F.sum("arriving"))
 
 
 def _month_totals(rows: DataFrame, moment: str) -> DataFrame:
-    return _per_month(rows, F.count("*").alias(f"n_{moment}"), money_sum().alias(f"amount_{moment}"))
+    return _per_month(rows, **{f"n_{moment}": F.count("*"), f"amount_{moment}": money_sum()})
 
 
-def _per_month(rows: DataFrame, *aggregates: Column) -> DataFrame:
-    months = rows.groupBy(month_number().alias("month")).agg(*aggregates)
-    return months.withColumn("month_label", month_label("month")).drop("month")
+def _per_month(rows: DataFrame, **aggregates: Column) -> DataFrame:
+    months = rows.groupBy(month_number().alias("month"))
+    months = months.agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    return months.select(month_label("month").alias("month_label"), *aggregates)

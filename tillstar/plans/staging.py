@@ -11,7 +11,8 @@ from tillstar.sources.destination import Destination, Table
 
 OnInvalid = Literal["fail", "reject"]
 
-_REJECTED = "rejected"
+# Spark sorts the rows of a task by their part, and integers sort fastest.
+_REJECTED = -1
 
 
 class Staged(NamedTuple):
@@ -24,20 +25,20 @@ class Staged(NamedTuple):
 def stage(
     conformed: DataFrame, destination: Destination, name: str, label: Column | None = None
 ) -> Staged:
-    """Write the rows, not yet published. ``label`` divides the accepted ones into parts."""
+    """Write the rows, not yet published. ``label``, from 0 up, divides the accepted ones."""
     is_rejected = F.isnotnull(REJECT_REASON)
     rows = conformed.drop("is_broken")
     if "line_text" in rows.columns:
         rows = rows.withColumn("line_text", F.when(is_rejected, F.col("line_text")))
-    part = F.when(is_rejected, _REJECTED).otherwise("accepted" if label is None else label)
+    part = F.when(is_rejected, _REJECTED).otherwise(0 if label is None else label)
     written = destination.write_parts(rows, name, part)
-    return Staged(written.without([_REJECTED]), written.only([_REJECTED]))
+    return Staged(written.without([str(_REJECTED)]), written.only([str(_REJECTED)]))
 
 
 def enforce(on_invalid: OnInvalid, destination: Destination, rejected: Table) -> None:
     """With ``fail``, raise an error that counts the rejected rows by reason, if there are any."""
     if on_invalid not in get_args(OnInvalid):
         raise ValueError(f"on_invalid must be one of {get_args(OnInvalid)}, not {on_invalid!r}")
-    if on_invalid == "fail" and rejected.n_rows:
+    if on_invalid == "fail" and rejected.parts:
         reasons = destination.read(rejected).groupBy(REJECT_REASON).count().collect()
         raise InvalidRecordsError(dict(reasons), destination.folders(rejected)[0])

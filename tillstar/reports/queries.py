@@ -6,6 +6,7 @@ from tillstar.functions.dates import month_label
 from tillstar.functions.money import AMOUNT
 from tillstar.operators.ordering import with_position
 from tillstar.reports import series, summaries, trend
+from tillstar.runtime.scratch import materialize
 from tillstar.sources.tables import purchase_records
 
 
@@ -62,4 +63,4 @@ def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _numbered_by_label(report: DataFrame) -> DataFrame:
     """Add ``sort_pos`` by the first column: null first, then code point order."""
-    return with_position(report, report.columns[:1], "sort_pos")
+    return with_position(materialize(report, "report"), report.columns[:1], "sort_pos")

@@ -9,6 +9,7 @@ from tillstar.functions.money import AMOUNT
 from tillstar.operators.ordering import with_position
 from tillstar.reports import summaries
 from tillstar.reports.trend import sales_trend
+from tillstar.runtime.scratch import materialize
 
 # Labels are free text and can be as many as the records, so long lists are cut into pages.
 POINTS_PER_PAGE = 10_000
@@ -27,7 +28,7 @@ CHARTS = {
 def chart_points(records: DataFrame) -> DataFrame:
     """One row per chart and label. ``sort_pos`` orders a chart by label, null first."""
     points = reduce(DataFrame.unionByName, (_points(records, chart) for chart in CHARTS))
-    numbered = with_position(points, ["label"], "sort_pos", by=["report"])
+    numbered = with_position(materialize(points, "points"), ["label"], "sort_pos", by=["report"])
     return numbered.select("report", "sort_pos", "label", "value", "prediction")
 
 

@@ -1,5 +1,6 @@
 """Small file operations on any file system that Spark can reach."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -35,6 +36,12 @@ class FileSystem:
             return []
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder))]
 
+    def last_name(self, folder: str, suffix: str) -> str | None:
+        """The last entry, by name, with that suffix. The others never cross into Python."""
+        pattern = re.sub(r"([\\*?{}\[\]])", r"\\\1", folder) + f"/*{suffix}"
+        in_order = self._fs.globStatus(self._path(pattern))
+        return in_order[-1].getPath().getName() if in_order else None
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

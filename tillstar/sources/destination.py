@@ -12,10 +12,10 @@ import json
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, replace
 from threading import Lock
-from typing import Any, NamedTuple
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,24 +26,13 @@ from tillstar.sources.csv_tables import read_csv, write_csv
 FILE_FORMATS = ("parquet", "csv")
 
 
-class Part(NamedTuple):
-    """A folder below the root, and the number of rows in it."""
-
-    folder: str
-    n_rows: int
-
-
 @dataclass(frozen=True)
 class Table:
     """The folders that make up a table, each labelled by what it holds or by its own path."""
 
     schema: dict[str, Any]
     file_format: str
-    parts: dict[str, Part]
-
-    @property
-    def n_rows(self) -> int:
-        return sum(part.n_rows for part in self.parts.values())
+    parts: dict[str, str]
 
     @property
     def columns(self) -> list[str]:
@@ -56,11 +45,10 @@ class Table:
         return self.only(sorted(self.parts.keys() - set(labels)))
 
     def plus(self, other: "Table") -> "Table":
-        """Add the parts of ``other`` that hold rows. Their labels must be new."""
-        filled = {label: part for label, part in other.parts.items() if part.n_rows}
-        if taken := filled.keys() & self.parts.keys():
+        """Add the parts of ``other``. Their labels must be new."""
+        if taken := other.parts.keys() & self.parts.keys():
             raise ValueError(f"the table already has parts labelled {sorted(taken)}")
-        return replace(self, parts=self.parts | filled)
+        return replace(self, parts=self.parts | other.parts)
 
     def select(self, *columns: str) -> "Table":
         """The same Parquet files with only some of their columns showing."""
@@ -86,6 +74,13 @@ class Destination:
         self._publishing = Lock()
         self._open_latest()
 
+    def open(self, release: int) -> "Destination":
+        """Switch to the tables and notes as an earlier or later release has them."""
+        content = json.loads(self._files.read_text(self._release_file(release)))
+        self.release, self.notes = release, content["notes"]
+        self.tables = {name: Table(**entry) for name, entry in content["tables"].items()}
+        return self
+
     def table(self, name: str) -> Table:
         if name not in self.tables:
             raise MissingInputError(f"{self._log} names no table {name}")
@@ -110,47 +105,44 @@ class Destination:
 
     def folders(self, table: Table) -> list[str]:
         """Where a table's files are, for readers other than this library."""
-        return [f"{self.root}/{part.folder}" for part in table.parts.values()]
+        return [f"{self.root}/{folder}" for folder in table.parts.values()]
 
     def write(self, rows: DataFrame, name: str, file_format: str = "parquet") -> Table:
         """Write rows to a new folder. Readers see them once the table is published."""
         if file_format not in FILE_FORMATS:
             raise ValueError(f"the file format must be one of {FILE_FORMATS}, not {file_format!r}")
         folder = f"{name}/{uuid4().hex}"
-        written = Observation()
-        counted = rows.observe(written, F.count(F.lit(1)).alias("n_rows"))
         if file_format == "csv":
-            write_csv(counted, f"{self.root}/{folder}")
+            write_csv(rows, f"{self.root}/{folder}")
         else:
-            counted.write.parquet(f"{self.root}/{folder}")
-        part = Part(folder, written.get["n_rows"])
-        return Table(rows.schema.jsonValue(), file_format, {folder: part})
+            rows.write.parquet(f"{self.root}/{folder}")
+        return Table(rows.schema.jsonValue(), file_format, {folder: folder})
 
     def write_parts(self, rows: DataFrame, name: str, label: Column) -> Table:
         """Write Parquet in one pass, with a part for each label (letters, digits and dashes)."""
         folder = f"{name}/{uuid4().hex}"
-        path = f"{self.root}/{folder}"
-        rows.withColumn("part", label.cast("string")).write.partitionBy("part").parquet(path)
-        with_label = StructType(rows.schema.fields[:1]).add("part", "string")
-        counts = self.spark.read.schema(with_label).parquet(path).groupBy("part").count().collect()
-        parts = {part: Part(f"{folder}/part={part}", n_rows) for part, n_rows in sorted(counts)}
+        rows.withColumn("part", label).write.partitionBy("part").parquet(f"{self.root}/{folder}")
+        written = self._files.names(f"{self.root}/{folder}")
+        labels = sorted(entry.removeprefix("part=") for entry in written if "=" in entry)
+        parts = {label: f"{folder}/part={label}" for label in labels}
         return Table(rows.schema.jsonValue(), "parquet", parts)
 
     def extended(self, name: str, addition: DataFrame | Table) -> Table:
         """A table with rows or written parts added to it; a new table if the name is unknown."""
         if isinstance(addition, DataFrame):
-            addition = self.write(addition, name)
+            # Written as a part, an addition without rows leaves no folder for readers to open.
+            addition = self.write_parts(addition, name, F.lit(0))
         table = self.tables.get(name, addition.only([]))
-        if (table.file_format, table.columns) != (addition.file_format, addition.columns):
-            raise ConflictError(f"{name} is not a {addition.file_format} table of {addition.columns}")
-        return table.plus(replace(addition, parts={p.folder: p for p in addition.parts.values()}))
+        if (table.file_format, table.columns) != ("parquet", addition.columns):
+            raise ConflictError(f"{name} is not a Parquet table of {addition.columns}")
+        return table.plus(replace(addition, parts={path: path for path in addition.parts.values()}))
 
     def with_parts_replaced(
         self, name: str, old_labels: Iterable[str], rows: DataFrame, label: Column
     ) -> Table:
         """A table in which ``rows`` stand in for some parts. The other parts keep their files."""
         written = self.write_parts(rows, name, label)
-        return self.tables.get(name, written).without(old_labels).plus(written)
+        return self.tables.get(name, written.only([])).without(old_labels).plus(written)
 
     def publish(self, tables: Mapping[str, Table], **notes: Any) -> None:
         """Make these tables and notes current in one step, keeping all others.
@@ -166,25 +158,15 @@ class Destination:
                     raise ConflictError(f"another job changed {sorted(tables)} in {self.root}")
 
     def _add_release(self, tables: dict[str, Table], notes: dict[str, Any]) -> bool:
-        content = {"tables": {name: asdict(table) for name, table in tables.items()}, "notes": notes}
-        if not self._files.create_text(self._release_file(self.release + 1), json.dumps(content)):
+        content = json.dumps({"tables": tables, "notes": notes}, default=asdict)
+        if not self._files.create_text(self._release_file(self.release + 1), content):
             return False
         self.release, self.tables, self.notes = self.release + 1, tables, notes
         return True
 
     def _open_latest(self) -> None:
-        names = [name for name in self._files.names(self._log) if name.endswith(".json")]
-        if not names:
-            return
-        self.release = max(int(name.removesuffix(".json")) for name in names)
-        content = json.loads(self._files.read_text(self._release_file(self.release)))
-        self.notes = content["notes"]
-        self.tables = {name: _table_from_json(entry) for name, entry in content["tables"].items()}
+        if latest := self._files.last_name(self._log, suffix=".json"):
+            self.open(int(latest.removesuffix(".json")))
 
     def _release_file(self, release: int) -> str:
         return f"{self._log}/{release:08d}.json"
-
-
-def _table_from_json(entry: dict[str, Any]) -> Table:
-    parts = {label: Part(*part) for label, part in entry["parts"].items()}
-    return Table(entry["schema"], entry["file_format"], parts)

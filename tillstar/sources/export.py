@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillstar.errors import MissingInputError
 from tillstar.functions.cells import null_if_missing
-from tillstar.functions.csv_lines import has_content, header_names, split_cells
+from tillstar.functions.csv_lines import has_content, header_names, split_cells, unquote
 from tillstar.operators.lookup import broadcast_if_small
 from tillstar.operators.ordering import with_running_totals
 from tillstar.runtime.files import FileSystem
@@ -83,27 +83,30 @@ def file_headers(lines: DataFrame, file_name: Column) -> DataFrame:
     first_lines = lines.groupBy("file").agg(
         F.min(F.struct("block", "line_id", "line_text")).alias("first")
     )
-    places = (F.array_position("names", name) - 1 for name in TRANSACTION_COLUMNS)
+    places = F.transform(
+        F.lit(list(TRANSACTION_COLUMNS)), lambda name: F.array_position("names", name) - 1
+    )
     return first_lines.withColumn("names", header_names("first.line_text")).select(
         "file",
         file_name.alias("file_name"),
         F.col("first.line_id").alias("header_id"),
         F.array_size("names").alias("header_width"),
-        F.array(*places).cast("array<int>").alias("places"),
+        places.cast("array<int>").alias("places"),
     )
 
 
 def split_records(lines: DataFrame, *keep: str) -> DataFrame:
     """Cut lines that are joined to their ``file_headers`` into ``is_broken`` and eleven cells."""
-    fits_header = F.array_size("cells") <= F.col("header_width")
-    in_column_order = F.transform("places", lambda place: null_if_missing(F.get("cells", place)))
-    records = (
-        lines.where(F.col("line_id") != F.col("header_id"))
+    # One expression per column is twice as fast as transform(), which leaves generated code.
+    by_name = (f"get(cells, places[{i}]) as {name}" for i, name in enumerate(TRANSACTION_COLUMNS))
+    return (
+        lines.where("line_id <> header_id")
         .withColumn("cells", split_cells("line_text"))
-        .select(*keep, F.when(fits_header, in_column_order).alias("cells"))
+        .withColumn("cells", F.expr("if(array_size(cells) <= header_width, cells, null)"))
+        .selectExpr(*keep, "cells is null as is_broken", *by_name)
+        .withColumns({name: unquote(name) for name in TRANSACTION_COLUMNS})
+        .withColumns({name: null_if_missing(name) for name in TRANSACTION_COLUMNS})
     )
-    named = (f"cells[{index}] as {name}" for index, name in enumerate(TRANSACTION_COLUMNS))
-    return records.selectExpr(*keep, "cells is null as is_broken", *named)
 
 
 def _numbered_records(lines: DataFrame, file_name: Column, index_in_block: Column) -> DataFrame:
