@@ -61,7 +61,8 @@ def _transactions(rng: random.Random, n_rows: int, first_id: int) -> list[dict]:
 
     rows = []
     for number in range(first_id, first_id + n_rows):
-        day = date(2023, 1, 1) + timedelta(rng.choice([424, rng.randrange(200), rng.randrange(250, 600)]))
+        n_days = rng.choice([424, rng.randrange(200), rng.randrange(250, 600)])
+        day = date(2023, 1, 1) + timedelta(n_days)
         usual_amount = rng.randrange(-2_000, 50_000) / 100
         row = {
             "transaction_id": sometimes_null(rng.choice([number, number, number - 3, 5])),
@@ -131,9 +132,9 @@ def _lines(rng: random.Random, cells: list[dict]) -> list[dict]:
     for file_name, (prefix, header, share) in files.items() if cells else ():
         texts = [" ", prefix + line(header)]
         for record in rng.sample(cells, int(len(cells) * share)):
-            is_damaged = rng.random() < 0.08
-            texts.append(
-                rng.choice([*ODD_LINES, line(header)]) if is_damaged else line(map(record.get, header))
-            )
+            if rng.random() < 0.08:
+                texts.append(rng.choice([*ODD_LINES, line(header)]))
+            else:
+                texts.append(line(map(record.get, header)))
         rows += [{"file_name": file_name, "line_text": text} for text in texts]
     return rows

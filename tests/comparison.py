@@ -1,6 +1,7 @@
-"""Run SQL in DuckDB over a data folder, and compare a Spark result with it."""
+"""Run SQL in DuckDB over a data folder, and compare Spark results with what is expected."""
 
 import math
+from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -28,6 +29,11 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         assert ours == theirs or all(map(_same, ours.values(), theirs.values())), (ours, theirs)
 
 
+def rows_in(frame: DataFrame, *columns: str) -> Counter:
+    """The rows, or some of their columns, as a bag of tuples."""
+    return Counter(map(tuple, frame.select(*columns or "*").collect()))
+
+
 def _types(table: pa.Table) -> list[tuple[str, pa.DataType]]:
     return [(field.name, field.type) for field in table.schema]
 

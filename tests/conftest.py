@@ -3,10 +3,17 @@ from pathlib import Path
 
 import pytest
 
-from tests import awkward_tables
+from tests import awkward_tables, examples
 from tillstar.runtime.session import build_session
 
-PROJECT_ROOT = Path(__file__).parent.parent
+# With these settings, small tables take the plans that are meant for large ones.
+AS_IF_LARGE = {
+    "spark.tillstar.broadcastBytes": "0",
+    "spark.tillstar.singleTaskBytes": "0",
+    "spark.tillstar.hotKeyRows": "20",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 @pytest.fixture(scope="session")
@@ -15,7 +22,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.executorEnv.PYTHONPATH": str(PROJECT_ROOT),
+        "spark.sql.crossJoin.enabled": "false",
         # Far from UTC and off the full hour, so that any dependence on the zone shows.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
@@ -51,19 +58,27 @@ def with_settings(spark):
             spark.conf.set(key, value)
 
     yield change
-    for key, value in before.items():
+    for key, value in reversed(before.items()):
         spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 @pytest.fixture
 def as_if_large(with_settings):
-    """Take the paths meant for large data: nothing fits a broadcast, and no partitions merge."""
-    with_settings(
-        {
-            "spark.tillstar.broadcastBytes": "0",
-            "spark.tillstar.singleTaskBytes": "0",
-            "spark.tillstar.hotKeyRows": "20",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    with_settings(AS_IF_LARGE)
+
+
+@pytest.fixture(params=["small plan", "large plan"])
+def either_plan(request, with_settings):
+    """Run a test once with each set of plans."""
+    with_settings(AS_IF_LARGE if request.param == "large plan" else {})
+
+
+@pytest.fixture
+def destination(tmp_path) -> str:
+    return str(tmp_path / "published")
+
+
+@pytest.fixture
+def export(tmp_path) -> str:
+    """A CSV file with the six records of the worked example."""
+    return examples.write_export(tmp_path / "six.csv", examples.SIX_RECORDS)

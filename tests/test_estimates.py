@@ -42,9 +42,10 @@ def test_distinct_customers_per_city_and_month(spark, data_dir):
 def test_rolling_active_customers(spark, data_dir):
     sql = f"""
         SELECT DISTINCT transaction_date, count(*) OVER (PARTITION BY transaction_date),
-            count(DISTINCT customer_id) OVER (ORDER BY transaction_date RANGE INTERVAL 29 DAYS PRECEDING),
-            count(DISTINCT customer_id) OVER (ORDER BY transaction_date)
-        FROM {VISITS}"""
+            count(DISTINCT customer_id) OVER (by_day RANGE INTERVAL 29 DAYS PRECEDING),
+            count(DISTINCT customer_id) OVER by_day
+        FROM {VISITS}
+        WINDOW by_day AS (ORDER BY transaction_date)"""
     truth = {day: counts for day, *counts in rows_of(sql, data_dir)}
     result = queries.approx_rolling_active_customers(spark, data_dir).collect()
     assert len(result) == len(truth)
@@ -64,11 +65,13 @@ def test_percentiles_are_amounts_near_their_place(spark, data_dir):
     for method, percent, n, estimate in result:
         place, slack = n * percent / 100, 0.002 * n + 1
         assert n == len(amounts[method])
-        assert estimate in amounts[method][max(0, math.ceil(place - slack) - 1) : int(place + slack)]
+        first, last = max(1, math.ceil(place - slack)), int(place + slack)
+        assert estimate in amounts[method][first - 1 : last]
 
 
 def test_frequent_customers(spark, data_dir):
-    sql = "SELECT customer_id, count(*) FROM shop_transactions WHERE customer_id NOT NULL GROUP BY 1"
+    sql = """
+        SELECT customer_id, count(*) FROM shop_transactions WHERE customer_id NOT NULL GROUP BY 1"""
     truth = dict(rows_of(sql, data_dir))
     n_rows = sum(truth.values())
     result = queries.approx_frequent_customers(spark, data_dir).collect()
@@ -82,7 +85,9 @@ def test_frequent_customers(spark, data_dir):
 def test_sample_takes_a_hundredth_of_each_city(spark, data_dir):
     sample = queries.city_stratified_sample(spark, data_dir)
     drawn = "SELECT city, count(DISTINCT row_ordinal) AS k, sum(weight) AS n FROM drawn GROUP BY 1"
-    due = "SELECT city, (count(*) + 99) // 100 AS k, count(*)::DOUBLE AS n FROM shop_transactions GROUP BY 1"
+    due = """
+        SELECT city, (count(*) + 99) // 100 AS k, count(*)::DOUBLE AS n
+        FROM shop_transactions GROUP BY 1"""
     assert_same_rows(run_sql(drawn, data_dir, drawn=sample), run_sql(due, data_dir))
 
 

@@ -101,10 +101,11 @@ def test_every_due_row_gets_a_usable_prediction(spark, data_dirs, data, name):
 def test_amounts_beat_the_product_mean(measure):
     rows = measure(
         queries.amount_model,
-        """SELECT result.*, coalesce(typical, (SELECT geomean(total_amount) FROM earlier WHERE is_sale)) AS rule
+        """, sales AS (FROM earlier WHERE is_sale)
+           SELECT result.*, coalesce(typical, (SELECT geomean(total_amount) FROM sales)) AS rule
            FROM result JOIN held_out h USING (row_ordinal)
            LEFT JOIN (
-               SELECT product_id, geomean(total_amount) AS typical FROM earlier WHERE is_sale GROUP BY 1
+               SELECT product_id, geomean(total_amount) AS typical FROM sales GROUP BY 1
            ) p ON p.product_id IS NOT DISTINCT FROM h.product_id""",
     )
     model = root_mean_square(np.log(rows.predicted_amount / rows.total_amount))
@@ -121,7 +122,8 @@ def test_coupon_probabilities_beat_the_rate_per_payment_method(measure):
                FROM earlier GROUP BY 1
            ) p ON p.payment_method IS NOT DISTINCT FROM h.payment_method""",
     )
-    assert log_loss(rows.used_coupon, rows.coupon_probability) < log_loss(rows.used_coupon, rows.rule)
+    used = rows.used_coupon
+    assert log_loss(used, rows.coupon_probability) < log_loss(used, rows.rule)
 
 
 def test_speed_categories_beat_the_carriers_usual_one(measure):
@@ -140,7 +142,8 @@ def test_speed_categories_beat_the_carriers_usual_one(measure):
 def test_buy_probabilities_rank_like_recency_or_better_and_are_calibrated(measure):
     rows = measure(queries.repeat_purchase_model, "FROM result")
     bought = rows.bought_again
-    assert area_under_roc(bought, rows.buy_probability) >= area_under_roc(bought, -rows.recency_days)
+    by_recency = area_under_roc(bought, -rows.recency_days)
+    assert area_under_roc(bought, rows.buy_probability) >= by_recency
     assert log_loss(bought, rows.buy_probability) <= log_loss(bought, bought.mean())
 
 
@@ -170,12 +173,13 @@ def test_recommendations_are_new_and_beat_the_best_sellers(measure):
                ) ANTI JOIN bought USING (customer_id, product_id)
            ), best_sellers AS (
                FROM candidates
-               QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY n DESC, product_id) <= 10
+               WINDOW best_first AS (PARTITION BY customer_id ORDER BY n DESC, product_id)
+               QUALIFY row_number() OVER best_first <= 10
            )
            SELECT (SELECT count(*) FROM result) AS n_rows,
-               (SELECT count(*) FROM candidates SEMI JOIN result USING (customer_id, product_id)) AS n_new,
-               (SELECT count(*) FROM result SEMI JOIN held_out USING (customer_id, product_id)) AS hits,
-               (SELECT count(*) FROM best_sellers SEMI JOIN held_out USING (customer_id, product_id)) AS rule""",
+               (SELECT count(*) FROM candidates NATURAL SEMI JOIN result) AS n_new,
+               (SELECT count(*) FROM result NATURAL SEMI JOIN held_out) AS hits,
+               (SELECT count(*) FROM best_sellers NATURAL SEMI JOIN held_out) AS rule""",
     ).itertuples()
     assert counts.n_new == counts.n_rows
     assert counts.hits > 1.5 * counts.rule

@@ -1,8 +1,11 @@
 """Every query with an exact answer returns what its SQL statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparison import assert_same_rows, run_sql
+from tests.conftest import AS_IF_LARGE
 from tillstar.catalog import QUERIES
 from tillstar.definitions import load_sql
 
@@ -23,34 +26,50 @@ WITHOUT_SQL = {
     "robust_city_trends",
     "seasonal_demand_forecast",
 }
-WITH_SQL = sorted(QUERIES.keys() - WITHOUT_SQL)
 
-# The queries that choose their plan by the size of their input.
+# The queries that choose their plan by the size or the skew of their input.
 SIZE_DEPENDENT = [
     "amount_outliers",
     "carrier_speed_matrix",
     "chart_series",
+    "city_spelling_clusters",
     "csv_ingest",
     "customer_revenue_ranking",
+    "customer_running_spend",
     "dimension_lookup",
     "first_seen_order",
     "late_month_restatement",
+    "payment_mix_by_month",
     "records_upsert",
     "sales_mart_append",
     "surrogate_key_drift",
 ]
 
+CASES = [
+    (name, data, "usual")
+    for data in ("medium", "awkward", "empty")
+    for name in sorted(QUERIES.keys() - WITHOUT_SQL)
+] + [(name, "awkward", "large") for name in SIZE_DEPENDENT]
+
 
-def check(spark, name, data_dir):
-    assert_same_rows(QUERIES[name](spark, data_dir).toArrow(), run_sql(load_sql(name), data_dir))
+@pytest.fixture(scope="module")
+def results(request, spark, data_dirs):
+    """The selected cases, run several at a time, since each leaves most cores idle."""
+    sessions = {"usual": spark, "large": spark.newSession()}
+    for key, value in AS_IF_LARGE.items():
+        sessions["large"].conf.set(key, value)
 
+    def run(name, data, plan):
+        return QUERIES[name](sessions[plan], data_dirs[data]).toArrow()
 
-@pytest.mark.parametrize("name", WITH_SQL)
-@pytest.mark.parametrize("data", ["medium", "awkward", "empty"])
-def test_query_matches_its_sql(spark, data_dirs, data, name):
-    check(spark, name, data_dirs[data])
+    tests = (test for test in request.session.items if test.module is request.module)
+    cases = [test.callspec.params["case"] for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_plan_for_large_input_gives_the_same_rows(spark, data_dirs, as_if_large, name):
-    check(spark, name, data_dirs["awkward"])
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_matches_its_sql(results, data_dirs, case):
+    name, data, _ = case
+    assert_same_rows(results[case].result(), run_sql(load_sql(name), data_dirs[data]))

@@ -81,8 +81,52 @@ def cohorts(transactions: DataFrame) -> DataFrame:
     )
 
 
+def sales_bridge(transactions: DataFrame) -> DataFrame:
+    """Explain each month's sales from those of the month before, by what the customers did.
+
+    ``previous_amount`` and the five ``from_`` columns add up to ``total_amount``: first-time
+    customers, those back after a pause, those who spent more or less, and those who stayed away.
+    """
+    month, amount, earlier = F.col("month"), F.col("amount"), F.col("earlier")
+    by_month = Window.partitionBy("customer_id").orderBy(month)
+    spent = (
+        customer_purchases(transactions)
+        .groupBy("customer_id", month_number().alias("month"))
+        .agg(exact_sum().alias("amount"))
+        .select(
+            month,
+            amount,
+            F.first(amount).over(by_month.rangeBetween(-1, -1)).alias("earlier"),
+            (F.row_number().over(by_month) == 1).alias("is_new"),
+        )
+    )
+    causes = {
+        "from_new": F.when(F.col("is_new"), amount),
+        "from_returned": F.when(~F.col("is_new") & earlier.isNull(), amount),
+        "from_spending_more": F.when(amount > earlier, amount - earlier),
+        "from_spending_less": F.when(amount < earlier, amount - earlier),
+    }
+    terms = {**causes, "amount": amount, "earlier": earlier}
+    months = spent.groupBy(month).agg(*(F.sum(term).alias(name) for name, term in terms.items()))
+    months = materialize(months, "months")
+
+    # A month without any sales still has a row, in which everyone stayed away.
+    carried = months.select((month + 1).alias("month"), amount.alias("previous"))
+    carried = carried.where(month <= months.agg(F.max(month)).scalar())
+    columns = {
+        "previous_amount": F.col("previous"),
+        **{name: F.col(name) for name in causes},
+        "from_absent": F.zeroifnull(earlier) - F.col("previous"),
+        AMOUNT: amount,
+    }
+    return months.join(carried, "month", "full").select(
+        month_label(month).alias("month_label"),
+        *(as_double(F.zeroifnull(value)).alias(name) for name, value in columns.items()),
+    )
+
+
 def running_spend(transactions: DataFrame) -> DataFrame:
-    """Each purchase with its number, the days since the last one, and the spend so far and lately."""
+    """Each purchase with its number, the days since the last one, and total and recent spend."""
     rows = customer_purchases(transactions).select(
         POSITION, "customer_id", DATE, exact_amount().alias(AMOUNT)
     )

@@ -3,9 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.analytics import customers, estimates, payments, products, sales, shipping, trends
+from tillstar.analytics.monitoring import lateness, volume_alerts
 from tillstar.runtime.scratch import materialize
 from tillstar.schema import POSITION
-from tillstar.sources.tables import dated_transactions, purchase_records, shop_transactions
+from tillstar.sources.tables import (
+    dated_transactions,
+    purchase_records,
+    shop_transactions,
+    transaction_feed,
+)
 
 
 def sales_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +54,21 @@ def carrier_speed_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return shipping.speed_matrix(dated_transactions(spark, data_dir))
 
 
+def delivery_promise_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's published speed categories against the waits that its texts promise."""
+    return shipping.promise_audit(dated_transactions(spark, data_dir))
+
+
+def payment_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a payment method has far fewer or far more transactions than usual."""
+    return volume_alerts(dated_transactions(spark, data_dir), "payment_method")
+
+
+def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after the sale the feed's rows are entered."""
+    return lateness(transaction_feed(spark, data_dir))
+
+
 def top_products_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best-selling products of each city."""
     return products.best_sellers(shop_transactions(spark, data_dir))
@@ -73,6 +94,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.cohorts(shop_transactions(spark, data_dir))
 
 
+def monthly_sales_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in sales, split among new, returning, steady and absent customers."""
+    return customers.sales_bridge(shop_transactions(spark, data_dir))
+
+
 def customer_running_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase with its number, the time since the last one and the customer's spend."""
     return customers.running_spend(shop_transactions(spark, data_dir))

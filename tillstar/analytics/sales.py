@@ -7,6 +7,7 @@ from tillstar.functions.coupons import used_coupon
 from tillstar.functions.dates import DATE, month_label, month_number
 from tillstar.functions.delivery import SLOW, speed_category
 from tillstar.functions.money import AMOUNT, as_double, exact_sum, is_finite
+from tillstar.operators.calendar import fill_days
 from tillstar.reports.trend import MONTHS_PER_YEAR, dated_amounts
 from tillstar.schema import POSITION
 
@@ -142,26 +143,15 @@ def city_growth(transactions: DataFrame) -> DataFrame:
 def daily_takings(transactions: DataFrame) -> DataFrame:
     """Takings per payment method for every day of its span, with 7-day and 28-day means."""
     observed = dated_amounts(transactions).groupBy("payment_method", DATE)
-    observed = observed.agg(exact_sum().alias("exact"))
-    by_method = Window.partitionBy("payment_method")
-    last_quiet_day = F.coalesce(F.date_sub(F.lead(DATE).over(by_method.orderBy(DATE)), 1), DATE)
-    days = (
-        observed.withColumn("until", last_quiet_day)
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.datediff("until", DATE))))
-        .select(
-            "payment_method",
-            F.date_add(DATE, "offset").alias("sales_date"),
-            F.when(F.col("offset") == 0, F.col("exact")).otherwise(0).alias("exact"),
-        )
-    )
+    days = fill_days(observed.agg(exact_sum().alias("exact")), "payment_method", "exact")
 
     def mean_over(n_days: int) -> Column:
-        recent = by_method.orderBy("sales_date").rowsBetween(1 - n_days, 0)
+        recent = Window.partitionBy("payment_method").orderBy(DATE).rowsBetween(1 - n_days, 0)
         return as_double(F.sum("exact").over(recent)) / F.count("*").over(recent)
 
     return days.select(
         "payment_method",
-        "sales_date",
+        F.col(DATE).alias("sales_date"),
         as_double("exact").alias(AMOUNT),
         *(mean_over(n_days).alias(f"avg_{n_days}d") for n_days in MOVING_AVERAGE_DAYS),
     )

@@ -39,3 +39,22 @@ def speed_matrix(transactions: DataFrame) -> DataFrame:
     )
     durations = exact_quantiles(texts, route, F.col("duration"), _DURATIONS, weight=F.col("n"))
     return lookup(counts, durations.drop("n_values"), route)
+
+
+def promise_audit(transactions: DataFrame) -> DataFrame:
+    """Per carrier, shipments by their published speed category and by what their text promises.
+
+    The published category only looks for characters, so ``10 hari`` and ``1 minggu`` pass as
+    fast. The rows in which the two differ show whom that flatters, and by how much.
+    """
+    texts = transactions.groupBy("shipping_method", "delivery_time").agg(F.count("*").alias("n"))
+    n, days = F.col("n"), F.col("days")
+    return (
+        texts.withColumn("days", delivery.promised_days())
+        .groupBy(
+            "shipping_method",
+            delivery.speed_category().alias("delivery_category"),
+            delivery.category_of_days(days).alias("promised_category"),
+        )
+        .agg(F.sum(n).alias("n_shipments"), (F.sum(n * days) / F.sum(n)).alias("avg_promised_days"))
+    )

@@ -21,6 +21,13 @@ SPEED_RULES = (
     (SLOW, ("4", "5", "minggu")),
 )
 
+# The days that a unit of time or a phrase without a number stands for, and the most days that
+# still count as fast and as medium.
+UNIT_DAYS = {"jam": 1 / 24, "hour": 1 / 24, "hari": 1, "day": 1, "minggu": 7, "week": 7}
+PHRASE_DAYS = {"hari ini": 0, "same day": 0, "besok": 1, "next day": 1, "seminggu": 7}
+FAST_DAYS = 1
+MEDIUM_DAYS = 3
+
 
 def speed_category(
     text: ColumnOrName = "delivery_time",
@@ -44,3 +51,21 @@ def speed_category(
 def stated_duration(text: ColumnOrName = "delivery_time") -> Column:
     """The first run of ASCII digits as a number, whatever its unit; null if there is none."""
     return F.regexp_substr(text, F.lit("[0-9]+")).cast("double")
+
+
+def promised_days(text: ColumnOrName = "delivery_time") -> Column:
+    """The longest wait that the text allows: ``2-3 hari`` is 3 and ``1 minggu`` is 7."""
+    lowered = F.lower(text)
+    quantity = rf"(?<![0-9])([0-9]++(?:\.[0-9]++)?+) *+({'|'.join(UNIT_DAYS)})"
+    number = F.regexp_extract(lowered, quantity, 1).try_cast("double")
+    stated_unit = F.regexp_extract(lowered, quantity, 2)
+    return F.coalesce(
+        *(F.when(stated_unit == unit, number * n) for unit, n in UNIT_DAYS.items()),
+        *(F.when(lowered.contains(phrase), n) for phrase, n in PHRASE_DAYS.items()),
+    )
+
+
+def category_of_days(days: Column) -> Column:
+    """The speed category of a wait that is known in days."""
+    known = F.when(days <= FAST_DAYS, FAST).when(days <= MEDIUM_DAYS, MEDIUM).otherwise(SLOW)
+    return F.when(days.isNull(), UNKNOWN).otherwise(known)

@@ -4,7 +4,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillstar.operators.cooccurrence import count_together
@@ -24,7 +24,9 @@ CELLS_PER_TILE = 8_000_000
 CUSTOMERS_PER_CHUNK = 2_048
 
 
-def recommend(history: DataFrame, per_customer: int = 10, cells_per_tile: int = CELLS_PER_TILE) -> DataFrame:
+def recommend(
+    history: DataFrame, per_customer: int = 10, cells_per_tile: int = CELLS_PER_TILE
+) -> DataFrame:
     """Each customer's best products among all that they have not bought, by ``rec_rank``.
 
     Every product that a customer owns votes for each other product with the share of its buyers
@@ -33,10 +35,11 @@ def recommend(history: DataFrame, per_customer: int = 10, cells_per_tile: int =
     """
     purchases = history.select("customer_id", "product_id").dropna()
     # A set of products is bounded by the catalogue, however many rows a customer has.
-    owned = purchases.groupBy("customer_id").agg(F.sort_array(F.collect_set("product_id")).alias("owned"))
-    customers = materialize(owned, "baskets")
+    owned = F.sort_array(F.collect_set("product_id")).alias("owned")
+    customers = materialize(purchases.groupBy("customer_id").agg(owned), "baskets")
     purchases = customers.select("customer_id", F.explode("owned").alias("product_id"))
-    products = materialize(purchases.groupBy("product_id").agg(F.count("*").alias("n_buyers")), "buyers")
+    products = purchases.groupBy("product_id").agg(F.count("*").alias("n_buyers"))
+    products = materialize(products, "buyers")
     n_customers, n_products = customers.count(), products.count()
 
     n_tiles = max(1, math.ceil(n_products**2 / cells_per_tile))
@@ -49,7 +52,7 @@ def recommend(history: DataFrame, per_customer: int = 10, cells_per_tile: int =
         (F.col("n_buyers") * POPULARITY_WEIGHT / max(n_customers, 1)).alias("popularity"),
     )
 
-    def blocks(rows: DataFrame, shard: Column, tile: Column):
+    def blocks(rows: DataFrame, shard: Column, tile: Column) -> GroupedData:
         placed = rows.withColumn("shard", shard.cast("int")).withColumn("tile", tile.cast("int"))
         return placed.repartition(n_shards * n_tiles, "shard", "tile").groupBy("shard", "tile")
 
@@ -64,8 +67,11 @@ def recommend(history: DataFrame, per_customer: int = 10, cells_per_tile: int =
         "customer_id bigint, product_id bigint, score double",
     )
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    ranked = best_of_blocks.withColumn("rec_rank", F.row_number().over(best_first))
-    return ranked.where(F.col("rec_rank") <= per_customer).select("customer_id", "rec_rank", "product_id")
+    return (
+        best_of_blocks.withColumn("rec_rank", F.row_number().over(best_first))
+        .where(F.col("rec_rank") <= per_customer)
+        .select("customer_id", "rec_rank", "product_id")
+    )
 
 
 def _hashed(key: str, n_buckets: int) -> Column:
@@ -87,7 +93,7 @@ def _votes(purchases: DataFrame, products: DataFrame) -> DataFrame:
         .join(products.withColumnRenamed("product_id", "voter"), "voter")
         .groupBy("product_id")
         .agg(F.collect_list(F.struct("voter", weight.alias("weight"))).alias("votes"))
-        .select("product_id", F.col("votes.voter").alias("voters"), F.col("votes.weight").alias("weights"))
+        .selectExpr("product_id", "votes.voter as voters", "votes.weight as weights")
     )
 
 
@@ -122,5 +128,6 @@ def _best_in_block(customers: pa.Table, candidates: pa.Table, n_best: int) -> pa
         top_scores = np.take_along_axis(scores, top, axis=1)
         is_new = np.isfinite(top_scores)
         customer_ids = np.repeat(chunk["customer_id"].to_numpy(), is_new.sum(axis=1))
-        best.append(pa.record_batch([customer_ids, candidate_ids[top[is_new]], top_scores[is_new]], schema=schema))
+        columns = [customer_ids, candidate_ids[top[is_new]], top_scores[is_new]]
+        best.append(pa.record_batch(columns, schema=schema))
     return pa.Table.from_batches(best, schema)

@@ -16,7 +16,7 @@ RIDGE = 0.01
 
 
 def buy_probabilities(history: DataFrame, first_day: date, n_days: int) -> DataFrame:
-    """For each customer with a row before ``first_day``, the chance of buying in ``n_days`` from it.
+    """For each customer seen before ``first_day``, the chance of buying in ``n_days`` from it.
 
     The last ``n_days`` of the history are a rehearsal. A logistic regression learns from how
     customers looked when those began who went on to buy, and is applied to how they look now.

@@ -2,31 +2,53 @@
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It
 needs a number of passes that grows with the logarithm of the longest chain, and never adds edges.
+Each task first settles what it can see by itself, which spares a small graph all the passes.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.runtime.scratch import materialize
+from tillstar.runtime.tasks import sent_with_tasks
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
-    """For edges between two integer columns, map each ``node`` to its component's smallest one.
+    """For edges between two bigint columns, map each ``node`` to its component's smallest one.
 
     The smallest node itself, the ``root``, has no row.
     """
-    first, second = edges.columns
-    links = edges.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("root"))
-    links = materialize(links.where("node <> root").distinct(), "links")
+    links = edges.toDF("node", "root").where("node <> root").distinct()
+    links = materialize(links.mapInArrow(_contract_batches, "node bigint, root bigint"), "links")
     while not _are_stars(links):
         links = materialize(_relink_smaller(_relink_larger(links)), "links")
     return links
 
 
+@sent_with_tasks
+def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the edges of each batch by stars that connect the same nodes."""
+    for batch in batches:
+        nodes, ends = np.unique(np.concatenate(batch.columns), return_inverse=True)
+        left, right = np.split(ends, 2)
+        roots = np.arange(len(nodes))
+        while (left != right).any():
+            np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+            left, right = roots[left], roots[right]
+        is_leaf = nodes != nodes[roots]
+        yield pa.record_batch({"node": nodes[is_leaf], "root": nodes[roots][is_leaf]})
+
+
 def _relink_larger(links: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at the smallest node that it knows."""
     lowest = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
-    return links.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+    joined = links.join(lowest, "root", "left")
+    return joined.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _relink_smaller(links: DataFrame) -> DataFrame:

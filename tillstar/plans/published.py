@@ -1,4 +1,4 @@
-"""Read published marts, and hand tables on as CSV."""
+"""Read and check published marts, and hand tables on as CSV."""
 
 from collections.abc import Iterable
 from functools import reduce
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.lookup import lookup
 from tillstar.sources.destination import Destination
-from tillstar.warehouse.dimensions import CALENDAR
+from tillstar.warehouse.dimensions import stack_members
 from tillstar.warehouse.marts import Mart
 
 
@@ -16,12 +16,34 @@ def read_star(published: Destination, mart: Mart) -> DataFrame:
     """A mart's fact with the date and the members that its keys stand for."""
     rows = published.read(mart.fact_table)
     for name, dimension in mart.dimensions.items():
-        key = "date_id" if dimension is CALENDAR else dimension.surrogate_key
-        if key:
-            rows = lookup(rows, published.read(name), [key])
+        if dimension.key != dimension.member:
+            rows = lookup(rows, published.read(name), [dimension.key])
     return rows
 
 
+def audit_stars(published: Destination, marts: Iterable[Mart]) -> DataFrame:
+    """Check that each fact key has exactly one dimension row, and each dimension row a use.
+
+    One row per dimension table with any key on either side. In a sound star, all counts but
+    ``n_members`` are 0. Facts and dimensions meet in an aggregation, so there is no join to skew.
+    """
+    sides = (
+        _keys_in(published, mart, table).withColumn("mart", F.lit(mart.name))
+        for mart in marts
+        for table in mart.tables
+    )
+    keys = reduce(DataFrame.unionByName, sides).groupBy("mart", "dimension", "member")
+    keys = keys.agg(F.expr("count_if(in_fact) as uses"), F.expr("count_if(not in_fact) as entries"))
+    uses, entries = F.col("uses"), F.col("entries")
+    return keys.groupBy("mart", F.col("dimension").alias("table_name")).agg(
+        F.sum(entries).alias("n_members"),
+        F.count_if(entries > 1).alias("n_repeated_keys"),
+        F.count_if(uses == 0).alias("n_unused_keys"),
+        F.count_if(entries == 0).alias("n_orphan_keys"),
+        F.sum(F.when(entries == 0, uses).otherwise(0)).alias("n_orphan_rows"),
+    )
+
+
 def table_sizes(published: Destination, marts: Iterable[Mart]) -> DataFrame:
     """The number of rows that each table of the marts has when it is read back."""
     counts = (
@@ -40,3 +62,10 @@ def export_csv(rows: DataFrame, destination: str, name: str, order: str) -> None
     """Publish rows as CSV files that, taken by name, hold them in the order of a column."""
     published = Destination(rows.sparkSession, destination)
     published.publish({name: published.write(rows.orderBy(order), name, "csv")})
+
+
+def _keys_in(published: Destination, mart: Mart, table: str) -> DataFrame:
+    in_fact = table == mart.fact_table
+    names = mart.dimensions if in_fact else [table]
+    keys = {name: F.col(mart.dimensions[name].key).cast("bigint") for name in names}
+    return stack_members(published.read(table), keys).withColumn("in_fact", F.lit(in_fact))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillstar.ingest.conform import REJECT_REASON
 from tillstar.plans import append, drills, records, restatement
 from tillstar.plans.dashboard import CHART_SERIES, refresh_dashboard
-from tillstar.plans.published import export_csv, read_star, table_sizes
+from tillstar.plans.published import audit_stars, export_csv, read_star, table_sizes
 from tillstar.plans.refresh import Refresh, RefreshOptions, publish_marts, refresh_marts
 from tillstar.reports.series import from_lists
 from tillstar.runtime.scratch import scratch_path
@@ -61,6 +61,13 @@ def mart_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_sizes(Destination(spark, destination), MARTS.values())
 
 
+def star_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated, unused and missing dimension keys, after publishing the three marts."""
+    destination = scratch_path(spark, "warehouse")
+    publish_marts(tables.dated_transactions(spark, data_dir), destination)
+    return audit_stars(Destination(spark, destination), MARTS.values())
+
+
 def mart_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment star joined back together, after a refresh that was stopped twice."""
     destination = scratch_path(spark, "warehouse")

@@ -30,6 +30,9 @@ class FileSystem:
     def size(self, file_uri: str) -> int:
         return self._fs.getFileStatus(self._path(self._uri(file_uri))).getLen()
 
+    def folder_size(self, folder: str) -> int:
+        return self._fs.getContentSummary(self._path(folder)).getLength()
+
     def names(self, folder: str) -> list[str]:
         """The entries of a folder; none if it does not exist."""
         if not self.exists(folder):

@@ -9,6 +9,7 @@ job may read the table that it replaces, and running readers keep their files::
 """
 
 import json
+import re
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, replace
 from threading import Lock
@@ -107,6 +108,16 @@ class Destination:
         """Where a table's files are, for readers other than this library."""
         return [f"{self.root}/{folder}" for folder in table.parts.values()]
 
+    def written(self) -> list[str]:
+        """Every folder that a job has written below the root, published or not."""
+        return sorted(
+            f"{name}/{entry}"
+            for name in self._files.names(self.root)
+            if not name.startswith("_")
+            for entry in self._files.names(f"{self.root}/{name}")
+            if re.fullmatch("[0-9a-f]{32}", entry)
+        )
+
     def write(self, rows: DataFrame, name: str, file_format: str = "parquet") -> Table:
         """Write rows to a new folder. Readers see them once the table is published."""
         if file_format not in FILE_FORMATS:

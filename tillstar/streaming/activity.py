@@ -38,14 +38,15 @@ def start_carrier_windows(
         )
         start = F.window("hour", WINDOW_LENGTH, WINDOW_STEP)["start"].alias("window_start")
         added = materialize(hours.select(start, "shipping_method", *measures), "windows")
-        weeks = [week for (week,) in added.select(_week("window_start")).distinct().collect()]
+        week = _week("window_start")
+        weeks = [label for (label,) in added.select(week).distinct().collect()]
         windows = (
             published.read_or_empty(CARRIER_WINDOWS, added, only=weeks)
             .unionByName(added)
             .groupBy("window_start", "shipping_method")
             .agg(*(F.sum(name).alias(name) for name in measures))
         )
-        table = published.with_parts_replaced(CARRIER_WINDOWS, weeks, windows, _week("window_start"))
+        table = published.with_parts_replaced(CARRIER_WINDOWS, weeks, windows, week)
         return {CARRIER_WINDOWS: table}
 
     shipments = first_deliveries(feed, "entered_at", "shipping_method", "delivery_time")
@@ -79,7 +80,8 @@ def start_visits(feed: DataFrame, destination: str, every: str | None = None) ->
         merged = _merge_spans(reachable.unionByName(spans))
         return {VISITS: published.with_parts_replaced(VISITS, weeks, merged, _week("last_at"))}
 
-    rows = first_deliveries(feed.dropna(subset=["customer_id"]), "customer_id", "entered_at", AMOUNT)
+    identified = feed.dropna(subset=["customer_id"])
+    rows = first_deliveries(identified, "customer_id", "entered_at", AMOUNT)
     return publish_batches(rows, destination, VISITS, add_rows, every)
 
 

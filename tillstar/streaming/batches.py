@@ -22,7 +22,9 @@ _STATE_SETTINGS = {
 }
 
 
-def read_feed(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
+def read_feed(
+    spark: SparkSession, folder: str, max_files_per_batch: int | None = None
+) -> DataFrame:
     """The feed as a stream of the Parquet files that land in ``folder``."""
     reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_batch:
@@ -55,7 +57,7 @@ def publish_batches(
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         last_query_id, last_batch_id = published.notes.get(job, (query_id, -1))
         if last_query_id != query_id:
-            raise ConflictError(f"the saved progress of {job} is not the one that fed {destination}")
+            raise ConflictError(f"{job} has lost the saved progress that fed {destination}")
         if batch_id <= last_batch_id:
             # Reading the batch through is what brings the query's own state up to date.
             batch.write.format("noop").mode("append").save()

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstar.functions import ColumnOrName
 from tillstar.functions.dates import DATE
 from tillstar.functions.money import AMOUNT, money_sum
 from tillstar.ingest.conform import BROKEN, MART_RULE, REJECT_REASON, conform
@@ -52,8 +53,11 @@ def start_export_ingest(
     return publish_batches(lines, destination, "export_ingest", ingest, every)
 
 
-def file_accounts(published: Destination) -> DataFrame:
-    """What became of the records of each ingested file, and the money in the accepted ones."""
+def file_accounts(published: Destination, by: ColumnOrName = "file_name") -> DataFrame:
+    """What became of the records of each ingested file, and the money in the accepted ones.
+
+    ``by`` may derive something coarser from ``file_name``, such as its folder.
+    """
     none = published.spark.createDataFrame(
         [], f"file_name string, {AMOUNT} double, {REJECT_REASON} string"
     )
@@ -62,7 +66,7 @@ def file_accounts(published: Destination) -> DataFrame:
     )
     reason = F.col(REJECT_REASON)
     is_broken, has_bad_date = reason == BROKEN, reason.startswith(f"{DATE}:")
-    return records.groupBy("file_name").agg(
+    return records.groupBy(by).agg(
         F.count_if(reason.isNull()).alias("n_accepted"),
         F.count_if(is_broken).alias("n_broken"),
         F.count_if(has_bad_date).alias("n_bad_date"),

@@ -60,7 +60,8 @@ def start_city_sales(feed: DataFrame, destination: str, every: str | None = None
             *IDENTITY, F.struct("seq_no", "city", AMOUNT).alias("withdrawn")
         )
         newer = join_null_safe(arrived, standing, IDENTITY, "left")
-        changes = published.write(newer.where("withdrawn is null or withdrawn.seq_no < seq_no"), VERSIONS)
+        newer = newer.where("withdrawn is null or withdrawn.seq_no < seq_no")
+        changes = published.write(newer, VERSIONS)
         moves = _city_moves(published.read(changes))
         cities = published.read_or_empty(CITY_SALES, moves).unionByName(moves).groupBy("city")
         report = cities.agg(*(F.sum(name).alias(name) for name in moves.columns if name != "city"))

@@ -31,6 +31,11 @@ class Dimension:
     def table(self) -> str:
         return f"dim_{self.name}"
 
+    @property
+    def key(self) -> str:
+        """The column by which a fact refers to a member."""
+        return self.surrogate_key or f"{self.name}_id"
+
     @property
     def columns(self) -> list[str]:
         key = [self.surrogate_key] if self.surrogate_key else []

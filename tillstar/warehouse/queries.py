@@ -8,7 +8,7 @@ from tillstar.sources.tables import dated_transactions, purchase_records, shop_t
 from tillstar.warehouse import audits, marts, versions
 from tillstar.warehouse import dimensions as dim
 from tillstar.warehouse.dimensions import build_dimension, first_positions, values_of
-from tillstar.warehouse.spellings import cluster_spellings
+from tillstar.warehouse.spellings import cluster_spellings, conformed_sales
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,3 +117,8 @@ def orphan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spelling of a city with the usual spelling of that city."""
     return cluster_spellings(shop_transactions(spark, data_dir), "city")
+
+
+def conformed_city_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per city with all its spellings counted together."""
+    return conformed_sales(shop_transactions(spark, data_dir), "city")

@@ -6,6 +6,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions.money import AMOUNT, as_double, exact_sum
 from tillstar.operators.components import component_roots
 from tillstar.runtime.scratch import materialize
 
@@ -34,6 +35,27 @@ def cluster_spellings(rows: DataFrame, name: str) -> DataFrame:
     )
 
 
+def conformed_sales(transactions: DataFrame, name: str) -> DataFrame:
+    """Sales per member of a text column once its spellings are merged. Null stays a member.
+
+    ``misspelt_amount`` is the part that an exact grouping files under other spellings.
+    """
+    canonical = f"canonical_{name}"
+    usual = cluster_spellings(transactions, name).select(name, canonical)
+    totals = transactions.groupBy(name).agg(F.count("*").alias("n"), exact_sum().alias(AMOUNT))
+    misspelt = F.when(F.col(name) != F.col(canonical), F.col(AMOUNT))
+    return (
+        totals.join(usual, name, "left")
+        .groupBy(canonical)
+        .agg(
+            F.count(name).alias("n_spellings"),
+            F.sum("n").alias("n_transactions"),
+            as_double(F.sum(AMOUNT)).alias(AMOUNT),
+            as_double(F.zeroifnull(F.sum(misspelt))).alias("misspelt_amount"),
+        )
+    )
+
+
 def _folded(name: str) -> Column:
     """Spark has no Unicode normalisation, so this one step runs in Python."""
 
