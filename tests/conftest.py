@@ -1,10 +1,11 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from tests import awkward_tables, examples
-from tillstar.runtime.session import build_session
+from tillstar.runtime.session import build_session, changed_settings
 
 # With these settings, small tables take the plans that are meant for large ones.
 AS_IF_LARGE = {
@@ -50,16 +51,8 @@ def data_dirs(tmp_path_factory) -> dict[str, str]:
 @pytest.fixture
 def with_settings(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def change(settings):
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in reversed(before.items()):
-        spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(changed_settings(spark, settings))
 
 
 @pytest.fixture

@@ -117,7 +117,7 @@ def test_an_interrupted_upsert_leaves_the_old_table(
 def test_a_restatement_leaves_other_months_alone(spark, destination, read, parts):
     sales = (sale(transaction_id=m, transaction_date=date(2024, m, 9)) for m in (1, 1, 2, 3))
     restatement.store_by_month(transactions(spark, sales), destination)
-    february = parts(restatement.MONTHLY_FACT)["2024-02"]
+    february = parts(restatement.MONTHLY_FACT)["202402"]
     late = feed(
         spark,
         arrival(1, transaction_id=1, transaction_date=date(2024, 3, 1), total_amount=5.0),
@@ -128,7 +128,7 @@ def test_a_restatement_leaves_other_months_alone(spark, destination, read, parts
         ("2024-03", 1, 0, 1, 2, 100.0, 105.0),
         ("2024-04", 0, 0, 1, 1, 0.0, 100.0),
     ]
-    assert parts(restatement.MONTHLY_FACT)["2024-02"] == february
+    assert parts(restatement.MONTHLY_FACT)["202402"] == february
 
     once = rows_in(read(restatement.MONTHLY_FACT))
     restatement.restate_months(late, destination)

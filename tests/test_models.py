@@ -1,12 +1,21 @@
 """Each model beats a simple rule on held-out days, and copes with awkward and empty input."""
 
+from datetime import timedelta
+from itertools import product
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from tests.comparison import assert_same_rows, run_sql
+from tests.examples import frame, sale, transactions
 from tillstar.definitions import load_sql
 from tillstar.models import queries
+from tillstar.models.amounts import coupon_effects
+from tillstar.models.demand import daily_counts, forecast_demand
+from tillstar.models.holdout import hold_out
+from tillstar.models.segments import segment_customers
+from tillstar.sources.tables import dated_transactions
 
 SPLIT = f"""
     WITH aged AS (
@@ -160,6 +169,29 @@ def test_demand_forecast_beats_repeating_the_last_week(measure):
     assert model <= 0.95 * root_mean_square(rows.rule - rows.actual_transactions)
 
 
+def test_a_burst_of_resent_rows_does_not_move_the_demand_forecast(spark, data_dirs):
+    city_days = daily_counts(dated_transactions(spark, data_dirs["medium"]))
+    earlier, _, first_day = hold_out(city_days, 28)
+    burst = frame(spark, [("Solo", first_day - timedelta(10), 10_000)], earlier.schema)
+    calm, disturbed = (
+        forecast_demand(history, first_day, 28).toPandas().forecast_transactions
+        for history in (earlier, earlier.union(burst))
+    )
+    assert disturbed.sum() == pytest.approx(calm.sum(), rel=0.02)
+    assert len(disturbed) == len(calm) + 28
+
+
+def test_coupon_uplift_recovers_a_planted_effect_among_big_spenders(spark):
+    # Big spenders use the coupon in 12 of 40 sales and others in 1, and it adds a fifth.
+    sales = []
+    for customer, number in product(range(20), range(40)):
+        usual_amount, n_coupons = (400.0, 12) if customer < 5 else (100.0, 1)
+        code, lift = ("PLUS", 1.2) if number < n_coupons else (None, 1.0)
+        sales.append(sale(customer_id=customer, coupon_code=code, total_amount=usual_amount * lift))
+    (effect,) = coupon_effects(transactions(spark, sales)).collect()
+    assert effect.uplift == pytest.approx(0.2, abs=0.03)
+
+
 def test_recommendations_are_new_and_beat_the_best_sellers(measure):
     (counts,) = measure(
         queries.product_recommendations,
@@ -205,3 +237,10 @@ def test_segments_are_tighter_than_equal_groups_by_frequency(measure):
     assert len(centres) == 5
     assert (nearest == rows.segment).mean() >= 0.95
     assert scatter(rows.segment) <= 0.8 * scatter(rows.rule)
+
+
+@pytest.mark.parametrize("amounts", [[5.0], [5.0, 5.0], [5.0, 5.0, 900.0]])
+def test_fewer_kinds_of_customer_than_segments(spark, amounts):
+    sales = (sale(customer_id=number, total_amount=paid) for number, paid in enumerate(amounts))
+    segments = segment_customers(transactions(spark, sales)).toPandas().segment
+    assert (len(segments), segments.nunique()) == (len(amounts), len(set(amounts)))

@@ -39,6 +39,7 @@ SIZE_DEPENDENT = [
     "dimension_lookup",
     "first_seen_order",
     "late_month_restatement",
+    "latest_transactions",
     "payment_mix_by_month",
     "records_upsert",
     "sales_mart_append",

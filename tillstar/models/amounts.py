@@ -10,7 +10,9 @@ from tillstar.models.effects import fit_effects
 
 # Each category with its number of imagined rows: the fewer, the more its levels may differ.
 AMOUNT_CATEGORIES = {"product_id": 0.3, "coupon": 10.0, "customer_id": 2.0}
-COMPARISON_CATEGORIES = {"product_id": 0.3, "month": 50.0, "customer_id": 2.0}
+
+# A comparison imagines none, or the part of a difference that they hide would go to the coupon.
+COMPARISON_CATEGORIES = dict.fromkeys(("product_id", "month", "customer_id"), 0.0)
 
 
 def positive_sales(transactions: DataFrame) -> DataFrame:

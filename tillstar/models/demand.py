@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import DATE, shopping_day
@@ -18,6 +18,9 @@ DAYS_PER_YEAR = 365.25
 # Holds back calendar effects that few days speak for, and keeps the fit solvable without them.
 RIDGE = 0.002
 
+# A day with this many times its month's median is a burst of resent rows rather than demand.
+BURST_FACTOR = 8
+
 
 def daily_counts(transactions: DataFrame) -> DataFrame:
     """The transactions of each city and day that has any."""
@@ -31,14 +34,15 @@ def forecast_demand(city_days: DataFrame, first_day: date, n_days: int) -> DataF
     totals therefore learns growth, weekdays, seasons, paydays and sale days for all of them,
     and each city scales that curve to its own recent level.
     """
-    totals = city_days.groupBy(DATE).agg(F.sum("n_transactions").alias("total"))
-    curve = materialize(_calendar_curve(totals, first_day, n_days), "curve")
+    past = materialize(_days_to_learn_from(city_days, first_day), "days")
+    curve = materialize(_calendar_curve(past, first_day, n_days), "curve")
     weight = F.pow(0.5, F.datediff(F.lit(first_day), DATE) / HALF_LIFE_DAYS)
     is_past = F.col(DATE) < first_day
 
     expected_so_far = curve.where(is_past).agg(F.sum(weight * F.col("expected"))).scalar()
     ahead = curve.where(~is_past).agg(F.collect_list(F.struct(DATE, "expected"))).scalar()
-    cities = city_days.groupBy("city").agg(F.sum(weight * F.col("n_transactions")).alias("seen"))
+    seen = F.when(F.isnotnull("total"), weight * F.col("n_transactions"))
+    cities = lookup(city_days, past, [DATE]).groupBy("city").agg(F.sum(seen).alias("seen"))
     level = F.zeroifnull(F.try_divide("seen", expected_so_far))
     return (
         cities.select("city", level.alias("level"), ahead.alias("ahead"))
@@ -47,19 +51,30 @@ def forecast_demand(city_days: DataFrame, first_day: date, n_days: int) -> DataF
     )
 
 
-def _calendar_curve(totals: DataFrame, first_day: date, n_days: int) -> DataFrame:
-    """The ``expected`` total of each past and future day."""
-    # A day without sales is a zero, but a whole month without any is a hole in the data.
+def _days_to_learn_from(city_days: DataFrame, first_day: date) -> DataFrame:
+    """The ``total`` of each past day, leaving out bursts.
+
+    A day without sales is a zero, but a whole month without any is a hole in the data.
+    """
     whole_month = F.sequence(F.trunc(DATE, "month"), F.last_day(DATE))
-    past = (
-        totals.select(F.explode(whole_month).alias("day"), DATE, "total")
+    on_that_day = F.when(F.col("day") == F.col(DATE), F.col("total")).otherwise(0)
+    return (
+        city_days.groupBy(DATE)
+        .agg(F.sum("n_transactions").alias("total"))
+        .withColumn("day", F.explode(whole_month))
         .where(F.col("day") < first_day)
         .groupBy(F.col("day").alias(DATE))
-        .agg(F.sum(F.when(F.col("day") == F.col(DATE), F.col("total")).otherwise(0)).alias("total"))
+        .agg(F.sum(on_that_day).alias("total"))
+        .withColumn("usual", F.median("total").over(Window.partitionBy(F.last_day(DATE))))
+        .where(F.col("total") <= (F.col("usual") + 1) * BURST_FACTOR)
+        .drop("usual")
     )
-    past = materialize(past, "days")
+
+
+def _calendar_curve(past: DataFrame, first_day: date, n_days: int) -> DataFrame:
+    """The ``expected`` total of each past and future day."""
     last_day = first_day + timedelta(days=n_days - 1)
-    future = totals.sparkSession.range(1, numPartitions=1).select(
+    future = past.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias(DATE)
     )
     days = past.select(DATE).unionByName(future)

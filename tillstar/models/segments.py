@@ -40,5 +40,8 @@ def segment_customers(transactions: DataFrame, n_segments: int = 5, seed: int =
         for feature, (mean, spread) in zip(features, moments)
     )
     points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
-    k_means = KMeans(k=n_segments, seed=seed, maxIter=40, tol=0.01, predictionCol="segment")
+    # Unlike the default solver, this one copes with fewer distinct points than segments.
+    k_means = KMeans(
+        k=n_segments, seed=seed, maxIter=40, tol=0.01, solver="row", predictionCol="segment"
+    )
     return k_means.fit(points).transform(points).select("customer_id", "n_transactions", "segment")

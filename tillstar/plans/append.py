@@ -51,7 +51,9 @@ def append_to_mart(transactions: DataFrame, destination: str, mart: Mart) -> Non
     present = published.read(fact).select(POSITION).where(F.col(POSITION) >= first)
     with job_scratch(published.spark):
         new = transactions.dropDuplicates([POSITION]).join(present, POSITION, "anti")
-        published.publish(grown_mart(materialize(new, "appended"), published, mart))
+        new = materialize(new, "appended")
+        if not new.isEmpty():
+            published.publish(grown_mart(new, published, mart))
 
 
 def grown_dimensions(
@@ -78,4 +80,5 @@ def grown_mart(transactions: DataFrame, published: Destination, mart: Mart) -> d
         if dimension.surrogate_key
     }
     fact_rows = with_keys(transactions, stored).select(POSITION, *mart.fact_columns)
-    return tables | {mart.fact_table: published.extended(mart.fact_table, fact_rows)}
+    written = published.write(fact_rows, mart.fact_table)
+    return tables | {mart.fact_table: published.extended(mart.fact_table, written)}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import DATE, month_label, month_number
 from tillstar.functions.money import AMOUNT, money_sum
 from tillstar.operators.lookup import lookup
+from tillstar.runtime.limits import BROADCAST_BYTES, fits
 from tillstar.runtime.scratch import job_scratch, materialize
 from tillstar.schema import TRANSACTION_COLUMNS
 from tillstar.sources.destination import Destination, Table
@@ -15,6 +16,7 @@ from tillstar.warehouse.versions import IDENTITY, current_feed_rows, with_identi
 
 MONTHLY_FACT = "fact_by_month"
 RESTATEMENT = "last_restatement"
+SALTS_PER_MONTH = 16
 
 # Feed rows keep their seq_no, so that one without a transaction id is known if it comes again.
 _STORED_COLUMNS = (*TRANSACTION_COLUMNS, "seq_no")
@@ -24,7 +26,7 @@ def store_by_month(transactions: DataFrame, destination: str) -> None:
     """Publish the dated transactions with one part per calendar month."""
     published = Destination(transactions.sparkSession, destination)
     rows = transactions.where(F.isnotnull(DATE)).withColumn("seq_no", F.lit(None).cast("bigint"))
-    published.publish({MONTHLY_FACT: _write_months(rows, published)})
+    published.publish({MONTHLY_FACT: _write_months(_gathered(rows), published)})
 
 
 def restate_months(feed: DataFrame, destination: str) -> DataFrame:
@@ -47,9 +49,13 @@ def restate_months(feed: DataFrame, destination: str) -> DataFrame:
         removed = materialize(removed.groupBy(*IDENTITY, DATE).count(), "removed")
         corrected = materialize(removed.select(*IDENTITY).distinct(), "corrected")
         changes = published.write(_count_changes(removed, incoming), RESTATEMENT)
-        months = [row.month_label for row in published.read(changes).collect()]
-        kept = lookup(stored(before.only(months)), corrected, IDENTITY, "anti")
-        after = before.without(months).plus(_write_months(kept.unionByName(incoming), published))
+        labels = (row.month_label for row in published.read(changes).collect())
+        months = [label.replace("-", "").lstrip("0") for label in labels]
+        kept = lookup(stored(before.only(months)), corrected, IDENTITY, "anti").drop("lone_row")
+        # After a broadcast join, the rows are still together by month, as they were read.
+        kept = kept if fits(corrected, BROADCAST_BYTES) else _gathered(kept)
+        rewritten = _write_months(kept.unionByName(_gathered(incoming)), published)
+    after = before.without(months).plus(rewritten)
     published.publish({MONTHLY_FACT: after, RESTATEMENT: changes})
 
     figures = [
@@ -64,11 +70,16 @@ def restate_months(feed: DataFrame, destination: str) -> DataFrame:
     )
 
 
+def _gathered(rows: DataFrame) -> DataFrame:
+    """Bring the rows of a small month into few files, and spread a large one over many tasks."""
+    salt = F.spark_partition_id() % SALTS_PER_MONTH
+    keyed = rows.select(*_STORED_COLUMNS, month_number().alias("month"), salt.alias("salt"))
+    return keyed.hint("rebalance", "month", "salt").drop("month", "salt")
+
+
 def _write_months(rows: DataFrame, published: Destination) -> Table:
-    # Rebalancing gathers a small month into one file and splits a large one over many tasks.
-    gathered = rows.withColumn("_month", month_number()).hint("rebalance", "_month")
-    label = F.substring(F.col(DATE).cast("string"), 1, len("yyyy-MM"))
-    return published.write_parts(gathered.select(*_STORED_COLUMNS), MONTHLY_FACT, label)
+    """Parts are labelled yyyyMM."""
+    return published.write_parts(rows, MONTHLY_FACT, F.year(DATE) * 100 + F.month(DATE))
 
 
 def _count_changes(removed: DataFrame, added: DataFrame) -> DataFrame:

@@ -1,18 +1,20 @@
 """Apply each batch of a stream to a destination exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.errors import ConflictError
 from tillstar.runtime.scratch import job_scratch
+from tillstar.runtime.session import changed_settings
 from tillstar.sources.destination import Destination, Table
 from tillstar.sources.tables import FEED_SCHEMA
 
 ApplyBatch = Callable[[DataFrame, Destination], Mapping[str, Table]]
 
+MIN_STATE_PARTITIONS = 8
+
 # State is kept on disk rather than on the heap, and each batch saves only what it changed.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -67,18 +69,13 @@ def publish_batches(
 
     writer = stream.writeStream.foreachBatch(publish)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _defaults(spark, _STATE_SETTINGS):
+    with changed_settings(spark, _state_defaults(spark)):
         return writer.start(checkpointLocation=f"{destination}/_progress/{job}")
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A query copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def _state_defaults(spark: SparkSession) -> dict[str, str]:
+    """Values for the settings that the session leaves open. A query copies them when it starts."""
+    # Every batch opens and saves a store for each partition, so there is about one per core.
+    n_partitions = max(spark.sparkContext.defaultParallelism, MIN_STATE_PARTITIONS)
+    defaults = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(n_partitions)}
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

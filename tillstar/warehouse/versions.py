@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import DATE
+from tillstar.operators.hot_keys import hot_key_test
 from tillstar.operators.latest import latest_per_key
 from tillstar.schema import POSITION, TRANSACTION_COLUMNS
 
@@ -22,16 +23,16 @@ def current_feed_rows(feed: DataFrame) -> DataFrame:
 
 
 def latest_versions(transactions: DataFrame) -> DataFrame:
-    """The last row of each transaction, with how often it was sent and in how many versions."""
-    versions = (
-        with_identity(transactions, POSITION)
-        .groupBy("lone_row", *TRANSACTION_COLUMNS)
-        .agg(F.max(POSITION).alias(POSITION), F.count("*").alias("times_sent"))
-    )
-    latest = latest_per_key(
-        versions, IDENTITY, POSITION, n_copies=F.sum("times_sent"), n_versions=F.count("*")
-    )
-    return latest.select(POSITION, *TRANSACTION_COLUMNS, "n_copies", "n_versions")
+    """The last row of each transaction, with how often it was sent and in how many versions.
+
+    Ordinary transactions are shuffled once. A hot one is spread by version and then reduced,
+    which takes two shuffles but shrinks it before each.
+    """
+    rows = with_identity(transactions, POSITION)
+    is_hot = hot_key_test(rows, IDENTITY)
+    if is_hot is None:
+        return _latest_by_window(rows)
+    return _latest_by_window(rows.where(~is_hot)).union(_latest_by_reduction(rows.where(is_hot)))
 
 
 def city_history(transactions: DataFrame) -> DataFrame:
@@ -61,3 +62,25 @@ def city_history(transactions: DataFrame) -> DataFrame:
         F.lead(DATE).over(by_date).alias("valid_to"),
         (F.col("days_left") - F.lead("days_left", default=0).over(by_date)).alias("n_days"),
     )
+
+
+def _latest_by_window(rows: DataFrame) -> DataFrame:
+    copies = Window.partitionBy(*IDENTITY)
+    overall = {"last": F.max(POSITION), "n_copies": F.count("*"), "n_versions": F.max("version")}
+    version = F.dense_rank().over(copies.orderBy(*TRANSACTION_COLUMNS)).cast("bigint")
+    return (
+        rows.withColumn("version", version)
+        .withColumns({name: value.over(copies) for name, value in overall.items()})
+        .where(F.col(POSITION) == F.col("last"))
+        .select(POSITION, *TRANSACTION_COLUMNS, "n_copies", "n_versions")
+    )
+
+
+def _latest_by_reduction(rows: DataFrame) -> DataFrame:
+    versions = rows.groupBy("lone_row", *TRANSACTION_COLUMNS).agg(
+        F.max(POSITION).alias(POSITION), F.count("*").alias("times_sent")
+    )
+    latest = latest_per_key(
+        versions, IDENTITY, POSITION, n_copies=F.sum("times_sent"), n_versions=F.count("*")
+    )
+    return latest.select(POSITION, *TRANSACTION_COLUMNS, "n_copies", "n_versions")
