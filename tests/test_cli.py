@@ -17,7 +17,7 @@ def test_tasks_in_separate_calls_and_a_later_append(spark, export, destination,
         assert main([*refresh, "--run-id", "2024-05-01", "--tasks", task]) == 0
 
     feed = write_feed(tmp_path / "feed.parquet", [arrival(1, city="Solo")])
-    assert main(["append", feed, destination, "--mart", "sales", "--after", "6"]) == 0
+    assert main(["append", feed, destination, "--mart", "sales"]) == 0
     assert main(["compact", destination, "dim_city"]) == 0
     assert main(["audit", destination, "--marts", "sales"]) == 0
     assert main(["unused", destination]) == 0
@@ -40,6 +40,13 @@ def test_the_reporting_side(spark, export, destination, tmp_path):
     assert {name: published.read(name).count() for name in sizes} == sizes
 
 
+def test_a_restatement_shows_the_changed_months(data_dirs, destination, tmp_path, capsys):
+    feed = write_feed(tmp_path / "feed.parquet", [arrival(1)])
+    shop = f"{data_dirs['small']}/shop_transactions.parquet"
+    assert main(["restate", feed, destination, "--start-from", shop]) == 0
+    assert "2024-01" in capsys.readouterr().out
+
+
 def test_a_failed_job_says_why_and_returns_1(destination, tmp_path, capsys):
     source = write_export(tmp_path / "bad.csv", [csv_line(total_amount="abc")])
     assert main(["reload", source, destination]) == 1

@@ -37,15 +37,15 @@ def stored_records(spark, destination):
 
 
 def test_an_append_equals_a_rebuild_and_keeps_the_old_files(spark, destination, tmp_path, read):
-    old = transactions(spark, [sale(), sale(city="Medan")])
+    old = transactions(spark, [sale(), sale(city="Medan"), sale(transaction_date=None)])
     newcomer = arrival(2, city=None, customer_id=8, product_id=9, transaction_date=date(2024, 6, 1))
     rows = feed(spark, arrival(1), newcomer, newcomer, arrival(3, transaction_date=None))
-    new = positioned(rows, after=2)
+    new = positioned(rows, after=3)
 
     publish_marts(old, destination, APPENDABLE)
     old_files = set(read("fact_sales").inputFiles())
     for _ in range(2):
-        append_to_mart(new, destination, SALES)
+        append_to_mart(rows, destination, SALES)
     assert old_files < set(read("fact_sales").inputFiles())
 
     publish_marts(old.union(new.distinct()), str(tmp_path / "rebuilt"), APPENDABLE)
@@ -57,7 +57,7 @@ def test_an_append_equals_a_rebuild_and_keeps_the_old_files(spark, destination,
 def test_a_mart_without_positions_refuses_appends(spark, destination):
     publish_marts(transactions(spark, [sale()]), destination, RefreshOptions(marts=("sales",)))
     with pytest.raises(ConflictError, match="keep_positions"):
-        append_to_mart(positioned(feed(spark, arrival(1)), after=1), destination, SALES)
+        append_to_mart(feed(spark, arrival(1)), destination, SALES)
 
 
 def test_a_merge_adds_a_null_member_once(spark, destination, read):

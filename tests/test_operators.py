@@ -90,8 +90,9 @@ def test_rank_among_sparse_and_negative_ids(spark, rng, either_plan):
 
 def test_history(spark, rng, either_plan):
     days = [date(2024, 1, 1) + timedelta(offset) for offset in (0, 0, 0, 1, 2, 4, 5, 6, 30)]
+    notes = [None, "a", "b"]
     rows = [
-        (skewed_key(rng), rng.choice(days), position, rng.randrange(9), rng.choice([None, "a", "b"]))
+        (skewed_key(rng), rng.choice(days), position, rng.randrange(9), rng.choice(notes))
         for position in range(600)
     ]
     expected = Counter()

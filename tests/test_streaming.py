@@ -1,5 +1,6 @@
 """Streaming jobs with late, repeated and corrected rows, stopped after every delivery."""
 
+import os
 from datetime import date, datetime, timedelta
 from functools import partial
 from itertools import count
@@ -68,10 +69,11 @@ def test_late_sales_move_their_own_month_and_the_trend(spark, destination, deliv
 
 
 def test_the_highest_version_wins_whenever_it_arrives(deliver):
-    published = deliver(sales.start_city_sales, arrival(2), arrival(5, transaction_id=None, city=""))
+    lone = arrival(5, transaction_id=None, city="")
+    published = deliver(sales.start_city_sales, arrival(2), lone)
     assert set(sales.city_sales(published).collect()) == {("Bandung", 1, 100.0), ("", 1, 100.0)}
     deliver(sales.start_city_sales, arrival(3, city=None, total_amount=None))
-    published = deliver(sales.start_city_sales, arrival(1), arrival(5, transaction_id=None, city=""))
+    published = deliver(sales.start_city_sales, arrival(1), lone)
     assert set(sales.city_sales(published).collect()) == {(None, 1, None), ("", 1, 100.0)}
 
 
@@ -105,13 +107,14 @@ def test_a_new_customer_is_added_once_with_their_first_purchase(spark, destinati
     assert rows_in(published.read(CUSTOMER.table)) == {(1,): 1, (2,): 1}
 
 
-def test_each_landed_file_is_ingested_once(spark, tmp_path, destination):
+def test_each_landed_file_is_ingested_once_however_old(spark, tmp_path, destination):
     inbox = tmp_path / "inbox"
     # The faults in these lines are made up for the test.
     faulty = ['"open', csv_line(transaction_date="soon"), csv_line(product_id="x")]
     write_export(inbox / "b.csv", [csv_line(), csv_line(), *faulty])
     exports.start_export_ingest(spark, str(inbox), destination).awaitTermination()
     write_export(inbox / "a.csv", ["7.5,2024-01-05"], header="total_amount,transaction_date")
+    os.utime(inbox / "a.csv", (SUNDAY_NIGHT.timestamp(),) * 2)
     exports.start_export_ingest(spark, str(inbox), destination).awaitTermination()
     assert sorted(exports.file_accounts(Destination(spark, destination)).collect()) == [
         ("a.csv", 1, 0, 0, 0, 7.5),

@@ -69,8 +69,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
 
 def _append(spark: SparkSession, args: Namespace) -> None:
     """Add a feed's rows to a published mart."""
-    arrivals = append.positioned(_feed(spark, args), args.after)
-    append.append_to_mart(arrivals, args.destination, MARTS[args.mart])
+    append.append_to_mart(_feed(spark, args), args.destination, MARTS[args.mart])
 
 
 def _reload(spark: SparkSession, args: Namespace) -> None:
@@ -85,6 +84,8 @@ def _upsert(spark: SparkSession, args: Namespace) -> None:
 
 def _restate(spark: SparkSession, args: Namespace) -> None:
     """Apply a feed to the fact stored by month, and show the months that changed."""
+    if args.start_from:
+        restatement.store_by_month(spark.read.parquet(args.start_from), args.destination)
     months = restatement.restate_months(_feed(spark, args), args.destination)
     months.orderBy("month_label").show(args.rows, truncate=False)
 
@@ -167,15 +168,15 @@ def _parser() -> ArgumentParser:
     refresh.add_argument("--ordered", action="store_true", help="write rows in input order")
     refresh.add_argument("--keep-positions", action="store_true", help="allow later appends")
 
-    appending = add(_append, "feed", "destination")
-    appending.add_argument("--mart", choices=MARTS, required=True)
-    appending.add_argument("--after", type=int, required=True, help="the export's last position")
-
+    add(_append, "feed", "destination").add_argument("--mart", choices=MARTS, required=True)
     add(_reload, "source", "destination")
     add(_upsert, "feed", "destination")
-    add(_restate, "feed", "destination").add_argument("--rows", type=int, default=100)
     add(_dashboard, "source", "destination")
 
+    restate = add(_restate, "feed", "destination")
+    restate.add_argument("--start-from", help="typed transactions to store by month first")
+    restate.add_argument("--rows", type=int, default=100, help="how many months to show")
+
     stream = add(_stream, "folder", "destination")
     stream.add_argument("--job", choices=("export", *FEED_JOBS), required=True)
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillstar.functions import ColumnOrName, column
 
 # The speed categories (fast, medium, slow, unknown) and, in order of precedence, the pieces of
-# lower-cased text that select them.
+# text that select them.
 FAST = "Cepat"
 MEDIUM = "Sedang"
 SLOW = "Lambat"
@@ -33,7 +33,7 @@ def speed_category(
     text: ColumnOrName = "delivery_time",
     rules: Sequence[tuple[str, Sequence[str]]] = SPEED_RULES,
 ) -> Column:
-    """The category of the first rule that matches.
+    """The category of the first rule that matches, whatever the case of the letters a to z.
 
     The default rules match characters, not numbers, so ``10 hari`` is fast and ``7 hari`` is
     unknown. Published keys depend on that; pass other rules for another reading.
@@ -41,8 +41,8 @@ def speed_category(
     text = column(text).cast("string")
 
     def holds(piece: str) -> Column:
-        # Digits have no case, so most rows are settled without lower-casing anything.
-        return (text if piece.isdigit() else F.lower(text)).contains(piece)
+        # Digits have no case, so most rows are settled by a plain search.
+        return text.contains(piece) if piece.isdigit() else text.rlike(rf"(?i)\Q{piece}\E")
 
     matches = (F.when(reduce(or_, map(holds, pieces)), category) for category, pieces in rules)
     return F.coalesce(*matches, F.lit(UNKNOWN))

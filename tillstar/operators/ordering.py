@@ -10,6 +10,16 @@ from tillstar.operators.lookup import join_null_safe
 from tillstar.runtime.limits import SINGLE_TASK_BYTES, fits
 from tillstar.runtime.scratch import materialize
 
+# Spark numbers a task's files with five digits, so their names keep the order up to this many.
+MAX_ORDERED_TASKS = 100_000
+
+
+def sorted_for_files(rows: DataFrame, order: str) -> DataFrame:
+    """Sort rows so that the files they are written to, taken by name, hold them in order."""
+    if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) <= MAX_ORDERED_TASKS:
+        return rows.orderBy(order)
+    return rows.repartitionByRange(MAX_ORDERED_TASKS, order).sortWithinPartitions(order)
+
 
 def with_running_totals(
     rows: DataFrame,

@@ -40,12 +40,18 @@ def merge_dimensions(
         published.publish(grown_dimensions(transactions, published, dimensions))
 
 
-def append_to_mart(transactions: DataFrame, destination: str, mart: Mart) -> None:
-    """Append the transactions whose positions the mart's fact does not hold yet."""
-    published = Destination(transactions.sparkSession, destination)
+def arrivals_for(feed: DataFrame, published: Destination, mart: Mart) -> DataFrame:
+    """The feed's dated rows, numbered on from the input of the mart's last rebuild."""
+    return positioned(feed, after=published.notes.get(mart.offset_note, 0))
+
+
+def append_to_mart(feed: DataFrame, destination: str, mart: Mart) -> None:
+    """Append the dated rows of the feed that the mart's fact does not hold yet."""
+    published = Destination(feed.sparkSession, destination)
     fact = published.table(mart.fact_table)
     if fact.file_format != "parquet" or POSITION not in fact.columns:
         raise ConflictError(f"to append, publish {mart.fact_table} as Parquet with keep_positions")
+    transactions = arrivals_for(feed, published, mart)
     first = transactions.agg(F.min(POSITION)).first()[0]
     # Parquet statistics let this filter skip everything that was loaded before the feed began.
     present = published.read(fact).select(POSITION).where(F.col(POSITION) >= first)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.lookup import lookup
+from tillstar.operators.ordering import sorted_for_files
 from tillstar.sources.destination import Destination
 from tillstar.warehouse.dimensions import stack_members
 from tillstar.warehouse.marts import Mart
@@ -61,7 +62,7 @@ def table_sizes(published: Destination, marts: Iterable[Mart]) -> DataFrame:
 def export_csv(rows: DataFrame, destination: str, name: str, order: str) -> None:
     """Publish rows as CSV files that, taken by name, hold them in the order of a column."""
     published = Destination(rows.sparkSession, destination)
-    published.publish({name: published.write(rows.orderBy(order), name, "csv")})
+    published.publish({name: published.write(sorted_for_files(rows, order), name, "csv")})
 
 
 def _keys_in(published: Destination, mart: Mart, table: str) -> DataFrame:

@@ -98,10 +98,8 @@ def sales_mart_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fact, after appending the feed to the mart of the shop's transactions."""
     destination = scratch_path(spark, "warehouse")
     options = RefreshOptions(marts=(SALES.name,), keep_positions=True)
-    publish_marts(tables.dated_transactions(spark, data_dir), destination, options)
-    last = append.last_position(tables.shop_transactions(spark, data_dir))
-    arrivals = append.positioned(tables.transaction_feed(spark, data_dir), after=last)
-    append.append_to_mart(arrivals, destination, SALES)
+    publish_marts(tables.shop_transactions(spark, data_dir), destination, options)
+    append.append_to_mart(tables.transaction_feed(spark, data_dir), destination, SALES)
     fact = Destination(spark, destination).read(SALES.fact_table)
     keys = ("transaction_id", "customer_id", "product_id", "date_id", "city_id")
     return fact.select(POSITION, *keys, "total_amount")

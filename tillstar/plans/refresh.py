@@ -13,16 +13,20 @@ from typing import Any, Literal
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.errors import ConflictError, MissingInputError
+from tillstar.functions.dates import DATE
 from tillstar.ingest.conform import LENIENT_MART_RULE, MART_RULE, REJECT_REASON, conform
+from tillstar.operators.ordering import sorted_for_files
+from tillstar.plans.append import last_position
 from tillstar.plans.staging import OnInvalid, enforce, stage
 from tillstar.runtime.concurrent import run_together
 from tillstar.runtime.scratch import job_scratch
 from tillstar.schema import POSITION
 from tillstar.sources.destination import Destination, Table
 from tillstar.sources.export import read_export
-from tillstar.warehouse.dimensions import Dimension, build_dimension
+from tillstar.warehouse.dimensions import build_dimension
 from tillstar.warehouse.marts import MARTS, Mart, with_keys
 
 log = logging.getLogger(__name__)
@@ -105,11 +109,16 @@ class Refresh:
         if not self._has(["accepted"], "staged extract", on_missing):
             return False
         enforce(self.options.on_invalid, self.journal, self.journal.table("rejected"))
-        self.build(self.journal.read("accepted"))
+        self.build(self.journal.read("accepted"), self.journal.read("rejected"))
         return True
 
-    def build(self, transactions: DataFrame) -> None:
-        """Build the tables from typed, dated transactions, which are read several times."""
+    def build(self, transactions: DataFrame, rejected: DataFrame) -> None:
+        """Build the tables from typed, dated transactions, which are read several times.
+
+        The ``rejected`` rows only count towards the position at which later appends begin.
+        """
+        if self.options.keep_positions and "last_position" not in self.journal.notes:
+            self._record({}, last_position=last_position(transactions.unionByName(rejected)))
 
         def build_table(name: str) -> None:
             if name in self._facts:
@@ -146,7 +155,7 @@ class Refresh:
         return self._in_order(with_keys(transactions, stored)).select(*position, *mart.fact_columns)
 
     def _in_order(self, rows: DataFrame) -> DataFrame:
-        return rows.orderBy(POSITION) if self.options.ordered else rows
+        return sorted_for_files(rows, POSITION) if self.options.ordered else rows
 
     def _load_table(self, name: str) -> None:
         """Bring a table into its published form, after checking that its files are still there.
@@ -171,7 +180,9 @@ class Refresh:
                 tables[f"quarantine_{mart.name}"] = self.journal.table("rejected").select(
                     POSITION, "file_name", REJECT_REASON, "line_text"
                 )
-        Destination(self.spark, self.destination).publish(tables)
+        last = self.journal.notes.get("last_position", 0)
+        offsets = {mart.offset_note: last for mart in self._marts}
+        Destination(self.spark, self.destination).publish(tables, **offsets)
         self._record({}, published=True)
         log.info("run %s published %s", self.run_id, ", ".join(self.options.marts))
 
@@ -208,7 +219,7 @@ def refresh_marts(
 def publish_marts(
     transactions: DataFrame, destination: str, options: RefreshOptions = RefreshOptions()
 ) -> None:
-    """Rebuild and publish the marts from a table of typed, numbered and dated transactions."""
+    """Rebuild and publish the marts from the dated rows of typed and numbered transactions."""
     run = Refresh(transactions.sparkSession, destination, options)
-    run.build(transactions)
+    run.build(transactions.where(F.isnotnull(DATE)), transactions.where(F.isnull(DATE)))
     run.load()

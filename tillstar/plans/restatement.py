@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import DATE, month_label, month_number
-from tillstar.functions.money import AMOUNT, money_sum
+from tillstar.functions.money import money_sum
 from tillstar.operators.lookup import lookup
 from tillstar.runtime.limits import BROADCAST_BYTES, fits
 from tillstar.runtime.scratch import job_scratch, materialize

@@ -20,7 +20,6 @@ TRANSACTION_FIELDS = (
 
 TRANSACTION_COLUMNS = tuple(field.name for field in TRANSACTION_FIELDS)
 ID_COLUMNS = ("transaction_id", "customer_id", "product_id")
-NUMBER_COLUMNS = ("total_amount", "sales_factor")
 
 # Declared lengths of the text columns, in code points. Longer text is reported, never cut.
 DECLARED_LENGTHS = {

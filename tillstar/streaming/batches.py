@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tillstar.errors import ConflictError
 from tillstar.runtime.scratch import job_scratch
@@ -24,14 +24,20 @@ _STATE_SETTINGS = {
 }
 
 
+def landing_files(spark: SparkSession, max_files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of the files that land in a folder, however long ago they were written."""
+    # By default Spark passes over a file that is a week older than the newest one.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    return reader
+
+
 def read_feed(
     spark: SparkSession, folder: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
     """The feed as a stream of the Parquet files that land in ``folder``."""
-    reader = spark.readStream.schema(FEED_SCHEMA)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(folder)
+    return landing_files(spark, max_files_per_batch).schema(FEED_SCHEMA).parquet(folder)
 
 
 def first_deliveries(feed: DataFrame, *columns: str) -> DataFrame:

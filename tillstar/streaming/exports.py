@@ -15,7 +15,7 @@ from tillstar.runtime.scratch import materialize
 from tillstar.schema import TRANSACTION_COLUMNS
 from tillstar.sources import export
 from tillstar.sources.destination import Destination, Table
-from tillstar.streaming.batches import publish_batches
+from tillstar.streaming.batches import landing_files, publish_batches
 
 INGESTED = "ingested_records"
 QUARANTINE = "quarantine_ingest"
@@ -32,9 +32,7 @@ def start_export_ingest(
 
     Files must appear whole, as they do when they are moved into the folder.
     """
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    reader = landing_files(spark, max_files_per_batch).option("recursiveFileLookup", True)
     file_name = export.name_below(FileSystem(spark, folder).depth(folder))
 
     def ingest(batch: DataFrame, published: Destination) -> dict[str, Table]:

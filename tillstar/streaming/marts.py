@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstar.functions.dates import DATE
 from tillstar.ingest.conform import REJECT_REASON
 from tillstar.operators.lookup import absent_from, entries_for
-from tillstar.plans.append import grown_mart, positioned
+from tillstar.plans.append import arrivals_for, grown_mart
 from tillstar.plans.staging import stage
 from tillstar.runtime.scratch import materialize
 from tillstar.schema import TRANSACTION_COLUMNS
@@ -20,20 +20,20 @@ FIRST_PURCHASES = "first_purchases"
 
 
 def start_mart(
-    feed: DataFrame, destination: str, mart: Mart, after: int = 0, every: str | None = None
+    feed: DataFrame, destination: str, mart: Mart, every: str | None = None
 ) -> StreamingQuery:
     """Append the feed to a mart, which may start empty. Undated rows are quarantined.
 
-    A new member's key is its first ``seq_no`` plus ``after``, the last position of whatever the
-    mart was built from. A key never changes, so the mart equals a rebuild as long as rows are
-    first delivered in ``seq_no`` order.
+    A new member's key is its first ``seq_no`` plus the last position of whatever the mart was
+    built from. A key never changes, so the mart equals a rebuild as long as rows are first
+    delivered in ``seq_no`` order.
     """
     quarantine = f"quarantine_{mart.name}_feed"
 
     def append(batch: DataFrame, published: Destination) -> dict[str, Table]:
         checked = batch.withColumn(REJECT_REASON, F.when(F.isnull(DATE), f"{DATE}:missing"))
         dated, undated = stage(checked, published, "feed")
-        tables = grown_mart(positioned(published.read(dated), after), published, mart)
+        tables = grown_mart(arrivals_for(published.read(dated), published, mart), published, mart)
         return tables | {quarantine: published.extended(quarantine, undated)}
 
     arrivals = first_deliveries(feed, "entered_at", *TRANSACTION_COLUMNS)

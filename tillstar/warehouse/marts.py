@@ -25,6 +25,11 @@ class Mart:
     def fact_table(self) -> str:
         return f"fact_{self.name}"
 
+    @property
+    def offset_note(self) -> str:
+        """The note that holds the position after which the rows of a feed are numbered."""
+        return f"{self.name}_feed_offset"
+
     @property
     def tables(self) -> list[str]:
         return [*self.dimensions, self.fact_table]
