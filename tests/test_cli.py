@@ -29,10 +29,12 @@ def test_tasks_in_separate_calls_and_a_later_append(spark, export, destination,
     assert ("Solo", 7) in rows_in(spark.read.parquet(*folders["dim_city"]))
 
 
-def test_the_reporting_side(spark, export, destination, tmp_path):
+def test_the_reporting_side(spark, export, destination, tmp_path, capsys):
     inbox = tmp_path / "inbox"
     write_feed(inbox / "feed.parquet", [arrival(1)])
     assert main(["dashboard", export, destination]) == 0
+    assert main(["show", destination, "chart_series"]) == 0
+    assert "[2024-01, 2024-02, 2024-04]" in capsys.readouterr().out
     assert main(["upsert", str(inbox), destination]) == 0
     assert main(["stream", str(inbox), destination, "--job", "city-sales"]) == 0
     published = Destination(spark, destination)

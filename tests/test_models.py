@@ -14,6 +14,7 @@ from tillstar.models import queries
 from tillstar.models.amounts import coupon_effects
 from tillstar.models.demand import daily_counts, forecast_demand
 from tillstar.models.holdout import hold_out
+from tillstar.models.recommendations import recommend
 from tillstar.models.segments import segment_customers
 from tillstar.sources.tables import dated_transactions
 
@@ -217,6 +218,16 @@ def test_recommendations_are_new_and_beat_the_best_sellers(measure):
     assert counts.hits > 1.5 * counts.rule
 
 
+def test_recommendations_do_not_depend_on_the_tiles(spark):
+    # Product p is bought by every p-th customer, so no two products have the same score.
+    purchases = spark.range(12_000).selectExpr("id", "explode(sequence(2L, 25L)) as p")
+    purchases = purchases.where("id % p = 0").toDF("customer_id", "product_id")
+    whole = recommend(purchases, per_customer=3).toArrow()
+    n_buyers = sum(any(i % p == 0 for p in range(2, 26)) for i in range(1, 12_000))
+    assert whole.num_rows == 3 * n_buyers
+    assert_same_rows(recommend(purchases, per_customer=3, cells_per_tile=200).toArrow(), whole)
+
+
 def test_segments_are_tighter_than_equal_groups_by_frequency(measure):
     rows = measure(
         queries.customer_segments,

@@ -143,7 +143,7 @@ def test_count_together(spark, rng, items_per_tile):
     for items in baskets.values():
         pairs.update(combinations_with_replacement(sorted(items), 2))
     purchases = frame(spark, rows, "basket bigint, item bigint")
-    counts = count_together(purchases, "basket", "item", items_per_tile)
+    counts = count_together(purchases, "basket", "item", items_per_tile, rows_per_shard=(10, 50))
     assert rows_in(counts) == Counter((*pair, n) for pair, n in pairs.items())
 
 

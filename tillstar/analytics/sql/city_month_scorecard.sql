@@ -1,7 +1,8 @@
 WITH marked AS (
     SELECT *, strftime(transaction_date, '%Y-%m') AS month_label,
            min(row_ordinal) OVER (PARTITION BY city) AS city_id,
-           count(payment_method) OVER (PARTITION BY city, {{month_number}}, payment_method) AS n_paid_so
+           count(payment_method) OVER (PARTITION BY city, {{month_number}}, payment_method)
+               AS n_paid_so
     FROM ({{dated_transactions}})
 )
 SELECT city_id, month_label, city, count(*) AS n_transactions,

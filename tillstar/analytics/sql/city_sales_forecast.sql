@@ -1,5 +1,6 @@
 WITH lines AS (
-    SELECT city, avg(x) AS mean_x, avg(y) AS mean_y, if(count(*) > 1, regr_slope(y, x), 0) AS monthly,
+    SELECT city, avg(x) AS mean_x, avg(y) AS mean_y,
+           if(count(*) > 1, regr_slope(y, x), 0) AS monthly,
            max(max(x)) OVER () AS latest
     FROM ({{city_month_totals}})
     GROUP BY city

@@ -5,4 +5,5 @@ SELECT row_ordinal, customer_id, row_number() OVER history AS purchase_no,
 FROM ({{dated_amounts}})
 WHERE customer_id IS NOT NULL
 WINDOW history AS (PARTITION BY customer_id ORDER BY transaction_date, row_ordinal),
-       lately AS (PARTITION BY customer_id ORDER BY transaction_date RANGE INTERVAL 29 DAYS PRECEDING)
+       lately AS (PARTITION BY customer_id ORDER BY transaction_date
+                  RANGE INTERVAL 29 DAYS PRECEDING)

@@ -1,6 +1,8 @@
 WITH sales AS ({{dated_amounts}}), calendar AS (
     SELECT payment_method,
-           unnest(generate_series(min(transaction_date), max(transaction_date), INTERVAL 1 DAY))::DATE
+           unnest(generate_series(
+               min(transaction_date), max(transaction_date), INTERVAL 1 DAY
+           ))::DATE
                AS sales_date
     FROM sales
     GROUP BY payment_method

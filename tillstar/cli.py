@@ -122,6 +122,11 @@ def _tables(spark: SparkSession, args: Namespace) -> None:
         print(name, table.file_format, *published.folders(table), sep="\t")
 
 
+def _show(spark: SparkSession, args: Namespace) -> None:
+    """Show some rows of a published table, such as chart_series or a quarantine."""
+    Destination(spark, args.destination).read(args.table).show(args.rows, truncate=100)
+
+
 def _audit(spark: SparkSession, args: Namespace) -> None:
     """Check the keys of the published marts."""
     report = audit_stars(Destination(spark, args.destination), map(MARTS.get, args.marts))
@@ -187,6 +192,7 @@ def _parser() -> ArgumentParser:
     query.add_argument("--rows", type=int, default=20, help="how many rows to show otherwise")
 
     add(_tables, "destination")
+    add(_show, "destination", "table").add_argument("--rows", type=int, default=20)
     audit = add(_audit, "destination")
     audit.add_argument("--marts", nargs="+", choices=MARTS, default=tuple(MARTS))
     add(_compact, "destination", "table")

@@ -5,6 +5,7 @@ They are written for clarity rather than speed, and the tests hold the Spark job
 """
 
 import re
+from functools import cache
 from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
@@ -12,8 +13,13 @@ _PACKAGE = Path(__file__).parent
 
 def load_sql(name: str, *more_folders: Path) -> str:
     """The SQL called ``name``, from this package or from ``more_folders``."""
-    found = [path for root in (_PACKAGE, *more_folders) for path in root.rglob(f"{name}.sql")]
+    found = [path for path in _sql_files(_PACKAGE, *more_folders) if path.stem == name]
     if len(found) != 1:
         raise LookupError(f"expected one {name}.sql but found {len(found)}")
     text = found[0].read_text(encoding="utf-8").strip()
     return re.sub(r"\{\{(\w+)\}\}", lambda match: load_sql(match[1], *more_folders), text)
+
+
+@cache
+def _sql_files(*folders: Path) -> list[Path]:
+    return [path for folder in folders for path in folder.rglob("*.sql")]

@@ -9,5 +9,6 @@ SELECT *,
        if(regexp_matches(transaction_date, '^ *0000'), NULL, TRY_CAST(
           regexp_extract(transaction_date, '^\d{4}-\d\d?-\d\d?$') AS DATE)) AS plain_date,
        if(regexp_matches(transaction_date, '^ *0000'), NULL, TRY_CAST(
-          regexp_extract(transaction_date, '^ *(\d{4}-\d\d?-\d\d?)([ T]|$)', 1) AS DATE)) AS loose_date
+          regexp_extract(transaction_date, '^ *(\d{4}-\d\d?-\d\d?)([ T]|$)', 1) AS DATE))
+           AS loose_date
 FROM cells

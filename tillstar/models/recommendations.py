@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.cooccurrence import count_together
 from tillstar.runtime.scratch import materialize
-from tillstar.runtime.tasks import sent_with_tasks
+from tillstar.runtime.tasks import count_shards, sent_with_tasks
 
 # This many buyers in common are put down to chance; catch-all accounts alone produce them.
 CHANCE_BUYERS = 2
@@ -19,7 +19,7 @@ IMAGINED_BUYERS = 20
 POPULARITY_WEIGHT = 0.1
 
 # A task scores one shard of the customers against one tile of the products.
-CUSTOMERS_PER_SHARD = 500_000
+CUSTOMERS_PER_SHARD = (5_000, 500_000)
 CELLS_PER_TILE = 8_000_000
 CUSTOMERS_PER_CHUNK = 2_048
 
@@ -43,8 +43,7 @@ def recommend(
     n_customers, n_products = customers.count(), products.count()
 
     n_tiles = max(1, math.ceil(n_products**2 / cells_per_tile))
-    n_cores = history.sparkSession.sparkContext.defaultParallelism
-    n_shards = max(math.ceil(n_customers / CUSTOMERS_PER_SHARD), math.ceil(n_cores / n_tiles))
+    n_shards = count_shards(history.sparkSession, n_customers, *CUSTOMERS_PER_SHARD)
     candidates = products.join(_votes(purchases, products), "product_id", "left").select(
         "product_id",
         "voters",

@@ -13,14 +13,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.runtime.tasks import sent_with_tasks
+from tillstar.runtime.tasks import count_shards, sent_with_tasks
 
 ITEMS_PER_TILE = 2048
-ROWS_PER_SHARD = 4_000_000
+
+# The fewest and the most rows of a tile that one task multiplies.
+ROWS_PER_SHARD = (100_000, 4_000_000)
 
 
 def count_together(
-    rows: DataFrame, basket: str, item: str, items_per_tile: int = ITEMS_PER_TILE
+    rows: DataFrame,
+    basket: str,
+    item: str,
+    items_per_tile: int = ITEMS_PER_TILE,
+    rows_per_shard: tuple[int, int] = ROWS_PER_SHARD,
 ) -> DataFrame:
     """``n_both`` for each pair ``item_a <= item_b`` of integer items that share a basket.
 
@@ -28,10 +34,7 @@ def count_together(
     """
     n_rows, n_items = rows.agg(F.count("*"), F.approx_count_distinct(item)).first()
     n_tiles = max(1, math.ceil(n_items / items_per_tile))
-    n_shards = max(
-        math.ceil(n_rows / n_tiles / ROWS_PER_SHARD),
-        math.ceil(rows.sparkSession.sparkContext.defaultParallelism / n_tiles),
-    )
+    n_shards = count_shards(rows.sparkSession, n_rows // n_tiles, *rows_per_shard)
 
     tile = F.pmod(F.xxhash64(item), F.lit(n_tiles))
     left = rows.groupBy(basket, tile.alias("left_tile")).agg(F.collect_set(item).alias("left"))

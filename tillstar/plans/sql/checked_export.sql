@@ -9,7 +9,8 @@ SELECT row_ordinal, transaction_id_value AS transaction_id, customer_id_value AS
            WHEN c.transaction_date IS NULL THEN 'transaction_date:missing'
            ELSE CASE
                WHEN loose_date IS NULL THEN 'transaction_date'
-               WHEN c.transaction_id IS NOT NULL AND transaction_id_value IS NULL THEN 'transaction_id'
+               WHEN c.transaction_id IS NOT NULL AND transaction_id_value IS NULL
+                   THEN 'transaction_id'
                WHEN c.customer_id IS NOT NULL AND customer_id_value IS NULL THEN 'customer_id'
                WHEN c.total_amount IS NOT NULL AND total_amount_value IS NULL THEN 'total_amount'
                WHEN c.product_id IS NOT NULL AND product_id_value IS NULL THEN 'product_id'

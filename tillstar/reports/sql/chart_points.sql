@@ -18,6 +18,7 @@ FROM (
     UNION ALL
     SELECT 'coupon_usage', 'Menggunakan Kupon', count(nullif(coupon_code, '')), NULL FROM records
     UNION ALL
-    SELECT 'coupon_usage', 'Tidak Menggunakan Kupon', count(*) - count(nullif(coupon_code, '')), NULL
+    SELECT 'coupon_usage', 'Tidak Menggunakan Kupon',
+           count(*) - count(nullif(coupon_code, '')), NULL
     FROM records
 ) points(report, label, value, prediction)

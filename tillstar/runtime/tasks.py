@@ -1,10 +1,12 @@
 """Python functions that run inside Spark tasks."""
 
+import math
 import sys
 from collections.abc import Callable
 from typing import TypeVar
 
 from pyspark import cloudpickle
+from pyspark.sql import SparkSession
 
 Function = TypeVar("Function", bound=Callable)
 
@@ -13,3 +15,9 @@ def sent_with_tasks(function: Function) -> Function:
     """Send the function's code with each task, so that executors need no copy of this package."""
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
     return function
+
+
+def count_shards(spark: SparkSession, n_rows: int, fewest_rows: int, most_rows: int) -> int:
+    """Into how many tasks to cut rows: one per core, as far as these bounds on a task allow."""
+    worth_a_task = min(spark.sparkContext.defaultParallelism, n_rows // fewest_rows)
+    return max(1, worth_a_task, math.ceil(n_rows / most_rows))
