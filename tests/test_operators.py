@@ -133,8 +133,9 @@ def test_exact_quantiles_of_close_and_far_values(spark, rng, either_plan):
     assert rows_in(quantiles) == expected
 
 
+@pytest.mark.parametrize("at_least", [1, 5])
 @pytest.mark.parametrize("items_per_tile", [1_000, 6])
-def test_count_together(spark, rng, items_per_tile):
+def test_count_together(spark, rng, items_per_tile, at_least):
     rows = [(skewed_key(rng), rng.randrange(-3, 22)) for _ in range(500)]
     baskets = defaultdict(set)
     for basket, item in rows:
@@ -143,8 +144,10 @@ def test_count_together(spark, rng, items_per_tile):
     for items in baskets.values():
         pairs.update(combinations_with_replacement(sorted(items), 2))
     purchases = frame(spark, rows, "basket bigint, item bigint")
-    counts = count_together(purchases, "basket", "item", items_per_tile, rows_per_shard=(10, 50))
-    assert rows_in(counts) == Counter((*pair, n) for pair, n in pairs.items())
+    counts = count_together(
+        purchases, "basket", "item", at_least, items_per_tile, rows_per_shard=(10, 50)
+    )
+    assert rows_in(counts) == Counter((*pair, n) for pair, n in pairs.items() if n >= at_least)
 
 
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark, rng, either_plan):

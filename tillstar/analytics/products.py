@@ -53,8 +53,8 @@ def outlying_amounts(
 def bought_together(transactions: DataFrame, min_customers: int = 5) -> DataFrame:
     """Pairs of products with enough buyers in common, and their lift over chance. All exact."""
     purchases = transactions.select("customer_id", "product_id").dropna()
-    counts = count_together(purchases, "customer_id", "product_id")
-    counts = materialize(counts.where(F.col("n_both") >= min_customers), "pairs")
+    counts = count_together(purchases, "customer_id", "product_id", at_least=min_customers)
+    counts = materialize(counts, "pairs")
     pairs = counts.where("item_a < item_b").toDF("product_a", "product_b", "n_both")
     buyers = counts.where("item_a = item_b").drop("item_b")
     n_customers = purchases.agg(F.count_distinct("customer_id")).scalar()

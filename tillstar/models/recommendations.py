@@ -83,8 +83,8 @@ def _copied(rows: DataFrame, n_copies: int) -> DataFrame:
 
 def _votes(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """Per product, the products that vote for it and the weight of each vote."""
-    pairs = count_together(purchases, "customer_id", "product_id")
-    pairs = pairs.where(f"item_a < item_b and n_both > {CHANCE_BUYERS}")
+    pairs = count_together(purchases, "customer_id", "product_id", at_least=CHANCE_BUYERS + 1)
+    pairs = pairs.where("item_a < item_b")
     both_ways = F.stack(F.lit(2), "item_a", "item_b", "item_b", "item_a")
     weight = (F.col("n_both") - CHANCE_BUYERS) / (F.col("n_buyers") + IMAGINED_BUYERS)
     return (

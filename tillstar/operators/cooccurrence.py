@@ -18,24 +18,50 @@ from tillstar.runtime.tasks import count_shards, sent_with_tasks
 ITEMS_PER_TILE = 2048
 
 # The fewest and the most rows of a tile that one task multiplies.
-ROWS_PER_SHARD = (100_000, 4_000_000)
+ROWS_PER_SHARD = (40_000, 4_000_000)
+
+# Each basket that is set aside takes a bit of a mask. A sketch of this size finds the largest.
+MAX_BASKETS_ASIDE = 30
+TRACKED_BASKETS = 500
 
 
 def count_together(
     rows: DataFrame,
     basket: str,
     item: str,
+    at_least: int = 1,
     items_per_tile: int = ITEMS_PER_TILE,
     rows_per_shard: tuple[int, int] = ROWS_PER_SHARD,
 ) -> DataFrame:
-    """``n_both`` for each pair ``item_a <= item_b`` of integer items that share a basket.
+    """The exact ``n_both`` of each pair ``item_a <= item_b`` that ``at_least`` baskets hold.
+
+    Items are integers, and an item's count with itself is the number of baskets that hold it.
 
-    An item's count with itself is the number of baskets that hold it.
+    The ``at_least - 1`` largest baskets, such as a guest account's, cannot make a pair qualify by
+    themselves. They are therefore not multiplied, but added to the pairs that the others hold.
     """
-    n_rows, n_items = rows.agg(F.count("*"), F.approx_count_distinct(item)).first()
+    n_aside = min(at_least - 1, MAX_BASKETS_ASIDE)
+    top = F.expr(f"approx_top_k(`{basket}`, {MAX_BASKETS_ASIDE}, {TRACKED_BASKETS}).item")
+    n_rows, n_items, largest = rows.agg(F.count("*"), F.approx_count_distinct(item), top).first()
     n_tiles = max(1, math.ceil(n_items / items_per_tile))
     n_shards = count_shards(rows.sparkSession, n_rows // n_tiles, *rows_per_shard)
 
+    bits = (F.when(F.col(basket) == key, 1 << i) for i, key in enumerate(largest[:n_aside]))
+    bit = F.coalesce(*bits, F.lit(0))
+    holders = rows.where(bit > 0).groupBy(item).agg(F.bit_or(bit))
+    return (
+        _multiply_tiles(rows.where(bit == 0), basket, item, n_tiles, n_shards)
+        .join(holders.toDF("item_a", "holders_a"), "item_a", "left")
+        .join(holders.toDF("item_b", "holders_b"), "item_b", "left")
+        .withColumn("n_both", F.expr("n_both + zeroifnull(bit_count(holders_a & holders_b))"))
+        .where(F.col("n_both") >= at_least)
+        .select("item_a", "item_b", "n_both")
+    )
+
+
+def _multiply_tiles(
+    rows: DataFrame, basket: str, item: str, n_tiles: int, n_shards: int
+) -> DataFrame:
     tile = F.pmod(F.xxhash64(item), F.lit(n_tiles))
     left = rows.groupBy(basket, tile.alias("left_tile")).agg(F.collect_set(item).alias("left"))
     if n_tiles == 1:
