@@ -10,6 +10,7 @@ from tests.examples import frame, sale, transactions
 from tillstar.errors import ConflictError, MissingInputError
 from tillstar.plans.maintenance import compact_table, unused_folders
 from tillstar.plans.published import export_csv
+from tillstar.runtime.limits import BROADCAST_BYTES, fits
 from tillstar.runtime.scratch import job_scratch, materialize
 from tillstar.sources.destination import Destination
 
@@ -54,6 +55,15 @@ def test_jobs_may_share_a_destination_but_not_a_table(spark, destination):
     assert {name: published.read(name).count() for name in published.tables} == {"a": 1, "b": 2}
 
 
+def test_a_destination_may_be_a_uri_with_spaces(spark, tmp_path):
+    destination = f"file://{tmp_path}/sales 100% é/"
+    for n_rows in range(11):
+        publish(Destination(spark, destination), "numbers", n_rows)
+    numbers = Destination(spark, destination).read("numbers")
+    assert numbers.count() == 10
+    assert fits(numbers, BROADCAST_BYTES)
+
+
 def test_an_append_must_have_the_tables_columns(spark, destination):
     published = Destination(spark, destination)
     publish(published, "numbers", 1)

@@ -66,14 +66,9 @@ def upsert_records(feed: DataFrame, destination: str) -> DataFrame:
     published = Destination(feed.sparkSession, destination)
     table = published.table(RECORDS)
     part = _part(published.notes["record_part_bits"])
-    lacking = (F.when(F.isnull(name), f"{name}:missing") for name in PARSED_COLUMNS)
-    checked = feed.withColumn(REJECT_REASON, F.coalesce(*lacking))
-    unusable = checked.where(F.isnotnull(REJECT_REASON)).distinct()
-    usable = checked.where(F.isnull(REJECT_REASON)).withColumn(COUPON, record_coupon())
-    usable = usable.select(*_KEY, "seq_no", F.struct(*TRANSACTION_COLUMNS).alias("new"))
-
+    usable, unusable = _split_feed(feed)
     last_part = sorted(table.parts, key=int)[-1:]
-    last_id = published.read(table.only(last_part)).agg(F.zeroifnull(F.max("id"))).scalar()
+
     with job_scratch(published.spark):
         incoming = materialize(latest_per_key(usable, _KEY, "seq_no"), "incoming")
         # Only the keys meet the whole feed. Whole records meet just its corrections, which are few.
@@ -81,10 +76,11 @@ def upsert_records(feed: DataFrame, destination: str) -> DataFrame:
         known = materialize(lookup(keys, incoming.select(*_KEY), _KEY, "semi").distinct(), "known")
         corrections = materialize(entries_for(known, incoming, _KEY), "corrections")
         touched = last_part + [str(label) for (label,) in known.select("part").distinct().collect()]
-        rows = _corrected(published.read(table.only(touched)), corrections).unionByName(
-            _inserted(incoming.join(known, _KEY, "anti"), last_id)
-        )
-        rewritten = published.write_parts(rows, RECORDS, part)
+
+        old = _corrected(published.read(table.only(touched)), corrections)
+        new = _inserted(incoming.join(known, _KEY, "anti"), published.read(table.only(last_part)))
+        rewritten = published.write_parts(old.unionByName(new), RECORDS, part)
+
     untouched = table.without(touched)
     quarantine = published.write(unusable, UPSERT_QUARANTINE)
     published.publish({RECORDS: untouched.plus(rewritten), UPSERT_QUARANTINE: quarantine})
@@ -96,12 +92,23 @@ def _part(part_bits: int) -> Column:
     return F.shiftright("id", part_bits)
 
 
+def _split_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The usable rows, with their values as the struct ``new``, and the others with a reason."""
+    lacking = (F.when(F.isnull(name), f"{name}:missing") for name in PARSED_COLUMNS)
+    checked = feed.withColumn(REJECT_REASON, F.coalesce(*lacking))
+    usable = checked.where(F.isnull(REJECT_REASON)).withColumn(COUPON, record_coupon())
+    return (
+        usable.select(*_KEY, "seq_no", F.struct(*TRANSACTION_COLUMNS).alias("new")),
+        checked.where(F.isnotnull(REJECT_REASON)).distinct(),
+    )
+
+
 def _corrected(records: DataFrame, corrections: DataFrame) -> DataFrame:
     values = (f"if(new is null, {name}, new.{name}) as {name}" for name in TRANSACTION_COLUMNS)
     action = "if(new is null, 'kept', 'updated') as action"
     return lookup(records, corrections, _KEY).selectExpr("id", *values, action)
 
 
-def _inserted(unknown: DataFrame, last_id: Column) -> DataFrame:
-    new_id = F.col("seq_no") + last_id
+def _inserted(unknown: DataFrame, last_records: DataFrame) -> DataFrame:
+    new_id = F.col("seq_no") + last_records.agg(F.zeroifnull(F.max("id"))).scalar()
     return unknown.select(new_id.alias("id"), "new.*", F.lit("inserted").alias("action"))

@@ -73,7 +73,8 @@ class Destination:
         self._log = f"{self.root}/{log}"
         self._files = FileSystem(spark, root)
         self._publishing = Lock()
-        self._open_latest()
+        if latest := self._files.last_name(self._log, suffix=".json"):
+            self.open(int(latest.removesuffix(".json")))
 
     def open(self, release: int) -> "Destination":
         """Switch to the tables and notes as an earlier or later release has them."""
@@ -164,7 +165,7 @@ class Destination:
         with self._publishing:
             started_from = [self.tables.get(name) for name in tables]
             while not self._add_release(self.tables | dict(tables), self.notes | notes):
-                self._open_latest()
+                self.open(self.release + 1)
                 if [self.tables.get(name) for name in tables] != started_from:
                     raise ConflictError(f"another job changed {sorted(tables)} in {self.root}")
 
@@ -175,9 +176,5 @@ class Destination:
         self.release, self.tables, self.notes = self.release + 1, tables, notes
         return True
 
-    def _open_latest(self) -> None:
-        if latest := self._files.last_name(self._log, suffix=".json"):
-            self.open(int(latest.removesuffix(".json")))
-
     def _release_file(self, release: int) -> str:
         return f"{self._log}/{release:08d}.json"
