@@ -77,7 +77,7 @@ def test_the_highest_version_wins_whenever_it_arrives(deliver):
     assert set(sales.city_sales(published).collect()) == {(None, 1, None), ("", 1, 100.0)}
 
 
-def test_a_late_row_joins_two_visits_across_weeks(deliver):
+def test_a_late_row_joins_two_visits_across_midnight(deliver):
     def at(minutes):
         return SUNDAY_NIGHT + timedelta(minutes=minutes)
 

@@ -13,7 +13,7 @@ def compact_table(
 ) -> int:
     """Merge the small parts that appends have left into files of even size; return their number.
 
-    Parts that stand for a month, a week or a range of ids are left as they are.
+    Parts that stand for a month or a range of ids are left as they are.
     """
     published = Destination(spark, destination)
     table = published.table(name)

@@ -96,14 +96,9 @@ class Destination:
             return read_csv(self.spark, self.folders(table), schema)
         return self.spark.read.schema(schema).parquet(*self.folders(table))
 
-    def read_or_empty(
-        self, name: str, like: DataFrame, only: Iterable[str] | None = None
-    ) -> DataFrame:
-        """The columns of ``like`` from a table or some of its parts; no rows if it is unknown."""
-        if name not in self.tables:
-            return like.limit(0)
-        table = self.tables[name] if only is None else self.tables[name].only(only)
-        return self.read(table).select(*like.columns)
+    def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
+        """The columns of ``like`` from a table; no rows if it has not been published yet."""
+        return self.read(name).select(*like.columns) if name in self.tables else like.limit(0)
 
     def folders(self, table: Table) -> list[str]:
         """Where a table's files are, for readers other than this library."""
@@ -149,13 +144,6 @@ class Destination:
             raise ConflictError(f"{name} is not a Parquet table of {addition.columns}")
         return table.plus(replace(addition, parts={path: path for path in addition.parts.values()}))
 
-    def with_parts_replaced(
-        self, name: str, old_labels: Iterable[str], rows: DataFrame, label: Column
-    ) -> Table:
-        """A table in which ``rows`` stand in for some parts. The other parts keep their files."""
-        written = self.write_parts(rows, name, label)
-        return self.tables.get(name, written.only([])).without(old_labels).plus(written)
-
     def publish(self, tables: Mapping[str, Table], **notes: Any) -> None:
         """Make these tables and notes current in one step, keeping all others.
 

@@ -1,7 +1,7 @@
 """Event-time views of the feed: sliding windows per carrier, and visits per customer.
 
 Spark's own streaming windows only let go of their state behind a watermark, which drops late
-rows. Here the results are stored by week instead, and a batch rewrites the weeks that it reaches.
+rows. Here each batch appends what it changes to a log instead, and readers add the log up.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,58 +10,53 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.functions.delivery import stated_duration
 from tillstar.functions.money import AMOUNT, as_double, exact_sum
+from tillstar.operators.lookup import entries_for
 from tillstar.runtime.scratch import materialize
 from tillstar.sources.destination import Destination, Table
 from tillstar.streaming.batches import first_deliveries, publish_batches
 
-CARRIER_WINDOWS = "carrier_windows"
-VISITS = "customer_visits"
+CARRIER_HOURS = "carrier_hours"
+VISIT_LOG = "visit_log"
 
 WINDOW_LENGTH = "6 hours"
 WINDOW_STEP = "1 hour"
 VISIT_GAP = "30 minutes"
 
+_VISIT = ("customer_id", "first_at", "last_at", "n_transactions", AMOUNT)
+
 
 def start_carrier_windows(
     feed: DataFrame, destination: str, every: str | None = None
 ) -> StreamingQuery:
-    """Count shipments and stated durations per carrier in six-hour windows, one from each hour."""
-    measures = ("n_shipments", "n_durations", "duration_sum")
+    """Sum shipments and stated durations per carrier and hour, for ``carrier_windows``."""
 
     def add_shipments(batch: DataFrame, published: Destination) -> dict[str, Table]:
-        # Rows are summed by hour first, so that only the sums are copied into six windows.
-        hours = (
-            batch.withColumn("duration", stated_duration())
-            .groupBy(F.window("entered_at", WINDOW_STEP)["start"].alias("hour"), "shipping_method")
-            .agg(F.count("*"), F.count("duration"), F.sum("duration"))
-            .toDF("hour", "shipping_method", *measures)
-        )
-        start = F.window("hour", WINDOW_LENGTH, WINDOW_STEP)["start"].alias("window_start")
-        added = materialize(hours.select(start, "shipping_method", *measures), "windows")
-        week = _week("window_start")
-        weeks = [label for (label,) in added.select(week).distinct().collect()]
-        windows = (
-            published.read_or_empty(CARRIER_WINDOWS, added, only=weeks)
-            .unionByName(added)
-            .groupBy("window_start", "shipping_method")
-            .agg(*(F.sum(name).alias(name) for name in measures))
+        hour = F.window("entered_at", WINDOW_STEP)["start"].alias("hour")
+        hours = batch.groupBy(hour, "shipping_method").agg(
+            F.count("*").alias("n_shipments"),
+            F.count("duration").alias("n_durations"),
+            F.sum("duration").alias("duration_sum"),
         )
-        table = published.with_parts_replaced(CARRIER_WINDOWS, weeks, windows, week)
-        return {CARRIER_WINDOWS: table}
+        return {CARRIER_HOURS: published.extended(CARRIER_HOURS, hours)}
 
-    shipments = first_deliveries(feed, "entered_at", "shipping_method", "delivery_time")
-    return publish_batches(shipments, destination, CARRIER_WINDOWS, add_shipments, every)
+    timed = feed.withColumn("duration", stated_duration())
+    shipments = first_deliveries(timed, "entered_at", "shipping_method", "duration")
+    return publish_batches(shipments, destination, "carrier_windows", add_shipments, every)
 
 
 def carrier_windows(published: Destination) -> DataFrame:
-    """Shipments and their mean stated duration per window and carrier, open windows included."""
-    mean = F.try_divide("duration_sum", "n_durations").alias("avg_duration")
-    windows = published.read(CARRIER_WINDOWS)
-    return windows.select("window_start", "shipping_method", "n_shipments", mean)
+    """Shipments and their mean stated duration per carrier in the six hours from each hour."""
+    start = F.window("hour", WINDOW_LENGTH, WINDOW_STEP)["start"].alias("window_start")
+    mean = F.try_divide(F.sum("duration_sum"), F.sum("n_durations"))
+    windows = published.read(CARRIER_HOURS).groupBy(start, "shipping_method")
+    return windows.agg(F.sum("n_shipments").alias("n_shipments"), mean.alias("avg_duration"))
 
 
 def start_visits(feed: DataFrame, destination: str, every: str | None = None) -> StreamingQuery:
-    """Group each customer's rows into visits, which end at a pause of over 30 minutes."""
+    """Group each customer's rows into visits, which end at a pause of over 30 minutes.
+
+    A visit that grows or joins another is logged again with a ``sign`` of -1, beside its successor.
+    """
 
     def add_rows(batch: DataFrame, published: Destination) -> dict[str, Table]:
         # Rows in one half hour always share a visit, so even the busiest account is reduced to
@@ -72,22 +67,33 @@ def start_visits(feed: DataFrame, destination: str, every: str | None = None) ->
             F.count("*").alias("n_transactions"),
             exact_sum().alias(AMOUNT),
         )
-        spans = materialize(spans.drop("window"), "spans")
-        (first_week,) = spans.agg(_week(F.min("first_at") - _visit_gap())).first()
-        stored_weeks = published.tables[VISITS].parts if VISITS in published.tables else ()
-        weeks = [week for week in stored_weeks if first_week and week >= first_week]
-        reachable = published.read_or_empty(VISITS, spans, only=weeks)
-        merged = _merge_spans(reachable.unionByName(spans))
-        return {VISITS: published.with_parts_replaced(VISITS, weeks, merged, _week("last_at"))}
+        spans = materialize(spans.select(*_VISIT), "spans")
+        first_day = spans.agg((F.min("first_at") - _visit_gap()).cast("date")).scalar()
+        log = published.read_or_empty(VISIT_LOG, _entries(spans, 1))
+        nearby = entries_for(spans, log.where(F.col("last_day") >= first_day), ["customer_id"])
+        standing = _net(nearby).select(*_VISIT)
+        merged = _merge_spans(standing.unionByName(spans))
+        changes = _net(_entries(merged, 1).unionByName(_entries(standing, -1)))
+        return {VISIT_LOG: published.extended(VISIT_LOG, changes)}
 
     identified = feed.dropna(subset=["customer_id"])
     rows = first_deliveries(identified, "customer_id", "entered_at", AMOUNT)
-    return publish_batches(rows, destination, VISITS, add_rows, every)
+    return publish_batches(rows, destination, "visits", add_rows, every)
 
 
 def visits(published: Destination) -> DataFrame:
     """Every visit so far, unfinished ones included."""
-    return published.read(VISITS).withColumn(AMOUNT, as_double())
+    return _net(published.read(VISIT_LOG)).select(*_VISIT).withColumn(AMOUNT, as_double())
+
+
+def _entries(spans: DataFrame, sign: int) -> DataFrame:
+    """Rows for the log. By ``last_day``, a batch skips the files that it cannot reach."""
+    return spans.withColumns({"last_day": F.col("last_at").cast("date"), "sign": F.lit(sign)})
+
+
+def _net(entries: DataFrame) -> DataFrame:
+    """The entries that do not cancel out."""
+    return entries.groupBy(*_VISIT, "last_day").agg(F.sum("sign").alias("sign")).where("sign <> 0")
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
@@ -110,8 +116,3 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
 
 def _visit_gap() -> Column:
     return F.expr(f"interval {VISIT_GAP}")
-
-
-def _week(moment: Column | str) -> Column:
-    """The week's Monday as yyyy-MM-dd."""
-    return F.trunc(moment, "week").cast("string")
