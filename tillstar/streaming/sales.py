@@ -56,7 +56,8 @@ def start_city_sales(feed: DataFrame, destination: str, every: str | None = None
     def apply_versions(batch: DataFrame, published: Destination) -> dict[str, Table]:
         arrived = materialize(current_feed_rows(batch), "versions")
         # Ids tend to rise with time, so this filter skips the files that no correction reaches.
-        by_id, by_row = (F.col(key) >= arrived.agg(F.min(key)).scalar() for key in IDENTITY)
+        lowest = arrived.agg(*map(F.min, IDENTITY)).first()
+        by_id, by_row = (F.col(key) >= bound for key, bound in zip(IDENTITY, lowest))
         log = published.read_or_empty(VERSIONS, arrived).where(by_id | by_row)
         logged = entries_for(arrived, log, IDENTITY)
         standing = latest_per_key(logged, IDENTITY, "seq_no").select(
