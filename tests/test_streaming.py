@@ -107,6 +107,20 @@ def test_a_new_customer_is_added_once_with_their_first_purchase(spark, destinati
     assert rows_in(published.read(CUSTOMER.table)) == {(1,): 1, (2,): 1}
 
 
+def test_a_job_with_an_interval_keeps_running(spark, tmp_path, destination):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    query = sales.start_city_sales(read_feed(spark, str(inbox)), destination, every="1 second")
+    try:
+        for number in (1, 2):
+            draft = write_feed(tmp_path / "draft", [arrival(number, transaction_id=number)])
+            os.rename(draft, inbox / f"{number}.parquet")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sales.city_sales(Destination(spark, destination)).collect() == [("Bandung", 2, 200.0)]
+
+
 def test_each_landed_file_is_ingested_once_however_old(spark, tmp_path, destination):
     inbox = tmp_path / "inbox"
     # The faults in these lines are made up for the test.
