@@ -42,6 +42,7 @@ def data_dirs(tmp_path_factory) -> dict[str, str]:
     folders = {
         "small": given / "sf0.001",
         "medium": given / "sf0.01",
+        "large": given / "sf0.1",
         "awkward": awkward,
         "empty": empty,
     }

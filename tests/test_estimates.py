@@ -12,8 +12,9 @@ from tillstar.sources.tables import shop_transactions
 VISITS = "(FROM shop_transactions WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL)"
 
 
-@pytest.fixture(params=["medium", "awkward", "empty"])
+@pytest.fixture(params=["large", "medium", "awkward", "empty"])
 def data_dir(request, data_dirs):
+    """Only the large tables hold more values than the sketches can keep exactly."""
     return data_dirs[request.param]
 
 
