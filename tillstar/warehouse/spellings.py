@@ -1,14 +1,17 @@
 """Find the spellings that split one member of a dimension into several."""
 
 import unicodedata
+from hashlib import blake2b
+from itertools import accumulate
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import AMOUNT, as_double, exact_sum
 from tillstar.operators.components import component_roots
 from tillstar.runtime.scratch import materialize
+from tillstar.runtime.tasks import sent_with_tasks
 
 
 def cluster_spellings(rows: DataFrame, name: str) -> DataFrame:
@@ -20,11 +23,9 @@ def cluster_spellings(rows: DataFrame, name: str) -> DataFrame:
     """
     spellings = rows.dropna(subset=[name]).groupBy(name).agg(F.count("*").alias("n_transactions"))
     # The ids are arbitrary, so they are stored before anything refers to them.
-    spellings = materialize(
-        spellings.withColumns({"folded": _folded(name), "node": F.monotonically_increasing_id()}),
-        "spellings",
-    )
-    roots = component_roots(_links(spellings))
+    spellings = spellings.withColumn("node", F.monotonically_increasing_id())
+    spellings = materialize(spellings, "spellings")
+    roots = component_roots(_links(spellings, name))
     clustered = spellings.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     clusters = clustered.groupBy("root").agg(
         F.min_by(name, F.struct(-F.col("n_transactions"), name)).alias(f"canonical_{name}"),
@@ -56,31 +57,35 @@ def conformed_sales(transactions: DataFrame, name: str) -> DataFrame:
     )
 
 
-def _folded(name: str) -> Column:
-    """Spark has no Unicode normalisation, so this one step runs in Python."""
-
-    @F.pandas_udf("string")
-    def fold(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: unicodedata.normalize("NFC", text).lower().strip(" "))
-
-    return fold(name)
-
-
-def _links(spellings: DataFrame) -> DataFrame:
+def _links(spellings: DataFrame, name: str) -> DataFrame:
     """Enough links to connect all spellings that are one edit apart, without comparing pairs.
 
     A pattern is a text with one gap, which stands for a character or for nothing. Two texts
     are within one edit exactly if they share a pattern, so it is enough to link every text
     with a pattern to the first text with it.
     """
-    gaps = spellings.select(
-        "node", "folded", F.explode(F.sequence(F.lit(0), F.length("folded") * 2)).alias("gap")
-    )
-    n_before = F.shiftright("gap", 1)
-    before = F.substr("folded", F.lit(1), n_before)
-    after = F.substr("folded", n_before + F.col("gap") % 2 + 1)
-    # A digest keeps the shuffled key short even when the text is a long note.
-    pattern = F.unhex(F.sha2(F.concat_ws(":", n_before.cast("string"), before, after), 256))
-    patterns = gaps.select("node", pattern.alias("pattern"))
+
+    @F.pandas_udf("array<binary>")
+    def patterns_of(texts: pd.Series) -> pd.Series:
+        return texts.map(_patterns)
+
+    patterns = spellings.select("node", F.explode(patterns_of(name)).alias("pattern"))
     shared = patterns.groupBy("pattern").agg(F.min("node").alias("first"), F.count("*").alias("n"))
     return patterns.join(shared.where("n > 1"), "pattern").select("node", "first")
+
+
+@sent_with_tasks
+def _patterns(text: str) -> list[bytes]:
+    """Each pattern of the folded text, as digests of what stands before and after its gap.
+
+    Spark has no Unicode normalisation, so this step runs in Python. Each digest builds on the one
+    before, which keeps the work for a long note in proportion to its length.
+    """
+
+    def extend(digest: bytes, character: str) -> bytes:
+        return blake2b(digest + character.encode(), digest_size=len(digest)).digest()
+
+    folded = unicodedata.normalize("NFC", text).lower().strip(" ")
+    heads = list(accumulate(folded, extend, initial=bytes(16)))
+    tails = list(accumulate(reversed(folded), extend, initial=bytes(16)))[::-1]
+    return [head + tail for gap in (0, 1) for head, tail in zip(heads, tails[gap:])]
