@@ -28,20 +28,26 @@ def component_roots(edges: DataFrame) -> DataFrame:
     return links
 
 
+@sent_with_tasks
+def smallest_reachable(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For a graph in memory on the nodes 0 to ``n_nodes - 1``, the root of each node."""
+    roots = np.arange(n_nodes)
+    while (left != right).any():
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        left, right = roots[left], roots[right]
+    return roots
+
+
 @sent_with_tasks
 def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the edges of each batch by stars that connect the same nodes."""
     for batch in batches:
         nodes, ends = np.unique(np.concatenate(batch.columns), return_inverse=True)
-        left, right = np.split(ends, 2)
-        roots = np.arange(len(nodes))
-        while (left != right).any():
-            np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-            while (roots != roots[roots]).any():
-                roots = roots[roots]
-            left, right = roots[left], roots[right]
-        is_leaf = nodes != nodes[roots]
-        yield pa.record_batch({"node": nodes[is_leaf], "root": nodes[roots][is_leaf]})
+        roots = nodes[smallest_reachable(len(nodes), *np.split(ends, 2))]
+        is_leaf = nodes != roots
+        yield pa.record_batch({"node": nodes[is_leaf], "root": roots[is_leaf]})
 
 
 def _relink_larger(links: DataFrame) -> DataFrame:
