@@ -5,7 +5,6 @@ anything is compared, so a footer on a billion pages is one row. Variants that a
 their fingerprints are verified by edit similarity, and each connected group keeps one occurrence.
 """
 
-import hashlib
 from functools import partial
 
 import numpy as np
@@ -18,7 +17,7 @@ from tillstar.llm.alignment import within_edits
 from tillstar.llm.arrays import Batches, Packed, small_batches, spread
 from tillstar.llm.corpus import distinct_documents, stored_result, texts_of, valid_text
 from tillstar.llm.linking import Matcher, PairTest, linked_groups
-from tillstar.llm.simhash import BLOCK_BYTES, N_BLOCKS, fingerprints, hamming_distances
+from tillstar.llm.simhash import BLOCK_BYTES, N_BLOCKS, digests, fingerprints, hamming_distances
 from tillstar.llm.text import normalise
 from tillstar.operators.lookup import broadcast_if_small, lookup
 from tillstar.runtime.scratch import materialize
@@ -118,9 +117,9 @@ def _line_batches(batches: Batches) -> Batches:
         lines = normalise(by_document.flatten())
         has_words = lines.lengths > 0
         lines = Packed(lines.values, lines.bounds[np.append(has_words, True)])
-        digests = b"".join(hashlib.sha256(line).digest()[:16] for line in lines.split())
-        high, low = np.frombuffer(digests, "<i8").reshape(-1, 2).T
-        prints = fingerprints(lines, low.view(np.uint64))
+        line_digests = digests(lines)
+        high, low = line_digests.view(np.int64).T
+        prints = fingerprints(lines, line_digests)
         signatures = Packed(prints.ravel(), np.arange(len(prints) + 1) * prints.shape[1])
         yield pa.record_batch(
             {

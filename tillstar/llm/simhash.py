@@ -7,6 +7,8 @@ than there are blocks, however short they are; with dense votes, one typo in a s
 disturb every block.
 """
 
+import hashlib
+
 import numpy as np
 
 from tillstar.llm.arrays import GOLDEN, Packed, mix, run_bounds
@@ -23,14 +25,20 @@ _BITS_BELOW_BLOCK = _FEATURE_BITS - np.uint64(N_BLOCKS.bit_length() - 1)
 _LANES = np.uint64(0x0001_0001_0001_0001)
 
 
-def fingerprints(texts: Packed, text_hashes: np.ndarray) -> np.ndarray:
+def digests(texts: Packed) -> np.ndarray:
+    """A row of two 64-bit integers that stands for each whole text."""
+    joined = b"".join(hashlib.sha256(text).digest()[:16] for text in texts.split())
+    return np.frombuffer(joined, "<u8").reshape(-1, 2)
+
+
+def fingerprints(texts: Packed, text_digests: np.ndarray) -> np.ndarray:
     """A row of ``N_BLOCKS * BLOCK_BYTES`` bytes for each text of code points.
 
-    A block with very few voters would be shared by unrelated texts, so it is filled from the hash of
+    A block with very few voters would be shared by unrelated texts, so it is filled from the digest of
     the whole text. Texts of a few characters therefore meet only their exact copies.
     """
-    n_texts = len(text_hashes)
-    blocks = mix(text_hashes[:, None] + GOLDEN * np.arange(N_BLOCKS, dtype=np.uint64))
+    n_texts = len(text_digests)
+    blocks = mix(text_digests[:, :1] + GOLDEN * np.arange(N_BLOCKS, dtype=np.uint64))
     blocks = blocks.astype("<u4").view(np.uint8).reshape(n_texts * N_BLOCKS, BLOCK_BYTES)
 
     grams = ngram_hashes(Packed(texts.values.astype(np.uint64), texts.bounds), _GRAM_CHARS)
