@@ -21,7 +21,11 @@ AS_IF_LARGE = {
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
+        # The jobs are many and tiny, so the optimising compiler would cost more than it saves.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.crossJoin.enabled": "false",
         # Far from UTC and off the full hour, so that any dependence on the zone shows.
@@ -34,7 +38,9 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory) -> dict[str, str]:
-    """Folders that each hold the five input tables."""
+    """Folders that each hold the input tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     given = Path(os.environ["TEST_DATA_DIR"])
     awkward, empty = tmp_path_factory.mktemp("awkward"), tmp_path_factory.mktemp("empty")
     awkward_tables.write(awkward)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions import ColumnOrName
-from tillstar.operators.lookup import join_null_safe
+from tillstar.operators.lookup import join_null_safe, lookup
 from tillstar.runtime.limits import SINGLE_TASK_BYTES, fits
 from tillstar.runtime.scratch import materialize
 
@@ -67,8 +67,23 @@ def with_running_totals(
 def with_position(
     rows: DataFrame, order: Sequence[ColumnOrName], name: str, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Number the rows of each group from 1, without gaps, in the given order."""
-    return with_running_totals(rows, order, {name: F.lit(1)}, by)
+    """Number the rows of each group from 1, without gaps, in the given order.
+
+    The rows are shuffled once. Each range is sorted and counted through as it is stored, and only
+    an offset per range and group is added when it is read.
+    """
+    if fits(rows, SINGLE_TASK_BYTES):
+        return with_running_totals(rows, order, {name: F.lit(1)}, by)
+    counters = {"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    ranged = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    ranged = materialize(ranged.withColumns(counters), "ranges")
+
+    piece = ["_range", *by]
+    pieces = ranged.groupBy(*piece).agg(F.count("*").alias("_size"), F.max(name).alias("_last"))
+    through = F.sum("_size").over(Window.partitionBy(*by).orderBy("_range"))
+    offsets = pieces.select(*piece, (through - F.col("_last")).alias("_offset"))
+    shifted = lookup(ranged, materialize(offsets, "offsets"), piece)
+    return shifted.withColumn(name, F.col(name) + F.col("_offset")).drop("_range", "_offset")
 
 
 def with_rank_among(rows: DataFrame, ids: DataFrame, id_column: str, name: str) -> DataFrame:

@@ -1,12 +1,9 @@
 """The sizes at which operators change their plan. No result depends on them."""
 
-from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.runtime.files import FileSystem
-
 
 class Limit(NamedTuple):
     """A session setting and its default."""
@@ -29,10 +26,9 @@ def fits(stored: DataFrame, limit: Limit) -> bool:
     That bounds ``stored`` as long as it has no more rows than its files. Rows that do not come
     from files have no known size and never fit.
     """
-    spark = stored.sparkSession
-    files = stored.inputFiles()
-    if not files:
+    # The plan already knows the sizes, so no file is listed again and no name crosses into Python.
+    leaves = stored._jdf.queryExecution().analyzed().collectLeaves()
+    scans = [leaves.apply(number) for number in range(leaves.size())]
+    if any(scan.nodeName() != "LogicalRelation" for scan in scans):
         return False
-    n_bytes = limit.get(spark)
-    sizes = map(FileSystem(spark, files[0]).size, files)
-    return all(total <= n_bytes for total in accumulate(sizes))
+    return sum(scan.relation().sizeInBytes() for scan in scans) <= limit.get(stored.sparkSession)
