@@ -5,8 +5,9 @@
 Each stage takes the session, the documents that the stage before kept, and the data folder, which
 holds the labels and the benchmark. Each is stored as Parquet before the next one reads it.
 
-In every stage, other columns pass through untouched, and an empty table stays empty. The first four
-leave out rows without an id and reduce rows that share one to a single document.
+Texts of any length are processed whole, and an empty table stays empty. The first four stages pass
+other columns through untouched, whatever their names and nulls, leave out rows without an id and
+reduce rows that share one to a single document. Ties go to the smaller id.
 """
 
 import sys
@@ -48,10 +49,13 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """For every row, only its ``doc_id``, ``n_tokens`` and ``token_ids``. A null text has none."""
-    tokens = byte_bpe.encode(docs, byte_bpe.default_vocabulary())
-    n_tokens = F.size("token_ids").cast("bigint").alias("n_tokens")
-    return tokens.select("doc_id", n_tokens, "token_ids")
+    """For every row, its ``token_ids`` and a digest of what they decode to. Null has no tokens."""
+    return byte_bpe.round_trip(docs, byte_bpe.default_vocabulary()).select(
+        "doc_id",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        "token_ids",
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 STAGES = [

@@ -6,6 +6,8 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tests.examples import frame
+
 # Settings under which a few dozen rows overflow a tile or a bucket, and nothing is broadcast.
 CROWDED = {
     "spark.tillstar.llm.tileSide": "3",
@@ -23,7 +25,7 @@ CROWDED = {
 def documents(spark: SparkSession, texts: Mapping | Sequence, n_partitions: int = 3) -> DataFrame:
     """Texts by id, or numbered from 0."""
     rows = texts.items() if isinstance(texts, Mapping) else enumerate(texts)
-    return spark.createDataFrame(list(rows), "doc_id bigint, text string").repartition(n_partitions)
+    return frame(spark, rows, "doc_id bigint, text string").repartition(n_partitions)
 
 
 def by_id(result: DataFrame, *columns: str) -> dict:
@@ -34,8 +36,8 @@ def by_id(result: DataFrame, *columns: str) -> dict:
 
 
 def prose(rng: random.Random, n_words: int) -> str:
-    words = ("".join(rng.choices(string.ascii_lowercase, k=rng.randint(3, 8))) for _ in range(n_words))
-    return " ".join(words)
+    lengths = (rng.randint(3, 8) for _ in range(n_words))
+    return " ".join("".join(rng.choices(string.ascii_lowercase, k=n)) for n in lengths)
 
 
 def with_typos(rng: random.Random, text: str, n_edits: int) -> str:

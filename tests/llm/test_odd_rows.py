@@ -1,11 +1,14 @@
 """Every operator on documents meets the same awkward table, and an empty one."""
 
 import random
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import rows_in
+from tests.examples import frame
 from tests.llm.corpora import prose
 from tillstar.llm import byte_bpe
 from tillstar.llm.contamination import find_leaks
@@ -18,49 +21,58 @@ from tillstar.llm.personal_data import find_personal_data
 from tillstar.llm.repeated_spans import remove_repeated_spans
 from tillstar.runtime.scratch import materialize
 
-CLASHING = "count row node root size digest kept wanted bucket edges regions email lines a.b".split()
+CLASHING = "count row node root size digest kept wanted bucket edges email lines word a.b".split()
 # The address is made up.
 NOTE = "write to nobody@example.org about the MIT license of this small program"
 LONG = prose(random.Random(1), 200_000)
-ROWS = [(1, None), (2, ""), (3, NOTE), (3, NOTE), (3, "draft"), (None, NOTE), (4, LONG), (5, f"{LONG} x")]
+ROWS = [(1, None), (2, ""), (3, NOTE), (3, NOTE), (3, "draft"), (None, NOTE)]
+ROWS += [(4, LONG), (5, f"{LONG} x")]
 
 
 def leaks(docs):
-    return find_leaks(docs, docs.sparkSession.createDataFrame([("q1", NOTE)], ["item_id", "text"]))
+    return find_leaks(docs, frame(docs.sparkSession, [("q1", NOTE)], "item_id string, text string"))
 
 
 def resampled(docs):
-    return importance_resample(docs, docs.sparkSession.createDataFrame([(3, True)], ["doc_id", "wanted"]))
+    labels = frame(docs.sparkSession, [(3, True)], "doc_id bigint, wanted boolean")
+    return importance_resample(docs, labels)
 
 
 def encoded(docs):
     return byte_bpe.encode(docs, byte_bpe.default_vocabulary())
 
 
+def each(*facts) -> list[tuple]:
+    return list(enumerate(facts, start=1))
+
+
 # For each operator, a fact about a row of its result, and that fact by document.
-CASES = [
-    (exact_duplicates, "keep_id", [(1, 1), (2, 1), (3, 3), (4, 4), (5, 5), (6, 6)]),
-    (near_duplicates, "component_id", [(1, 1), (2, 2), (3, 3), (4, 4), (5, 4), (6, 6)]),
-    (remove_repeated_spans, "length(kept)", [(1, 0), (2, 0), (3, 71), (4, len(LONG)), (5, 2), (6, 4)]),
-    (repeated_lines, "removed_lines[0]", [(5, 0)]),
-    (find_personal_data, "kind", [(3, "email")]),
-    (scan_licenses, "size(matches)", [(1, 0), (2, 0), (3, 1), (4, 0), (5, 0), (6, 0)]),
-    (leaks, "item_id", [(3, "q1")]),
-    (resampled, "kept", [(1, False), (2, False), (3, True), (4, True), (5, True), (6, True)]),
-    (encoded, "size(token_ids) > 0", [(doc_id, bool(text)) for doc_id, text in [*ROWS, (6, "a")]]),
-]
+CASES = {
+    near_duplicates: ("component_id", each(1, 2, 3, 4, 4, 6)),
+    repeated_lines: ("removed_lines[0]", [(5, 0)]),
+    remove_repeated_spans: ("length(kept)", each(0, 0, 71, len(LONG), 2, 4)),
+    find_personal_data: ("kind", [(3, "email")]),
+    exact_duplicates: ("keep_id", each(1, 1, 3, 4, 5, 6)),
+    scan_licenses: ("size(matches)", each(0, 0, 1, 0, 0, 0)),
+    leaks: ("item_id", [(3, "q1")]),
+    resampled: ("kept", each(False, False, True, True, True, True)),
+    encoded: ("size(token_ids) > 0", [(doc_id, bool(text)) for doc_id, text in [*ROWS, (6, "a")]]),
+}
 
 
 @pytest.fixture(scope="module")
-def odd_documents(spark):
+def results(spark):
+    """Each operator on the awkward and on the empty table, several at a time."""
     not_utf8 = spark.sql("select 6L, cast(x'61ff' as string)")
-    docs = spark.createDataFrame(ROWS, "doc_id bigint, text string").union(not_utf8)
-    return materialize(docs.withColumns(dict.fromkeys(CLASHING, F.lit("other"))), "odd")
+    docs = frame(spark, ROWS, "doc_id bigint, text string").union(not_utf8)
+    docs = materialize(docs.withColumns(dict.fromkeys(CLASHING, F.lit("other"))), "odd")
+    with ThreadPoolExecutor(6) as pool:
+        yield {case: [pool.submit(case, rows) for rows in (docs, docs.limit(0))] for case in CASES}
 
 
-@pytest.mark.parametrize("operator, fact, expected", CASES, ids=[case[0].__name__ for case in CASES])
-def test_odd_rows_have_a_defined_result(odd_documents, operator, fact, expected):
-    found = operator(odd_documents)
-    assert sorted(rows_in(found.selectExpr("doc_id", fact)).elements(), key=str) == sorted(expected, key=str)
-    nothing = operator(odd_documents.limit(0))
+@pytest.mark.parametrize("operator", CASES)
+def test_odd_rows_have_a_defined_result(results, operator):
+    fact, expected = CASES[operator]
+    found, nothing = (future.result() for future in results[operator])
+    assert rows_in(found.selectExpr("doc_id", fact)) == Counter(expected)
     assert nothing.isEmpty() and nothing.dtypes == found.dtypes

@@ -75,6 +75,16 @@ def test_values_found_by_one_pattern_vouch_for_the_next(spark):
     assert learnt(3) == handles | {("QX-55012-B",): 2}
 
 
+def test_a_common_word_is_no_pattern(spark):
+    texts = [*(f"the user{i}@example.org" for i in range(9)), "the QX-55012-B"]
+
+    def n_learnt(*others: str) -> int:
+        found = find_personal_data(documents(spark, [*texts, *others]), iterations=1)
+        return found.where("kind = 'identifier'").count()
+
+    assert (n_learnt(), n_learnt("the end " * 3000)) == (1, 0)
+
+
 def test_query_lists_and_digests_the_spans(spark, data_dirs):
     texts = by_id(tables.documents(spark, data_dirs["medium"]), "text")
     rows = queries.personal_data_spans(spark, data_dirs["medium"]).collect()

@@ -55,6 +55,7 @@ def test_the_tokens_decode_to_the_clean_texts(spark, planted):
     folder, clean = planted
     decoded = byte_bpe.decode(corpus_pipeline.run(spark, folder), byte_bpe.default_vocabulary())
     assert by_id(decoded, "decoded") == {doc_id: text.encode() for doc_id, text in clean.items()}
+    assert decoded.where("sha2(decoded, 256) <> decoded_sha256").isEmpty()
 
 
 def test_every_stage_passes_an_empty_table_on(spark, data_dirs):

@@ -26,6 +26,8 @@ from tillstar.llm.pretokens import split_pieces
 
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 
+_ENCODED = "doc_id bigint, token_ids array<int>, token_offsets array<int>"
+
 
 def default_vocabulary(folder: str | None = None) -> Vocabulary:
     """The 50k vocabulary from ``folder``, or else from the folder that TOKENIZER_DIR names."""
@@ -39,8 +41,13 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     decoded and traced to its source. Special tokens are ordinary text. Null and empty texts have no
     tokens; rows with a null or repeated id are encoded like any other. No rows give no rows.
     """
-    schema = "doc_id bigint, token_ids array<int>, token_offsets array<int>"
-    return texts_of(docs).mapInArrow(partial(_encode_batches, vocabulary=vocabulary), schema)
+    return texts_of(docs).mapInArrow(partial(_encode_batches, vocabulary=vocabulary), _ENCODED)
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """What ``encode`` gives, and the ``decoded`` bytes of each row's ids, from the same task."""
+    there_and_back = partial(_round_trip_batches, vocabulary=vocabulary)
+    return texts_of(docs).mapInArrow(there_and_back, f"{_ENCODED}, decoded binary")
 
 
 def decode(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -76,7 +83,16 @@ def _decode_batches(batches: Batches, tokens: pa.BinaryArray) -> Batches:
     for batch in batches:
         n_tokens = pc.list_value_length(batch["token_ids"]).fill_null(0).to_numpy()
         for rows in slices_by_cost(n_tokens, BATCH_BYTES):
-            ids = from_lists(batch["token_ids"][rows])
-            by_token = from_bytes(tokens.take(ids.values))
-            decoded = Packed(by_token.values, by_token.bounds[ids.bounds]).to_binary()
+            decoded = _decoded(batch["token_ids"][rows], tokens)
             yield batch[rows].drop_columns("token_ids").append_column("decoded", decoded)
+
+
+def _round_trip_batches(batches: Batches, vocabulary: Vocabulary) -> Batches:
+    for batch in _encode_batches(batches, vocabulary):
+        yield batch.append_column("decoded", _decoded(batch["token_ids"], vocabulary.tokens))
+
+
+def _decoded(token_ids: pa.ListArray, tokens: pa.BinaryArray) -> pa.BinaryArray:
+    ids = from_lists(token_ids)
+    by_token = from_bytes(tokens.take(ids.values))
+    return Packed(by_token.values, by_token.bounds[ids.bounds]).to_binary()

@@ -25,38 +25,25 @@ from tillstar.runtime.scratch import materialize
 # Of 256 bits, unrelated lines differ in about 120.
 MAX_HAMMING_DISTANCE = 96
 
+_LINE_SCHEMA = (
+    "doc_id bigint, n_worded bigint, line int, "
+    "high bigint, low bigint, size bigint, signature binary"
+)
 
-@stored_result
-def repeated_lines(docs: DataFrame, /, percent: int = 90) -> DataFrame:
-    """For each document that has some, its ``doc_id`` and its sorted, 0-based ``removed_lines``.
 
-    Lines end at line feeds and are compared without case, punctuation and spacing. Two are linked if
-    they are equal, or if their fingerprints share a block, lie within ``MAX_HAMMING_DISTANCE``, and
-    ``percent`` of the longer line survives the fewest edits between them. Of a connected group, the
-    first line of the document with the smallest id stays. Lines without a letter or digit all stay.
+def repeated_lines(docs: DataFrame, percent: int = 90) -> DataFrame:
+    """For each document that has some: ``doc_id``, its ``removed_lines`` from 0, and ``emptied``.
+
+    Lines end at line feeds and are compared without case, punctuation and spacing. Two are linked
+    if they are equal, or if their fingerprints share a block, lie within ``MAX_HAMMING_DISTANCE``,
+    and ``percent`` of the longer line survives the fewest edits between them. Of a connected group,
+    the first line of the document with the smallest id stays. Lines without a letter or digit all
+    stay, and a document is emptied if it keeps no other.
 
     Null and empty texts lose nothing. Rows without an id are left out, rows that share one are one
     document, and an empty table gives an empty result.
     """
-    texts = texts_of(distinct_documents(docs))
-    schema = "doc_id bigint, line int, high bigint, low bigint, size bigint, signature binary"
-    lines = materialize(texts.mapInArrow(_line_batches, schema), "lines")
-    variants = lines.groupBy("high", "low").agg(
-        F.min(F.struct("doc_id", "line", "size", "signature")).alias("first"),
-        F.count("*").alias("n"),
-    )
-    node = F.monotonically_increasing_id().alias("node")
-    variants = materialize(variants.select(node, "high", "low", "n", "first.*"), "variants")
-
-    tests = (partial(test, percent=percent) for test in (_screen, _confirm))
-    matcher = Matcher(N_BLOCKS, BLOCK_BYTES, *tests)
-    roots = linked_groups(variants, partial(_variant_texts, texts=texts), matcher)
-    return (
-        lookup(lines, _keepers(variants, roots), ["high", "low"], "inner")
-        .where(F.struct("doc_id", "line") != F.col("keeper"))
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list("line")).alias("removed_lines"))
-    )
+    return _repeated_lines(texts_of(distinct_documents(docs)), percent)
 
 
 def remove_repeated_lines(
@@ -65,24 +52,47 @@ def remove_repeated_lines(
     """The documents, with all their columns, less the lines that ``repeated_lines`` names.
 
     A text that loses nothing is unchanged, even if null. ``report`` names a column for the numbers
-    of the removed lines. Without ``keep_emptied``, a document goes if the removal leaves it blank.
+    of the removed lines. Without ``keep_emptied``, a document goes if it loses all its words.
     """
     docs = distinct_documents(docs)
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    rows = rows.join(broadcast_if_small(repeated_lines(docs, percent)), "doc_id", "left")
+    removals = broadcast_if_small(_repeated_lines(texts_of(docs), percent))
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(removals, "doc_id", "left")
+    if not keep_emptied:
+        rows = rows.where("emptied is not true")
     is_cut = F.col("removed_lines").isNotNull()
     rows = rows.withColumn("lines", F.when(is_cut, _lines_of(valid_text("row.text"))))
     numbers = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed_lines")
     rest = F.array_join(F.transform(numbers, lambda number: F.col("lines")[number]), "\n")
-    rows = rows.withColumn("rest", F.when(is_cut, rest).otherwise(F.col("row.text")))
-    if not keep_emptied:
-        rows = rows.where(~is_cut | F.col("rest").rlike(r"\S"))
-    row = F.col("row").withField("text", F.col("rest"))
+    row = F.col("row").withField("text", F.when(is_cut, rest).otherwise(F.col("row.text")))
     if report:
         row = row.withField(report, F.coalesce("removed_lines", F.array().cast("array<int>")))
     return rows.select(row.alias("row")).select("row.*")
 
 
+@stored_result
+def _repeated_lines(texts: DataFrame, percent: int) -> DataFrame:
+    lines = materialize(texts.mapInArrow(_line_batches, _LINE_SCHEMA), "lines")
+    variants = lines.groupBy("high", "low").agg(
+        F.min(F.struct("doc_id", "line", "size", "signature")).alias("first"),
+        F.count("*").alias("n"),
+    )
+    node = F.monotonically_increasing_id().alias("node")
+    variants = materialize(variants.select(node, "high", "low", "n", "first.*"), "variants")
+
+    tests = (partial(test, percent=percent) for test in (_screen, _confirm))
+    matcher = Matcher(N_BLOCKS, BLOCK_BYTES, *tests)
+    roots = linked_groups(variants, partial(_variant_texts, texts=texts), matcher)
+    return (
+        lookup(lines, _keepers(variants, roots), ["high", "low"], "inner")
+        .where(F.struct("doc_id", "line") != F.col("keeper"))
+        .groupBy("doc_id")
+        .agg(
+            F.sort_array(F.collect_list("line")).alias("removed_lines"),
+            (F.count("*") == F.max("n_worded")).alias("emptied"),
+        )
+    )
+
+
 def _lines_of(text: Column) -> Column:
     return F.split(text, "\n")
 
@@ -117,13 +127,15 @@ def _line_batches(batches: Batches) -> Batches:
         lines = normalise(by_document.flatten())
         has_words = lines.lengths > 0
         lines = Packed(lines.values, lines.bounds[np.append(has_words, True)])
+        document = document[has_words]
         line_digests = digests(lines)
         high, low = line_digests.view(np.int64).T
         prints = fingerprints(lines, line_digests)
         signatures = Packed(prints.ravel(), np.arange(len(prints) + 1) * prints.shape[1])
         yield pa.record_batch(
             {
-                "doc_id": batch["doc_id"].take(document[has_words]),
+                "doc_id": batch["doc_id"].take(document),
+                "n_worded": np.bincount(document)[document],
                 "line": number[has_words].astype(np.int32),
                 "high": high,
                 "low": low,

@@ -137,15 +137,14 @@ def _gram_batches(batches: Batches, sizes: set[int]) -> Batches:
 
 def _verify_batches(batches: Batches, wordings: list[_Wording]) -> Batches:
     for batch in small_batches(batches):
-        words = _words(batch["text"])
-        spellings = words.spellings()
         matches = [[] for _ in range(len(batch))]
-        for row, regions in enumerate(batch["regions"].to_pylist()):
-            for region in regions or []:
-                document = spellings[words.bounds[row] : words.bounds[row + 1]]
+        for row in np.flatnonzero(batch["regions"].is_valid()):
+            document = _words(batch["text"][row : row + 1]).spellings()
+            for region in batch["regions"][row].as_py():
                 matches[row].extend(_matches(document, wordings, **region))
             matches[row].sort(key=lambda match: (match["start"], match["template"]))
-        columns = [batch["doc_id"], np.diff(words.bounds), pa.array(matches, pa.list_(_MATCH))]
+        n_words = np.diff(_words(batch["text"]).bounds)
+        columns = [batch["doc_id"], n_words, pa.array(matches, pa.list_(_MATCH))]
         yield pa.record_batch(columns, _SCAN)
 
 

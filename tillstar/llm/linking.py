@@ -69,6 +69,8 @@ def linked_groups(
     signatures, as rows of bytes, and the sizes; ``matcher.confirm`` gets the texts.
     """
     members = _shared_buckets(items, matcher)
+    if members.isEmpty():
+        return members.select("node", F.col("node").alias("root"))
     weights = members.groupBy("node").agg(F.sum("bucket_size").alias("weight"))
     weights = broadcast_if_small(materialize(weights, "weights"))
     suspects = materialize(items.join(weights, "node", "semi"), "suspects")

@@ -79,33 +79,40 @@ KINDS = tuple(rule.kind for rule in (*SEED_RULES, _CANDIDATES))
 
 @stored_result
 def find_personal_data(
-    docs: DataFrame, /, min_confidence: float = 0.6, min_support: int = 3, iterations: int = 3
+    docs: DataFrame,
+    /,
+    min_confidence: float = 0.6,
+    min_support: int = 3,
+    min_cue_share: float = 0.005,
+    iterations: int = 3,
 ) -> DataFrame:
     """A row per span: ``doc_id``, ``kind``, ``start``, ``end``, ``value`` and ``confidence``.
 
     Offsets count code points from 0, with the end excluded. The spans of one seed kind are its
-    leftmost, non-overlapping matches that pass its test, with confidence 1. A learnt value is marked
-    as an ``identifier`` wherever it stands, unless it overlaps a seed.
+    leftmost, non-overlapping matches that pass its test, with confidence 1. A learnt value is
+    marked as an ``identifier`` wherever it stands, unless it overlaps a seed.
 
     A pattern is trusted once ``min_support`` known values fill it and its confidence, the sum of
     their scores over one more than the number of all its values, reaches ``min_confidence``. Values
-    count once, so copies of a document add no evidence.
+    count once, so copies of a document add no evidence. A pattern also needs a *cue*: a word that
+    stands beside a value in ``min_cue_share`` of its uses in the corpus, which ``the`` does not.
 
     Null and empty texts have no spans. Rows without an id are left out, rows that share one are one
     document, and an empty table gives an empty result.
     """
-    mentions = materialize(_mentions(texts_of(distinct_documents(docs))), "mentions")
+    texts = texts_of(distinct_documents(docs))
+    mentions = materialize(_mentions(texts), "mentions")
+    graph = materialize(_pattern_graph(mentions, texts, min_cue_share), "pattern-graph")
     is_seed = F.col("kind") != LEARNT_KIND
-    graph = mentions.select(F.explode("patterns").alias("pattern"), "value").distinct()
-    graph = materialize(graph, "pattern-graph")
     seeds = mentions.where(is_seed).withColumn("score", F.lit(1).cast(_SCORE))
 
     known = materialize(seeds.select("value", "score").distinct(), "known-values")
+    is_trusted = (F.col("support") >= min_support) & (F.col("score") >= min_confidence)
     for _ in range(iterations):
-        trusted = _scored_patterns(graph, known).where(
-            (F.col("support") >= min_support) & (F.col("score") >= min_confidence)
-        )
-        extracted = lookup(graph, materialize(trusted, "patterns"), ["pattern"], "inner")
+        trusted = materialize(_scored_patterns(graph, known).where(is_trusted), "patterns")
+        if trusted.isEmpty():
+            break
+        extracted = lookup(graph, trusted, ["pattern"], "inner")
         scores = known.unionByName(extracted.select("value", "score")).groupBy("value")
         known = materialize(scores.agg(F.max("score").alias("score")), "known-values")
 
@@ -114,6 +121,21 @@ def find_personal_data(
     return spans.select("doc_id", "kind", "start", "end", "value", confidence)
 
 
+def _pattern_graph(mentions: DataFrame, texts: DataFrame, min_cue_share: float) -> DataFrame:
+    """The distinct pairs of a ``pattern`` that has a cue and a ``value`` that fills it."""
+
+    def each_word(text: Column) -> Column:
+        return F.explode(F.regexp_extract_all(text, F.lit(r"\p{L}++"), 0)).alias("word")
+
+    edges = mentions.select(F.explode("patterns").alias("pattern"), "value")
+    edges = edges.select("*", each_word(F.col("pattern")))
+    beside_values = edges.groupBy("word").agg(F.count_distinct("value").alias("n_values"))
+    uses = texts.select(each_word(F.lower("text"))).groupBy("word").count()
+    words = beside_values.join(uses, "word")
+    cues = materialize(words.where(F.col("n_values") >= min_cue_share * F.col("count")), "cues")
+    return lookup(edges, cues, ["word"], "semi").select("pattern", "value").distinct()
+
+
 def _scored_patterns(graph: DataFrame, known: DataFrame) -> DataFrame:
     confidence = F.sum("score") / (F.count("*") + 1)
     by_pattern = lookup(graph, known, ["value"]).groupBy("pattern")
@@ -128,7 +150,8 @@ def _mentions(texts: DataFrame) -> DataFrame:
         f"{rule.kind}_gaps": F.when(F.size(rule.kind) > 0, F.split("text", rule.pattern))
         for rule in rules
     }
-    matches = texts.withColumns(found).withColumns(gaps)
+    # Every rule needs a digit or an at sign, so one search settles the texts that have neither.
+    matches = texts.where(F.col("text").rlike("[0-9@]")).withColumns(found).withColumns(gaps)
     matches = matches.select("doc_id", F.inline(F.concat(*map(_described_matches, rules))))
 
     # A match ends where the lengths of all gaps and matches up to it say.

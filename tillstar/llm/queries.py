@@ -94,15 +94,13 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of what they decode to."""
-    vocabulary = byte_bpe.default_vocabulary()
-    tokens = byte_bpe.encode(tables.documents(spark, data_dir), vocabulary).select(
+    tokens = byte_bpe.round_trip(tables.documents(spark, data_dir), byte_bpe.default_vocabulary())
+    decimal_ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
+    return tokens.select(
         "doc_id",
-        "token_ids",
         _count("token_ids").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-    )
-    return byte_bpe.decode(tokens, vocabulary).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")
+        F.sha2(decimal_ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

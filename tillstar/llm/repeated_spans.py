@@ -16,6 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -111,11 +112,11 @@ def _distinct_segments(runs: DataFrame, texts: DataFrame, length: int) -> DataFr
     wanted = runs.groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "n_windows", "bucket")).alias("runs")
     )
-    segment = F.substring("text", F.col("start") + 1, F.col("n_windows") + length - 1)
+    schema = "doc_id bigint, start int, bucket bigint, segment binary"
     return (
         texts.join(wanted, "doc_id")
-        .select("doc_id", "text", F.inline("runs"))
-        .groupBy("bucket", segment.alias("segment"))
+        .mapInArrow(partial(_segment_batches, length=length), schema)
+        .groupBy("bucket", "segment")
         .agg(F.min(F.struct("doc_id", "start")).alias("earliest"))
         .select("bucket", "segment", "earliest.*")
     )
@@ -163,7 +164,7 @@ def _run_batches(batches: Batches, length: int) -> Batches:
         cuts = cuts[run_bounds(cuts)[:-1]]
         starts = cuts[:-1]
         text = texts.owners_at(starts)
-        n_windows = np.maximum(np.minimum(cuts[1:], texts.bounds[text + 1] - length + 1) - starts, 0)
+        n_windows = (np.minimum(cuts[1:], texts.bounds[text + 1] - length + 1) - starts).clip(0)
         # If the smallest q-gram leaves a window and is still the smallest, the run holds it twice.
         stays = (leading == smallest) & (smallest == np.roll(smallest, -1))
         recurs = np.logical_or.reduceat(stays, starts)
@@ -174,13 +175,33 @@ def _run_batches(batches: Batches, length: int) -> Batches:
             {
                 "doc_id": batch["doc_id"].take(text[run]),
                 "start": ((starts - texts.bounds[text])[run] + skipped).astype(np.int32),
-                "n_windows": np.minimum(n_windows[run] - skipped, _WINDOWS_PER_RUN).astype(np.int32),
+                "n_windows": (n_windows[run] - skipped).clip(0, _WINDOWS_PER_RUN).astype(np.int32),
                 "bucket": smallest[starts[run]].view(np.int64),
                 "recurs": recurs[run],
             }
         )
 
 
+def _segment_batches(batches: Batches, length: int) -> Batches:
+    """A row per run. Spark's ``substring`` would copy the whole text for each of them."""
+    for batch in small_batches(batches):
+        texts = from_bytes(batch["text"])
+        text, _ = spread(pc.list_value_length(batch["runs"]).to_numpy())
+        runs = pa.RecordBatch.from_struct_array(batch["runs"].flatten())
+        starts = texts.bounds[text] + runs["start"].to_numpy()
+        ends = starts + runs["n_windows"].to_numpy() + length - 1
+        data = texts.values.tobytes()
+        segments = [data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"].take(text),
+                "start": runs["start"],
+                "bucket": runs["bucket"],
+                "segment": pa.array(segments, pa.binary()),
+            }
+        )
+
+
 def refine_buckets(segments: Packed, length: int) -> Packed:
     """The buckets of two or more suffixes that agree in their first ``length`` bytes.
 

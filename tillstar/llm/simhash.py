@@ -2,27 +2,30 @@
 
 A bit is the majority vote of a text's distinct character 4-grams. The projection is sparse: each
 4-gram votes only in the one block that its hash picks. Fingerprints that differ in fewer bits than
-there are blocks agree on a whole block, as with any SimHash. So do texts that differ in fewer 4-grams
-than there are blocks, however short they are; with dense votes, one typo in a short line would
-disturb every block.
+there are blocks agree on a whole block, as with any SimHash. So do texts that differ in fewer
+4-grams than there are blocks, as long as that block has enough voters; with dense votes, one typo
+in a short line would disturb every block.
 """
 
 import hashlib
 
 import numpy as np
 
-from tillstar.llm.arrays import GOLDEN, Packed, mix, run_bounds
-from tillstar.llm.text import ngram_hashes
+from tillstar.llm.arrays import GOLDEN, Packed, mix, run_bounds, spread
 
 N_BLOCKS = 8
 BLOCK_BYTES = 4
 
 _GRAM_CHARS = 4
 _MIN_VOTERS = 4
-_FEATURE_BITS = np.uint64(32)
-_BITS_BELOW_BLOCK = _FEATURE_BITS - np.uint64(N_BLOCKS.bit_length() - 1)
-# The lowest bit of each 16-bit lane: one addition counts the votes for four bits.
-_LANES = np.uint64(0x0001_0001_0001_0001)
+# A feature has 32 bits, which sort fast: the number of its text, then the hash of its gram.
+_HASH_BITS = 22
+_TEXTS_AT_ONCE = 1 << (32 - _HASH_BITS)
+_BITS_BELOW_BLOCK = _HASH_BITS - (N_BLOCKS.bit_length() - 1)
+_GOLDEN_32 = np.uint32(GOLDEN >> 32)
+# The lowest bit of each byte: one addition counts up to 255 votes for each of eight bits.
+_LANES = np.uint64(0x0101_0101_0101_0101)
+_VOTES_PER_LANE = 255
 
 
 def digests(texts: Packed) -> np.ndarray:
@@ -34,27 +37,55 @@ def digests(texts: Packed) -> np.ndarray:
 def fingerprints(texts: Packed, text_digests: np.ndarray) -> np.ndarray:
     """A row of ``N_BLOCKS * BLOCK_BYTES`` bytes for each text of code points.
 
-    A block with very few voters would be shared by unrelated texts, so it is filled from the digest of
-    the whole text. Texts of a few characters therefore meet only their exact copies.
+    A block with very few voters would be shared by unrelated texts, so it is pooled with the next.
+    If they are still too few, it is filled from the digest of the whole text. Texts of a few
+    characters therefore meet only their exact copies.
     """
     n_texts = len(text_digests)
-    blocks = mix(text_digests[:, :1] + GOLDEN * np.arange(N_BLOCKS, dtype=np.uint64))
-    blocks = blocks.astype("<u4").view(np.uint8).reshape(n_texts * N_BLOCKS, BLOCK_BYTES)
+    votes, turnout = np.zeros((2, n_texts, N_BLOCKS), "<u4")
+    ballots = mix(np.arange(1 << 16, dtype=np.uint64) + GOLDEN)
+    for first in range(0, n_texts, _TEXTS_AT_ONCE):
+        bounds = texts.bounds[first : first + _TEXTS_AT_ONCE + 1]
+        features = _distinct_grams(Packed(texts.values[bounds[0] : bounds[-1]], bounds - bounds[0]))
+        block_of = features >> _BITS_BELOW_BLOCK
+        voters = Packed(ballots.take(features.astype(np.uint16)), run_bounds(block_of))
+        voted = first * N_BLOCKS + block_of[voters.bounds[:-1]]
+        votes.put(voted, _majorities(voters).view("<u4"))
+        turnout.put(voted, voters.lengths)
 
-    grams = ngram_hashes(Packed(texts.values.astype(np.uint64), texts.bounds), _GRAM_CHARS)
-    features = grams.owners().view(np.uint64) << _FEATURE_BITS | mix(grams.values) >> _FEATURE_BITS
+    blocks = np.select(
+        [turnout >= _MIN_VOTERS, turnout + np.roll(turnout, -1, axis=1) >= _MIN_VOTERS],
+        [votes, votes ^ np.roll(votes, -1, axis=1)],
+        mix(text_digests[:, :1] + GOLDEN * np.arange(N_BLOCKS, dtype=np.uint64)).astype("<u4"),
+    )
+    return blocks.view(np.uint8)
+
+
+def _distinct_grams(texts: Packed) -> np.ndarray:
+    """The sorted features. The last few places of a text start no gram."""
+    hashes = texts.values * _GOLDEN_32
+    starts_gram = np.ones(len(hashes) + _GRAM_CHARS, bool)
+    for step in range(1, _GRAM_CHARS):
+        hashes[:-step] += texts.values[step:]
+        hashes *= _GOLDEN_32
+        starts_gram[texts.bounds - step] = False
+    hashes >>= 32 - _HASH_BITS
+    hashes |= np.repeat(np.arange(len(texts.lengths), dtype=np.uint32) << _HASH_BITS, texts.lengths)
+    features = hashes[starts_gram[: len(hashes)]]
     features.sort()
-    features = features[run_bounds(features)[:-1]]
-    block_of = (features >> _BITS_BELOW_BLOCK).view(np.int64)
-    voters = Packed(mix(features << _FEATURE_BITS), run_bounds(block_of))
-
-    starts, n_voters = voters.bounds[:-1], voters.lengths
-    lanes = [np.add.reduceat(voters.values >> np.uint64(bit) & _LANES, starts) for bit in range(8)]
-    ayes = np.column_stack(lanes).view(np.uint16)
-    majorities = np.packbits(ayes > n_voters[:, None] // 2, axis=1)
-    is_quorate = n_voters >= _MIN_VOTERS
-    blocks[block_of[starts[is_quorate]]] = majorities[is_quorate]
-    return blocks.reshape(n_texts, N_BLOCKS * BLOCK_BYTES)
+    return features.take(run_bounds(features)[:-1])
+
+
+def _majorities(voters: Packed) -> np.ndarray:
+    """For each group of ballots, the bits that most of them set, as ``BLOCK_BYTES`` bytes."""
+    n_turns = -(-voters.lengths // _VOTES_PER_LANE)
+    group, turn = spread(n_turns)
+    starts = voters.bounds[group] + turn * _VOTES_PER_LANE
+    lanes = [np.add.reduceat(voters.values >> bit & _LANES, starts) for bit in range(BLOCK_BYTES)]
+    counts = np.column_stack(lanes).view(np.uint8).astype(np.int32)
+    ayes = counts[turn == 0]
+    np.add.at(ayes, group[turn > 0], counts[turn > 0])
+    return np.packbits(ayes > voters.lengths[:, None] // 2, axis=1)
 
 
 def hamming_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
