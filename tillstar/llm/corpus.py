@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.lookup import broadcast_if_small
+from tillstar.runtime.limits import BROADCAST_BYTES, fits
 from tillstar.runtime.scratch import job_scratch, materialize, scratch_path
 from tillstar.runtime.session import changed_settings
 
@@ -42,8 +43,12 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
 
 
 def filter_by_id(docs: DataFrame, stored: DataFrame, how: str) -> DataFrame:
-    """The documents whose id a stored table has (``semi``) or lacks (``anti``), unchanged."""
-    ids = broadcast_if_small(stored.select("doc_id"))
+    """The documents whose id a stored table has (``semi``) or lacks (``anti``), unchanged.
+
+    Texts are shuffled only if the wanted ids, measured by themselves, are too many to broadcast.
+    """
+    ids = stored.select("doc_id")
+    ids = broadcast_if_small(ids if fits(ids, BROADCAST_BYTES) else materialize(ids, "ids"))
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], how)
 
 
