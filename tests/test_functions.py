@@ -61,6 +61,17 @@ def test_lenient_dates(check):
     check(dates.lenient_date, dict.fromkeys(good, JANUARY_5) | dict.fromkeys(bad))
 
 
+def test_only_the_given_layouts_are_tried_in_their_order(check):
+    layouts = ("M/d/yyyy", "dd.MM.yyyy", "MM.dd.yyyy")
+    expected = dict.fromkeys(["1/5/2024", "05.01.2024", "2024-1-5"], JANUARY_5)
+    expected |= dict.fromkeys(["25/3/2024", "5.1.2024", "05x01x2024", "20240105"])
+    expected["01.25.2024"] = date(2024, 1, 25)
+    check(lambda text: dates.lenient_date(text, layouts), expected)
+    for unclear in ("d/M/yy", "d/m/yyyy", "d/M/yyyy HH", "d/d/yyyy"):
+        with pytest.raises(ValueError):
+            dates.lenient_date("value", [unclear])
+
+
 def test_date_keys_and_month_labels(check):
     check(dates.date_id, {JANUARY_5: 20240105, date(987, 12, 31): 9871231, None: None}, "date")
     labels = {JANUARY_5: "2024-01", date(987, 12, 31): "0987-12"}
@@ -78,6 +89,9 @@ def test_delivery_texts(check):
         "±4.5 days": ("Lambat", 4, 4.5),
         "SEMINGGU": ("Lambat", None, 7),
         "resi 900800, 7 hari": ("Tidak Diketahui", 900800, 7),
+        "4 hari\\5 hari": ("Lambat", 4, 5),
+        "1 hari - 2 minggu": ("Cepat", 1, 14),
+        "1,5 hari": ("Cepat", 1, 1.5),
         "6 jam": ("Tidak Diketahui", 6, 0.25),
         "same day": ("Tidak Diketahui", None, 0),
         "٣ hari": ("Tidak Diketahui", None, None),
@@ -122,6 +136,7 @@ def test_amounts_in_labels(check):
 def test_sums_are_exact_however_the_rows_are_split(spark):
     rng = random.Random(3)
     amounts = [Decimal(rng.randrange(-(10**9), 10**14)) / 10_000 for _ in range(3_000)]
+    amounts += [Decimal(rng.randrange(-(10**15), 10**15)) / 100 for _ in range(1_000)]
     values = [*map(float, amounts), math.nan, math.inf, None]
     rows = frame(spark, [(value,) for value in values], "total_amount double")
     for n_partitions in (1, 7):
@@ -131,8 +146,16 @@ def test_sums_are_exact_however_the_rows_are_split(spark):
 
 @pytest.mark.parametrize(
     ("amounts", "total"),
-    [([math.nan, None], None), ([1e300, 5.0], 1e300), ([2e11, 0.25], 2e11 + 0.25), ([], None)],
+    [
+        ([], None),
+        ([math.nan, None], None),
+        ([2e11, 0.25], 2e11 + 0.25),
+        ([100_000_000_000.01] * 1_000 + [-1e11] * 1_000, 10),
+        ([1e33, 0.25, -1e33], 0.25),
+        ([1e35, 5.0], 5),
+        ([9e33, 9e33], None),
+    ],
 )
 def test_sums_of_unusual_amounts(spark, amounts, total):
     rows = frame(spark, [(amount,) for amount in amounts], "total_amount double")
-    assert rows.agg(money.money_sum()).first() == (total,)
+    assert rows.agg(money.money_sum(), money.exact_sum()).first() == (total, total)

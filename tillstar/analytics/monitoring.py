@@ -13,7 +13,8 @@ BASELINE_WEEKS = 8
 MIN_BASELINE_WEEKS = 4
 
 # An alert takes a count that is off by this factor and by this many Poisson standard deviations.
-ALERT_FACTOR = 2
+# The factor lies well below 2, so that a doubled load alerts even on a quiet day.
+ALERT_FACTOR = 1.4
 ALERT_DEVIATIONS = 4
 
 

@@ -25,5 +25,5 @@ WITH observed AS (
 )
 SELECT *, if(n_transactions < usual_transactions, 'drop', 'surge') AS alert
 FROM compared
-WHERE n_transactions NOT BETWEEN usual_transactions / 2 AND usual_transactions * 2
+WHERE (n_transactions * 1.4e0 < usual_transactions OR n_transactions > usual_transactions * 1.4e0)
   AND abs(n_transactions - usual_transactions) > 4 * sqrt(usual_transactions + 1)

@@ -1,5 +1,6 @@
 """Parse dates and derive keys and labels from them. No result depends on a time zone."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -11,9 +12,17 @@ DATE = "transaction_date"
 
 _YEAR_MONTH_DAY = r"(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
 
-# Other layouts of a date, as patterns that name the groups y, m and d.
-DAY_MONTH_YEAR = r"(?<d>[0-9]{1,2})/(?<m>[0-9]{1,2})/(?<y>[0-9]{4})"
-EIGHT_DIGITS = r"(?<y>[0-9]{4})(?<m>[0-9]{2})(?<d>[0-9]{2})"
+# The usual other layouts of shops that write the day first, and of those that write the month first.
+DAY_FIRST = ("d/M/yyyy", "yyyyMMdd")
+MONTH_FIRST = ("M/d/yyyy", "yyyyMMdd")
+
+_LAYOUT_FIELDS = {
+    "yyyy": "(?<y>[0-9]{4})",
+    "MM": "(?<m>[0-9]{2})",
+    "M": "(?<m>[0-9]{1,2})",
+    "dd": "(?<d>[0-9]{2})",
+    "d": "(?<d>[0-9]{1,2})",
+}
 
 
 def plain_date(text: ColumnOrName = DATE) -> Column:
@@ -28,13 +37,13 @@ def loose_date(text: ColumnOrName = DATE) -> Column:
     return F.when(text.rlike(rf"\A *{_YEAR_MONTH_DAY}(?:[ T]|\z)"), text.try_cast("date"))
 
 
-def lenient_date(
-    text: ColumnOrName = DATE, layouts: Sequence[str] = (DAY_MONTH_YEAR, EIGHT_DIGITS)
-) -> Column:
-    """A loose date or, failing that, the first of ``layouts`` that gives a real day."""
-    rewritten = (
-        F.regexp_replace(text, rf"\A *(?:{layout}) *\z", "${y}-${m}-${d}") for layout in layouts
-    )
+def lenient_date(text: ColumnOrName = DATE, layouts: Sequence[str] = DAY_FIRST) -> Column:
+    """A loose date or, failing that, the first of ``layouts`` that gives a real day.
+
+    A layout such as ``dd.MM.yyyy`` has ``yyyy``, ``M`` or ``MM``, and ``d`` or ``dd``. A single
+    letter takes one or two digits. Outer spaces are allowed, and no other layout is ever tried.
+    """
+    rewritten = (F.regexp_replace(text, _pattern(layout), "${y}-${m}-${d}") for layout in layouts)
     return F.coalesce(loose_date(text), *map(plain_date, rewritten))
 
 
@@ -57,3 +66,12 @@ def month_label(month: ColumnOrName) -> Column:
 def shopping_day(day: ColumnOrName = DATE) -> Column:
     """The day of the month, which captures paydays, or 0 for a sale day such as 11.11."""
     return F.when(F.day(day) == F.month(day), 0).otherwise(F.day(day))
+
+
+def _pattern(layout: str) -> str:
+    pieces = re.findall("y+|M+|d+|.", layout)
+    fields = sorted(filter(str.isalpha, pieces))
+    if [field[0] for field in fields] != list("Mdy") or set(fields) - _LAYOUT_FIELDS.keys():
+        raise ValueError(f"a date layout needs yyyy, M or MM, and d or dd, unlike {layout!r}")
+    parts = (_LAYOUT_FIELDS.get(piece, re.escape(piece)) for piece in pieces)
+    return rf"\A *{''.join(parts)} *\z"

@@ -54,13 +54,17 @@ def stated_duration(text: ColumnOrName = "delivery_time") -> Column:
 
 
 def promised_days(text: ColumnOrName = "delivery_time") -> Column:
-    """The longest wait that the text allows: ``2-3 hari`` is 3 and ``1 minggu`` is 7."""
+    """The longest wait that the text names: ``2-3 hari`` is 3 and ``1 hari - 2 minggu`` is 14."""
     lowered = F.lower(text)
-    quantity = rf"(?<![0-9])([0-9]++(?:\.[0-9]++)?+) *+({'|'.join(UNIT_DAYS)})"
-    number = F.regexp_extract(lowered, quantity, 1).try_cast("double")
-    stated_unit = F.regexp_extract(lowered, quantity, 2)
-    return F.coalesce(
-        *(F.when(stated_unit == unit, number * n) for unit, n in UNIT_DAYS.items()),
+    quantity = rf"(?<![0-9])([0-9]++(?:[.,][0-9]++)?+) *+({'|'.join(UNIT_DAYS)})"
+    numbers, units = (F.regexp_extract_all(lowered, F.lit(quantity), group) for group in (1, 2))
+
+    def in_days(number: Column, unit: Column) -> Column:
+        days = F.coalesce(*(F.when(unit == name, n) for name, n in UNIT_DAYS.items()))
+        return F.translate(number, ",", ".").cast("double") * days
+
+    return F.greatest(
+        F.array_max(F.zip_with(numbers, units, in_days)),
         *(F.when(lowered.contains(phrase), n) for phrase, n in PHRASE_DAYS.items()),
     )
 

@@ -1,4 +1,8 @@
-"""Sums of money that do not depend on the order or split of the rows, and money formats."""
+"""Sums of money that do not depend on the order or split of the rows, and money formats.
+
+Every sum is exact to four decimals. What no such decimal holds is not money: NaN, the infinities
+and amounts of 10^34 or more are left out of all sums and means, and a total of that size is null.
+"""
 
 import math
 from decimal import Decimal
@@ -11,8 +15,9 @@ from tillstar.functions import ColumnOrName, column
 AMOUNT = "total_amount"
 EXACT_TYPE = "decimal(38,4)"
 
-# Amounts of this size are beyond what a double can count in ten-thousandths.
-_OUTSIZE = 1e11
+_BEYOND_EXACT = 1e34
+# Below this, a double can count in ten-thousandths, which is the faster of two exact routes.
+_COUNTABLE = 1e11
 
 
 def is_finite(number: ColumnOrName = AMOUNT) -> Column:
@@ -22,27 +27,32 @@ def is_finite(number: ColumnOrName = AMOUNT) -> Column:
 
 def exact_amount(amount: ColumnOrName = AMOUNT) -> Column:
     """A finite amount as a decimal with four places, for sums over windows."""
-    return column(amount).cast(EXACT_TYPE)
+    return column(amount).try_cast(EXACT_TYPE)
 
 
 def exact_sum(name: str = AMOUNT) -> Column:
-    """The sum of the finite amounts as a decimal with four places; null if there are none.
+    """The sum of the amounts as a decimal, to add up or compare again; null if there are none.
 
-    Use it for totals that are added up or compared again. It holds totals below 10^34.
+    Whole units and ten-thousandths are added as two integers. Only the amounts too large for that
+    take the slow cast to a decimal, before they are added.
     """
-    ordinary, outsize = _partial_sums(name)
-    return _add_nullable(ordinary, f"cast({outsize} as {EXACT_TYPE})")
+    amount = f"`{name}`"
+    scaled = f"cast({amount} * 1e4 + sign({amount}) * 5e-1 as bigint)"
+    units = f"if(abs({amount}) < {_COUNTABLE:e}, {scaled}, null)"
+    large = f"if(abs({amount}) < {_COUNTABLE:e}, null, try_cast({amount} as {EXACT_TYPE}))"
+    ordinary = f"sum({units} div 10000) + sum({units} % 10000) * 0.0001"
+    with_large = f"try_add(try_sum({large}), zeroifnull({ordinary}))"
+    return F.expr(f"if(count({large}) = 0, {ordinary}, {with_large})")
 
 
 def money_sum(name: str = AMOUNT) -> Column:
-    """The same sum as a double, for amounts of any size."""
-    ordinary, outsize = _partial_sums(name)
-    return _add_nullable(f"cast({ordinary} as double)", outsize)
+    """The same sum as a double."""
+    return as_double(exact_sum(name))
 
 
 def money_mean(name: str = AMOUNT) -> Column:
-    """The mean of the finite amounts; null if there are none."""
-    return F.try_divide(money_sum(name), F.count_if(is_finite(name)))
+    """The mean of the amounts that a sum takes; null if there are none."""
+    return F.try_divide(money_sum(name), F.count_if(F.abs(name) < _BEYOND_EXACT))
 
 
 def as_double(exact: ColumnOrName = AMOUNT) -> Column:
@@ -60,30 +70,10 @@ def rupiah(amount: ColumnOrName = AMOUNT) -> Column:
     amount = column(amount)
     cents = F.rint(amount * 100)
     # Most amounts are whole cents. Those need no rounding, and skip the slow cast to a decimal.
-    is_whole_cents = (F.abs(amount) < _OUTSIZE) & (cents / 100 == amount)
+    is_whole_cents = (F.abs(amount) < _COUNTABLE) & (cents / 100 == amount)
     digits = F.coalesce(
         F.when(is_whole_cents, cents.cast("bigint") * F.lit(Decimal("0.01"))).cast("string"),
         amount.try_cast("decimal(38,2)").cast("string"),
         F.format_string("%.2f", amount),
     )
     return F.when(is_finite(amount), F.concat(F.lit("Rp"), digits))
-
-
-def _partial_sums(name: str) -> tuple[str, str]:
-    """SQL for the exact sum of the ordinary amounts and the plain sum of the outsize ones.
-
-    Whole units and ten-thousandths are added as two integers. That is as exact as a decimal
-    sum and about ten times as fast, since no row is converted to a decimal.
-    """
-    amount = f"`{name}`"
-    scaled = f"cast({amount} * 1e4 + sign({amount}) * 5e-1 as bigint)"
-    units = f"if(abs({amount}) < {_OUTSIZE:e}, {scaled}, null)"
-    is_outsize = f"abs({amount}) >= {_OUTSIZE:e} and abs({amount}) < double('inf')"
-    return (
-        f"(sum({units} div 10000) + sum({units} % 10000) * 0.0001)",
-        f"sum(if({is_outsize}, {amount}, null))",
-    )
-
-
-def _add_nullable(left: str, right: str) -> Column:
-    return F.expr(f"coalesce({left} + {right}, {left}, {right})")

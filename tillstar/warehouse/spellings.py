@@ -70,6 +70,7 @@ def _links(spellings: DataFrame, name: str) -> DataFrame:
         return texts.map(_patterns)
 
     patterns = spellings.select("node", F.explode(patterns_of(name)).alias("pattern"))
+    patterns = materialize(patterns, "patterns")
     shared = patterns.groupBy("pattern").agg(F.min("node").alias("first"), F.count("*").alias("n"))
     return patterns.join(shared.where("n > 1"), "pattern").select("node", "first")
 
