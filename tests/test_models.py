@@ -1,6 +1,7 @@
 """Each model beats a simple rule on held-out days, and copes with awkward and empty input."""
 
-from datetime import timedelta
+import random
+from datetime import date, timedelta
 from itertools import product
 
 import numpy as np
@@ -11,9 +12,8 @@ from tests.comparison import assert_same_rows, run_sql
 from tests.examples import frame, sale, transactions
 from tillstar.definitions import load_sql
 from tillstar.models import queries
-from tillstar.models.amounts import coupon_effects
-from tillstar.models.demand import daily_counts, forecast_demand
-from tillstar.models.holdout import hold_out
+from tillstar.models.amounts import coupon_effects, with_expected_amount
+from tillstar.models.demand import forecast_demand
 from tillstar.models.recommendations import recommend
 from tillstar.models.segments import segment_customers
 from tillstar.sources.tables import dated_transactions
@@ -67,9 +67,10 @@ SHAPES = {
         "product_id NOT NULL",
     ),
     "coupon_uplift": (
-        """SELECT coupon_code, count(*) AS n_transactions, sum(total_amount) AS total_amount
-           FROM aged WHERE is_sale AND used_coupon GROUP BY 1""",
-        "isfinite(extra_sales) AND uplift > -1",
+        """SELECT coupon_code, count(*) AS n_transactions,
+               sum(total_amount) FILTER (isfinite(total_amount)) AS total_amount
+           FROM aged WHERE used_coupon GROUP BY 1""",
+        "(isfinite(extra_sales) OR total_amount IS NULL) AND uplift > -1 AND uplift_std_error > 0",
     ),
 }
 
@@ -170,16 +171,13 @@ def test_demand_forecast_beats_repeating_the_last_week(measure):
     assert model <= 0.95 * root_mean_square(rows.rule - rows.actual_transactions)
 
 
-def test_a_burst_of_resent_rows_does_not_move_the_demand_forecast(spark, data_dirs):
-    city_days = daily_counts(dated_transactions(spark, data_dirs["medium"]))
-    earlier, _, first_day = hold_out(city_days, 28)
-    burst = frame(spark, [("Solo", first_day - timedelta(10), 10_000)], earlier.schema)
-    calm, disturbed = (
-        forecast_demand(history, first_day, 28).toPandas().forecast_transactions
-        for history in (earlier, earlier.union(burst))
-    )
-    assert disturbed.sum() == pytest.approx(calm.sum(), rel=0.02)
-    assert len(disturbed) == len(calm) + 28
+def test_a_strong_recurring_sale_day_is_forecast_in_full(spark):
+    first_day = date(2024, 11, 1)
+    days = (first_day - timedelta(age) for age in range(1, 700))
+    counts = [("Solo", day, 900 if day.day == day.month else 100) for day in days]
+    history = frame(spark, counts, "city string, transaction_date date, n_transactions bigint")
+    forecast = {day.day: n for _, day, n in forecast_demand(history, first_day, 28).collect()}
+    assert (forecast[11], forecast[12]) == pytest.approx((900, 100), rel=0.05)
 
 
 def test_coupon_uplift_recovers_a_planted_effect_among_big_spenders(spark):
@@ -193,6 +191,35 @@ def test_coupon_uplift_recovers_a_planted_effect_among_big_spenders(spark):
     assert effect.uplift == pytest.approx(0.2, abs=0.03)
 
 
+def test_coupon_uplift_is_not_misled_when_customer_month_and_product_go_together(spark):
+    # Big spenders mostly buy the dear product in December, and use their coupons in January.
+    rng, sales = random.Random(2), []
+    for customer, number in product(range(40), range(60)):
+        is_big = customer < 20
+        code = ["IDLE", "PLUS"][number % 2] if is_big and number < 10 else None
+        month = 12 if not code and is_big == (rng.random() < 0.95) else 1
+        is_dear = not code and is_big == (rng.random() < 0.9)
+        amount = 100 * 4**is_big * 3**is_dear * 1.5 ** (month == 12) * 1.2 ** (code == "PLUS")
+        paid = {"total_amount": amount * rng.lognormvariate(0, 0.05), "coupon_code": code}
+        bought = {"transaction_date": date(2024, month, 5), "product_id": 7 if is_dear else None}
+        sales.append(sale(customer_id=customer, **paid, **bought))
+    sales += [sale(coupon_code="PLUS", total_amount=amount) for amount in (-5.0, 0.0, None)]
+    sales += [sale(coupon_code="ONCE", customer_id=99)]
+
+    found = {row.coupon_code: row for row in coupon_effects(transactions(spark, sales)).collect()}
+    assert found["IDLE"].uplift == pytest.approx(0, abs=0.03)
+    assert found["PLUS"].uplift == pytest.approx(0.2, abs=0.03)
+    assert 0.05 / 10 < found["IDLE"].uplift_std_error < 0.03
+    assert (found["PLUS"].n_transactions, found["PLUS"].n_compared) == (103, 100)
+    assert (found["ONCE"].uplift, found["ONCE"].is_thin, found["PLUS"].is_thin) == (0, True, False)
+
+
+def test_every_positive_multiplier_counts(spark):
+    rows = transactions(spark, (sale(sales_factor=factor) for factor in (0.001, 500.0, -1.0)))
+    scored = with_expected_amount(transactions(spark, [sale()]), rows).orderBy("row_ordinal")
+    assert [row.predicted_amount for row in scored.collect()] == pytest.approx([0.1, 50_000, 100])
+
+
 def test_recommendations_are_new_and_beat_the_best_sellers(measure):
     (counts,) = measure(
         queries.product_recommendations,
@@ -225,7 +252,13 @@ def test_recommendations_do_not_depend_on_the_tiles(spark):
     whole = recommend(purchases, per_customer=3).toArrow()
     n_buyers = sum(any(i % p == 0 for p in range(2, 26)) for i in range(1, 12_000))
     assert whole.num_rows == 3 * n_buyers
-    assert_same_rows(recommend(purchases, per_customer=3, cells_per_tile=200).toArrow(), whole)
+    assert_same_rows(recommend(purchases, per_customer=3, votes_per_tile=200).toArrow(), whole)
+
+
+def test_tied_recommendations_go_to_the_smaller_product(spark):
+    purchases = spark.range(40).selectExpr("id as customer_id", "id as product_id")
+    found = recommend(purchases, per_customer=3).where("customer_id = 1").collect()
+    assert sorted(found) == [(1, 1, 0), (1, 2, 2), (1, 3, 3)]
 
 
 def test_segments_are_tighter_than_equal_groups_by_frequency(measure):

@@ -6,13 +6,19 @@ from pyspark.sql import functions as F
 from tillstar.functions.coupons import COUPON, canonical_coupon, used_coupon
 from tillstar.functions.dates import DATE, month_number
 from tillstar.functions.money import AMOUNT, is_finite, money_sum
+from tillstar.models.baseline import fit_baseline
 from tillstar.models.effects import fit_effects
 
 # Each category with its number of imagined rows: the fewer, the more its levels may differ.
 AMOUNT_CATEGORIES = {"product_id": 0.3, "coupon": 10.0, "customer_id": 2.0}
 
-# A comparison imagines none, or the part of a difference that they hide would go to the coupon.
-COMPARISON_CATEGORIES = dict.fromkeys(("product_id", "month", "customer_id"), 0.0)
+# Before any sale is seen, a coupon's effect on the log amount is taken to vary this much around 0.
+PRIOR_VARIANCE = 0.3**2
+# An estimate that rests on fewer comparable sales is marked as thin.
+ENOUGH_SALES = 30
+
+# The logarithms of the smallest and largest positive doubles, rounded inwards.
+_LOG_RANGE = (-744.0, 709.0)
 
 
 def positive_sales(transactions: DataFrame) -> DataFrame:
@@ -31,7 +37,8 @@ def with_expected_amount(history: DataFrame, rows: DataFrame) -> DataFrame:
     if model is None:
         return rows.limit(0).withColumn("predicted_amount", F.lit(None).cast("double"))
     scored = model.with_prediction(rows.withColumns(coupon), "log_base")
-    amount = F.exp(F.col("log_base") + _log_multiplier())
+    lowest, highest = map(F.lit, _LOG_RANGE)
+    amount = F.exp(F.least(F.greatest(F.col("log_base") + _log_multiplier(), lowest), highest))
     return scored.select(*rows.columns, amount.alias("predicted_amount"))
 
 
@@ -39,43 +46,41 @@ def coupon_effects(transactions: DataFrame) -> DataFrame:
     """Per coupon, its sales against what the same purchases would have brought without it.
 
     The comparison is learnt from sales without a coupon. It allows for the customer, the month,
-    the product and the price multiplier, so a coupon gets no credit for being popular with big
-    spenders or in high season. ``uplift`` is the relative change in the amount, net of the
-    discount, and ``uplift_std_error`` its sampling error. Transactions cannot show purchases
-    that would not have happened at all, so those are not part of ``extra_sales``.
+    the product and the price multiplier together, so a coupon gets no credit for being popular
+    with big spenders or in high season. ``uplift`` is the relative change in the amount, net of the
+    discount. It comes from the ``n_compared`` positive sales whose customer, month and product also
+    occur without a coupon, and is drawn towards 0 as far as they leave it open. The counts and
+    amounts cover all dated rows. Transactions cannot show purchases that would not have happened
+    at all, so those are not part of ``extra_sales``.
     """
     sales = positive_sales(transactions).withColumn("month", month_number())
-    model = fit_effects(sales.where(~used_coupon()), _log_base(), COMPARISON_CATEGORIES)
-    with_coupon = sales.where(used_coupon())
-    if model is None:
-        compared = with_coupon.withColumn("expected", F.lit(None).cast("double"))
-    else:
-        compared = model.with_prediction(with_coupon, "expected")
-
-    log_ratio = _log_base() - F.col("expected")
-    coupons = compared.groupBy(COUPON).agg(
-        F.count("*").alias("n_transactions"),
-        money_sum().alias(AMOUNT),
-        F.exp(F.avg(log_ratio)).alias("ratio"),
-        (F.stddev(log_ratio) / F.sqrt(F.count("*"))).alias("log_error"),
-    )
-    ratio = F.col("ratio")
+    plain = sales.where(~used_coupon())
+    baseline = fit_baseline(plain, _log_base(), "customer_id", ("product_id", "month"))
+    estimates = baseline.mean_excess(sales.where(used_coupon()), COUPON)
+    coupons = transactions.where(F.isnotnull(DATE) & used_coupon()).groupBy(COUPON)
+    coupons = coupons.agg(F.count("*").alias("n_transactions"), money_sum().alias(AMOUNT))
+
+    trust = F.zeroifnull(PRIOR_VARIANCE / (PRIOR_VARIANCE + F.col("variance")))
+    ratio = F.exp(trust * F.zeroifnull("excess"))
     without_coupon = F.try_divide(AMOUNT, ratio)
-    return coupons.select(
+    n_compared = F.zeroifnull("n_compared")
+    return coupons.join(estimates, COUPON, "left").select(
         COUPON,
         "n_transactions",
         AMOUNT,
         without_coupon.alias("amount_without_coupon"),
         (F.col(AMOUNT) - without_coupon).alias("extra_sales"),
         (ratio - 1).alias("uplift"),
-        (ratio * F.col("log_error")).alias("uplift_std_error"),
+        (ratio * F.sqrt(PRIOR_VARIANCE * (1 - trust))).alias("uplift_std_error"),
+        n_compared.alias("n_compared"),
+        (n_compared < ENOUGH_SALES).alias("is_thin"),
     )
 
 
 def _log_multiplier() -> Column:
-    """A multiplier that is absent or wildly off is taken as 1."""
+    """A multiplier that has no logarithm is taken as 1."""
     factor = F.col("sales_factor")
-    return F.when(factor.between(0.01, 100), F.log(factor)).otherwise(0.0)
+    return F.when(is_finite(factor) & (factor > 0), F.log(factor)).otherwise(0.0)
 
 
 def _log_base() -> Column:

@@ -4,11 +4,10 @@ from datetime import date, timedelta
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import DATE, shopping_day
-from tillstar.operators.lookup import lookup
 from tillstar.runtime.scratch import materialize
 
 # A day's weight in a city's current level halves with every so many days of age.
@@ -18,9 +17,6 @@ DAYS_PER_YEAR = 365.25
 # Holds back calendar effects that few days speak for, and keeps the fit solvable without them.
 RIDGE = 0.002
 
-# A day with this many times its month's median is a burst of resent rows rather than demand.
-BURST_FACTOR = 8
-
 
 def daily_counts(transactions: DataFrame) -> DataFrame:
     """The transactions of each city and day that has any."""
@@ -41,8 +37,8 @@ def forecast_demand(city_days: DataFrame, first_day: date, n_days: int) -> DataF
 
     expected_so_far = curve.where(is_past).agg(F.sum(weight * F.col("expected"))).scalar()
     ahead = curve.where(~is_past).agg(F.collect_list(F.struct(DATE, "expected"))).scalar()
-    seen = F.when(F.isnotnull("total"), weight * F.col("n_transactions"))
-    cities = lookup(city_days, past, [DATE]).groupBy("city").agg(F.sum(seen).alias("seen"))
+    seen = F.when(is_past, weight * F.col("n_transactions"))
+    cities = city_days.groupBy("city").agg(F.sum(seen).alias("seen"))
     level = F.zeroifnull(F.try_divide("seen", expected_so_far))
     return (
         cities.select("city", level.alias("level"), ahead.alias("ahead"))
@@ -52,7 +48,7 @@ def forecast_demand(city_days: DataFrame, first_day: date, n_days: int) -> DataF
 
 
 def _days_to_learn_from(city_days: DataFrame, first_day: date) -> DataFrame:
-    """The ``total`` of each past day, leaving out bursts.
+    """The ``total`` of each past day.
 
     A day without sales is a zero, but a whole month without any is a hole in the data.
     """
@@ -65,9 +61,6 @@ def _days_to_learn_from(city_days: DataFrame, first_day: date) -> DataFrame:
         .where(F.col("day") < first_day)
         .groupBy(F.col("day").alias(DATE))
         .agg(F.sum(on_that_day).alias("total"))
-        .withColumn("usual", F.median("total").over(Window.partitionBy(F.last_day(DATE))))
-        .where(F.col("total") <= (F.col("usual") + 1) * BURST_FACTOR)
-        .drop("usual")
     )
 
 

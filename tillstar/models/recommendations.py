@@ -18,20 +18,22 @@ IMAGINED_BUYERS = 20
 # How much a product's share of all customers counts. It decides where nothing else does.
 POPULARITY_WEIGHT = 0.1
 
-# A task scores one shard of the customers against one tile of the products.
+# A task scores one shard of the customers against one tile of the votes, a chunk at a time.
 CUSTOMERS_PER_SHARD = (5_000, 500_000)
-CELLS_PER_TILE = 8_000_000
-CUSTOMERS_PER_CHUNK = 2_048
+VOTES_PER_TILE = 8_000_000
+VOTES_PER_CHUNK = 200_000
+
+_SCORES = pa.schema({"customer_id": pa.int64(), "product_id": pa.int64(), "score": pa.float64()})
 
 
 def recommend(
-    history: DataFrame, per_customer: int = 10, cells_per_tile: int = CELLS_PER_TILE
+    history: DataFrame, per_customer: int = 10, votes_per_tile: int = VOTES_PER_TILE
 ) -> DataFrame:
     """Each customer's best products among all that they have not bought, by ``rec_rank``.
 
     Every product that a customer owns votes for each other product with the share of its buyers
-    who bought that one too. All candidates are scored, in blocks of bounded size, and only the
-    best of each block leave it.
+    who bought that one too. Only products with a vote are scored, beside the most popular ones,
+    which fill up the list. No other could beat them. Ties go to the smaller ``product_id``.
     """
     purchases = history.select("customer_id", "product_id").dropna()
     # A set of products is bounded by the catalogue, however many rows a customer has.
@@ -40,16 +42,18 @@ def recommend(
     purchases = customers.select("customer_id", F.explode("owned").alias("product_id"))
     products = purchases.groupBy("product_id").agg(F.count("*").alias("n_buyers"))
     products = materialize(products, "buyers")
-    n_customers, n_products = customers.count(), products.count()
+    n_customers = customers.count()
 
-    n_tiles = max(1, math.ceil(n_products**2 / cells_per_tile))
-    n_shards = count_shards(history.sparkSession, n_customers, *CUSTOMERS_PER_SHARD)
     candidates = products.join(_votes(purchases, products), "product_id", "left").select(
         "product_id",
         "voters",
         "weights",
         (F.col("n_buyers") * POPULARITY_WEIGHT / max(n_customers, 1)).alias("popularity"),
     )
+    candidates = materialize(candidates, "candidates")
+    (n_votes,) = candidates.agg(F.sum(F.zeroifnull(F.array_size("voters")) + 1)).first()
+    n_tiles = math.ceil((n_votes or 1) / votes_per_tile)
+    n_shards = count_shards(history.sparkSession, n_customers, *CUSTOMERS_PER_SHARD)
 
     def blocks(rows: DataFrame, shard: Column, tile: Column) -> GroupedData:
         placed = rows.withColumn("shard", shard.cast("int")).withColumn("tile", tile.cast("int"))
@@ -98,35 +102,50 @@ def _votes(purchases: DataFrame, products: DataFrame) -> DataFrame:
 
 @sent_with_tasks
 def _best_in_block(customers: pa.Table, candidates: pa.Table, n_best: int) -> pa.Table:
-    """Score every candidate for every customer, and keep each customer's ``n_best``."""
-    schema = pa.schema({"customer_id": pa.int64(), "product_id": pa.int64(), "score": pa.float64()})
-    if not candidates.num_rows:
-        return schema.empty_table()
+    """Multiply the baskets by the votes, both sparse, and keep each customer's ``n_best``."""
+    if not candidates.num_rows or not customers.num_rows:
+        return _SCORES.empty_table()
     candidates = candidates.sort_by("product_id")
-    candidate_ids = candidates["product_id"].to_numpy()
-    voters = candidates["voters"].combine_chunks()
-
-    # votes[i, j] is what owning voter_ids[i] adds to candidate j. Owning j itself rules j out.
-    voter_ids = np.union1d(voters.flatten().to_numpy(), candidate_ids)
-    votes = np.zeros((len(voter_ids), len(candidate_ids)))
-    cells = np.searchsorted(voter_ids, voters.flatten()), voters.value_parent_indices().to_numpy()
-    votes[cells] = candidates["weights"].combine_chunks().flatten().to_numpy()
-    votes[np.searchsorted(voter_ids, candidate_ids), np.arange(len(candidate_ids))] = -np.inf
+    popularity = candidates["popularity"].to_numpy()
+    voters, targets, weights = _votes_by_voter(candidates)
+
+    # Each owned product casts one run of the votes, and each customer one run of the fillers.
+    baskets = customers["owned"].combine_chunks()
+    owned, n_owned = baskets.flatten().to_numpy(), baskets.value_lengths().to_numpy()
+    first, n_fillers = voters.searchsorted(owned), np.minimum(n_owned + n_best, len(candidates))
+    starts = np.insert(first, n_owned.cumsum(), len(voters))
+    lengths = np.insert(voters.searchsorted(owned, "right") - first, n_owned.cumsum(), n_fillers)
+    owners = np.repeat(np.arange(len(customers)), n_owned + 1)
+    chunks = (np.bincount(owners, lengths).cumsum() // VOTES_PER_CHUNK)[owners]
 
     best = []
-    for chunk in customers.to_batches(CUSTOMERS_PER_CHUNK):
-        scores = np.tile(candidates["popularity"].to_numpy(), (chunk.num_rows, 1))
-        owned = chunk["owned"].flatten().to_numpy()
-        can_vote = np.isin(owned, voter_ids)
-        owners = chunk["owned"].value_parent_indices().to_numpy()[can_vote]
-        for owner, voter in zip(owners, np.searchsorted(voter_ids, owned[can_vote])):
-            scores[owner] += votes[voter]
-
-        n_kept = min(n_best, len(candidate_ids))
-        top = np.argpartition(scores, -n_kept)[:, -n_kept:]
-        top_scores = np.take_along_axis(scores, top, axis=1)
-        is_new = np.isfinite(top_scores)
-        customer_ids = np.repeat(chunk["customer_id"].to_numpy(), is_new.sum(axis=1))
-        columns = [customer_ids, candidate_ids[top[is_new]], top_scores[is_new]]
-        best.append(pa.record_batch(columns, schema=schema))
-    return pa.Table.from_batches(best, schema)
+    for runs in np.split(np.arange(len(owners)), np.flatnonzero(np.diff(chunks)) + 1):
+        n_cast = lengths[runs]
+        cast = np.arange(n_cast.sum()) + np.repeat(starts[runs] + n_cast - n_cast.cumsum(), n_cast)
+        cells = np.repeat(owners[runs], n_cast) * len(candidates) + targets[cast]
+        cells, cell_of_vote = np.unique(cells, return_inverse=True)
+        owner, target = np.divmod(cells, len(candidates))
+        scores = np.bincount(cell_of_vote, weights[cast]) + popularity[target]
+
+        ranked = np.lexsort((-scores, owner))
+        top = ranked[np.arange(len(ranked)) - owner.searchsorted(owner) < n_best]
+        top = top[np.isfinite(scores[top])]
+        ids = customers["customer_id"].take(owner[top]), candidates["product_id"].take(target[top])
+        best.append(pa.table([*ids, scores[top]], schema=_SCORES))
+    return pa.concat_tables(best)
+
+
+def _votes_by_voter(candidates: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted voters, and the candidate's row and the weight of each vote.
+
+    A product rules itself out for its owners. After the votes come the fillers: a vote of no weight
+    for each candidate, the most popular first.
+    """
+    lists, rows = candidates["voters"].combine_chunks(), np.arange(len(candidates))
+    voters = np.append(lists.flatten(), candidates["product_id"])
+    targets = np.append(lists.value_parent_indices(), rows)
+    weights = candidates["weights"].combine_chunks().flatten()
+    weights = np.append(weights, np.full(len(rows), -np.inf))
+    order = np.argsort(voters)
+    fillers = np.argsort(-candidates["popularity"].to_numpy(), kind="stable")
+    return voters[order], np.append(targets[order], fillers), np.append(weights[order], 0 * rows)
