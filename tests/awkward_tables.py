@@ -48,6 +48,8 @@ def write(folder: Path, n_rows: int = 900, seed: int = 11) -> None:
         "transaction_feed": (tables.FEED_SCHEMA, _feed(rng, n_rows)),
         "import_rows": (tables.CELLS_SCHEMA, _numbered(rng, cells, "row_ordinal")),
         "export_lines": (tables.LINES_SCHEMA, _numbered(rng, _lines(rng, cells), "line_id")),
+        "coupon_offers": (tables.OFFERS_SCHEMA, _numbered(rng, _offers(rng, shop), "offer_id")),
+        "sale_refunds": (tables.REFUNDS_SCHEMA, _refunds(rng, shop)),
     }
     for name, (schema, rows) in contents.items():
         rng.shuffle(rows)
@@ -104,6 +106,34 @@ def _feed(rng: random.Random, n_rows: int) -> list[dict]:
     return rows + rng.sample(rows, len(rows) // 10)
 
 
+def _near(rng: random.Random, day: date | None, shifts: list[int]) -> date | None:
+    return day + timedelta(rng.choice(shifts)) if day and rng.random() > 0.05 else None
+
+
+def _offers(rng: random.Random, shop: list[dict]) -> list[dict]:
+    rows = []
+    for sale in rng.choices(shop, k=len(shop)):
+        start = _near(rng, sale["transaction_date"], [-25_000, -40, -30, -3, 0, 0, 1, 9])
+        end = _near(rng, start, [-1, 0, 0, 2, 3, 30, 30, 30, 30, 30, 30, 27_000])
+        arm = rng.choice(["sent", "sent", "sent", "held_out", "held_out", "Sent", None])
+        rows.append(sale | {"valid_from": start, "valid_to": end, "tier": None, "arm": arm})
+    return rows + rows[::9]
+
+
+def _refunds(rng: random.Random, shop: list[dict]) -> list[dict]:
+    rows = [
+        {
+            "transaction_id": rng.choice([sale["transaction_id"]] * 9 + [-77]),
+            "refund_date": _near(rng, sale["transaction_date"], [-1, 0, 5, 400]),
+            "refund_amount": rng.choice([sale["total_amount"], 20.1, rng.choice(ODD_AMOUNTS)]),
+            "reason": rng.choice(["damaged", None]),
+        }
+        for sale in rng.choices(shop, k=len(shop) // 2)
+    ]
+    rows = _numbered(rng, rows, "refund_id")
+    return rows + rows[::9]
+
+
 def _as_cells(rng: random.Random, row: dict) -> dict:
     cells = {name: None if value is None else str(value) for name, value in row.items()}
     return cells | {name: rng.choice(ODD_CELLS) for name in cells if rng.random() < 0.06}

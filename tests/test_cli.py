@@ -21,7 +21,7 @@ def test_tasks_in_separate_calls_and_a_later_append(spark, export, destination,
     assert main(["compact", destination, "dim_city"]) == 0
     assert main(["audit", destination, "--marts", "sales"]) == 0
     assert main(["unused", destination]) == 0
-    assert f"{destination}/extract/" in capsys.readouterr().out
+    assert f"{destination}/dim_date/" in capsys.readouterr().out
 
     assert main(["tables", destination]) == 0
     listed = (line.split("\t") for line in capsys.readouterr().out.splitlines())
@@ -29,6 +29,14 @@ def test_tasks_in_separate_calls_and_a_later_append(spark, export, destination,
     assert ("Solo", 7) in rows_in(spark.read.parquet(*folders["dim_city"]))
 
 
+def test_month_first_dates_and_cells_that_span_lines(spark, destination, tmp_path):
+    line = csv_line(transaction_date="3/5/2024", delivery_time='"2 hari\ntitip"')
+    refresh = ["refresh", write_export(tmp_path / "a.csv", [line]), destination, "--marts", "sales"]
+    assert main([*refresh, "--multi-line", "--date-layouts", "M/d/yyyy"]) == 0
+    fact = spark.read.parquet(f"{destination}/current/fact_sales")
+    assert rows_in(fact, "date_id", "delivery_time") == {(20240305, "2 hari\ntitip"): 1}
+
+
 def test_the_reporting_side(spark, export, destination, tmp_path, capsys):
     inbox = tmp_path / "inbox"
     write_feed(inbox / "feed.parquet", [arrival(1)])

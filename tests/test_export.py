@@ -7,7 +7,7 @@ import pytest
 
 from tests.comparison import rows_in
 from tests.examples import HEADER, csv_line, frame, write_export
-from tillstar.errors import MissingInputError
+from tillstar.errors import HiddenFilesError, MissingInputError
 from tillstar.functions.cells import MISSING_TOKENS
 from tillstar.sources.export import read_export, records_from_lines
 from tillstar.sources.tables import LINES_SCHEMA
@@ -85,6 +85,42 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     ]
 
 
+def test_only_a_line_feed_ends_a_line(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b"delivery_time,city\r\n2\rhari,Solo\r\n\r\n3,Medan\r\r\n")
+    records = in_order(read_export(spark, str(tmp_path)), "row_ordinal", "delivery_time", "city")
+    assert records == [(1, "2\rhari", "Solo"), (2, "3", "Medan\r")]
+
+
+@pytest.mark.parametrize("name", ["_late.csv", "may/.late.CSV.gz", "may/_held/on/late.csv"])
+def test_a_file_that_spark_would_skip_fails_by_name(spark, tmp_path, name):
+    for other in ("a.csv", "_SUCCESS", "may/.a.csv.part", "_temporary/0/b.csv", name):
+        write_export(tmp_path / other, [csv_line()])
+    with pytest.raises(HiddenFilesError, match=rf"read: [^,]*/{name}$"):
+        read_export(spark, str(tmp_path))
+
+
+def test_splits_that_move_between_the_scans_are_noticed(spark, export, with_settings):
+    records = read_export(spark, export)
+    with_settings({"spark.sql.files.maxPartitionBytes": "300"})
+    with pytest.raises(Exception, match="has changed"):
+        records.collect()
+
+
+def test_records_may_span_lines_if_asked(spark, tmp_path):
+    (tmp_path / "1.csv").write_bytes(b'city,product_id\n"a\r\n""b"",\\\rc",1\n \n,\n x ,2,3\n')
+    (tmp_path / "2.csv").write_bytes('﻿product_id,city\r\n4,"d\ne"\r\n5,Solo\r\n'.encode())
+    (tmp_path / "3.csv").write_text("other," * 40 + "city\n" + "," * 40 + "Wide\n")
+    records = read_export(spark, str(tmp_path), multi_line=True)
+    assert in_order(records, "row_ordinal", "is_broken", "city", "product_id") == [
+        (1, False, 'a\r\n"b",\\\rc', "1"),
+        (2, False, None, None),
+        (3, True, None, None),
+        (4, False, "d\ne", "4"),
+        (5, False, "Solo", "5"),
+        (6, False, "Wide", None),
+    ]
+
+
 def test_a_single_file_is_an_export(spark, export):
     assert rows_in(read_export(spark, export), "file_name") == {("six.csv",): 6}
 

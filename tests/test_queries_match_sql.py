@@ -33,6 +33,7 @@ SIZE_DEPENDENT = [
     "carrier_speed_matrix",
     "chart_series",
     "city_spelling_clusters",
+    "coupon_redemption_audit",
     "csv_ingest",
     "customer_revenue_ranking",
     "customer_running_spend",
@@ -40,7 +41,9 @@ SIZE_DEPENDENT = [
     "first_seen_order",
     "late_month_restatement",
     "latest_transactions",
+    "net_sales_by_order",
     "payment_mix_by_month",
+    "record_positions",
     "records_upsert",
     "sales_mart_append",
     "surrogate_key_drift",

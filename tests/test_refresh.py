@@ -1,5 +1,6 @@
 """A refresh publishes everything or nothing, and can stop anywhere. Bad records are made up."""
 
+from collections import defaultdict
 from pathlib import Path
 
 import pytest
@@ -7,8 +8,10 @@ import pytest
 from tests.comparison import rows_in
 from tests.examples import SIX_RECORDS, csv_line, write_export
 from tillstar.errors import ConflictError, InvalidRecordsError, MissingInputError
+from tillstar.plans.maintenance import unused_folders
 from tillstar.plans.published import audit_stars, read_star
-from tillstar.plans.refresh import Refresh, RefreshOptions, refresh_marts
+from tillstar.plans.refresh import Refresh, RefreshOptions, read_extract, refresh_marts
+from tillstar.runtime import files
 from tillstar.sources.destination import Destination
 from tillstar.warehouse.marts import MARTS, SALES
 
@@ -67,8 +70,8 @@ def test_rejects_are_quarantined_and_positions_do_not_shift(spark, dirty_export,
     }
 
 
-def test_lenient_dates_admit_other_layouts(spark, dirty_export, destination):
-    run = Refresh(spark, destination, RefreshOptions(lenient_dates=True))
+def test_the_caller_may_admit_other_date_layouts(spark, dirty_export, destination):
+    run = Refresh(spark, destination, RefreshOptions(date_layouts=("d/M/yyyy",)))
     run.extract(dirty_export)
     assert run.count_rejected() == 3
 
@@ -92,28 +95,72 @@ def test_a_run_never_uses_the_extract_of_another(spark, export, destination, cap
     assert not Destination(spark, destination).tables
 
 
-def test_a_restart_repeats_no_finished_work(spark, export, destination):
+def test_a_restart_repeats_no_finished_work(spark, export, destination, monkeypatch):
     options = RefreshOptions(marts=("sales",), file_format="csv")
+    write, written = Destination.write, []
+
+    def fail_once_at_the_products(self, rows, name, file_format):
+        written.append(name)
+        if name == "dim_product" and written.count(name) == 1:
+            raise OSError
+        return write(self, rows, name, file_format)
 
     def resumed():
         return Refresh(spark, destination, options, "night")
 
+    monkeypatch.setattr(Destination, "write", fail_once_at_the_products)
     resumed().extract(export)
     write_export(Path(export), SIX_RECORDS[:1])
+    with pytest.raises(OSError):
+        resumed().transform()
     resumed().transform()
     assert not resumed().load(only=["dim_date", "dim_city", "fact_sales"])
-    halfway = Destination(spark, destination)
-    assert not halfway.tables
+    assert not Destination(spark, destination).tables
 
-    written = set(halfway.written())
     for _ in range(2):
         refresh_marts(spark, export, destination, options, "night")
     published = Destination(spark, destination)
-    added = sorted(folder.split("/")[0] for folder in set(published.written()) - written)
-    assert added == ["dim_customer", "dim_product"]
+    assert sorted(written) == sorted([*SALES.tables, "dim_product"])
     assert (published.release, published.read("fact_sales").count()) == (1, 6)
 
 
+def test_fixed_folders_hold_only_the_last_load(spark, export, destination, monkeypatch):
+    options = RefreshOptions(marts=("sales",), file_format="csv")
+
+    def n_rows_after(n_records: int) -> int:
+        write_export(Path(export), SIX_RECORDS[:n_records])
+        refresh_marts(spark, export, destination, options)
+        assert read_extract(spark, destination, options).count() == n_records
+        return spark.read.csv(f"{destination}/current/fact_sales", header=True).count()
+
+    assert (n_rows_after(6), n_rows_after(2)) == (6, 2)
+    assert not Destination(spark, destination).written()
+
+    # A later process replaces the load too, but leaves it to the retention policy.
+    monkeypatch.setattr(files, "_own_folders", defaultdict(set))
+    assert n_rows_after(0) == 0
+    assert Destination(spark, destination).open(release=2).read("fact_sales").count() == 2
+    assert len(unused_folders(spark, destination, keep_releases=1)) == len(SALES.tables) + 1
+
+
+def test_a_stop_amid_the_moves_is_made_good(spark, export, destination, monkeypatch):
+    refresh_marts(spark, export, destination, SALES_ONLY)
+    write_export(Path(export), SIX_RECORDS[:1])
+    move = files.FileSystem.move
+
+    def fail_at_the_cities(self, source, target):
+        if target.endswith("current/dim_city"):
+            raise OSError
+        move(self, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(files.FileSystem, "move", fail_at_the_cities)
+        refresh_marts(spark, export, destination, SALES_ONLY, "night")
+    assert rows_in(read_star(Destination(spark, destination), SALES), "city") == {("Jakarta",): 1}
+    refresh_marts(spark, export, destination, SALES_ONLY, "night")
+    assert spark.read.parquet(f"{destination}/current/dim_city").collect() == [("Jakarta", 1)]
+
+
 def test_a_run_keeps_its_source_and_options(spark, export, dirty_export, destination):
     Refresh(spark, destination, SALES_ONLY, "night").extract(export)
     with pytest.raises(ConflictError):

@@ -9,8 +9,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparison import rows_in
-from tests.examples import arrival, csv_line, sale, transactions, write_export, write_feed
-from tillstar.plans.append import merge_dimensions
+from tests.examples import arrival, csv_line, feed, sale, transactions, write_export, write_feed
+from tillstar.errors import HiddenFilesError
+from tillstar.plans import maintenance
+from tillstar.plans.append import append_to_mart, merge_dimensions
+from tillstar.plans.refresh import RefreshOptions, publish_marts
 from tillstar.sources.destination import Destination
 from tillstar.streaming import activity, exports, marts, sales
 from tillstar.streaming.batches import read_feed
@@ -57,6 +60,32 @@ def test_a_replayed_batch_counts_once(deliver, monkeypatch, fails):
     assert rows_in(published.read("quarantine_shipping_feed"), "seq_no") == {(3,): 1}
 
 
+def test_a_stream_passes_over_rows_that_were_appended(spark, destination, deliver):
+    options = RefreshOptions(marts=(SHIPPING.name,), keep_positions=True)
+    publish_marts(transactions(spark, [sale()]), destination, options)
+    append_to_mart(feed(spark, arrival(1), arrival(2)), destination, SHIPPING)
+    published = deliver(partial(marts.start_mart, mart=SHIPPING), *map(arrival, (1, 2, 3)))
+    positions = rows_in(published.read("fact_shipping"), "row_ordinal")
+    assert positions == {(position,): 1 for position in (1, 2, 3, 4)}
+
+
+def test_what_a_stream_remembers_stays_level(deliver, monkeypatch):
+    monkeypatch.setattr(maintenance, "PARTS_PER_TIER", 3)
+    deliveries = {
+        (1, 2, 2): [(1, 2)],
+        (5, 1, 3): [(1, 3), (5, 5)],
+        (5, 6): [(1, 3), (5, 6)],
+        (4, 7): [(1, 7)],
+        (8,): [(1, 8)],
+        (1, 8): [(1, 8)],
+    }
+    for numbers, ranges in deliveries.items():
+        published = deliver(activity.start_carrier_windows, *map(arrival, numbers))
+        assert sorted(published.read("seen_carrier_windows").collect()) == ranges
+        assert len(published.table(activity.CARRIER_HOURS).parts) < 3
+    assert rows_in(activity.carrier_windows(published), "n_shipments") == {(8,): 6}
+
+
 def test_late_sales_move_their_own_month_and_the_trend(spark, destination, deliver):
     sales.publish_monthly_trend(transactions(spark, [sale()]), destination)
     march = arrival(2, transaction_date=date(2024, 3, 1), total_amount=400.0)
@@ -125,7 +154,7 @@ def test_each_landed_file_is_ingested_once_however_old(spark, tmp_path, destinat
     inbox = tmp_path / "inbox"
     # The faults in these lines are made up for the test.
     faulty = ['"open', csv_line(transaction_date="soon"), csv_line(product_id="x")]
-    write_export(inbox / "b.csv", [csv_line(), csv_line(), *faulty])
+    write_export(inbox / "b.csv", [csv_line() + "\r", csv_line(delivery_time="2\rhari"), *faulty])
     exports.start_export_ingest(spark, str(inbox), destination).awaitTermination()
     write_export(inbox / "a.csv", ["7.5,2024-01-05"], header="total_amount,transaction_date")
     os.utime(inbox / "a.csv", (SUNDAY_NIGHT.timestamp(),) * 2)
@@ -134,3 +163,6 @@ def test_each_landed_file_is_ingested_once_however_old(spark, tmp_path, destinat
         ("a.csv", 1, 0, 0, 0, 7.5),
         ("b.csv", 2, 1, 1, 1, 200.0),
     ]
+    write_export(inbox / "_late.csv", [csv_line()])
+    with pytest.raises(HiddenFilesError, match="_late.csv"):
+        exports.start_export_ingest(spark, str(inbox), destination)

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.analytics import customers, estimates, payments, products, sales, shipping, trends
 from tillstar.analytics.monitoring import lateness, volume_alerts
+from tillstar.analytics.redemptions import audit_redemptions
 from tillstar.runtime.scratch import materialize
 from tillstar.schema import POSITION
 from tillstar.sources.tables import (
+    coupon_offers,
     dated_transactions,
     purchase_records,
     shop_transactions,
@@ -49,6 +51,11 @@ def coupon_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.coupon_results(dated_transactions(spark, data_dir))
 
 
+def coupon_redemption_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every use of a coupon with the offer behind it, or why there was none."""
+    return audit_redemptions(dated_transactions(spark, data_dir), coupon_offers(spark, data_dir))
+
+
 def carrier_speed_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipments per speed category and typical durations, for each carrier and city."""
     return shipping.speed_matrix(dated_transactions(spark, data_dir))

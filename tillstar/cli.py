@@ -2,7 +2,7 @@
 
 import logging
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.catalog import QUERIES
 from tillstar.errors import JobError
-from tillstar.plans import append, maintenance, records, restatement
+from tillstar.plans import append, maintenance, net_sales, records, restatement
 from tillstar.plans.dashboard import refresh_dashboard
 from tillstar.plans.published import audit_stars
 from tillstar.plans.refresh import Refresh, RefreshOptions
 from tillstar.runtime.scratch import job_scratch
 from tillstar.runtime.session import build_session
 from tillstar.sources.destination import FILE_FORMATS, Destination
-from tillstar.sources.tables import FEED_SCHEMA
+from tillstar.sources.tables import FEED_SCHEMA, REFUNDS_SCHEMA, TRANSACTIONS_SCHEMA
 from tillstar.streaming import activity, exports, marts, sales
 from tillstar.streaming.batches import read_feed
 from tillstar.warehouse.marts import MARTS
@@ -54,9 +54,11 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
         marts=tuple(args.marts),
         file_format=args.format,
         on_invalid=args.on_invalid,
-        lenient_dates=args.lenient_dates,
+        date_layouts=tuple(args.date_layouts),
+        multi_line=args.multi_line,
         ordered=args.ordered,
         keep_positions=args.keep_positions,
+        fixed_folders=args.fixed_folders,
     )
     run = Refresh(spark, args.destination, options, args.run_id)
     if "extract" in args.tasks:
@@ -74,7 +76,7 @@ def _append(spark: SparkSession, args: Namespace) -> None:
 
 def _reload(spark: SparkSession, args: Namespace) -> None:
     """Replace the record table with the valid records of a CSV export."""
-    records.reload_records(spark, args.source, args.destination, args.on_invalid)
+    records.reload_records(spark, args.source, args.destination, args.on_invalid, args.multi_line)
 
 
 def _upsert(spark: SparkSession, args: Namespace) -> None:
@@ -90,9 +92,16 @@ def _restate(spark: SparkSession, args: Namespace) -> None:
     months.orderBy("month_label").show(args.rows, truncate=False)
 
 
+def _refunds(spark: SparkSession, args: Namespace) -> None:
+    """Match refunds to typed transactions and publish the net sales of each order."""
+    transactions = spark.read.schema(TRANSACTIONS_SCHEMA).parquet(args.transactions)
+    refunds = spark.read.schema(REFUNDS_SCHEMA).parquet(args.refunds)
+    net_sales.publish_net_sales(transactions, refunds, args.destination)
+
+
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Import a CSV export and publish its records with the six charts."""
-    refresh_dashboard(spark, args.source, args.destination, args.on_invalid)
+    refresh_dashboard(spark, args.source, args.destination, args.on_invalid, args.multi_line)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -161,6 +170,7 @@ def _parser() -> ArgumentParser:
             arguments.add_argument(positional)
         if "source" in positionals:
             arguments.add_argument("--on-invalid", choices=("fail", "reject"), default="fail")
+            arguments.add_argument("--multi-line", action="store_true", help="cells may span lines")
         return arguments
 
     refresh = add(_refresh, "source", "destination")
@@ -169,13 +179,15 @@ def _parser() -> ArgumentParser:
     refresh.add_argument("--run-id", help="give the same id again to resume a run")
     refresh.add_argument("--tasks", nargs="+", choices=TASKS, default=TASKS)
     refresh.add_argument("--on-missing", choices=("fail", "skip"), default="fail")
-    refresh.add_argument("--lenient-dates", action="store_true", help="also d/m/y and yyyyMMdd")
+    refresh.add_argument("--date-layouts", nargs="+", default=(), help="such as M/d/yyyy yyyyMMdd")
+    refresh.add_argument("--fixed-folders", action=BooleanOptionalAction, default=True)
     refresh.add_argument("--ordered", action="store_true", help="write rows in input order")
     refresh.add_argument("--keep-positions", action="store_true", help="allow later appends")
 
     add(_append, "feed", "destination").add_argument("--mart", choices=MARTS, required=True)
     add(_reload, "source", "destination")
     add(_upsert, "feed", "destination")
+    add(_refunds, "transactions", "refunds", "destination")
     add(_dashboard, "source", "destination")
 
     restate = add(_restate, "feed", "destination")

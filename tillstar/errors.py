@@ -9,6 +9,10 @@ class MissingInputError(JobError):
     """A source folder, a staged extract or a published table does not exist."""
 
 
+class HiddenFilesError(JobError):
+    """A source holds CSV files that Spark would pass over. Renaming them lets them load."""
+
+
 class InvalidRecordsError(JobError):
     """A strict load met invalid records. ``reasons`` counts them by cause."""
 

@@ -40,3 +40,13 @@ def header_names(line: ColumnOrName) -> Column:
     """A header's names without outer quotes or a byte order mark; null if its quoting is bad."""
     cells = split_cells(F.regexp_replace(line, r"\A\x{FEFF}", ""))
     return F.transform(cells, lambda cell: F.regexp_replace(cell, r'\A"(.*)"\z', "$1"))
+
+
+def joined_cells(cells: Column) -> Column:
+    """The line that ``split_cells`` cuts into these cells, less any null ones at its end."""
+
+    def written(cell: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(cell.rlike(r'[",\r\n]'), quoted).otherwise(cell)
+
+    return F.rtrim(F.array_join(F.transform(cells, written), ",", ""), F.lit(","))

@@ -1,7 +1,8 @@
 """Turn text cells into typed transactions, and say why a row cannot be loaded."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,10 +31,14 @@ class LoadRule:
 
 
 MART_RULE = LoadRule(loose_date, required=(DATE,))
-LENIENT_MART_RULE = LoadRule(lenient_date, required=(DATE,))
 RECORD_RULE = LoadRule(plain_date, required=PARSED_COLUMNS)
 
 
+def mart_rule(date_layouts: Sequence[str]) -> LoadRule:
+    """The marts' rule, with further layouts to try on a date."""
+    return replace(MART_RULE, parse_date=partial(lenient_date, layouts=date_layouts))
+
+
 def conform(cells: DataFrame, rule: LoadRule) -> DataFrame:
     """Type the ids, numbers and date of rows whose missing cells are null, keeping every row.
 

@@ -40,24 +40,27 @@ def merge_dimensions(
         published.publish(grown_dimensions(transactions, published, dimensions))
 
 
-def arrivals_for(feed: DataFrame, published: Destination, mart: Mart) -> DataFrame:
-    """The feed's dated rows, numbered on from the input of the mart's last rebuild."""
-    return positioned(feed, after=published.notes.get(mart.offset_note, 0))
+def unstored_arrivals(feed: DataFrame, published: Destination, mart: Mart) -> DataFrame:
+    """The feed's dated rows that the mart lacks, numbered on from the input of its last rebuild."""
+    arrivals = positioned(feed, after=published.notes.get(mart.offset_note, 0))
+    new = arrivals.dropDuplicates([POSITION])
+    if fact := published.tables.get(mart.fact_table):
+        if fact.file_format != "parquet" or POSITION not in fact.columns:
+            raise ConflictError(f"publish {mart.fact_table} as Parquet with keep_positions first")
+        first = arrivals.agg(F.min(POSITION)).first()[0]
+        # Parquet statistics let this filter skip everything that was loaded before the feed began.
+        present = published.read(fact).select(POSITION).where(F.col(POSITION) >= first)
+        new = new.join(present, POSITION, "anti")
+    return materialize(new, "arrivals")
 
 
 def append_to_mart(feed: DataFrame, destination: str, mart: Mart) -> None:
     """Append the dated rows of the feed that the mart's fact does not hold yet."""
     published = Destination(feed.sparkSession, destination)
-    fact = published.table(mart.fact_table)
-    if fact.file_format != "parquet" or POSITION not in fact.columns:
-        raise ConflictError(f"to append, publish {mart.fact_table} as Parquet with keep_positions")
-    transactions = arrivals_for(feed, published, mart)
-    first = transactions.agg(F.min(POSITION)).first()[0]
-    # Parquet statistics let this filter skip everything that was loaded before the feed began.
-    present = published.read(fact).select(POSITION).where(F.col(POSITION) >= first)
+    if mart.fact_table not in published.tables:
+        raise MissingInputError(f"{destination} has no {mart.fact_table} to append to")
     with job_scratch(published.spark):
-        new = transactions.dropDuplicates([POSITION]).join(present, POSITION, "anti")
-        new = materialize(new, "appended")
+        new = unstored_arrivals(feed, published, mart)
         if not new.isEmpty():
             published.publish(grown_mart(new, published, mart))
 

@@ -12,11 +12,15 @@ CHART_SERIES = "chart_series"
 
 
 def refresh_dashboard(
-    spark: SparkSession, source: str, destination: str, on_invalid: OnInvalid = "fail"
+    spark: SparkSession,
+    source: str,
+    destination: str,
+    on_invalid: OnInvalid = "fail",
+    multi_line: bool = False,
 ) -> None:
     """Import an export and publish its records together with the six charts drawn from them."""
     published = Destination(spark, destination)
-    tables = imported_records(source, published, on_invalid)
+    tables = imported_records(source, published, on_invalid, multi_line)
     with job_scratch(spark):
         series = to_lists(chart_points(published.read(tables[RECORDS])))
         tables[CHART_SERIES] = published.write(series, CHART_SERIES)

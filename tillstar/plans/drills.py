@@ -1,14 +1,32 @@
 """Rehearse the failures of a refresh on real data, at a destination set aside for the purpose."""
 
 from collections.abc import Callable
+from contextlib import suppress
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tillstar.errors import InvalidRecordsError, MissingInputError
+from tillstar.errors import InvalidRecordsError, JobError, MissingInputError
 from tillstar.plans.refresh import Refresh, RefreshOptions, publish_marts, refresh_marts
-from tillstar.sources.destination import Destination
+from tillstar.runtime.scratch import materialize
+from tillstar.sources.csv_tables import read_csv
+from tillstar.sources.destination import Destination, fixed_folder
+from tillstar.warehouse.marts import MARTS
+
+
+class _Interruption(JobError):
+    """The failure that a drill brings about."""
+
+
+class _FailsAtTheFacts(Refresh):
+    """A refresh that writes its dimensions and then stops."""
+
+    def _rows_of(self, name: str, *inputs) -> DataFrame:
+        if name in self._facts:
+            raise _Interruption(f"stopped before writing {name}")
+        return super()._rows_of(name, *inputs)
 
 
 def refresh_with_restarts(
@@ -60,13 +78,48 @@ def rehearse_bad_inputs(transactions: DataFrame, source: str, destination: str)
     for number, attempt in enumerate(attempts, start=1):
         outcome, n_invalid = _outcome(attempt)
         labels = {"attempt": number, "outcome": outcome, "n_invalid": n_invalid}
-        rows = _sales_rows(Destination(spark, destination))
+        rows = materialize(_sales_rows(Destination(spark, destination)), "sizes")
         reports.append(rows.withColumns({name: F.lit(value) for name, value in labels.items()}))
     return reduce(DataFrame.unionByName, reports).select(
         "attempt", "outcome", F.col("n_invalid").cast("bigint"), "n_fact_rows", "n_cities"
     )
 
 
+def rehearse_replacement(transactions: DataFrame, source: str, destination: str) -> DataFrame:
+    """Publish all marts as CSV, fail halfway through replacing them from ``source``, then succeed.
+
+    Return the records that a plain CSV reader finds in each fixed folder after each of the runs.
+    """
+    spark = transactions.sparkSession
+    options = RefreshOptions(file_format="csv", on_invalid="reject")
+
+    def sizes_after(run: int) -> DataFrame:
+        sizes = _fixed_folder_sizes(spark, destination)
+        return materialize(sizes.select(F.lit(run).alias("run"), "*"), "sizes")
+
+    publish_marts(transactions, destination, options)
+    first = sizes_after(1)
+    with suppress(_Interruption):
+        failing = _FailsAtTheFacts(spark, destination, options)
+        failing.extract(source)
+        failing.transform()
+    second = sizes_after(2)
+    refresh_marts(spark, source, destination, options)
+    return first.union(second).union(sizes_after(3))
+
+
+def _fixed_folder_sizes(spark: SparkSession, destination: str) -> DataFrame:
+    """Count the records of all tables by their paths alone, in one job."""
+    columns = {mart.fact_table: mart.fact_columns for mart in MARTS.values()}
+    columns |= {name: d.columns for mart in MARTS.values() for name, d in mart.dimensions.items()}
+    records = spark.range(1).select(F.explode(F.lit(list(columns))), F.lit(0))
+    for name, header in columns.items():
+        schema = StructType([StructField(column, StringType()) for column in header])
+        found = read_csv(spark, [fixed_folder(destination, name)], schema)
+        records = records.union(found.select(F.lit(name), F.lit(1)))
+    return records.toDF("table_name", "n").groupBy("table_name").agg(F.sum("n").alias("n_rows"))
+
+
 def _outcome(attempt: Callable[[], bool]) -> tuple[str, int]:
     try:
         return ("published" if attempt() else "skipped"), 0

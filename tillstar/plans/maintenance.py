@@ -1,11 +1,15 @@
 """Housekeeping for destinations that are appended to or refreshed often."""
 
+import math
+from collections import defaultdict
+
 from pyspark.sql import SparkSession
 
 from tillstar.runtime.files import FileSystem
-from tillstar.sources.destination import Destination
+from tillstar.sources.destination import Destination, Table
 
 SMALL_PART_BYTES = 1024**3
+PARTS_PER_TIER = 8
 
 
 def compact_table(
@@ -17,24 +21,34 @@ def compact_table(
     """
     published = Destination(spark, destination)
     table = published.table(name)
-    files = FileSystem(spark, destination)
-    small = [
-        label
-        for label, folder in table.parts.items()
-        if label == folder and files.folder_size(f"{published.root}/{folder}") < small_bytes
-    ]
+    small = list(_small_parts(published, table, small_bytes))
     if len(small) < 2:
         return 0
-    merged = published.write(published.read(table.only(small)).hint("rebalance"), name)
-    published.publish({name: table.without(small).plus(merged)})
+    published.publish({name: _merged(published, name, table, small)})
     return len(small)
 
 
+def with_fewer_parts(published: Destination, name: str, table: Table) -> Table:
+    """The table after merging the small parts of each size that has ``PARTS_PER_TIER`` of them.
+
+    A stream that appends with every batch so keeps few parts, and rewrites a row only a few times.
+    """
+    if len(table.parts) < PARTS_PER_TIER:
+        return table
+    tiers = defaultdict(list)
+    for label, n_bytes in _small_parts(published, table, SMALL_PART_BYTES).items():
+        tiers[int(math.log(1 + n_bytes / 1024**2, PARTS_PER_TIER))].append(label)
+    for labels in tiers.values():
+        if len(labels) >= PARTS_PER_TIER:
+            table = _merged(published, name, table, labels)
+    return table
+
+
 def unused_folders(spark: SparkSession, destination: str, keep_releases: int = 2) -> list[str]:
     """The data folders that none of the latest releases reads.
 
-    Jobs never remove published data, so this is the list to hand to a retention policy. Folders
-    of jobs that are running, or that are to be resumed, are on it too.
+    A job never removes what an earlier process wrote, so this is the list to hand to a retention
+    policy. Folders of jobs that are running, or that are to be resumed, are on it too.
     """
     if keep_releases < 1:
         raise ValueError("the current release must be kept")
@@ -47,3 +61,15 @@ def unused_folders(spark: SparkSession, destination: str, keep_releases: int = 2
         for folder in table.parts.values()
     }
     return [f"{published.root}/{path}" for path in published.written() if path not in in_use]
+
+
+def _small_parts(published: Destination, table: Table, small_bytes: int) -> dict[str, int]:
+    appended = table.only(label for label, folder in table.parts.items() if label == folder)
+    files = FileSystem(published.spark, published.root)
+    sizes = zip(appended.parts, map(files.folder_size, published.folders(appended)))
+    return {label: n_bytes for label, n_bytes in sizes if n_bytes < small_bytes}
+
+
+def _merged(published: Destination, name: str, table: Table, labels: list[str]) -> Table:
+    merged = published.write(published.read(table.only(labels)).hint("rebalance"), name)
+    return table.without(labels).plus(merged)

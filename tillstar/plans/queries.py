@@ -8,13 +8,20 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.functions.dates import DAY_FIRST, MONTH_FIRST
 from tillstar.ingest.conform import REJECT_REASON
-from tillstar.plans import append, drills, records, restatement
+from tillstar.plans import append, drills, net_sales, records, restatement
 from tillstar.plans.dashboard import CHART_SERIES, refresh_dashboard
 from tillstar.plans.published import audit_stars, export_csv, read_star, table_sizes
-from tillstar.plans.refresh import Refresh, RefreshOptions, publish_marts, refresh_marts
+from tillstar.plans.refresh import (
+    Refresh,
+    RefreshOptions,
+    publish_marts,
+    read_extract,
+    refresh_marts,
+)
 from tillstar.reports.series import from_lists
-from tillstar.runtime.scratch import scratch_path
+from tillstar.runtime.scratch import materialize, scratch_path
 from tillstar.schema import POSITION, TRANSACTION_COLUMNS
 from tillstar.sources import tables
 from tillstar.sources.destination import Destination
@@ -24,9 +31,9 @@ from tillstar.warehouse.marts import MARTS, PAYMENT, SALES, SHIPPING, Mart
 
 def staged_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract task alone: every record of the export, typed, numbered and marked if valid."""
-    run = Refresh(spark, scratch_path(spark, "warehouse"))
-    run.extract(tables.export_source(data_dir))
-    staged = run.journal.read("accepted").unionByName(run.journal.read("rejected"))
+    destination = scratch_path(spark, "warehouse")
+    Refresh(spark, destination).extract(tables.export_source(data_dir))
+    staged = read_extract(spark, destination)
     return staged.select(POSITION, *TRANSACTION_COLUMNS, F.isnull(REJECT_REASON).alias("is_valid"))
 
 
@@ -54,6 +61,41 @@ def warehouse_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return sizes.withColumn("n_rejected", F.lit(run.count_rejected()).cast("bigint"))
 
 
+def warehouse_fixed_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records in each table's fixed folder after a good, a failed and another good refresh."""
+    return drills.rehearse_replacement(
+        tables.dated_transactions(spark, data_dir),
+        tables.export_source(data_dir),
+        scratch_path(spark, "warehouse"),
+    )
+
+
+def date_layout_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales fact after reading the export's dates day-first, and after month-first."""
+    destination = scratch_path(spark, "warehouse")
+    shown = (POSITION, "transaction_id", "date_id", "city_id", "total_amount")
+
+    def fact(order: str, layouts: tuple[str, ...]) -> DataFrame:
+        options = RefreshOptions(
+            marts=(SALES.name,), on_invalid="reject", date_layouts=layouts, keep_positions=True
+        )
+        refresh_marts(spark, tables.export_source(data_dir), destination, options)
+        rows = Destination(spark, destination).read(SALES.fact_table)
+        return rows.select(F.lit(order).alias("date_order"), *shown)
+
+    # The second refresh replaces the first fact, so that one is copied beforehand.
+    day_first = materialize(fact("day_first", DAY_FIRST), "day-first")
+    return day_first.union(fact("month_first", MONTH_FIRST))
+
+
+def net_sales_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's gross, refunded and net amount, after matching the refunds to the sales."""
+    destination = scratch_path(spark, "warehouse")
+    sales, refunds = tables.shop_transactions(spark, data_dir), tables.sale_refunds(spark, data_dir)
+    net_sales.publish_net_sales(sales, refunds, destination)
+    return Destination(spark, destination).read(net_sales.NET_SALES)
+
+
 def mart_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes of all fifteen tables, after publishing the shop's typed transactions."""
     destination = scratch_path(spark, "warehouse")

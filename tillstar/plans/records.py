@@ -11,7 +11,7 @@ from tillstar.plans.staging import OnInvalid, enforce, stage
 from tillstar.runtime.scratch import job_scratch, materialize
 from tillstar.schema import PARSED_COLUMNS, POSITION, TRANSACTION_COLUMNS
 from tillstar.sources.destination import Destination, Table
-from tillstar.sources.export import read_export
+from tillstar.sources.export import read_export, steady_splits
 
 RECORDS = "purchase_records"
 RELOAD_QUARANTINE = "quarantine_records"
@@ -33,19 +33,24 @@ def store_records(records: DataFrame, destination: str, part_bits: int = PART_BI
 
 
 def reload_records(
-    spark: SparkSession, source: str, destination: str, on_invalid: OnInvalid = "fail"
+    spark: SparkSession,
+    source: str,
+    destination: str,
+    on_invalid: OnInvalid = "fail",
+    multi_line: bool = False,
 ) -> None:
     """Replace the record table with an export's valid records. A record's id is its position."""
     published = Destination(spark, destination)
-    published.publish(imported_records(source, published, on_invalid), record_part_bits=PART_BITS)
+    tables = imported_records(source, published, on_invalid, multi_line)
+    published.publish(tables, record_part_bits=PART_BITS)
 
 
 def imported_records(
-    source: str, published: Destination, on_invalid: OnInvalid
+    source: str, published: Destination, on_invalid: OnInvalid, multi_line: bool = False
 ) -> dict[str, Table]:
     """The record table and the quarantine of an export, validated and ready to publish."""
-    with job_scratch(published.spark):
-        rows = conform_records(read_export(published.spark, source))
+    with job_scratch(published.spark), steady_splits(published.spark):
+        rows = conform_records(read_export(published.spark, source, multi_line))
         staged = stage(rows.withColumnRenamed(POSITION, "id"), published, RECORDS, _part(PART_BITS))
     enforce(on_invalid, published, staged.rejected)
     return {

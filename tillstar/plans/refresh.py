@@ -3,10 +3,13 @@
 The three tasks hand over through stored files only, so a scheduler may run each in a process of
 its own. A run keeps a journal under its id. Calling a task again with the same id skips whatever
 is finished, and a run can only ever publish tables that its own journal names.
+
+The latest extract and each published table lie in a fixed folder, ``<destination>/current/<name>``.
 """
 
 import logging
 import re
+from collections import Counter
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from typing import Any, Literal
@@ -17,17 +20,18 @@ from pyspark.sql import functions as F
 
 from tillstar.errors import ConflictError, MissingInputError
 from tillstar.functions.dates import DATE
-from tillstar.ingest.conform import LENIENT_MART_RULE, MART_RULE, REJECT_REASON, conform
+from tillstar.ingest.conform import REJECT_REASON, conform, mart_rule
 from tillstar.operators.ordering import sorted_for_files
 from tillstar.plans.append import last_position
-from tillstar.plans.staging import OnInvalid, enforce, stage
+from tillstar.plans.staging import OnInvalid, Staged, enforce, stage
 from tillstar.runtime.concurrent import run_together
 from tillstar.runtime.scratch import job_scratch
 from tillstar.schema import POSITION
-from tillstar.sources.destination import Destination, Table
-from tillstar.sources.export import read_export
-from tillstar.warehouse.dimensions import build_dimension
-from tillstar.warehouse.marts import MARTS, Mart, with_keys
+from tillstar.sources.destination import Destination, Table, fixed_folder
+from tillstar.sources.export import read_export, steady_splits
+from tillstar.sources.tables import TRANSACTIONS_SCHEMA
+from tillstar.warehouse.dimensions import Dimension, build_dimension, stored_dimensions
+from tillstar.warehouse.marts import MARTS, with_keys
 
 log = logging.getLogger(__name__)
 
@@ -39,23 +43,33 @@ class RefreshOptions:
     """What a refresh publishes, and how.
 
     ``on_invalid``: fail on invalid records, or set them aside and go on.
-    ``lenient_dates``: also accept day/month/year and yyyyMMdd.
+    ``date_layouts``: layouts such as ``M/d/yyyy`` to try, in this order, after year-month-day.
+    ``multi_line``: let quoted cells hold line breaks. A file is then read by a single task.
     ``ordered``: write facts in input order and dimensions in order of first appearance, at the
     cost of a sort.
     ``keep_positions``: keep ``row_ordinal`` in the facts, which later appends need.
+    ``fixed_folders``: move the tables to their fixed folders. Turn it off where renaming a folder
+    copies it, as on object stores, or where readers must keep their files through a refresh.
     """
 
     marts: tuple[str, ...] = tuple(MARTS)
     file_format: str = "parquet"
     on_invalid: OnInvalid = "fail"
-    lenient_dates: bool = False
+    date_layouts: tuple[str, ...] = ()
+    multi_line: bool = False
     ordered: bool = False
     keep_positions: bool = False
+    fixed_folders: bool = True
+
+    @property
+    def extract_name(self) -> str:
+        """Refreshes of different marts may run side by side, so each has an extract of its own."""
+        return "_".join(["extract", *sorted(self.marts)])
 
     def table_settings(self) -> list:
         """The options that shape the tables, which all tasks of a run must agree on."""
-        shape = [self.file_format, self.lenient_dates, self.ordered, self.keep_positions]
-        return [sorted(self.marts), *shape]
+        shape = [self.file_format, self.multi_line, self.ordered, self.keep_positions]
+        return [sorted(self.marts), list(self.date_layouts), *shape]
 
 
 class Refresh:
@@ -80,33 +94,34 @@ class Refresh:
 
         self._marts = [MARTS[name] for name in options.marts]
         self._facts = {mart.fact_table: mart for mart in self._marts}
-        # Marts that share a dimension publish the same files under their own table names.
-        self._dimensions = {d.table: d for mart in self._marts for d in mart.dimensions.values()}
+        self._dimensions = {name: d for mart in self._marts for name, d in mart.dimensions.items()}
 
     @property
     def tables(self) -> list[str]:
-        """The distinct tables of this run."""
-        return [*self._dimensions, *self._facts]
+        """The tables of this run, the largest first."""
+        return [*self._facts, *self._dimensions]
 
     def count_rejected(self) -> int:
         """How many records the extract set aside."""
         return self.journal.read("rejected").count()
 
     def extract(self, source: str) -> None:
-        """Number and type the export's records, and store them with the rejects set apart."""
-        if "accepted" in self.journal.tables:
-            if self.journal.notes["source"] != source:
-                raise ConflictError(f"run {self.run_id} was started from another source")
+        """Number and type the export's records, and stage them in place of the last extract."""
+        if self.journal.notes.get("source", source) != source:
+            raise ConflictError(f"run {self.run_id} was started from another source")
+        if all(map(self.journal.holds, Staged._fields)):
             return
-        rule = LENIENT_MART_RULE if self.options.lenient_dates else MART_RULE
-        with job_scratch(self.spark):
-            staged = stage(conform(read_export(self.spark, source), rule), self.journal, "extract")
+        name, rule = self.options.extract_name, mart_rule(self.options.date_layouts)
+        with job_scratch(self.spark), steady_splits(self.spark):
+            records = read_export(self.spark, source, self.options.multi_line)
+            staged = stage(conform(records, rule), self.journal, name)
+        self._put_in_place({name: staged.accepted.plus(staged.rejected)})
         self._record(staged._asdict(), source=source)
         log.info("run %s extracted %s", self.run_id, source)
 
     def transform(self, on_missing: OnMissing = "fail") -> bool:
         """Validate the staged extract and build the tables. False if there was none to use."""
-        if not self._has(["accepted"], "staged extract", on_missing):
+        if not self._has(Staged._fields, "staged extract", on_missing):
             return False
         enforce(self.options.on_invalid, self.journal, self.journal.table("rejected"))
         self.build(self.journal.read("accepted"), self.journal.read("rejected"))
@@ -121,79 +136,73 @@ class Refresh:
             self._record({}, last_position=last_position(transactions.unionByName(rejected)))
 
         def build_table(name: str) -> None:
-            if name in self._facts:
-                rows = self._fact_rows(transactions, self._facts[name])
-                table = self.journal.write(rows, name, self.options.file_format)
-            else:
-                rows = build_dimension(transactions, self._dimensions[name], self.options.ordered)
-                table = self.journal.write(rows, name)
+            rows = self._rows_of(name, transactions, stored)
+            table = self.journal.write(rows, name, self.options.file_format)
             self._record({f"built/{name}": table})
 
-        keyed = [name for name, dimension in self._dimensions.items() if dimension.surrogate_key]
-        with job_scratch(self.spark):
-            run_together(self.spark, build_table, self._not_yet("built", keyed))
-            run_together(self.spark, build_table, self._not_yet("built", self.tables))
+        if unbuilt := [name for name in self.tables if not self.journal.holds(f"built/{name}")]:
+            uses = Counter(self._dimensions.values())
+            read_again = [d for d, n_tables in uses.items() if d.surrogate_key or n_tables > 1]
+            with job_scratch(self.spark):
+                stored = stored_dimensions(transactions, read_again)
+                run_together(self.spark, build_table, unbuilt)
 
     def load(self, only: Collection[str] | None = None, on_missing: OnMissing = "fail") -> bool:
         """Load all built tables, or ``only`` some. Once all are loaded, publish them together.
 
-        Return whether the run is published.
+        Tables are built in their published form, so none is written again. Return whether the run
+        is published.
         """
+        if self.journal.notes.get("published"):
+            return True
         if not self._has([f"built/{name}" for name in self.tables], "built tables", on_missing):
             return False
         wanted = self.tables if only is None else only
-        run_together(self.spark, self._load_table, self._not_yet("loaded", wanted))
-        if self._not_yet("loaded", self.tables):
+        self._record({f"loaded/{name}": self.journal.table(f"built/{name}") for name in wanted})
+        if any(f"loaded/{name}" not in self.journal.tables for name in self.tables):
             return False
-        if not self.journal.notes.get("published"):
-            self._publish()
+        self._publish()
         return True
 
-    def _fact_rows(self, transactions: DataFrame, mart: Mart) -> DataFrame:
-        stored = {d: self.journal.read(f"built/{d.table}") for d in mart.keyed_dimensions}
-        position = [POSITION] if self.options.keep_positions else []
-        return self._in_order(with_keys(transactions, stored)).select(*position, *mart.fact_columns)
-
-    def _in_order(self, rows: DataFrame) -> DataFrame:
-        return sorted_for_files(rows, POSITION) if self.options.ordered else rows
-
-    def _load_table(self, name: str) -> None:
-        """Bring a table into its published form, after checking that its files are still there.
-
-        Facts are built in that form, so the largest tables are written only once.
-        """
-        table = self.journal.table(f"built/{name}")
-        rows = self.journal.read(table)
-        in_final_form = table.file_format == self.options.file_format and not self.options.ordered
-        if name in self._dimensions and not in_final_form:
-            rows = self._in_order(rows).select(*self._dimensions[name].columns)
-            table = self.journal.write(rows, name, self.options.file_format)
-        self._record({f"loaded/{name}": table})
+    def _rows_of(
+        self, name: str, transactions: DataFrame, stored: Mapping[Dimension, DataFrame]
+    ) -> DataFrame:
+        if mart := self._facts.get(name):
+            rows = with_keys(transactions, {d: stored[d] for d in mart.keyed_dimensions})
+            position = [POSITION] if self.options.keep_positions else []
+            columns = [*position, *mart.fact_columns]
+        else:
+            dimension = self._dimensions[name]
+            rows = stored.get(dimension) or build_dimension(transactions, dimension, True)
+            columns = dimension.columns
+        return (sorted_for_files(rows, POSITION) if self.options.ordered else rows).select(*columns)
 
     def _publish(self) -> None:
-        tables = {}
-        for mart in self._marts:
-            tables[mart.fact_table] = self.journal.table(f"loaded/{mart.fact_table}")
-            for name, dimension in mart.dimensions.items():
-                tables[name] = self.journal.table(f"loaded/{dimension.table}")
-            if "rejected" in self.journal.tables:
-                tables[f"quarantine_{mart.name}"] = self.journal.table("rejected").select(
-                    POSITION, "file_name", REJECT_REASON, "line_text"
-                )
+        tables = {name: self.journal.table(f"loaded/{name}") for name in self.tables}
+        quarantines = {}
+        if rejected := self.journal.tables.get("rejected"):
+            shown = rejected.select(POSITION, "file_name", REJECT_REASON, "line_text")
+            quarantines = {f"quarantine_{mart.name}": shown for mart in self._marts}
         last = self.journal.notes.get("last_position", 0)
         offsets = {mart.offset_note: last for mart in self._marts}
-        Destination(self.spark, self.destination).publish(tables, **offsets)
+        Destination(self.spark, self.destination).publish(tables | quarantines, **offsets)
+        if rejected:
+            # The earlier quarantine was part of the earlier extract, which can only go now.
+            tables[self.options.extract_name] = self.journal.table("accepted").plus(rejected)
+        self._put_in_place(tables)
         self._record({}, published=True)
         log.info("run %s published %s", self.run_id, ", ".join(self.options.marts))
 
+    def _put_in_place(self, tables: Mapping[str, Table]) -> None:
+        if self.options.fixed_folders:
+            place = Destination(self.spark, self.destination).put_in_place
+            run_together(self.spark, lambda name: place(name, tables[name]), tables)
+
     def _record(self, tables: Mapping[str, Table], **notes: Any) -> None:
         self.journal.publish(tables, settings=self.options.table_settings(), **notes)
 
-    def _not_yet(self, step: str, names: Collection[str]) -> list[str]:
-        return [name for name in names if f"{step}/{name}" not in self.journal.tables]
-
     def _has(self, entries: Collection[str], what: str, on_missing: OnMissing) -> bool:
-        if all(entry in self.journal.tables for entry in entries):
+        if all(map(self.journal.holds, entries)):
             return True
         if on_missing != "skip":
             raise MissingInputError(f"run {self.run_id} has no {what}")
@@ -216,6 +225,14 @@ def refresh_marts(
     return run
 
 
+def read_extract(
+    spark: SparkSession, destination: str, options: RefreshOptions = RefreshOptions()
+) -> DataFrame:
+    """The records of the latest extract, whichever run made it, with their ``reject_reason``."""
+    reader = spark.read.schema(f"{TRANSACTIONS_SCHEMA.toDDL()}, {REJECT_REASON} string")
+    return reader.parquet(fixed_folder(destination, options.extract_name)).drop("part")
+
+
 def publish_marts(
     transactions: DataFrame, destination: str, options: RefreshOptions = RefreshOptions()
 ) -> None:

@@ -1,12 +1,16 @@
 """Small file operations on any file system that Spark can reach."""
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The folders that this process has named at random, by parent. No other can be discarded.
+_own_folders: dict[str, set[str]] = defaultdict(set)
+
 
 class FileSystem:
     """The Hadoop file system that holds ``location``."""
@@ -14,7 +18,6 @@ class FileSystem:
     def __init__(self, spark: SparkSession, location: str):
         context = spark.sparkContext
         self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
-        self._uri = getattr(context._jvm, "java.net.URI")
         self._fs = self._path(location).getFileSystem(context._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -27,9 +30,6 @@ class FileSystem:
         """How many names lead from the root of the file system to ``path``."""
         return self._fs.makeQualified(self._path(path)).depth()
 
-    def size(self, file_uri: str) -> int:
-        return self._fs.getFileStatus(self._path(self._uri(file_uri))).getLen()
-
     def folder_size(self, folder: str) -> int:
         return self._fs.getContentSummary(self._path(folder)).getLength()
 
@@ -41,10 +41,25 @@ class FileSystem:
 
     def last_name(self, folder: str, suffix: str) -> str | None:
         """The last entry, by name, with that suffix. The others never cross into Python."""
-        pattern = re.sub(r"([\\*?{}\[\]])", r"\\\1", folder) + f"/*{suffix}"
-        in_order = self._fs.globStatus(self._path(pattern))
+        in_order = self._fs.globStatus(self._path(f"{_literal(folder)}/*{suffix}"))
         return in_order[-1].getPath().getName() if in_order else None
 
+    def hidden_files(self, folder: str) -> Iterator[str]:
+        """The files that Spark passes over, since a name on their path opens with ``_`` or ``.``."""
+        level = _literal(folder.rstrip("/"))
+        while self._fs.globStatus(self._path(f"{level}/*")):
+            for entry in self._fs.globStatus(self._path(f"{level}/[_.]*")):
+                if entry.getPath().getName() != "_temporary":
+                    yield from self._files_at(entry)
+            level += "/[^_.]*"
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a folder to a path that is free."""
+        place = self._path(target)
+        self._fs.mkdirs(place.getParent())
+        if self._fs.exists(place) or not self._fs.rename(self._path(source), place):
+            raise OSError(f"could not move {source} to {target}")
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
@@ -77,3 +92,27 @@ class FileSystem:
             yield folder
         finally:
             self._fs.delete(self._path(folder), True)
+
+    def own_name(self, parent: str) -> str:
+        """A new, random name for a folder that this process is about to write."""
+        name = uuid4().hex
+        _own_folders[parent].add(name)
+        return name
+
+    def discard_own_folders(self, parent: str, keep: Collection[str]) -> None:
+        """Remove the folders that this process got from ``own_name``, but for those to keep."""
+        for name in _own_folders[parent] - set(keep):
+            self._fs.delete(self._path(f"{parent}/{name}"), True)
+            _own_folders[parent].discard(name)
+
+    def _files_at(self, entry) -> Iterator[str]:
+        if entry.isFile():
+            yield entry.getPath().toString()
+        else:
+            for inner in self._fs.listStatus(entry.getPath()):
+                yield from self._files_at(inner)
+
+
+def _literal(path: str) -> str:
+    """A glob pattern that matches only this path."""
+    return re.sub(r"([\\*?{}\[\]])", r"\\\1", path)

@@ -1,10 +1,12 @@
 """Publish several tables at once, so that readers see all of a change or none of it.
 
 Spark writes each table into a new folder. A small numbered release file then names the folders
-that are current. Nothing is overwritten or removed, so a job can stop anywhere without harm, a
-job may read the table that it replaces, and running readers keep their files::
+that are current. Nothing is overwritten, so a job can stop anywhere without harm and may read the
+table that it replaces. For tools that know nothing of releases, a published folder can then be
+moved to its table's fixed place. A marker in it keeps its id, by which releases still find it::
 
     <root>/fact_sales/<id>/part-*.parquet
+    <root>/current/fact_sales/part-*.parquet
     <root>/_releases/00000007.json
 """
 
@@ -12,9 +14,9 @@ import json
 import re
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, replace
+from functools import cache
 from threading import Lock
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,13 @@ from tillstar.sources.csv_tables import read_csv, write_csv
 
 FILE_FORMATS = ("parquet", "csv")
 
+_MARKER = ".load"
+
+
+def fixed_folder(root: str, name: str) -> str:
+    """The unchanging place of a table's last full load."""
+    return f"{root.rstrip('/')}/current/{name}"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -39,6 +48,11 @@ class Table:
     def columns(self) -> list[str]:
         return StructType.fromJson(self.schema).names
 
+    @property
+    def load_ids(self) -> set[str]:
+        """The ids of the folders that the parts were written to."""
+        return {folder.split("/")[1] for folder in self.parts.values()}
+
     def only(self, labels: Iterable[str]) -> "Table":
         return replace(self, parts={k: self.parts[k] for k in labels if k in self.parts})
 
@@ -83,6 +97,16 @@ class Destination:
         self.tables = {name: Table(**entry) for name, entry in content["tables"].items()}
         return self
 
+    def catch_up(self) -> "Destination":
+        """Switch to the latest release, without listing the earlier ones."""
+        while self._files.exists(self._release_file(self.release + 1)):
+            self.open(self.release + 1)
+        return self
+
+    def holds(self, name: str) -> bool:
+        """Whether the release names this table and its folders are still there."""
+        return name in self.tables and all(map(self._files.exists, self.folders(self.tables[name])))
+
     def table(self, name: str) -> Table:
         if name not in self.tables:
             raise MissingInputError(f"{self._log} names no table {name}")
@@ -102,7 +126,15 @@ class Destination:
 
     def folders(self, table: Table) -> list[str]:
         """Where a table's files are, for readers other than this library."""
-        return [f"{self.root}/{folder}" for folder in table.parts.values()]
+        in_place = cache(self._load_in_place)
+
+        def located(folder: str) -> str:
+            name, load_id, *below = folder.split("/")
+            if load_id == in_place(name):
+                return "/".join([fixed_folder(self.root, name), *below])
+            return f"{self.root}/{folder}"
+
+        return list(map(located, table.parts.values()))
 
     def written(self) -> list[str]:
         """Every folder that a job has written below the root, published or not."""
@@ -118,7 +150,7 @@ class Destination:
         """Write rows to a new folder. Readers see them once the table is published."""
         if file_format not in FILE_FORMATS:
             raise ValueError(f"the file format must be one of {FILE_FORMATS}, not {file_format!r}")
-        folder = f"{name}/{uuid4().hex}"
+        folder = self._new_folder(name)
         if file_format == "csv":
             write_csv(rows, f"{self.root}/{folder}")
         else:
@@ -127,7 +159,7 @@ class Destination:
 
     def write_parts(self, rows: DataFrame, name: str, label: Column) -> Table:
         """Write Parquet in one pass, with a part for each label (letters, digits and dashes)."""
-        folder = f"{name}/{uuid4().hex}"
+        folder = self._new_folder(name)
         rows.withColumn("part", label).write.partitionBy("part").parquet(f"{self.root}/{folder}")
         written = self._files.names(f"{self.root}/{folder}")
         labels = sorted(entry.removeprefix("part=") for entry in written if "=" in entry)
@@ -157,6 +189,29 @@ class Destination:
                 if [self.tables.get(name) for name in tables] != started_from:
                     raise ConflictError(f"another job changed {sorted(tables)} in {self.root}")
 
+    def put_in_place(self, name: str, table: Table) -> None:
+        """Move a table that was written in one go under this name to its fixed folder.
+
+        The load that lay there returns to its own folder. Loads of this name that the release no
+        longer reads are then removed, if this very process wrote them. It is safe to call again.
+        """
+        (new,) = table.load_ids or {self._files.own_name(f"{self.root}/{name}")}
+        old, fixed = self._load_in_place(name), fixed_folder(self.root, name)
+        if old != new:
+            self._files.create_text(f"{self.root}/{name}/{new}/_{new}{_MARKER}", "")
+            if old:
+                self._files.move(fixed, f"{self.root}/{name}/{old}")
+            self._files.move(f"{self.root}/{name}/{new}", fixed)
+        in_use = {new}.union(*(current.load_ids for current in self.tables.values()))
+        self._files.discard_own_folders(f"{self.root}/{name}", keep=in_use)
+
+    def _load_in_place(self, name: str) -> str | None:
+        marker = self._files.last_name(fixed_folder(self.root, name), _MARKER)
+        return marker and marker.removeprefix("_").removesuffix(_MARKER)
+
+    def _new_folder(self, name: str) -> str:
+        return f"{name}/{self._files.own_name(f'{self.root}/{name}')}"
+
     def _add_release(self, tables: dict[str, Table], notes: dict[str, Any]) -> bool:
         content = json.dumps({"tables": tables, "notes": notes}, default=asdict)
         if not self._files.create_text(self._release_file(self.release + 1), content):

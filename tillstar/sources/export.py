@@ -7,16 +7,29 @@ it has more cells than its header or if either has bad quoting. Positions count
 them.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import re
+from contextlib import AbstractContextManager
+from itertools import count, islice
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from tillstar.errors import MissingInputError
+from tillstar.errors import HiddenFilesError, MissingInputError
 from tillstar.functions.cells import null_if_missing
-from tillstar.functions.csv_lines import has_content, header_names, split_cells, unquote
+from tillstar.functions.csv_lines import (
+    has_content,
+    header_names,
+    joined_cells,
+    split_cells,
+    unquote,
+)
 from tillstar.operators.lookup import broadcast_if_small
 from tillstar.operators.ordering import with_running_totals
 from tillstar.runtime.files import FileSystem
+from tillstar.runtime.limits import BROADCAST_BYTES, fits
 from tillstar.runtime.scratch import materialize
+from tillstar.runtime.session import changed_settings
 from tillstar.schema import POSITION, TRANSACTION_COLUMNS
 from tillstar.sources.tables import LINES_SCHEMA
 
@@ -24,27 +37,58 @@ from tillstar.sources.tables import LINES_SCHEMA
 BLOCK_BITS = 12
 
 _BLOCK = ["file", "block"]
+_CSV_FILE = re.compile(r"\.csv(\.(gz|bz2|deflate|lz4|snappy|zst))?$", re.IGNORECASE)
+_MULTI_LINE = {
+    "multiLine": True,
+    "escape": '"',
+    "unescapedQuoteHandling": "RAISE_ERROR",
+    "recursiveFileLookup": True,
+}
 
 
-def read_export(spark: SparkSession, source: str) -> DataFrame:
+def read_export(spark: SparkSession, source: str, multi_line: bool = False) -> DataFrame:
     """The records of a CSV file, a folder of CSV files, or a ``.parquet`` table of their lines.
 
     Columns: ``row_ordinal``, ``file_name``, ``line_text``, ``is_broken`` and the eleven cells.
+
+    With ``multi_line``, a quoted cell of a file may hold line breaks. Each file is then read by one
+    task, and text after a closing quote fails the job, since it leaves a record's end unknown.
     """
     files = FileSystem(spark, source)
     if not files.exists(source):
         raise MissingInputError(f"there is no export at {source}")
     if source.rstrip("/").endswith(".parquet"):
+        if multi_line:
+            raise ValueError("records can span lines only in CSV files, not in a table of lines")
         return records_from_lines(spark.read.schema(LINES_SCHEMA).parquet(source))
 
+    refuse_hidden_files(files, source)
     folder_depth = files.depth(source) - (0 if files.is_folder(source) else 1)
-    text = spark.read.option("recursiveFileLookup", True).text(source)
-    # Line ids depend on how the scan was planned, so they are stored before anything counts on
-    # them. They have no gaps within a split, which lets the lines be numbered without a shuffle.
-    lines = materialize(with_line_ids(file_lines(text)), "lines")
+    if multi_line:
+        lines = _records_as_lines(spark, source)
+    else:
+        lines = with_line_ids(file_lines(spark.read, source))
+    # Line ids have no gaps within a split, which lets the lines be numbered without a shuffle.
     return _numbered_records(lines, name_below(folder_depth), F.col("line_id") - F.col("first_id"))
 
 
+def steady_splits(spark: SparkSession) -> AbstractContextManager:
+    """Split files alike in all scans of the block, even if executors come or go meanwhile."""
+    setting = "spark.sql.files.minPartitionNum"
+    n_splits = spark.conf.get(setting, None) or str(spark.sparkContext.defaultParallelism)
+    return changed_settings(spark, {setting: n_splits})
+
+
+def refuse_hidden_files(files: FileSystem, source: str) -> None:
+    """Fail if Spark would pass over a CSV file because of its name."""
+    if files.is_folder(source):
+        hidden = list(islice(filter(_CSV_FILE.search, files.hidden_files(source)), 10))
+    else:
+        hidden = [source] if source.rpartition("/")[2].startswith(("_", ".")) else []
+    if hidden:
+        raise HiddenFilesError(f"names that open with _ or . cannot be read: {', '.join(hidden)}")
+
+
 def records_from_lines(lines: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
     """The records of a table of ``file_name``, ``line_id`` and ``line_text``, in any order."""
     lines = lines.where(has_content("line_text")).select(
@@ -57,13 +101,15 @@ def records_from_lines(lines: DataFrame, block_bits: int = BLOCK_BITS) -> DataFr
     return _numbered_records(lines, F.col("file"), F.row_number().over(in_block) - 1)
 
 
-def file_lines(text: DataFrame) -> DataFrame:
-    """The non-blank lines of a text scan or stream, with their file's URI and their split."""
-    return text.where(has_content("value")).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("line_text"),
-    )
+def file_lines(reader: DataFrameReader | DataStreamReader, source: str) -> DataFrame:
+    """The non-blank lines of the files, with their file's URI and their split.
+
+    Only a line feed ends a line. A carriage return is text, unless it stands right before one.
+    """
+    text = reader.options(recursiveFileLookup=True, lineSep="\n").text(source)
+    line = F.col("value")
+    line = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return text.select(*_split_of_row(), line.alias("line_text")).where(has_content("line_text"))
 
 
 def with_line_ids(lines: DataFrame) -> DataFrame:
@@ -78,18 +124,25 @@ def name_below(folder_depth: int) -> Column:
     return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
 
 
-def file_headers(lines: DataFrame, file_name: Column) -> DataFrame:
-    """Per file: its name, its header line, the header's width and the place of each column."""
-    first_lines = lines.groupBy("file").agg(
-        F.min(F.struct("block", "line_id", "line_text")).alias("first")
+def line_blocks(lines: DataFrame) -> DataFrame:
+    """A stored table with the ``n_lines`` and the ``first_id`` of each block of each file."""
+    blocks = lines.groupBy(*_BLOCK).agg(
+        F.count("*").alias("n_lines"), F.min("line_id").alias("first_id")
+    )
+    return materialize(blocks, "blocks")
+
+
+def file_headers(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Per file: the id of its header line, the header's width and the place of each column."""
+    first_lines = lines.withColumnRenamed("line_id", "header_id").join(
+        broadcast_if_small(_header_ids(blocks)), ["file", "header_id"], "semi"
     )
     places = F.transform(
         F.lit(list(TRANSACTION_COLUMNS)), lambda name: F.array_position("names", name) - 1
     )
-    return first_lines.withColumn("names", header_names("first.line_text")).select(
+    return first_lines.withColumn("names", header_names("line_text")).select(
         "file",
-        file_name.alias("file_name"),
-        F.col("first.line_id").alias("header_id"),
+        "header_id",
         F.array_size("names").alias("header_width"),
         places.cast("array<int>").alias("places"),
     )
@@ -100,7 +153,7 @@ def split_records(lines: DataFrame, *keep: str) -> DataFrame:
     # One expression per column is twice as fast as transform(), which leaves generated code.
     by_name = (f"get(cells, places[{i}]) as {name}" for i, name in enumerate(TRANSACTION_COLUMNS))
     return (
-        lines.where("line_id <> header_id")
+        lines.where("line_id is distinct from header_id")
         .withColumn("cells", split_cells("line_text"))
         .withColumn("cells", F.expr("if(array_size(cells) <= header_width, cells, null)"))
         .selectExpr(*keep, "cells is null as is_broken", *by_name)
@@ -109,19 +162,48 @@ def split_records(lines: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def _split_of_row() -> list[Column]:
+    origin = F.col("_metadata")
+    return [origin["file_path"].alias("file"), origin["file_block_start"].alias("block")]
+
+
+def _header_ids(blocks: DataFrame) -> DataFrame:
+    return blocks.groupBy("file").agg(F.min_by("first_id", "block").alias("header_id"))
+
+
+def _records_as_lines(spark: SparkSession, source: str) -> DataFrame:
+    """A stored row for each header and record that Spark's multi-line reader finds.
+
+    That reader needs a number of columns, which is raised until no record fills the last one.
+    """
+    for width in (32 << 2 * attempt for attempt in count()):
+        # With a column left unread, the parser pads short records instead of raising errors.
+        *names, spare = (f"cell_{number}" for number in range(width + 1))
+        reader = spark.read.schema(", ".join(f"{name} string" for name in (*names, spare)))
+        lines = reader.options(**_MULTI_LINE).csv(source).select(
+            *_split_of_row(),
+            joined_cells(F.array(*names)).alias("line_text"),
+            F.isnotnull(names[-1]).alias("is_full"),
+            (F.isnull(F.coalesce(*names[1:])) & ~has_content(names[0])).alias("is_blank"),
+        )
+        lines = materialize(with_line_ids(lines.where("is_blank is not true")), "records")
+        if lines.where("is_full").isEmpty():
+            return lines
+
+
 def _numbered_records(lines: DataFrame, file_name: Column, index_in_block: Column) -> DataFrame:
     """Number and cut lines, given each line's index, from 0, within its block."""
-    blocks = lines.groupBy(*_BLOCK).agg(
-        F.count("*").alias("n_lines"),
-        F.min("line_id").alias("line_id"),
-        F.min_by("line_text", "line_id").alias("line_text"),
-    )
-    blocks = materialize(blocks, "blocks")
-    headed = blocks.drop("line_text").join(file_headers(blocks, file_name), "file")
-    n_records = F.col("n_lines") - (F.col("line_id") == F.col("header_id")).cast("int")
-    offsets = with_running_totals(headed, ["file_name", "block"], {"last_position": n_records})
-    offsets = offsets.withColumnRenamed("line_id", "first_id")
-
-    position = F.col("last_position") - F.col("n_lines") + index_in_block + 1
-    numbered = lines.join(broadcast_if_small(offsets), _BLOCK).withColumn(POSITION, position)
+    blocks = line_blocks(lines)
+    named = blocks.join(_header_ids(blocks), "file").withColumn("file_name", file_name)
+    n_records = F.col("n_lines") - (F.col("first_id") == F.col("header_id")).cast("int")
+    offsets = with_running_totals(named, ["file_name", "block"], {"last_position": n_records})
+    offsets = offsets.drop("header_id").join(file_headers(lines, blocks), "file")
+    if fits(blocks, BROADCAST_BYTES):
+        offsets = F.broadcast(offsets)
+
+    from_end = F.col("n_lines") - 1 - F.col("index")
+    position = F.when((F.col("index") >= 0) & (from_end >= 0), F.col("last_position") - from_end)
+    position = position.otherwise(F.raise_error("the export, or how it is split, has changed"))
+    numbered = lines.join(offsets, _BLOCK, "left").withColumn("index", index_in_block)
+    numbered = numbered.withColumn(POSITION, position)
     return split_records(numbered, POSITION, "file_name", "line_text")

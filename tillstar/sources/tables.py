@@ -1,10 +1,18 @@
-"""The five input tables of a data folder, each stored as ``<name>.parquet``.
+"""The input tables of a data folder, each stored as ``<name>.parquet``.
 
 Their schemas are declared, so opening a table reads no data.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import (
+    DateType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from tillstar.schema import POSITION, TRANSACTION_COLUMNS, TRANSACTION_FIELDS
 
@@ -30,6 +38,26 @@ LINES_SCHEMA = StructType(
         StructField("line_text", StringType()),
     ]
 )
+OFFERS_SCHEMA = StructType(
+    [
+        StructField("offer_id", LongType()),
+        StructField("customer_id", LongType()),
+        StructField("coupon_code", StringType()),
+        StructField("valid_from", DateType()),
+        StructField("valid_to", DateType()),
+        StructField("tier", StringType()),
+        StructField("arm", StringType()),
+    ]
+)
+REFUNDS_SCHEMA = StructType(
+    [
+        StructField("refund_id", LongType()),
+        StructField("transaction_id", LongType()),
+        StructField("refund_date", DateType()),
+        StructField("refund_amount", DoubleType()),
+        StructField("reason", StringType()),
+    ]
+)
 
 
 def shop_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +85,16 @@ def import_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(CELLS_SCHEMA).parquet(f"{data_dir}/import_rows.parquet")
 
 
+def coupon_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who was offered which code for which days, and whether it was sent or held back."""
+    return spark.read.schema(OFFERS_SCHEMA).parquet(f"{data_dir}/coupon_offers.parquet")
+
+
+def sale_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money paid back, with the sale it reverses. Rows with the same ``refund_id`` are copies."""
+    return spark.read.schema(REFUNDS_SCHEMA).parquet(f"{data_dir}/sale_refunds.parquet")
+
+
 def export_source(data_dir: str) -> str:
     """The path of the raw CSV export, for the jobs that take a source."""
     return f"{data_dir}/export_lines.parquet"

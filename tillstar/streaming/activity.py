@@ -13,7 +13,7 @@ from tillstar.functions.money import AMOUNT, as_double, exact_sum
 from tillstar.operators.lookup import entries_for
 from tillstar.runtime.scratch import materialize
 from tillstar.sources.destination import Destination, Table
-from tillstar.streaming.batches import first_deliveries, publish_batches
+from tillstar.streaming.batches import publish_first_deliveries
 
 CARRIER_HOURS = "carrier_hours"
 VISIT_LOG = "visit_log"
@@ -40,8 +40,8 @@ def start_carrier_windows(
         return {CARRIER_HOURS: published.extended(CARRIER_HOURS, hours)}
 
     timed = feed.withColumn("duration", stated_duration())
-    shipments = first_deliveries(timed, "entered_at", "shipping_method", "duration")
-    return publish_batches(shipments, destination, "carrier_windows", add_shipments, every)
+    shipments = timed.select("seq_no", "entered_at", "shipping_method", "duration")
+    return publish_first_deliveries(shipments, destination, "carrier_windows", add_shipments, every)
 
 
 def carrier_windows(published: Destination) -> DataFrame:
@@ -59,9 +59,10 @@ def start_visits(feed: DataFrame, destination: str, every: str | None = None) ->
     """
 
     def add_rows(batch: DataFrame, published: Destination) -> dict[str, Table]:
+        identified = batch.dropna(subset=["customer_id"])
         # Rows in one half hour always share a visit, so even the busiest account is reduced to
         # 48 spans a day before anything is sorted.
-        spans = batch.groupBy("customer_id", F.window("entered_at", VISIT_GAP)).agg(
+        spans = identified.groupBy("customer_id", F.window("entered_at", VISIT_GAP)).agg(
             F.min("entered_at").alias("first_at"),
             F.max("entered_at").alias("last_at"),
             F.count("*").alias("n_transactions"),
@@ -76,9 +77,8 @@ def start_visits(feed: DataFrame, destination: str, every: str | None = None) ->
         changes = _net(_entries(merged, 1).unionByName(_entries(standing, -1)))
         return {VISIT_LOG: published.extended(VISIT_LOG, changes)}
 
-    identified = feed.dropna(subset=["customer_id"])
-    rows = first_deliveries(identified, "customer_id", "entered_at", AMOUNT)
-    return publish_batches(rows, destination, "visits", add_rows, every)
+    rows = feed.select("seq_no", "customer_id", "entered_at", AMOUNT)
+    return publish_first_deliveries(rows, destination, "visits", add_rows, every)
 
 
 def visits(published: Destination) -> DataFrame:

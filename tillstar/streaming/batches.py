@@ -6,23 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tillstar.errors import ConflictError
+from tillstar.plans.maintenance import with_fewer_parts
 from tillstar.runtime.scratch import job_scratch
-from tillstar.runtime.session import changed_settings
 from tillstar.sources.destination import Destination, Table
 from tillstar.sources.tables import FEED_SCHEMA
+from tillstar.streaming.seen import as_ranges, split_off_new
 
 ApplyBatch = Callable[[DataFrame, Destination], Mapping[str, Table]]
 
-MIN_STATE_PARTITIONS = 8
-
-# State is kept on disk rather than on the heap, and each batch saves only what it changed.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def landing_files(spark: SparkSession, max_files_per_batch: int | None = None) -> DataStreamReader:
     """A reader of the files that land in a folder, however long ago they were written."""
@@ -40,13 +31,20 @@ def read_feed(
     return landing_files(spark, max_files_per_batch).schema(FEED_SCHEMA).parquet(folder)
 
 
-def first_deliveries(feed: DataFrame, *columns: str) -> DataFrame:
-    """Each ``seq_no`` once, with the given columns.
+def publish_first_deliveries(
+    feed: DataFrame, destination: str, job: str, apply_batch: ApplyBatch, every: str | None
+) -> StreamingQuery:
+    """Like ``publish_batches``, but ``apply_batch`` gets each ``seq_no`` once, whenever it recurs.
 
-    A row may be delivered again at any time, so the state holds every ``seq_no`` seen, and
-    nothing else.
+    The numbers seen so far are published with the tables, so the query itself has no state.
     """
-    return feed.select("seq_no", *columns).dropDuplicates(["seq_no"])
+    seen_table = f"seen_{job}"
+
+    def apply_new_rows(batch: DataFrame, published: Destination) -> dict[str, Table]:
+        new, seen = split_off_new(batch, published.read_or_empty(seen_table, as_ranges(batch)))
+        return {**apply_batch(new, published), seen_table: published.write(seen, seen_table)}
+
+    return publish_batches(feed, destination, job, apply_new_rows, every)
 
 
 def publish_batches(
@@ -59,29 +57,20 @@ def publish_batches(
     interval such as ``1 minute`` at which to keep looking for input.
     """
     spark = stream.sparkSession
+    published = Destination(spark, destination)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        published = Destination(spark, destination)
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        last_query_id, last_batch_id = published.notes.get(job, (query_id, -1))
+        last_query_id, last_batch_id = published.catch_up().notes.get(job, (query_id, -1))
         if last_query_id != query_id:
             raise ConflictError(f"{job} has lost the saved progress that fed {destination}")
         if batch_id <= last_batch_id:
-            # Reading the batch through is what brings the query's own state up to date.
-            batch.write.format("noop").mode("append").save()
             return
         with job_scratch(spark):
-            published.publish(apply_batch(batch, published), **{job: (query_id, batch_id)})
+            tables = apply_batch(batch, published)
+        tables = {name: with_fewer_parts(published, name, table) for name, table in tables.items()}
+        published.publish(tables, **{job: (query_id, batch_id)})
 
     writer = stream.writeStream.foreachBatch(publish)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with changed_settings(spark, _state_defaults(spark)):
-        return writer.start(checkpointLocation=f"{destination}/_progress/{job}")
-
-
-def _state_defaults(spark: SparkSession) -> dict[str, str]:
-    """Values for the settings that the session leaves open. A query copies them when it starts."""
-    # Every batch opens and saves a store for each partition, so there is about one per core.
-    n_partitions = max(spark.sparkContext.defaultParallelism, MIN_STATE_PARTITIONS)
-    defaults = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(n_partitions)}
-    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    return writer.start(checkpointLocation=f"{destination}/_progress/{job}")

@@ -30,15 +30,20 @@ def start_export_ingest(
 ) -> StreamingQuery:
     """Append the valid records of each file in ``folder``, typed, and quarantine the others.
 
-    Files must appear whole, as they do when they are moved into the folder.
+    Files must appear whole, as they do when they are moved into the folder. A CSV file that Spark
+    would pass over for its name fails the start of the job, or its next batch.
     """
-    reader = landing_files(spark, max_files_per_batch).option("recursiveFileLookup", True)
-    file_name = export.name_below(FileSystem(spark, folder).depth(folder))
+    files = FileSystem(spark, folder)
+    lines = export.file_lines(landing_files(spark, max_files_per_batch), folder)
+    export.refuse_hidden_files(files, folder)
+    file_name = export.name_below(files.depth(folder))
 
     def ingest(batch: DataFrame, published: Destination) -> dict[str, Table]:
-        # A batch is split once, when it is planned, so both passes see the same line ids.
+        export.refuse_hidden_files(files, folder)
+        # A batch is split once, when it is planned, so all passes see the same line ids.
         lines = export.with_line_ids(batch)
-        headers = materialize(export.file_headers(lines, file_name), "headers")
+        headers = export.file_headers(lines, export.line_blocks(lines))
+        headers = materialize(headers.withColumn("file_name", file_name), "headers")
         cells = export.split_records(lookup(lines, headers, ["file"]), "file_name", "line_text")
         accepted, rejected = stage(conform(cells, MART_RULE), published, INGESTED)
         arrived = {
@@ -47,7 +52,6 @@ def start_export_ingest(
         }
         return {name: published.extended(name, new) for name, new in arrived.items()}
 
-    lines = export.file_lines(reader.text(folder))
     return publish_batches(lines, destination, "export_ingest", ingest, every)
 
 

@@ -7,12 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstar.functions.dates import DATE
 from tillstar.ingest.conform import REJECT_REASON
 from tillstar.operators.lookup import absent_from, entries_for
-from tillstar.plans.append import arrivals_for, grown_mart
-from tillstar.plans.staging import stage
+from tillstar.plans.append import grown_mart, unstored_arrivals
 from tillstar.runtime.scratch import materialize
 from tillstar.schema import TRANSACTION_COLUMNS
 from tillstar.sources.destination import Destination, Table
-from tillstar.streaming.batches import first_deliveries, publish_batches
+from tillstar.streaming.batches import publish_batches, publish_first_deliveries
 from tillstar.warehouse.dimensions import CUSTOMER
 from tillstar.warehouse.marts import Mart
 
@@ -26,18 +25,17 @@ def start_mart(
 
     A new member's key is its first ``seq_no`` plus the last position of whatever the mart was
     built from. A key never changes, so the mart equals a rebuild as long as rows are first
-    delivered in ``seq_no`` order.
+    delivered in ``seq_no`` order. Rows that an earlier append has stored are passed over.
     """
     quarantine = f"quarantine_{mart.name}_feed"
 
     def append(batch: DataFrame, published: Destination) -> dict[str, Table]:
-        checked = batch.withColumn(REJECT_REASON, F.when(F.isnull(DATE), f"{DATE}:missing"))
-        dated, undated = stage(checked, published, "feed")
-        tables = grown_mart(arrivals_for(published.read(dated), published, mart), published, mart)
+        undated = batch.where(F.isnull(DATE)).withColumn(REJECT_REASON, F.lit(f"{DATE}:missing"))
+        tables = grown_mart(unstored_arrivals(batch, published, mart), published, mart)
         return tables | {quarantine: published.extended(quarantine, undated)}
 
-    arrivals = first_deliveries(feed, "entered_at", *TRANSACTION_COLUMNS)
-    return publish_batches(arrivals, destination, f"{mart.name}_mart", append, every)
+    arrivals = feed.select("seq_no", "entered_at", *TRANSACTION_COLUMNS)
+    return publish_first_deliveries(arrivals, destination, f"{mart.name}_mart", append, every)
 
 
 def start_new_customers(

@@ -11,7 +11,7 @@ from tillstar.operators.lookup import entries_for, join_null_safe
 from tillstar.reports.trend import dated_amounts, with_trend
 from tillstar.runtime.scratch import materialize
 from tillstar.sources.destination import Destination, Table
-from tillstar.streaming.batches import first_deliveries, publish_batches
+from tillstar.streaming.batches import publish_batches, publish_first_deliveries
 from tillstar.warehouse.versions import IDENTITY, current_feed_rows
 
 MONTHLY_TREND = "monthly_sales_trend"
@@ -32,12 +32,12 @@ def start_monthly_trend(
     """Add each feed row to the month of its sale, however late, and fit the line again."""
 
     def add_sales(batch: DataFrame, published: Destination) -> dict[str, Table]:
-        added = _monthly_sums(batch)
+        added = _monthly_sums(dated_amounts(batch))
         months = published.read_or_empty(MONTHLY_TREND, added).unionByName(added)
         return {MONTHLY_TREND: published.write(_monthly_report(months), MONTHLY_TREND)}
 
-    sales = first_deliveries(dated_amounts(feed), DATE, AMOUNT)
-    return publish_batches(sales, destination, "monthly_trend", add_sales, every)
+    sales = feed.select("seq_no", DATE, AMOUNT)
+    return publish_first_deliveries(sales, destination, "monthly_trend", add_sales, every)
 
 
 def monthly_trend(published: Destination) -> DataFrame:

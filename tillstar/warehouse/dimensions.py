@@ -5,8 +5,10 @@ the member's first row. Keys are therefore sparse, need no counter and survive a
 change when the input is reordered.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +16,10 @@ from pyspark.sql import functions as F
 from tillstar.functions.coupons import COUPON, mart_coupon
 from tillstar.functions.dates import DATE, date_id
 from tillstar.functions.delivery import speed_category
+from tillstar.runtime.concurrent import run_together
+from tillstar.runtime.scratch import scratch_path
 from tillstar.schema import POSITION
+from tillstar.sources.destination import Destination
 
 
 @dataclass(frozen=True)
@@ -71,12 +76,26 @@ def build_dimension(
 ) -> DataFrame:
     """One row per member that occurs, if asked with the position of its first row."""
     members = transactions.groupBy(dimension.value().alias(dimension.member))
-    members = members.agg(F.min(POSITION).alias(POSITION))
-    described = {name: derive(dimension.member) for name, derive in dimension.attributes}
-    if dimension.surrogate_key:
-        described[dimension.surrogate_key] = F.col(POSITION)
-    position = [POSITION] if keep_position else []
-    return members.withColumns(described).select(*dimension.columns, *position)
+    members = _described(members.agg(F.min(POSITION).alias(POSITION)), dimension)
+    return members if keep_position else members.drop(POSITION)
+
+
+def stored_dimensions(
+    transactions: DataFrame, dimensions: Collection[Dimension]
+) -> dict[Dimension, DataFrame]:
+    """Each dimension as a stored table, with first positions. The keyed ones share one scan."""
+    spark = transactions.sparkSession
+
+    def store(group: tuple[Dimension, ...]) -> dict[Dimension, DataFrame]:
+        folder = Destination(spark, scratch_path(spark, "dimensions"))
+        stacked = first_positions(transactions, values_of(*group))
+        table = folder.write_parts(stacked, "members", F.col("dimension"))
+        parts = {d: folder.read(table.only([d.name]).select("member", POSITION)) for d in group}
+        return {d: _described(members.toDF(d.member, POSITION), d) for d, members in parts.items()}
+
+    keyed = tuple(dimension for dimension in dimensions if dimension.surrogate_key)
+    groups = [keyed, *((dimension,) for dimension in dimensions if dimension not in keyed)]
+    return reduce(or_, run_together(spark, store, filter(None, groups)).values(), {})
 
 
 def stack_members(rows: DataFrame, members: Mapping[str, Column], *keep: str) -> DataFrame:
@@ -95,3 +114,10 @@ def first_positions(
 
 def values_of(*dimensions: Dimension) -> dict[str, Column]:
     return {dimension.name: dimension.value() for dimension in dimensions}
+
+
+def _described(members: DataFrame, dimension: Dimension) -> DataFrame:
+    added = {name: derive(dimension.member) for name, derive in dimension.attributes}
+    if dimension.surrogate_key:
+        added[dimension.surrogate_key] = F.col(POSITION)
+    return members.withColumns(added).select(*dimension.columns, POSITION)

@@ -1,16 +1,14 @@
 """The three stars. A fact has one row per transaction: no repeat is merged, no null drops out."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from tillstar.functions.dates import date_id
 from tillstar.operators.lookup import lookup
-from tillstar.runtime.concurrent import run_together
-from tillstar.runtime.scratch import materialize
 from tillstar.warehouse import dimensions as dim
-from tillstar.warehouse.dimensions import Dimension, build_dimension
+from tillstar.warehouse.dimensions import Dimension, stored_dimensions
 
 
 @dataclass(frozen=True, eq=False)
@@ -105,13 +103,9 @@ def with_keys(transactions: DataFrame, stored: Mapping[Dimension, DataFrame]) ->
     return keyed.drop("_member")
 
 
-def with_fresh_keys(transactions: DataFrame, dimensions: Iterable[Dimension]) -> DataFrame:
+def with_fresh_keys(transactions: DataFrame, dimensions: Collection[Dimension]) -> DataFrame:
     """Add keys from dimensions that are built from these same transactions."""
-
-    def store(dimension: Dimension) -> DataFrame:
-        return materialize(build_dimension(transactions, dimension), dimension.table)
-
-    return with_keys(transactions, run_together(transactions.sparkSession, store, dimensions))
+    return with_keys(transactions, stored_dimensions(transactions, dimensions))
 
 
 def build_fact(transactions: DataFrame, mart: Mart) -> DataFrame:
