@@ -22,8 +22,8 @@ from tillstar.llm.text import normalise
 from tillstar.operators.lookup import broadcast_if_small, lookup
 from tillstar.runtime.scratch import materialize
 
-# Of 256 bits, unrelated lines differ in about 120.
-MAX_HAMMING_DISTANCE = 96
+# Three eighths of the bits. Unrelated lines differ in nearly half of them.
+MAX_HAMMING_DISTANCE = 3 * N_BLOCKS * BLOCK_BYTES
 
 _LINE_SCHEMA = (
     "doc_id bigint, n_worded bigint, line int, "

@@ -5,17 +5,23 @@ A bit is the majority vote of a text's distinct character 4-grams. The projectio
 there are blocks agree on a whole block, as with any SimHash. So do texts that differ in fewer
 4-grams than there are blocks, as long as that block has enough voters; with dense votes, one typo
 in a short line would disturb every block.
+
+Unrelated lines of one language have many 4-grams in common, so their majorities agree too often. A
+part of each block is therefore voted on only by its *leaders*, the few voters of smallest hash. An
+edit seldom touches those, and unrelated lines hardly ever have the same ones.
 """
 
 import hashlib
 
 import numpy as np
 
-from tillstar.llm.arrays import GOLDEN, Packed, mix, run_bounds, spread
+from tillstar.llm.arrays import GOLDEN, Packed, bounds_of, mix, run_bounds, spread
 
 N_BLOCKS = 8
-BLOCK_BYTES = 4
+BLOCK_BYTES = 6
 
+_LEADER_BYTES = 2
+_N_LEADERS = 5
 _GRAM_CHARS = 4
 _MIN_VOTERS = 4
 # A feature has 32 bits, which sort fast: the number of its text, then the hash of its gram.
@@ -42,7 +48,7 @@ def fingerprints(texts: Packed, text_digests: np.ndarray) -> np.ndarray:
     characters therefore meet only their exact copies.
     """
     n_texts = len(text_digests)
-    votes, turnout = np.zeros((2, n_texts, N_BLOCKS), "<u4")
+    votes, turnout = np.zeros((2, n_texts, N_BLOCKS), "<u8")
     ballots = mix(np.arange(1 << 16, dtype=np.uint64) + GOLDEN)
     for first in range(0, n_texts, _TEXTS_AT_ONCE):
         bounds = texts.bounds[first : first + _TEXTS_AT_ONCE + 1]
@@ -50,15 +56,16 @@ def fingerprints(texts: Packed, text_digests: np.ndarray) -> np.ndarray:
         block_of = features >> _BITS_BELOW_BLOCK
         voters = Packed(ballots.take(features.astype(np.uint16)), run_bounds(block_of))
         voted = first * N_BLOCKS + block_of[voters.bounds[:-1]]
-        votes.put(voted, _majorities(voters).view("<u4"))
+        votes.put(voted, _block_values(voters))
         turnout.put(voted, voters.lengths)
 
     blocks = np.select(
         [turnout >= _MIN_VOTERS, turnout + np.roll(turnout, -1, axis=1) >= _MIN_VOTERS],
         [votes, votes ^ np.roll(votes, -1, axis=1)],
-        mix(text_digests[:, :1] + GOLDEN * np.arange(N_BLOCKS, dtype=np.uint64)).astype("<u4"),
+        mix(text_digests[:, :1] + GOLDEN * np.arange(N_BLOCKS, dtype=np.uint64)),
     )
-    return blocks.view(np.uint8)
+    in_bytes = blocks.reshape(-1, 1).view(np.uint8)
+    return in_bytes[:, :BLOCK_BYTES].reshape(n_texts, N_BLOCKS * BLOCK_BYTES)
 
 
 def _distinct_grams(texts: Packed) -> np.ndarray:
@@ -76,12 +83,23 @@ def _distinct_grams(texts: Packed) -> np.ndarray:
     return features.take(run_bounds(features)[:-1])
 
 
-def _majorities(voters: Packed) -> np.ndarray:
-    """For each group of ballots, the bits that most of them set, as ``BLOCK_BYTES`` bytes."""
+def _block_values(voters: Packed) -> np.ndarray:
+    """Each block as an integer: the vote of all its voters, then that of its leaders."""
+    n_bytes, n_leaders = BLOCK_BYTES - _LEADER_BYTES, np.minimum(voters.lengths, _N_LEADERS)
+    block, place = spread(n_leaders)
+    leaders = Packed(voters.values[voters.bounds[block] + place] >> n_bytes, bounds_of(n_leaders))
+    values = np.zeros((len(n_leaders), 8), np.uint8)
+    values[:, :n_bytes] = _majorities(voters, n_bytes)
+    values[:, n_bytes:BLOCK_BYTES] = _majorities(leaders, _LEADER_BYTES)
+    return values.view("<u8")
+
+
+def _majorities(voters: Packed, n_bytes: int) -> np.ndarray:
+    """For each group of ballots, ``n_bytes`` of the bits that most of them set."""
     n_turns = -(-voters.lengths // _VOTES_PER_LANE)
     group, turn = spread(n_turns)
     starts = voters.bounds[group] + turn * _VOTES_PER_LANE
-    lanes = [np.add.reduceat(voters.values >> bit & _LANES, starts) for bit in range(BLOCK_BYTES)]
+    lanes = [np.add.reduceat(voters.values >> bit & _LANES, starts) for bit in range(n_bytes)]
     counts = np.column_stack(lanes).view(np.uint8).astype(np.int32)
     ayes = counts[turn == 0]
     np.add.at(ayes, group[turn > 0], counts[turn > 0])
