@@ -1,3 +1,5 @@
+import textwrap
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ def planted(spark, tmp_path, rng) -> tuple[str, dict]:
         (23, None),
         (24, ""),
         (30, clean[2]),
-        (40, clean[3].replace(" ", "\n", 40)),
+        (40, textwrap.fill(clean[3], width=len(clean[3]) * 2 // 3)),
         (50, f"{text(30)} {item} {text(30)}"),
         (4, clean[4]),
         (None, text(80)),
