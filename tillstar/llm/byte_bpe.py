@@ -1,7 +1,6 @@
 """Byte-level BPE over a corpus: texts to token ids and back, without a shuffle."""
 
 import os
-from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +19,7 @@ from tillstar.llm.arrays import (
     slices_by_cost,
     small_batches,
 )
-from tillstar.llm.corpus import texts_of
+from tillstar.llm.corpus import map_batches, texts_of
 from tillstar.llm.pair_merging import PieceCache, Vocabulary, read_vocabulary
 from tillstar.llm.pretokens import split_pieces
 
@@ -41,13 +40,13 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     decoded and traced to its source. Special tokens are ordinary text. Null and empty texts have no
     tokens; rows with a null or repeated id are encoded like any other. No rows give no rows.
     """
-    return texts_of(docs).mapInArrow(partial(_encode_batches, vocabulary=vocabulary), _ENCODED)
+    return map_batches(texts_of(docs), _encode_batches, _ENCODED, vocabulary=vocabulary)
 
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """What ``encode`` gives, and the ``decoded`` bytes of each row's ids, from the same task."""
-    there_and_back = partial(_round_trip_batches, vocabulary=vocabulary)
-    return texts_of(docs).mapInArrow(there_and_back, f"{_ENCODED}, decoded binary")
+    schema = f"{_ENCODED}, decoded binary"
+    return map_batches(texts_of(docs), _round_trip_batches, schema, vocabulary=vocabulary)
 
 
 def decode(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -58,7 +57,7 @@ def decode(tokens: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     tokens = tokens.drop("decoded")
     schema = StructType(list(tokens.drop("token_ids").schema)).add("decoded", "binary")
-    return tokens.mapInArrow(partial(_decode_batches, tokens=vocabulary.tokens), schema)
+    return map_batches(tokens, _decode_batches, schema, tokens=vocabulary.tokens)
 
 
 def _encode_batches(batches: Batches, vocabulary: Vocabulary) -> Batches:

@@ -9,7 +9,7 @@ The items go to the documents, in blocks of bounded size, so the corpus is never
 """
 
 import math
-from functools import partial, reduce
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -28,7 +28,13 @@ from tillstar.llm.arrays import (
     small_batches,
     spread,
 )
-from tillstar.llm.corpus import distinct_documents, filter_by_id, stored_result, texts_of
+from tillstar.llm.corpus import (
+    distinct_documents,
+    filter_by_id,
+    map_batches,
+    stored_result,
+    texts_of,
+)
 from tillstar.llm.text import normalise
 from tillstar.runtime.scratch import materialize
 
@@ -94,8 +100,8 @@ def find_leaks(
 
     def search(number: int) -> DataFrame:
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number)
-        scan = partial(_search_batches, items=block.toArrow(), matching=matching)
-        return materialize(_best_matches(texts.mapInArrow(scan, schema)), "leaks")
+        hits = map_batches(texts, _search_batches, schema, items=block.toArrow(), matching=matching)
+        return materialize(_best_matches(hits), "leaks")
 
     return _best_matches(reduce(DataFrame.union, map(search, range(n_blocks))))
 

@@ -1,11 +1,13 @@
 """What all corpus operators share: the view of a document, and short-lived scratch tables."""
 
 from collections.abc import Callable
-from functools import wraps
+from functools import partial, wraps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tillstar.llm.arrays import BATCH_BYTES, Batches
 from tillstar.operators.lookup import broadcast_if_small
 from tillstar.runtime.limits import BROADCAST_BYTES, fits
 from tillstar.runtime.scratch import job_scratch, materialize, scratch_path
@@ -13,6 +15,7 @@ from tillstar.runtime.session import changed_settings
 
 # Once a step's rows are in the shared folder, nothing reads its shuffle files again.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def valid_text(column: str) -> Column:
@@ -52,6 +55,20 @@ def filter_by_id(docs: DataFrame, stored: DataFrame, how: str) -> DataFrame:
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], how)
 
 
+def map_batches(
+    rows: DataFrame, work: Callable[..., Batches], schema: str | StructType, /, **arguments
+) -> DataFrame:
+    """Run ``work`` over each partition's Arrow batches.
+
+    Spark would send texts in batches of 64 MB, and holds several copies of each outside its heap. A
+    session that sets no size of its own is therefore given a smaller one, and keeps it.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_ARROW_BATCH_BYTES, None) is None:
+        settings.set(_ARROW_BATCH_BYTES, 4 * BATCH_BYTES)
+    return rows.mapInArrow(partial(work, **arguments), schema)
+
+
 def stored_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a step from DataFrame to DataFrame run at once and leave only its result on disk.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillstar.llm.alignment import within_edits
 from tillstar.llm.arrays import Batches, Packed, small_batches, spread
-from tillstar.llm.corpus import distinct_documents, stored_result, texts_of, valid_text
+from tillstar.llm.corpus import distinct_documents, map_batches, stored_result, texts_of, valid_text
 from tillstar.llm.linking import Matcher, PairTest, linked_groups
 from tillstar.llm.simhash import BLOCK_BYTES, N_BLOCKS, digests, fingerprints, hamming_distances
 from tillstar.llm.text import normalise
@@ -71,7 +71,7 @@ def remove_repeated_lines(
 
 @stored_result
 def _repeated_lines(texts: DataFrame, percent: int) -> DataFrame:
-    lines = materialize(texts.mapInArrow(_line_batches, _LINE_SCHEMA), "lines")
+    lines = materialize(map_batches(texts, _line_batches, _LINE_SCHEMA), "lines")
     variants = lines.groupBy("high", "low").agg(
         F.min(F.struct("doc_id", "line", "size", "signature")).alias("first"),
         F.count("*").alias("n"),

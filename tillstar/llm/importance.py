@@ -6,7 +6,6 @@ under the two. Adding Gumbel noise to the log weights and taking the top ``k`` d
 without replacement, each in proportion to its weight.
 """
 
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.arrays import GOLDEN, Batches, Packed, mix, small_batches
-from tillstar.llm.corpus import distinct_documents, filter_by_id, stored_result, texts_of
+from tillstar.llm.corpus import (
+    distinct_documents,
+    filter_by_id,
+    map_batches,
+    stored_result,
+    texts_of,
+)
 from tillstar.llm.text import byte_classes, ngram_hashes, split_words
 from tillstar.operators.ordering import with_position
 from tillstar.runtime.scratch import materialize
@@ -65,10 +70,8 @@ def importance_resample(
     examples = F.broadcast(_bounded_examples(labels, texts, settings))
     marked = texts.join(examples, "doc_id", "left").fillna({"wanted": False})
     log_ratios = _log_ratios(marked, settings)
-    weights = texts.mapInArrow(
-        partial(_weigh_batches, log_ratios=log_ratios, settings=settings),
-        "doc_id bigint, n_ngrams bigint, log_weight double",
-    )
+    schema = "doc_id bigint, n_ngrams bigint, log_weight double"
+    weights = map_batches(texts, _weigh_batches, schema, log_ratios=log_ratios, settings=settings)
     weights = materialize(weights, "weights")
     weighted, blank = weights.where("n_ngrams > 0"), weights.where("n_ngrams = 0")
 
@@ -124,9 +127,8 @@ def _best_cut(examples: DataFrame) -> float:
 
 def _log_ratios(marked: DataFrame, settings: Resampling) -> np.ndarray:
     """Per bucket, the log of its probability in the target model over that in the raw model."""
-    counts = marked.mapInArrow(
-        partial(_count_batches, bits=settings.bucket_bits), "bucket bigint, raw bigint, target bigint"
-    )
+    schema = "bucket bigint, raw bigint, target bigint"
+    counts = map_batches(marked, _count_batches, schema, bits=settings.bucket_bits)
     totals = counts.groupBy("bucket").sum("raw", "target").toArrow()
     buckets, *sums = (column.to_numpy() for column in totals.columns)
     raw, target = model = np.zeros((2, 1 << settings.bucket_bits))

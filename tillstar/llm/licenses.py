@@ -7,7 +7,6 @@ aligned with the template, word by word.
 """
 
 from collections.abc import Iterator, Sequence
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillstar.llm.alignment import occurrences
 from tillstar.llm.arrays import Batches, small_batches
-from tillstar.llm.corpus import distinct_documents, stored_result, texts_of
+from tillstar.llm.corpus import distinct_documents, map_batches, stored_result, texts_of
 from tillstar.llm.license_templates import TEMPLATES, Template
 from tillstar.llm.text import Words, byte_classes, ngram_hashes, split_words
 from tillstar.operators.lookup import broadcast_if_small
@@ -64,10 +63,8 @@ def scan_licenses(
     """
     wordings = [_wording(template, gram_words) for template in templates]
     texts = texts_of(distinct_documents(docs))
-    regions = broadcast_if_small(_voted_regions(texts, wordings))
-    return texts.join(regions, "doc_id", "left").mapInArrow(
-        partial(_verify_batches, wordings=wordings), from_arrow_schema(_SCAN)
-    )
+    voted = texts.join(broadcast_if_small(_voted_regions(texts, wordings)), "doc_id", "left")
+    return map_batches(voted, _verify_batches, from_arrow_schema(_SCAN), wordings=wordings)
 
 
 def _words(texts: pa.Array) -> Words:
@@ -101,7 +98,7 @@ def _voted_regions(texts: DataFrame, wordings: list[_Wording]) -> DataFrame:
     schema = "gram bigint, template int, offset int, n_words int, budget int, needed int"
     places = materialize(texts.sparkSession.createDataFrame(places, schema), "template-grams")
     sizes = {wording.k for wording in wordings}
-    grams = texts.mapInArrow(partial(_gram_batches, sizes=sizes), "doc_id bigint, grams array<bigint>")
+    grams = map_batches(texts, _gram_batches, "doc_id bigint, grams array<bigint>", sizes=sizes)
     votes = (
         grams.select("doc_id", F.posexplode("grams").alias("position", "gram"))
         .join(broadcast_if_small(places), "gram")

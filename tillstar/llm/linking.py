@@ -14,7 +14,6 @@ spanning links only. What stays quadratic is screening a large bucket of items t
 """
 
 from collections.abc import Callable
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -33,7 +32,7 @@ from tillstar.llm.arrays import (
     spread,
     whole_groups,
 )
-from tillstar.llm.corpus import stored_result
+from tillstar.llm.corpus import map_batches, stored_result
 from tillstar.operators.components import component_roots, smallest_reachable
 from tillstar.operators.lookup import broadcast_if_small
 from tillstar.runtime.limits import Limit
@@ -158,7 +157,7 @@ def _settle(tiles: DataFrame, items: DataFrame, texts: DataFrame, matcher: Match
 
     def per_tile(rows: DataFrame, work: Callable[..., Batches], schema: str) -> DataFrame:
         in_order = rows.repartition("tile").sortWithinPartitions("tile")
-        return in_order.mapInArrow(partial(work, matcher=matcher), schema)
+        return map_batches(in_order, work, schema, matcher=matcher)
 
     candidates = per_tile(
         tiles.join(items.select("node", "size", "signature"), "node"),

@@ -15,7 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.arrays import Batches, Packed, bounds_of, small_batches, spread
-from tillstar.llm.corpus import distinct_documents, filter_by_id, stored_result, texts_of
+from tillstar.llm.corpus import (
+    distinct_documents,
+    filter_by_id,
+    map_batches,
+    stored_result,
+    texts_of,
+)
 from tillstar.llm.linking import Matcher, PairTest, linked_groups
 from tillstar.llm.setsketch import REGISTER, JointEstimate, sketch
 from tillstar.llm.text import Words, byte_classes, ngram_hashes, split_words
@@ -50,9 +56,11 @@ def near_duplicates(docs: DataFrame, /, similarity: Similarity = Similarity()) -
     left out, rows that share one are one document, and an empty table gives an empty result.
     """
     texts = texts_of(distinct_documents(docs))
-    sketches = texts.withColumn("digest", F.unhex(F.sha2("text", 256))).mapInArrow(
-        partial(_sketch_batches, similarity=similarity),
+    sketches = map_batches(
+        texts.withColumn("digest", F.unhex(F.sha2("text", 256))),
+        _sketch_batches,
         "doc_id bigint, digest binary, size bigint, signature binary",
+        similarity=similarity,
     )
     sketches = materialize(sketches, "sketches")
     copies = sketches.where("size > 0").groupBy("digest")

@@ -12,8 +12,6 @@ array, which is built here by bucket-pointer refinement (Schürmann and Stoye, 2
 Hashes only decide where a suffix goes, so the result is exact.
 """
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -33,7 +31,7 @@ from tillstar.llm.arrays import (
     spread,
     whole_groups,
 )
-from tillstar.llm.corpus import distinct_documents, stored_result, texts_of
+from tillstar.llm.corpus import distinct_documents, map_batches, stored_result, texts_of
 from tillstar.operators.lookup import broadcast_if_small
 from tillstar.runtime.limits import Limit
 from tillstar.runtime.scratch import materialize
@@ -59,11 +57,9 @@ def remove_repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     if length < _FIRST_DEPTH:
         raise ValueError(f"repeats must be at least {_FIRST_DEPTH} bytes long")
     texts = texts_of(distinct_documents(docs)).withColumn("text", F.col("text").cast("binary"))
-    edges = _repeat_edges(texts, length)
+    marked = texts.join(broadcast_if_small(_repeat_edges(texts, length)), "doc_id", "left")
     schema = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>"
-    return texts.join(broadcast_if_small(edges), "doc_id", "left").mapInArrow(
-        partial(_cut_batches, length=length), f"{schema}, kept binary"
-    )
+    return map_batches(marked, _cut_batches, f"{schema}, kept binary", length=length)
 
 
 @stored_result
@@ -75,10 +71,9 @@ def _repeat_edges(texts: DataFrame, length: int) -> DataFrame:
     """
     shared = _shared_runs(texts, length)
     segments = _with_small_buckets(_distinct_segments(shared, texts, length), length)
-    firsts = segments.repartition("bucket").sortWithinPartitions("bucket")
-    firsts = firsts.mapInArrow(
-        partial(_first_window_batches, length=length), "doc_id bigint, start int, n_windows int"
-    )
+    buckets = segments.repartition("bucket").sortWithinPartitions("bucket")
+    schema = "doc_id bigint, start int, n_windows int"
+    firsts = map_batches(buckets, _first_window_batches, schema, length=length)
 
     def steps(runs: DataFrame, sign: int) -> DataFrame:
         ends = F.stack(F.lit(2), "start", F.lit(sign), F.expr("start + n_windows"), F.lit(-sign))
@@ -99,7 +94,7 @@ def _repeat_edges(texts: DataFrame, length: int) -> DataFrame:
 def _shared_runs(texts: DataFrame, length: int) -> DataFrame:
     """The runs whose q-gram occurs more than once, stored by document."""
     schema = "doc_id bigint, start int, n_windows int, bucket bigint, recurs boolean"
-    runs = materialize(texts.mapInArrow(partial(_run_batches, length=length), schema), "runs")
+    runs = materialize(map_batches(texts, _run_batches, schema, length=length), "runs")
     sightings = F.sum(F.when(F.col("recurs"), 2).otherwise(1))
     shared = runs.groupBy("bucket").agg(sightings.alias("n")).where("n > 1")
     runs = runs.drop("recurs").join(materialize(shared.drop("n"), "buckets"), "bucket", "semi")
@@ -114,8 +109,7 @@ def _distinct_segments(runs: DataFrame, texts: DataFrame, length: int) -> DataFr
     )
     schema = "doc_id bigint, start int, bucket bigint, segment binary"
     return (
-        texts.join(wanted, "doc_id")
-        .mapInArrow(partial(_segment_batches, length=length), schema)
+        map_batches(texts.join(wanted, "doc_id"), _segment_batches, schema, length=length)
         .groupBy("bucket", "segment")
         .agg(F.min(F.struct("doc_id", "start")).alias("earliest"))
         .select("bucket", "segment", "earliest.*")
