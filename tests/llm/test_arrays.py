@@ -43,7 +43,8 @@ def test_normalising_leaves_lower_case_words(strings):
 @thoroughly
 @given(st.lists(st.integers(0, 5), max_size=40).map(sorted), st.integers(1, 2000))
 def test_groups_are_never_split_between_batches(keys, n_bytes):
-    table = pa.table({"key": pa.array(keys, pa.int64()), "text": pa.array(["x"] * len(keys), pa.string())})
+    schema = pa.schema({"key": pa.int64(), "text": pa.string()})
+    table = pa.table([keys, ["x"] * len(keys)], schema=schema)
     batches = whole_groups(small_batches(table.to_batches(7), n_bytes=n_bytes), "key")
     found = [list(run) for batch in batches for _, run in groupby(batch["key"].to_pylist())]
     assert found == [list(run) for _, run in groupby(keys)]

@@ -39,7 +39,9 @@ def test_every_code_point_has_the_class_that_the_standard_gives_it():
     everything = "".join(chr(point) for point in range(0x40000) if not 0xD800 <= point < 0xE000)
     single_bytes = {bytes([byte]): byte for byte in range(256)}
     for members in (r"\p{L}", r"\p{N}", r"\s", r"[^\s\p{L}\p{N}]"):
-        picker = tiktoken.Encoding("", pat_str=members, mergeable_ranks=single_bytes, special_tokens={})
+        picker = tiktoken.Encoding(
+            "", pat_str=members, mergeable_ranks=single_bytes, special_tokens={}
+        )
         of_one_class = bytes(picker.encode_ordinary(everything)).decode()
         assert len(split_pieces(pa.array([of_one_class]))[0]) == 1
 

@@ -29,7 +29,7 @@ def test_case_punctuation_and_partial_quotes_do_not_hide_a_leak(spark, rng):
 def test_the_filter_loses_no_occurrence_within_the_budget(spark, rng, block_chars):
     items = [prose(rng, 30).replace(" ", "")[:n] for n in (24, 40, 80, 90, 120)] + ["ab" * 40]
     texts = [
-        "".join([prose(rng, rng.randint(0, 1)), with_typos(rng, item, n), prose(rng, rng.randint(0, 1))])
+        prose(rng, rng.randint(0, 1)) + with_typos(rng, item, n) + prose(rng, rng.randint(0, 1))
         for item in items * 2
         for n in range(len(item) // 6)
     ]
@@ -39,7 +39,8 @@ def test_the_filter_loses_no_occurrence_within_the_budget(spark, rng, block_char
         (doc_id, item_id, edits / len(item))
         for doc_id, text in enumerate(texts)
         for item_id, item in enumerate(items)
-        if (edits := edit_distance(item, text.lower(), True)) <= min(len(item) // 10, len(item) // 8 - 1)
+        if (edits := edit_distance(item, text.lower(), True))
+        <= min(len(item) // 10, len(item) // 8 - 1)
     }
     found = find_leaks(documents(spark, texts), items_of(spark, items), block_chars=block_chars)
     assert set(rows_in(found)) == expected
@@ -60,7 +61,10 @@ def test_no_items_give_no_leaks(spark):
 def test_query_flags_the_documents_that_hold_an_item(spark, data_dirs):
     texts = by_id(tables.documents(spark, data_dirs["medium"]), "text")
     items = sorted(tables.benchmark(spark, data_dirs["medium"]).collect())
-    held = {i: [n for n, item in items if item.lower() in text.lower()] for i, text in texts.items()}
+    held = {
+        i: [n for n, item in items if item.lower() in text.lower()] for i, text in texts.items()
+    }
     found = queries.benchmark_contamination(spark, data_dirs["medium"])
-    assert by_id(found, "contaminated", "item_ids") == {i: (bool(ids), ids) for i, ids in held.items()}
+    expected = {i: (bool(ids), ids) for i, ids in held.items()}
+    assert by_id(found, "contaminated", "item_ids") == expected
     assert any(held.values())

@@ -11,7 +11,8 @@ from tillstar.llm.exact_duplicates import exact_duplicates
 
 
 def test_the_longest_spelling_stays_and_ties_go_to_the_smaller_id(spark):
-    texts = {5: "a b", 4: "ab", 9: "a\x0b\tb", 7: "a\r\nb", 1: "a\xa0b", 2: "AB", 3: None, 8: " ", 6: ""}
+    texts = {5: "a b", 4: "ab", 9: "a\x0b\tb", 7: "a\r\nb", 1: "a\xa0b", 2: "AB"}
+    texts |= {3: None, 8: " ", 6: ""}
     found = exact_duplicates(documents(spark, texts))
     assert by_id(found, "keep_id", "group_size", "kept") == {
         **dict.fromkeys([4, 5, 9], (7, 4, False)),

@@ -23,8 +23,9 @@ def test_held_out_documents_are_kept_as_they_are_rated(spark, data_dirs):
 
 def test_the_weight_is_the_ratio_of_the_two_models(spark):
     docs = documents(spark, ["good"] * 3 + ["bad", "", None])
-    labels = labels_of(spark, [(0, True), (1, True), (3, False), (2, None), (None, True), (99, False)])
-    found = importance_resample(docs, labels, settings=Resampling(smoothing=1, reference_ngrams=100))
+    rated = [(0, True), (1, True), (3, False), (2, None), (None, True), (99, False)]
+    settings = Resampling(smoothing=1, reference_ngrams=100)
+    found = importance_resample(docs, labels_of(spark, rated), settings=settings)
     good, bad = 100 * math.log((2 + 1) / (1.5 + 1)), 100 * math.log((0 + 1) / (0.5 + 1))
     weights = dict(enumerate([good, good, good, bad, None, None]))
     assert by_id(found, "log_weight") == pytest.approx(weights)

@@ -42,7 +42,8 @@ def test_edited_notices_match_brute_force(spark, either_limits, rng):
     found = by_id(scan_licenses(documents(spark, texts), NOTICES), "matches")
     for doc_id, text in enumerate(texts):
         wordings = {notice.label: words_of(notice.text) for notice in NOTICES}
-        scores = {k: 1 - edit_distance(w, words_of(text), True) / len(w) for k, w in wordings.items()}
+        words = words_of(text)
+        scores = {k: 1 - edit_distance(w, words, True) / len(w) for k, w in wordings.items()}
         expected = {label: score for label, score in scores.items() if score >= 0.8}
         assert {match.label: match.score for match in found[doc_id]} == pytest.approx(expected)
     assert 0 < sum(map(bool, found.values())) < len(texts)
@@ -62,7 +63,8 @@ def test_query_counts_the_family_names(spark, data_dirs):
             if words[at : at + len(phrase)] == phrase
         }
         assert (row.n_words, row.n_base) == (len(words), len(places))
-        assert (row.first_word, row.last_word) == (min(places, default=None), max(places, default=None))
+        assert row.first_word == min(places, default=None)
+        assert row.last_word == max(places, default=None)
         assert row.base_labels == ",".join(sorted(set(places.values())))
         assert set(places.values()) <= set(row.labels.split(","))
         assert row.score == bool(row.labels)

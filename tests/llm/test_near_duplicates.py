@@ -50,7 +50,8 @@ def test_the_joint_estimate_is_close_and_never_rules_out_the_truth(n_left, n_rig
 
 
 def test_the_threshold_is_inclusive_and_only_ascii_is_folded(spark):
-    texts = ["a b c d e f g", "A\tB c d  e f g h", "a b c d e f g x y", "é", "É", "é ", None, " ", ""]
+    texts = ["a b c d e f g", "A\tB c d  e f g h", "a b c d e f g x y"]
+    texts += ["é", "É", "é ", None, " ", ""]
     assert by_id(near_duplicates(documents(spark, texts)), "n_shingles", "component_id") == dict(
         enumerate([(3, 0), (4, 0), (5, 2), (1, 3), (1, 4), (1, 3), (0, 6), (0, 7), (0, 8)])
     )

@@ -8,7 +8,8 @@ PLAIN = ChatTemplate("[", ":", "]", "$", "|")
 
 def rotated(spark, rows, **options) -> dict:
     turns = spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string")
-    found = rotate_perspectives(turns.selectExpr("*", "1 as part", "2 as speaker"), **options).collect()
+    turns = turns.selectExpr("*", "1 as part", "2 as speaker")
+    found = rotate_perspectives(turns, **options).collect()
     assert len({row[:3] for row in found}) == len(found)
     return {row[:3]: row for row in found}
 
@@ -18,7 +19,8 @@ def trained(row) -> list[str]:
 
 
 def test_each_participant_becomes_the_assistant_in_turn(spark):
-    turns = [("system", "Be brief."), ("ana", "Hi 😀"), ("bo", "a$|[b"), ("cy", "Yo"), ("ana", "Bye")]
+    turns = [("system", "Be brief."), ("ana", "Hi 😀"), ("bo", "a$|[b")]
+    turns += [("cy", "Yo"), ("ana", "Bye")]
     found = rotated(spark, [(1, i, *turn) for i, turn in enumerate(turns)][::-1], template=PLAIN)
     assert {key[2]: trained(row) for key, row in found.items()} == {
         "ana": ["Hi 😀$", "Bye$"],
@@ -28,18 +30,24 @@ def test_each_participant_becomes_the_assistant_in_turn(spark):
     assert found[1, 0, "cy"].text == (
         "[system]Be brief.$|[user:ana]Hi 😀$|[user:bo]a$|[b$|[assistant]Yo$|[user:ana]Bye$|"
     )
-    assert found[1, 0, "cy"].messages[2:4] == [("user", "bo", "a$|[b", False), ("assistant", None, "Yo", True)]
+    assert found[1, 0, "cy"].messages[2:4] == [
+        ("user", "bo", "a$|[b", False),
+        ("assistant", None, "Yo", True),
+    ]
 
 
 def test_nulls_ties_and_repeats_have_a_fixed_place(spark):
     rows = [
-        *[(1, 0, "b", "x"), (1, None, "a", "last"), (1, 0, "a", None), (1, 0, None, "?"), (1, 0, "b", "x")],
+        *[(1, 0, "b", "x"), (1, None, "a", "last"), (1, 0, "a", None)],
+        *[(1, 0, None, "?"), (1, 0, "b", "x")],
         (2, 0, "system", "alone"),
         (None, 0, "a", "long" * 250_000),
     ]
     found = rotated(spark, rows, template=PLAIN)
     assert set(found) == {(1, 0, "a"), (1, 0, "b"), (2, 0, None), (None, 0, "a")}
-    assert found[1, 0, "a"].text == "[user:unknown]?$|[assistant]$|[user:b]x$|[user:b]x$|[assistant]last$|"
+    assert found[1, 0, "a"].text == (
+        "[user:unknown]?$|[assistant]$|[user:b]x$|[user:b]x$|[assistant]last$|"
+    )
     assert trained(found[2, 0, None]) == []
     assert found[None, 0, "a"].loss_spans == [(11, 1_000_012)]
     assert rotated(spark, []) == {}
@@ -58,4 +66,5 @@ def test_a_long_dialogue_continues_in_parts_and_loses_no_turn(spark, either_limi
 def test_query_trains_on_every_spoken_turn_once(spark, data_dirs):
     spoken = tables.conversations(spark, data_dirs["medium"]).where("role <> 'system'").collect()
     rows = queries.chat_perspectives(spark, data_dirs["medium"]).collect()
-    assert sorted(sum(map(trained, rows), [])) == sorted(f"{turn.text}<|im_end|>" for turn in spoken)
+    expected = sorted(f"{turn.text}<|im_end|>" for turn in spoken)
+    assert sorted(sum(map(trained, rows), [])) == expected

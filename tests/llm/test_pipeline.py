@@ -39,7 +39,8 @@ def planted(spark, tmp_path, rng) -> tuple[str, dict]:
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     labels = [(0, 1), (1, 1), (2, 1), (10, 1), (20, 0), (21, 0), (5, None)]
     spark.createDataFrame(labels, ["doc_id", "quality"]).write.parquet(f"{tmp_path}/labels.parquet")
-    spark.createDataFrame([(0, item)], ["item_id", "text"]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    items = spark.createDataFrame([(0, item)], ["item_id", "text"])
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
     return str(tmp_path), clean
 
 
@@ -62,4 +63,5 @@ def test_the_tokens_decode_to_the_clean_texts(spark, planted):
 
 def test_every_stage_passes_an_empty_table_on(spark, data_dirs):
     nothing = tables.documents(spark, data_dirs["small"]).limit(0)
-    assert all(stage(spark, nothing, data_dirs["small"]).isEmpty() for _, stage in corpus_pipeline.STAGES)
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, nothing, data_dirs["small"]).isEmpty()

@@ -23,12 +23,14 @@ def brute_force(texts: dict[int, str | None], length: int) -> dict[int, tuple]:
 
 
 def removed_from(spark, texts, length=100) -> dict[int, tuple]:
-    return by_id(remove_repeated_spans(documents(spark, texts), length), "n_bytes", "removed", "kept")
+    found = remove_repeated_spans(documents(spark, texts), length)
+    return by_id(found, "n_bytes", "removed", "kept")
 
 
 def test_only_later_occurrences_of_the_full_length_go(spark, rng):
     passage = prose(rng, 30)[:100]
-    texts = {3: f"<{passage}>", -1: f"[{passage}]", 4: passage[:99], 5: "a" * 101, 6: "é" * 51, 7: None}
+    texts = {3: f"<{passage}>", -1: f"[{passage}]", 4: passage[:99]}
+    texts |= {5: "a" * 101, 6: "é" * 51, 7: None}
     found = removed_from(spark, texts)
     assert found[3] == (102, [(1, 101)], b"<>")
     assert found[5] == (101, [(1, 101)], b"a")

@@ -1,9 +1,9 @@
 """Benchmark decontamination: find evaluation items in documents, allowing for small edits.
 
-The q-gram lemma says that a passage of ``m`` characters which occurs with at most ``k`` edits shares
-at least ``m - q + 1 - k * q`` of its q-grams with the text, on ``k + 1`` neighbouring diagonals.
-Shared q-grams are counted in overlapping bands of diagonals, and only the bands that reach that
-bound are aligned. The filter loses no occurrence (Rasmussen, Stoye and Myers, 2006).
+The q-gram lemma says that a passage of ``m`` characters which occurs with at most ``k`` edits
+shares at least ``m - q + 1 - k * q`` of its q-grams with the text, on ``k + 1`` neighbouring
+diagonals. Shared q-grams are counted in overlapping bands of diagonals, and only the bands that
+reach that bound are aligned. The filter loses no occurrence (Rasmussen, Stoye and Myers, 2006).
 
 The items go to the documents, in blocks of bounded size, so the corpus is never shuffled.
 """
@@ -22,7 +22,6 @@ from tillstar.llm.arrays import (
     GOLDEN,
     Batches,
     Packed,
-    bounds_of,
     eight_bytes_at,
     slices_by_cost,
     small_batches,
@@ -47,10 +46,10 @@ _SLOTS_PER_GRAM = 8
 class Matching(NamedTuple):
     """What counts as a leak. Lengths are in characters of normalised text.
 
-    An item is cut into passages of about ``passage_chars`` that overlap by half, so a quoted part is
-    found too. A passage may differ by ``edit_rate`` of its length, but always by less than one edit
-    per ``Q`` characters, where the lemma ends. Items under ``min_item_chars``, such as a lone "yes",
-    are no evidence of a leak and match nothing.
+    An item is cut into passages of about ``passage_chars`` that overlap by half, so a quoted part
+    is found too. A passage may differ by ``edit_rate`` of its length, but always by less than one
+    edit per ``Q`` characters, where the lemma ends. Items under ``min_item_chars``, such as a lone
+    "yes", are no evidence of a leak and match nothing.
     """
 
     edit_rate: float = 0.1
@@ -83,8 +82,8 @@ def find_leaks(
     """A row per document and leaked item: ``doc_id``, ``item_id`` and ``edit_rate``.
 
     ``items`` has an ``item_id`` and a ``text``. Case, punctuation and spacing are ignored on both
-    sides. The rate is that of the passage that matches best, 0 for a verbatim one. The documents are
-    read once for every ``block_chars`` characters of items.
+    sides. The rate is that of the passage that matches best, 0 for a verbatim one. The documents
+    are read once for every ``block_chars`` characters of items.
 
     Null and empty texts match nothing. Repeated items count once and an item without an id is
     reported as null. Documents without an id are left out, rows that share one are one document,
@@ -128,7 +127,8 @@ def _build_index(items: pa.Table, matching: Matching) -> _Index:
     n_halves = 2 * np.maximum(np.rint(texts.lengths / matching.passage_chars), 1).astype(np.int64)
     item, half = spread(np.where(texts.lengths >= matching.min_item_chars, n_halves - 1, 0))
     starts, ends = (
-        texts.bounds[item] + texts.lengths[item] * (half + step) // n_halves[item] for step in (0, 2)
+        texts.bounds[item] + texts.lengths[item] * (half + step) // n_halves[item]
+        for step in (0, 2)
     )
     lengths = ends - starts
     budgets = np.minimum((lengths * matching.edit_rate + 1e-9).astype(np.int64), lengths // Q - 1)
@@ -187,7 +187,9 @@ def _kept_apart(texts: Packed, gap: int) -> Packed:
     return Packed(padded, texts.bounds + gap * np.arange(len(texts.bounds)))
 
 
-def _promising_bands(points: np.ndarray, index: _Index, width: int) -> tuple[np.ndarray, np.ndarray]:
+def _promising_bands(
+    points: np.ndarray, index: _Index, width: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The passage and first diagonal of each band that has the hits that the lemma asks for.
 
     Hits are counted in strips of ``width`` diagonals, and a band is a strip together with the next.

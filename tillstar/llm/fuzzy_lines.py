@@ -110,7 +110,8 @@ def _keepers(variants: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _variant_texts(variants: DataFrame, texts: DataFrame) -> DataFrame:
-    wanted = variants.groupBy("doc_id").agg(F.collect_list(F.struct("node", "line")).alias("wanted"))
+    place = F.struct("node", "line")
+    wanted = variants.groupBy("doc_id").agg(F.collect_list(place).alias("wanted"))
     return (
         texts.join(broadcast_if_small(materialize(wanted, "wanted-lines")), "doc_id")
         .withColumn("lines", _lines_of(F.col("text")))

@@ -140,8 +140,8 @@ def _log_ratios(marked: DataFrame, settings: Resampling) -> np.ndarray:
 def _ngram_buckets(texts: pa.Array, bits: int) -> list[Packed]:
     """The buckets of each text's tokens, pairs of tokens, and pairs of token shapes.
 
-    A shape is the kinds of a token's first and last character, and whether it repeats the token before
-    it. Shapes carry what shouting or stuttering text has in common, whatever its words.
+    A shape is the kinds of a token's first and last character, and whether it repeats the token
+    before it. Shapes carry what shouting or stuttering text has in common, whatever its words.
     """
     words = split_words(texts, _TOKEN_BYTES)
     tokens = words.hashes()

@@ -1,7 +1,7 @@
 """License scanning by diagonal voting.
 
-Every word k-gram of every document is joined to the places where a template has it. A hit votes for a
-*diagonal*, the word at which the template would then begin. An inserted or dropped word moves the
+Every word k-gram of every document is joined to the places where a template has it. A hit votes for
+a *diagonal*, the word at which the template would then begin. An inserted or dropped word moves the
 later votes to a neighbouring diagonal, so neighbours are merged. Regions with enough votes are then
 aligned with the template, word by word.
 """
@@ -53,10 +53,10 @@ def scan_licenses(
 ) -> DataFrame:
     """A row per document: ``doc_id``, ``n_words`` and the verified ``matches`` in order of place.
 
-    Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased. A match
-    has its ``template``'s number and ``label``, its ``start`` and ``end`` in words from 0 with the end
-    excluded, and a ``score``: one less the word edits per template word. Every place of a template
-    that allows no edits is a match; of overlapping inexact ones the best is.
+    Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased. A
+    match has its ``template``'s number and ``label``, its ``start`` and ``end`` in words from 0
+    with the end excluded, and a ``score``: one less the word edits per template word. Every place
+    of a template that allows no edits is a match; of overlapping inexact ones the best is.
 
     Null and empty texts have no words. Rows without an id are left out, rows that share one are one
     document, and an empty table gives an empty result.
@@ -87,8 +87,8 @@ def _wording(template: Template, gram_words: int) -> _Wording:
 def _voted_regions(texts: DataFrame, wordings: list[_Wording]) -> DataFrame:
     """Per document, the stretches of words in which a template may stand.
 
-    An edit spoils at most ``k`` grams and moves the diagonal by one, so a match within the budget has
-    ``needed`` votes on diagonals no further apart than the budget.
+    An edit spoils at most ``k`` grams and moves the diagonal by one, so a match within the budget
+    has ``needed`` votes on diagonals no further apart than the budget.
     """
     places = [
         (gram, template, offset, len(w.words), w.budget, len(w.grams) - w.k * w.budget)

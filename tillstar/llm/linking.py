@@ -9,8 +9,9 @@ groups are wanted, so a pair that is known to be connected is never looked at:
 2. Buckets that still hold several groups are cut into tiles of bounded size, which together meet
    every pair from different groups. The largest group of a bucket does not meet itself.
 
-No bucket is capped, so the groups are those that confirming all candidates would give. Tasks hand on
-spanning links only. What stays quadratic is screening a large bucket of items that are all unlike.
+No bucket is capped, so the groups are those that confirming all candidates would give. Tasks hand
+on spanning links only. What stays quadratic is screening a large bucket of items that are all
+unlike.
 """
 
 from collections.abc import Callable
@@ -63,9 +64,10 @@ def linked_groups(
 ) -> DataFrame:
     """Map each linked ``node`` to the smallest of its group, the ``root``, which has no row itself.
 
-    ``items`` is a stored table with a unique bigint ``node``, a ``size`` and a binary ``signature``.
-    ``read_texts`` gives ``node`` and ``text`` for a stored subset of them. ``matcher.screen`` gets the
-    signatures, as rows of bytes, and the sizes; ``matcher.confirm`` gets the texts.
+    ``items`` is a stored table with a unique bigint ``node``, a ``size`` and a binary
+    ``signature``. ``read_texts`` gives ``node`` and ``text`` for a stored subset of them.
+    ``matcher.screen`` gets the signatures, as rows of bytes, and the sizes; ``matcher.confirm``
+    gets the texts.
     """
     members = _shared_buckets(items, matcher)
     if members.isEmpty():
@@ -116,8 +118,9 @@ def _pivot_tiles(members: DataFrame) -> DataFrame:
 def _open_tiles(members: DataFrame) -> DataFrame:
     """Tiles that cover the buckets with more than one group.
 
-    A bucket's largest group is hashed into *major* blocks and the rest into *minor* blocks. There is a
-    tile for each minor block with itself, with each later minor block and with each major block.
+    A bucket's largest group is hashed into *major* blocks and the rest into *minor* blocks. There
+    is a tile for each minor block with itself, with each later minor block and with each major
+    block.
     """
     side = TILE_SIDE.get(members.sparkSession)
     groups = members.groupBy("bucket", "group").count()
@@ -200,7 +203,7 @@ def _promising_pairs(batch: pa.RecordBatch, matcher: Matcher):
 
 
 def _confirm_batches(batches: Batches, matcher: Matcher) -> Batches:
-    """Links between groups. Pairs are tried in growing waves, and dropped once they are connected."""
+    """Links between groups. Pairs are tried in growing waves, and dropped once connected."""
     for batch in whole_groups(small_batches(batches), "tile"):
         nodes, rows = np.unique(batch["node"].to_numpy(), return_index=True)
         groups, group_of = np.unique(batch["group"].to_numpy()[rows], return_inverse=True)

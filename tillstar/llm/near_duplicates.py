@@ -1,8 +1,8 @@
 """Near-duplicate documents, by the Jaccard index of their word shingles.
 
 One pass turns each document into SetSketch registers. Identical texts are set aside behind one
-representative. Bands of registers propose pairs, the joint likelihood of all registers screens them,
-and the full shingle sets confirm them.
+representative. Bands of registers propose pairs, the joint likelihood of all registers screens
+them, and the full shingle sets confirm them.
 """
 
 from functools import partial
@@ -34,8 +34,8 @@ _WORD_BYTES = byte_classes(rb"[^\x20\x09-\x0D]")
 class Similarity(NamedTuple):
     """When two documents are linked, and how hard links are looked for.
 
-    With the defaults, a pair at exactly 75% shares no band with a chance of 3 in 10^8, and fails the
-    screen about as rarely. Both chances fall steeply as the similarity rises.
+    With the defaults, a pair at exactly 75% shares no band with a chance of 3 in 10^8, and fails
+    the screen about as rarely. Both chances fall steeply as the similarity rises.
     """
 
     shingle_words: int = 5
@@ -49,8 +49,8 @@ class Similarity(NamedTuple):
 def near_duplicates(docs: DataFrame, /, similarity: Similarity = Similarity()) -> DataFrame:
     """A row per document: ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
 
-    Words are runs without ASCII white space, with A to Z lower-cased. A text with fewer words than a
-    shingle is one shingle. A component is named after its smallest id, and that document is kept.
+    Words are runs without ASCII white space, with A to Z lower-cased. A text with fewer words than
+    a shingle is one shingle. A component is named after its smallest id, and that document is kept.
 
     Null, empty and blank texts have no shingles and are linked with nothing. Rows without an id are
     left out, rows that share one are one document, and an empty table gives an empty result.
@@ -119,7 +119,8 @@ def _sketch_batches(batches: Batches, similarity: Similarity) -> Batches:
     n_words, n_registers = similarity.shingle_words, similarity.n_bands * similarity.band_registers
     for batch in small_batches(batches):
         sets = _as_sets(ngram_hashes(_filled_up(_words(batch["text"]).hashes(), n_words), n_words))
-        registers = Packed(sketch(sets, n_registers).ravel(), np.arange(len(batch) + 1) * n_registers)
+        bounds = np.arange(len(batch) + 1) * n_registers
+        registers = Packed(sketch(sets, n_registers).ravel(), bounds)
         yield (
             batch.select(["doc_id", "digest"])
             .append_column("size", pa.array(sets.lengths))

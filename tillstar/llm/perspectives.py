@@ -42,13 +42,15 @@ def rotate_perspectives(
     covers one of the participant's own texts and its end-of-turn marker, in code points with the
     end excluded. Spans come from lengths, so a marker quoted in a text cannot move them.
 
-    A dialogue of more than ``turns_per_part`` turns continues in parts 1, 2 and so on, each rendered
-    for those who speak in it. No turn is lost, and no row or task holds a dialogue of any length.
+    A dialogue of more than ``turns_per_part`` turns continues in parts 1, 2 and so on, each
+    rendered for those who speak in it. No turn is lost, and no row or task holds a dialogue of any
+    length.
 
     Turns are ordered by number with nulls last, then by speaker and text; repeated rows all appear.
     A null text is empty. The speaker ``system`` keeps that role, a null speaker is the user
-    ``unknown``, and neither has a perspective: with no one else, a part is rendered once, with a null
-    perspective and no spans. Rows without a ``conv_id`` are one dialogue. No rows give no rows.
+    ``unknown``, and neither has a perspective: with no one else, a part is rendered once, with a
+    null perspective and no spans. Rows without a ``conv_id`` are one dialogue. No rows give no
+    rows.
     """
     if turns_per_part < 1:
         raise ValueError("a part needs at least one turn")
@@ -120,7 +122,8 @@ def _loss_spans(messages: Column, template: ChatTemplate) -> Column:
     def advance(so_far: Column, message: Column) -> Column:
         start = so_far["offset"] + F.length(_header(message, template))
         end = start + F.length(message["content"]) + len(template.end_of_turn)
-        with_span = F.array_append(so_far["spans"], F.struct(start.alias("start"), end.alias("end")))
+        span = F.struct(start.alias("start"), end.alias("end"))
+        with_span = F.array_append(so_far["spans"], span)
         spans = F.when(message["trained"], with_span).otherwise(so_far["spans"])
         return state(end + len(template.after_turn), spans)
 

@@ -4,9 +4,10 @@ They are the matches of
 
     's|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+
 
-Each code point gets a class, which includes what the pattern looks ahead for. A small automaton over
-the classes then knows where pieces begin. Each class is a function from state to state, and composing
-functions is associative, so a doubling scan gives all states of a batch in a few array operations.
+Each code point gets a class, which includes what the pattern looks ahead for. A small automaton
+over the classes then knows where pieces begin. Each class is a function from state to state, and
+composing functions is associative, so a doubling scan gives all states of a batch in a few array
+operations.
 """
 
 import unicodedata
@@ -22,7 +23,8 @@ from tillstar.llm.text import code_points, translate
 _CLASSES = LETTER, NUMBER, OTHER, QUOTE_1, QUOTE_2, BLANK, LAST_SPACE, LAST_BLANK = range(8)
 
 # OWES_1 and OWES_2 count the letters that a contraction has yet to take.
-_STATES = FRESH, IN_LETTERS, IN_NUMBERS, IN_OTHERS, IN_BLANKS, AFTER_SPACE, OWES_1, OWES_2 = range(8)
+_STATES = range(8)
+FRESH, IN_LETTERS, IN_NUMBERS, IN_OTHERS, IN_BLANKS, AFTER_SPACE, OWES_1, OWES_2 = _STATES
 
 _CONTRACTIONS = {QUOTE_1: ("s", "t", "m", "d"), QUOTE_2: ("re", "ve", "ll")}
 

@@ -46,13 +46,13 @@ _REFINED_AT_ONCE = 1 << 18
 def remove_repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     """Remove each byte under a string of ``length`` UTF-8 bytes that also starts earlier.
 
-    Earlier means in a document with a smaller id, or before it in the same one. Strings may overlap,
-    never cross documents, and are judged on the input rather than on what is left.
+    Earlier means in a document with a smaller id, or before it in the same one. Strings may
+    overlap, never cross documents, and are judged on the input rather than on what is left.
 
-    Returns a row per document: ``doc_id``, ``n_bytes``, the maximal ``removed`` spans (``start`` and
-    ``end``, which is excluded) and the ``kept`` bytes, as binary since a cut may split a character.
-    A null text is empty, and a text shorter than ``length`` stays whole. Rows without an id are left
-    out, rows that share one are one document, and an empty table gives an empty result.
+    Returns a row per document: ``doc_id``, ``n_bytes``, the maximal ``removed`` spans (``start``
+    and ``end``, which is excluded) and the ``kept`` bytes, as binary since a cut may split a
+    character. A null text is empty, and a text shorter than ``length`` stays whole. Rows without an
+    id are left out, rows that share one are one document, and an empty table gives an empty result.
     """
     if length < _FIRST_DEPTH:
         raise ValueError(f"repeats must be at least {_FIRST_DEPTH} bytes long")
@@ -66,8 +66,8 @@ def remove_repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
 def _repeat_edges(texts: DataFrame, length: int) -> DataFrame:
     """Per document, the offsets at which stretches of repeated windows begin and end, in turn.
 
-    A window of a shared bucket is a repeat unless it is the first of its kind. Subtracting the first
-    ones spares a join back to the copies, which may be very many.
+    A window of a shared bucket is a repeat unless it is the first of its kind. Subtracting the
+    first ones spares a join back to the copies, which may be very many.
     """
     shared = _shared_runs(texts, length)
     segments = _with_small_buckets(_distinct_segments(shared, texts, length), length)
@@ -199,9 +199,9 @@ def _segment_batches(batches: Batches, length: int) -> Batches:
 def refine_buckets(segments: Packed, length: int) -> Packed:
     """The buckets of two or more suffixes that agree in their first ``length`` bytes.
 
-    A suffix's pointer names its bucket. Sorting a bucket by the pointers found ``offset`` bytes later
-    deepens it by that much, so the depth doubles with every step. A suffix is finished, and leaves
-    the array, once it or its later part is alone in a bucket.
+    A suffix's pointer names its bucket. Sorting a bucket by the pointers found ``offset`` bytes
+    later deepens it by that much, so the depth doubles with every step. A suffix is finished, and
+    leaves the array, once it or its later part is alone in a bucket.
     """
     n = len(segments.values)
     room = np.repeat(segments.bounds[1:], segments.lengths) - np.arange(n)

@@ -1,8 +1,9 @@
 """SetSketch (Ertl, 2021): small, mergeable and locality-sensitive sketches of sets.
 
 Every element has an exponentially distributed value for each register. A register keeps the least
-value of any element, truncated to a step of the geometric grid ``BASE ** -k``. The sketch of a union
-is the register-wise maximum, and two sets agree in a register about as often as their Jaccard index.
+value of any element, truncated to a step of the geometric grid ``BASE ** -k``. The sketch of a
+union is the register-wise maximum, and two sets agree in a register about as often as their Jaccard
+index.
 """
 
 import numpy as np
@@ -57,7 +58,9 @@ class JointEstimate:
     for a fine grid; truncation adds under 0.0003 to the chance of a tie.
     """
 
-    def __init__(self, left: np.ndarray, right: np.ndarray, n_left: np.ndarray, n_right: np.ndarray):
+    def __init__(
+        self, left: np.ndarray, right: np.ndarray, n_left: np.ndarray, n_right: np.ndarray
+    ):
         self._greater = np.count_nonzero(left > right, axis=1)
         self._less = np.count_nonzero(left < right, axis=1)
         self._equal = left.shape[1] - self._greater - self._less
