@@ -16,7 +16,6 @@ from tillstar.models.amounts import coupon_effects, with_expected_amount
 from tillstar.models.demand import forecast_demand
 from tillstar.models.recommendations import recommend
 from tillstar.models.segments import segment_customers
-from tillstar.sources.tables import dated_transactions
 
 SPLIT = f"""
     WITH aged AS (

@@ -12,7 +12,7 @@ DATE = "transaction_date"
 
 _YEAR_MONTH_DAY = r"(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
 
-# The usual other layouts of shops that write the day first, and of those that write the month first.
+# The usual other layouts of shops that write the day first, or the month.
 DAY_FIRST = ("d/M/yyyy", "yyyyMMdd")
 MONTH_FIRST = ("M/d/yyyy", "yyyyMMdd")
 

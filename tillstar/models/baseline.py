@@ -2,8 +2,8 @@
 
 Fitting one category after another lets the first absorb whatever the others share with it: December
 looks dear if big spenders shop then. Here least squares settles all effects at once. Customers, who
-are as many as the data makes them, are subtracted out inside the tasks. The other effects, one number
-per product and month, are found by conjugate gradients with one pass over the data per step.
+are as many as the data makes them, are subtracted out inside the tasks. The other effects, one
+number per product and month, are found by conjugate gradients with one pass over the data per step.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -47,7 +47,8 @@ class Baseline(NamedTuple):
             )
             for name in self.effects
         )
-        uses = rows.select(by, F.explode(F.array(*levels)).alias("used")).groupBy(by, "used").count()
+        uses = rows.select(by, F.explode(F.array(*levels)).alias("used"))
+        uses = uses.groupBy(by, "used").count()
         reliance = uses.groupBy(by).agg(F.expr("sum(pow(count, 2) / used.n_fitted) as reliance"))
         groups = rows.groupBy(by).agg(
             F.count("*").alias("n_compared"),

@@ -15,7 +15,8 @@ def least_covering(days: DataFrame, periods: DataFrame, keys: Sequence[str]) ->
     """For each key and ``day`` that any period covers, the least ``value`` of those that do.
 
     ``periods`` has the keys, a ``first_day``, a ``last_day`` and a ``value``. Null keys match
-    nothing. The calendar bounds each window, however many periods a key has and however they overlap.
+    nothing. The calendar bounds each window, however many periods a key has and however they
+    overlap.
     """
     differing_bits = _day_number("first_day").bitwiseXOR(_day_number("last_day"))
     pieces = (

@@ -45,7 +45,7 @@ class FileSystem:
         return in_order[-1].getPath().getName() if in_order else None
 
     def hidden_files(self, folder: str) -> Iterator[str]:
-        """The files that Spark passes over, since a name on their path opens with ``_`` or ``.``."""
+        """The files that Spark passes over, as a name on their path opens with ``_`` or ``.``."""
         level = _literal(folder.rstrip("/"))
         while self._fs.globStatus(self._path(f"{level}/*")):
             for entry in self._fs.globStatus(self._path(f"{level}/[_.]*")):

@@ -1,7 +1,7 @@
 """Remember which rows of the feed have been seen, as ranges of their ``seq_no``.
 
-A row may be delivered again at any time, so nothing may be forgotten. But the numbers are positions,
-and ranges hold them exactly in a row per gap and per block.
+A row may be delivered again at any time, so nothing may be forgotten. But the numbers are
+positions, and ranges hold them exactly in a row per gap and per block.
 """
 
 from pyspark.sql import Column, DataFrame, Window
