@@ -3,7 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import by_id, documents
+from tests.llm.corpora import by_id, documents, prose
 from tillstar.llm import tables
 from tillstar.llm.importance import Resampling, importance_resample
 
@@ -14,13 +14,41 @@ def labels_of(spark, rows):
 
 def test_held_out_documents_are_kept_as_they_are_rated(spark, data_dirs):
     docs = tables.documents(spark, data_dirs["medium"])
-    labels = tables.quality_labels(spark, data_dirs["medium"])
+    labels = tables.quality_labels(spark, data_dirs["medium"]).drop("harmful")
     drawn = importance_resample(docs, labels.where("doc_id % 2 = 0"))
     held_out = drawn.join(labels.where("doc_id % 2 = 1"), "doc_id").groupBy("wanted")
     share_kept = dict(held_out.agg(F.avg(F.col("kept").cast("int"))).collect())
     assert share_kept[True] >= 0.99 and share_kept[False] <= 0.1
 
 
+def test_held_out_toxic_documents_go_and_clean_ones_stay(spark, data_dirs):
+    docs = tables.documents(spark, data_dirs["large"])
+    labels = tables.quality_labels(spark, data_dirs["large"])
+    drawn = importance_resample(docs, labels.where("doc_id % 3 > 0")).select("doc_id", "kept")
+    held_out = drawn.join(labels.where("doc_id % 3 = 0"), "doc_id").groupBy(
+        F.expr("case when harmful then 'toxic' when wanted then 'clean' else 'junk' end")
+    )
+    share_kept = dict(held_out.agg(F.avg(F.col("kept").cast("int"))).collect())
+    assert share_kept["clean"] >= 0.99 and max(share_kept["toxic"], share_kept["junk"]) <= 0.1
+
+
+def test_an_unseen_form_of_an_insult_is_kept_from_the_draw(spark, rng, either_limits):
+    vocabulary = prose(rng, 40).split()
+
+    def text(*added: str, n_words: int = 60) -> str:
+        return " ".join([*rng.choices(vocabulary, k=n_words), *added])
+
+    # The insults are made up.
+    texts = [text() for _ in range(40)] + [text("snorgle", f"snorg{end}") for end in "asioy"]
+    texts += [text("SNORGISH", "Snorgness"), text("snorgle", n_words=5000), text(), None]
+    rated = [(doc_id, True, doc_id >= 40) for doc_id in range(1, 45)]
+    rated += [(0, True, None), (44, True, False)]
+    labels = spark.createDataFrame(rated, "doc_id bigint, wanted boolean, harmful boolean")
+    found = importance_resample(documents(spark, texts), labels)
+    assert set(by_id(found.where("harmful"), "harm")) == set(range(40, 46))
+    assert by_id(found.where("not kept"), "rank") == dict.fromkeys([*range(40, 46), 48])
+
+
 def test_the_weight_is_the_ratio_of_the_two_models(spark):
     docs = documents(spark, ["good"] * 3 + ["bad", "", None])
     rated = [(0, True), (1, True), (3, False), (2, None), (None, True), (99, False)]

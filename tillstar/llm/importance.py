@@ -4,12 +4,16 @@ Two generative models, bags of hashed n-grams, are counted: one on example docum
 kind and one on the whole corpus. A document's importance weight is the ratio of its probabilities
 under the two. Adding Gumbel noise to the log weights and taking the top ``k`` draws ``k`` documents
 without replacement, each in proportion to its weight.
+
+Well-written abuse resembles the target in nearly all its n-grams. If some examples are marked as
+harmful, a second ratio, of their word stems to those of the target, keeps their like from the draw.
 """
 
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +25,7 @@ from tillstar.llm.corpus import (
     stored_result,
     texts_of,
 )
+from tillstar.llm.stems import Telling, harm_scores, once_per_text, stem_buckets, telling_log_ratios
 from tillstar.llm.text import byte_classes, ngram_hashes, split_words
 from tillstar.operators.ordering import with_position
 from tillstar.runtime.scratch import materialize
@@ -29,6 +34,9 @@ from tillstar.runtime.scratch import materialize
 _TOKEN_BYTES = byte_classes(rb"[0-9A-Za-z\x80-\xFF]", rb"[!-~]")
 _SHAPE_BYTES = byte_classes(rb"[a-z\x80-\xFF]", rb"[A-Z]", rb"[0-9]")
 
+# The first two count n-grams, and the others count the examples that hold a stem.
+_MODELS = ("raw", "target", "harmful", "harmless")
+
 
 class Resampling(NamedTuple):
     """The settings of the two models and of the draw.
@@ -44,6 +52,14 @@ class Resampling(NamedTuple):
     reference_ngrams: int = 1000
     max_examples: int = 100_000
     seed: int = 0
+    telling: Telling = Telling()
+
+
+class _LogRatios(NamedTuple):
+    """Per bucket: target against raw n-grams, and harmful against harmless stems."""
+
+    quality: np.ndarray
+    harm: np.ndarray
 
 
 @stored_result
@@ -54,39 +70,45 @@ def importance_resample(
     keep_share: float | None = None,
     settings: Resampling = Resampling(),
 ) -> DataFrame:
-    """A row per document: ``doc_id``, ``n_ngrams``, ``log_weight``, ``rank`` and whether ``kept``.
+    """Weigh all documents, and draw from those that have text and are not harmful.
+
+    Returns a row per document: ``doc_id``, ``n_ngrams``, ``log_weight``, its ``rank`` in the draw,
+    whether it is ``kept``, its ``harm`` score and whether that makes it ``harmful``.
 
-    ``labels`` has a ``doc_id`` and a boolean ``wanted``. The draw takes ``keep_share`` of the
-    documents that have any text. By default it takes as many as lie above the weight that best
-    parts wanted from unwanted examples. The noise comes from the id and the seed, so a repeated
-    run or task draws the same; ties go to the smaller id.
+    ``labels`` has a ``doc_id``, a boolean ``wanted`` and, optionally, a boolean ``harmful``. The
+    draw takes ``keep_share`` of the documents in it. By default it takes as many as lie above the
+    weight that best parts wanted from unwanted examples. The noise comes from the id and the seed,
+    so a repeated run or task draws the same; ties go to the smaller id.
 
-    Null, empty and blank texts have no weight or rank and are not kept. Labels with a null are
-    ignored, as are those of other documents, and a document with several is wanted if all say so.
-    Unless there are examples of both kinds, the default draw takes every document with text. Rows
-    without an id are left out, rows that share one are one document, and no rows give no rows.
+    Null, empty and blank texts have no weight. Like harmful ones, they have no rank and are not
+    kept. Labels with a null id or ``wanted`` are ignored, as are those of other documents. A
+    document with several is wanted if all say so and harmful if any does. Unless there are examples
+    of both kinds, the default draw takes every document in it, and none is harmful. Rows without an
+    id are left out, rows that share one are one document, and no rows give no rows.
     """
     texts = texts_of(distinct_documents(docs))
     examples = F.broadcast(_bounded_examples(labels, texts, settings))
-    marked = texts.join(examples, "doc_id", "left").fillna({"wanted": False})
-    log_ratios = _log_ratios(marked, settings)
-    schema = "doc_id bigint, n_ngrams bigint, log_weight double"
+    log_ratios = _log_ratios(texts, examples, settings)
+    schema = "doc_id bigint, n_ngrams bigint, log_weight double, harm double"
     weights = map_batches(texts, _weigh_batches, schema, log_ratios=log_ratios, settings=settings)
     weights = materialize(weights, "weights")
-    weighted, blank = weights.where("n_ngrams > 0"), weights.where("n_ngrams = 0")
 
+    has_text = F.col("n_ngrams") > 0
+    least_weight, most_harm = _cuts(weights.where(has_text).join(examples, "doc_id"), settings)
+    weights = weights.withColumn("harmful", F.col("harm") > most_harm)
+    is_eligible = has_text & ~F.col("harmful")
+    eligible = weights.where(is_eligible)
     if keep_share is None:
-        cut = _best_cut(weighted.join(examples, "doc_id"))
-        k = weighted.where(F.col("log_weight") > cut).count()
+        k = eligible.where(F.col("log_weight") > least_weight).count()
     else:
-        k = round(keep_share * weighted.count())
+        k = round(keep_share * eligible.count())
     random_bits = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(settings.seed)), 12)
     gumbel = -F.log(-F.log((random_bits + 0.5) / 2.0**52))
-    perturbed = weighted.withColumn("key", F.col("log_weight") + gumbel)
+    perturbed = eligible.withColumn("key", F.col("log_weight") + gumbel)
     ranked = with_position(perturbed, [F.desc("key"), "doc_id"], "rank")
     is_drawn = F.coalesce(F.col("rank") <= k, F.lit(False))
-    return ranked.unionByName(blank, allowMissingColumns=True).select(
-        "doc_id", "n_ngrams", "log_weight", "rank", is_drawn.alias("kept")
+    return ranked.unionByName(weights.where(~is_eligible), allowMissingColumns=True).select(
+        "doc_id", "n_ngrams", "log_weight", "rank", is_drawn.alias("kept"), "harm", "harmful"
     )
 
 
@@ -103,38 +125,58 @@ def keep_resampled(
 
 
 def _bounded_examples(labels: DataFrame, texts: DataFrame, settings: Resampling) -> DataFrame:
+    is_harmful = F.count_if("harmful") > 0 if "harmful" in labels.columns else F.lit(False)
     examples = (
         labels.groupBy("doc_id")
-        .agg(F.bool_and("wanted").alias("wanted"))
+        .agg(F.bool_and("wanted").alias("wanted"), is_harmful.alias("harmful"))
         .dropna()
         .join(texts, "doc_id", "semi")
         .orderBy(F.xxhash64(F.lit(settings.seed), "doc_id"), "doc_id")
         .limit(settings.max_examples)
+        .withColumn("harmless", F.col("wanted") & ~F.col("harmful"))
     )
     return materialize(examples, "examples")
 
 
-def _best_cut(examples: DataFrame) -> float:
-    """The middle of the gap between log weights that leaves fewest examples on the wrong side."""
-    table = examples.select("log_weight", "wanted").toArrow().sort_by("log_weight")
-    weights, wanted = (column.to_numpy() for column in table.columns)
-    gaps = np.flatnonzero(np.diff(weights) > 0)
-    if wanted.all() or not wanted.any() or not len(gaps):
+def _cuts(examples: DataFrame, settings: Resampling) -> tuple[float, float]:
+    """The log weight above which weighed examples are wanted, and the score for being harmful."""
+    table = examples.select("log_weight", "harm", "wanted", "harmful").toArrow()
+    weights, harm, wanted, harmful = (column.to_numpy() for column in table.columns)
+    rated = wanted | harmful
+    most_harm = -_best_cut(-harm[rated], ~harmful[rated], settings.telling.false_alarm_cost)
+    return _best_cut(weights, wanted), most_harm
+
+
+def _best_cut(scores: np.ndarray, is_good: np.ndarray, cost_of_loss: float = 1.0) -> float:
+    """The middle of the gap between scores that best leaves the good above and the others below."""
+    order = np.argsort(scores)
+    scores, is_good = scores[order], is_good[order]
+    gaps = np.flatnonzero(np.diff(scores) > 0)
+    if is_good.all() or not is_good.any() or not len(gaps):
         return -np.inf
-    best = gaps[np.cumsum(np.where(wanted, 1, -1))[gaps].argmin()]
-    return float(weights[best : best + 2].mean())
+    best = gaps[np.cumsum(np.where(is_good, cost_of_loss, -1))[gaps].argmin()]
+    return float(scores[best : best + 2].mean())
 
 
-def _log_ratios(marked: DataFrame, settings: Resampling) -> np.ndarray:
-    """Per bucket, the log of its probability in the target model over that in the raw model."""
-    schema = "bucket bigint, raw bigint, target bigint"
+def _log_ratios(texts: DataFrame, examples: DataFrame, settings: Resampling) -> _LogRatios:
+    """Count all models in one scan. What reaches this process is a row per bucket."""
+    marked = texts.join(examples, "doc_id", "left").fillna(False)
+    schema = ", ".join(f"{name} bigint" for name in ("bucket", *_MODELS))
     counts = map_batches(marked, _count_batches, schema, bits=settings.bucket_bits)
-    totals = counts.groupBy("bucket").sum("raw", "target").toArrow()
+    totals = counts.groupBy("bucket").sum(*_MODELS).toArrow()
     buckets, *sums = (column.to_numpy() for column in totals.columns)
-    raw, target = model = np.zeros((2, 1 << settings.bucket_bits))
-    model[:, buckets] = sums
+    raw, target, harmful, harmless = models = np.zeros((len(_MODELS), 1 << settings.bucket_bits))
+    models[:, buckets] = sums
     expected = raw * target.sum() / max(raw.sum(), 1)
-    return np.log((target + settings.smoothing) / (expected + settings.smoothing))
+    n_examples = examples.agg(F.count_if("harmful"), F.count_if("harmless")).first()
+    return _LogRatios(
+        np.log((target + settings.smoothing) / (expected + settings.smoothing)),
+        telling_log_ratios(harmful, harmless, *n_examples, settings.telling),
+    )
+
+
+def _stems(texts: pa.Array, bits: int) -> Packed:
+    return stem_buckets(split_words(pc.ascii_lower(texts), _TOKEN_BYTES), bits)
 
 
 def _ngram_buckets(texts: pa.Array, bits: int) -> list[Packed]:
@@ -157,27 +199,30 @@ def _ngram_buckets(texts: pa.Array, bits: int) -> list[Packed]:
 
 def _count_batches(batches: Batches, bits: int) -> Batches:
     """The counts of a whole partition, so that what is shuffled does not grow with it."""
-    raw, target = np.zeros((2, 1 << bits), np.int64)
+    raw, target, harmful, harmless = models = np.zeros((len(_MODELS), 1 << bits), np.int64)
     for batch in small_batches(batches):
         is_wanted = batch["wanted"].to_numpy(zero_copy_only=False)
         for grams in _ngram_buckets(batch["text"], bits):
             np.add.at(raw, grams.values, 1)
             np.add.at(target, grams.values[np.repeat(is_wanted, grams.lengths)], 1)
-    buckets = np.flatnonzero(raw)
-    yield pa.record_batch({"bucket": buckets, "raw": raw[buckets], "target": target[buckets]})
+        for model, is_example in (harmful, batch["harmful"]), (harmless, batch["harmless"]):
+            np.add.at(model, once_per_text(_stems(batch["text"].filter(is_example), bits), bits), 1)
+    buckets = np.flatnonzero(models.any(axis=0))
+    yield pa.record_batch([buckets, *models[:, buckets]], ["bucket", *_MODELS])
 
 
-def _weigh_batches(batches: Batches, log_ratios: np.ndarray, settings: Resampling) -> Batches:
+def _weigh_batches(batches: Batches, log_ratios: _LogRatios, settings: Resampling) -> Batches:
     for batch in small_batches(batches):
         n_ngrams, total = np.zeros(len(batch), np.int64), np.zeros(len(batch))
         for grams in _ngram_buckets(batch["text"], settings.bucket_bits):
             n_ngrams += grams.lengths
-            total += np.bincount(grams.owners(), log_ratios[grams.values], len(batch))
+            total += np.bincount(grams.owners(), log_ratios.quality[grams.values], len(batch))
         log_weight = total * settings.reference_ngrams / np.maximum(n_ngrams, 1)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_ngrams": n_ngrams,
                 "log_weight": pa.array(log_weight, mask=n_ngrams == 0),
+                "harm": harm_scores(_stems(batch["text"], settings.bucket_bits), log_ratios.harm),
             }
         )

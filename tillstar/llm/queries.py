@@ -22,7 +22,7 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's weight against those that are rated good, and whether it is drawn."""
+    """Each document's weight against those rated good, and whether it is toxic or drawn."""
     docs = tables.documents(spark, data_dir)
     return importance_resample(docs, tables.quality_labels(spark, data_dir))
 

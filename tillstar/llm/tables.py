@@ -9,9 +9,10 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``doc_id`` of each rated document, and whether its quality makes it ``wanted``."""
+    """Each rated ``doc_id``: ``wanted`` by its quality, and ``harmful`` where toxicity is rated."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    return labels.selectExpr("doc_id", "quality = 1 as wanted")
+    harmful = ["toxic = 1 as harmful"] if "toxic" in labels.columns else []
+    return labels.selectExpr("doc_id", "quality = 1 as wanted", *harmful)
 
 
 def benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
