@@ -26,7 +26,7 @@ from tillstar.runtime.session import build_session
 
 
 def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that resemble those rated good. Null and blank texts go."""
+    """Keep the documents that resemble those rated good. Toxic, null and blank texts go."""
     return keep_resampled(docs, tables.quality_labels(spark, sf_dir))
 
 
