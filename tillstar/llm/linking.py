@@ -12,6 +12,9 @@ groups are wanted, so a pair that is known to be connected is never looked at:
 No bucket is capped, so the groups are those that confirming all candidates would give. Tasks hand
 on spanning links only. What stays quadratic is screening a large bucket of items that are all
 unlike.
+
+One family may be a large part of all items. Its buckets, its pivot and its root are then hot keys,
+so every join on them is a ``lookup``, which leaves their rows spread as they are.
 """
 
 from collections.abc import Callable
@@ -35,7 +38,7 @@ from tillstar.llm.arrays import (
 )
 from tillstar.llm.corpus import map_batches, stored_result
 from tillstar.operators.components import component_roots, smallest_reachable
-from tillstar.operators.lookup import broadcast_if_small
+from tillstar.operators.lookup import broadcast_if_small, lookup
 from tillstar.runtime.limits import Limit
 from tillstar.runtime.scratch import materialize
 
@@ -77,12 +80,9 @@ def linked_groups(
     suspects = materialize(items.join(weights, "node", "semi"), "suspects")
     texts = materialize(read_texts(suspects), "suspect-texts")
 
-    first = _settle(_pivot_tiles(members.join(weights, "node")), suspects, texts, matcher)
-    grouped = members.join(broadcast_if_small(first), "node", "left")
-    grouped = grouped.select("bucket", "node", F.coalesce("root", "node").alias("group"))
-    second = _settle(_open_tiles(grouped), suspects, texts, matcher)
-
-    moved = first.join(broadcast_if_small(second).toDF("root", "new_root"), "root", "left")
+    first = _settle(_pivot_tiles(members, weights), suspects, texts, matcher)
+    second = _settle(open_tiles(members, first), suspects, texts, matcher)
+    moved = lookup(first, second.toDF("root", "new_root"), ["root"])
     return moved.select("node", F.coalesce("new_root", "root").alias("root")).union(second)
 
 
@@ -96,14 +96,15 @@ def _shared_buckets(items: DataFrame, matcher: Matcher) -> DataFrame:
     members = bands.select(bucket.alias("bucket"), "node")
     sizes = members.groupBy("bucket").agg(F.count("*").alias("bucket_size"))
     shared = materialize(sizes.where("bucket_size > 1"), "shared-buckets")
-    return members.join(broadcast_if_small(shared), "bucket")
+    return lookup(members, shared, ["bucket"], "inner")
 
 
-def _pivot_tiles(members: DataFrame) -> DataFrame:
+def _pivot_tiles(members: DataFrame, weights: DataFrame) -> DataFrame:
     """A tile of two for each item and its pivot. Items in many large buckets count as central."""
-    pivots = members.groupBy("bucket").agg(F.max(F.struct("weight", "node")).alias("pivot"))
+    most_central = F.max(F.struct("weight", "node")).alias("pivot")
+    pivots = members.join(weights, "node").groupBy("bucket").agg(most_central)
     chosen = (
-        members.join(pivots, "bucket")
+        lookup(members, materialize(pivots, "pivots"), ["bucket"], "inner")
         .where("pivot.node <> node")
         .groupBy("node", "pivot")
         .count()
@@ -115,15 +116,20 @@ def _pivot_tiles(members: DataFrame) -> DataFrame:
     return tiles.withColumn("group", F.col("node"))
 
 
-def _open_tiles(members: DataFrame) -> DataFrame:
-    """Tiles that cover the buckets with more than one group.
+def open_tiles(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Tiles that cover the buckets whose members the stored ``roots`` leave in several groups.
 
     A bucket's largest group is hashed into *major* blocks and the rest into *minor* blocks. There
     is a tile for each minor block with itself, with each later minor block and with each major
     block.
     """
+
+    def with_groups(rows: DataFrame) -> DataFrame:
+        rooted = rows.join(broadcast_if_small(roots), "node", "left")
+        return rooted.withColumn("group", F.coalesce("root", "node"))
+
     side = TILE_SIDE.get(members.sparkSession)
-    groups = members.groupBy("bucket", "group").count()
+    groups = with_groups(members).groupBy("bucket", "group").count()
     buckets = (
         groups.groupBy("bucket")
         .agg(F.max(F.struct("count", "group")).alias("major"), F.sum("count").alias("n"))
@@ -140,7 +146,7 @@ def _open_tiles(members: DataFrame) -> DataFrame:
     n_met = minor_blocks + F.when(is_major, 0).otherwise(major_blocks)
     own, other = F.col("block"), F.col("other")
     return (
-        members.join(buckets, "bucket")
+        with_groups(lookup(members, materialize(buckets, "open-buckets"), ["bucket"], "inner"))
         .withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), n_met - 1)))
         .where((own != other) | (F.col("n_minor") > 1))
@@ -162,12 +168,15 @@ def _settle(tiles: DataFrame, items: DataFrame, texts: DataFrame, matcher: Match
         in_order = rows.repartition("tile").sortWithinPartitions("tile")
         return map_batches(in_order, work, schema, matcher=matcher)
 
+    def fetch(rows: DataFrame, stored: DataFrame) -> DataFrame:
+        return lookup(materialize(rows, "tiles"), stored, ["node"], "inner")
+
     candidates = per_tile(
-        tiles.join(items.select("node", "size", "signature"), "node"),
+        fetch(tiles, items.select("node", "size", "signature")),
         _screen_batches,
         "tile bigint, node bigint, group bigint, partners array<bigint>",
     )
-    links = per_tile(candidates.join(texts, "node"), _confirm_batches, "node bigint, root bigint")
+    links = per_tile(fetch(candidates, texts), _confirm_batches, "node bigint, root bigint")
     return component_roots(links)
 
 
