@@ -37,6 +37,7 @@ from tillstar.llm.arrays import (
     whole_groups,
 )
 from tillstar.llm.corpus import map_batches, stored_result
+from tillstar.llm.counting import repeated_hashes
 from tillstar.operators.components import component_roots, smallest_reachable
 from tillstar.operators.lookup import broadcast_if_small, lookup
 from tillstar.runtime.limits import Limit
@@ -94,8 +95,8 @@ def _shared_buckets(items: DataFrame, matcher: Matcher) -> DataFrame:
     bucket = F.shiftleft(F.xxhash64(values), _BAND_BITS).bitwiseOR(band)
     bands = items.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(matcher.n_bands - 1))))
     members = bands.select(bucket.alias("bucket"), "node")
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("bucket_size"))
-    shared = materialize(sizes.where("bucket_size > 1"), "shared-buckets")
+    shared = repeated_hashes(members.select("bucket"), items.count() * matcher.n_bands)
+    shared = materialize(shared.toDF("bucket", "bucket_size"), "shared-buckets")
     return lookup(members, shared, ["bucket"], "inner")
 
 
