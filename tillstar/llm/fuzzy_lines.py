@@ -25,6 +25,7 @@ from tillstar.runtime.scratch import materialize
 # Three eighths of the bits. Unrelated lines differ in nearly half of them.
 MAX_HAMMING_DISTANCE = 3 * N_BLOCKS * BLOCK_BYTES
 
+_DIGEST = ["high", "low"]
 _LINE_SCHEMA = (
     "doc_id bigint, n_worded bigint, line int, "
     "high bigint, low bigint, size bigint, signature binary"
@@ -71,20 +72,19 @@ def remove_repeated_lines(
 
 @stored_result
 def _repeated_lines(texts: DataFrame, percent: int) -> DataFrame:
-    lines = materialize(map_batches(texts, _line_batches, _LINE_SCHEMA), "lines")
-    variants = lines.groupBy("high", "low").agg(
-        F.min(F.struct("doc_id", "line", "size", "signature")).alias("first"),
-        F.count("*").alias("n"),
-    )
-    node = F.monotonically_increasing_id().alias("node")
-    variants = materialize(variants.select(node, "high", "low", "n", "first.*"), "variants")
-
+    lines = _fingerprinted_lines(texts)
     tests = (partial(test, percent=percent) for test in (_screen, _confirm))
-    matcher = Matcher(N_BLOCKS, BLOCK_BYTES, *tests)
-    roots = linked_groups(variants, partial(_variant_texts, texts=texts), matcher)
+    roots = linked_groups(
+        lines.where("signature is not null"),
+        partial(_variant_texts, texts=texts),
+        Matcher(N_BLOCKS, BLOCK_BYTES, *tests),
+    )
+    grouped = _grouped_lines(lines, roots)
+    place = F.struct("doc_id", "line")
+    keepers = materialize(grouped.groupBy("root").agg(F.min(place).alias("keeper")), "keepers")
     return (
-        lookup(lines, _keepers(variants, roots), ["high", "low"], "inner")
-        .where(F.struct("doc_id", "line") != F.col("keeper"))
+        lookup(grouped, keepers, ["root"], "inner")
+        .where(place != F.col("keeper"))
         .groupBy("doc_id")
         .agg(
             F.sort_array(F.collect_list("line")).alias("removed_lines"),
@@ -98,15 +98,24 @@ def _lines_of(text: Column) -> Column:
 
 
 @stored_result
-def _keepers(variants: DataFrame, roots: DataFrame) -> DataFrame:
-    """For each variant that is repeated or linked, the one occurrence of its group that stays."""
-    members = roots.union(roots.select("root", "root").distinct())
-    members = broadcast_if_small(materialize(members, "linked-variants"))
-    involved = variants.join(members, "node", "left").where("n > 1 or root is not null")
-    involved = involved.withColumn("root", F.coalesce("root", "node"))
-    keepers = involved.groupBy("root").agg(F.min(F.struct("doc_id", "line")).alias("keeper"))
-    keepers = lookup(involved, materialize(keepers, "keepers"), ["root"], "inner")
-    return keepers.select("high", "low", "keeper")
+def _fingerprinted_lines(texts: DataFrame) -> DataFrame:
+    """Each line as a ``node``. Equal ones share a ``variant``, which alone keeps its signature."""
+    lines = map_batches(texts, _line_batches, _LINE_SCHEMA)
+    lines = materialize(lines.withColumn("node", F.monotonically_increasing_id()), "lines")
+    copies = lines.groupBy(*_DIGEST).agg(F.min("node").alias("variant"), F.count("*").alias("n"))
+    copies = materialize(copies.where("n > 1").drop("n"), "copies")
+    signature = F.expr("if(variant <> node, null, signature)")
+    return lookup(lines, copies, _DIGEST).withColumn("signature", signature).drop(*_DIGEST)
+
+
+@stored_result
+def _grouped_lines(lines: DataFrame, roots: DataFrame) -> DataFrame:
+    """The lines that equal or are linked to another, each with the ``root`` of its group."""
+    members = materialize(roots.union(roots.select("root", "root").distinct()), "linked-variants")
+    places = ["doc_id", "line", "n_worded"]
+    lines = lines.select(*places, "variant", F.coalesce("variant", "node").alias("node"))
+    root = F.coalesce("root", "variant").alias("root")
+    return lookup(lines, members, ["node"]).select(*places, root).where("root is not null")
 
 
 def _variant_texts(variants: DataFrame, texts: DataFrame) -> DataFrame:
