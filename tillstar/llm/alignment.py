@@ -3,10 +3,12 @@
 from itertools import count
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from tillstar.llm.arrays import Packed, slices_by_cost
 
 _CELLS_AT_ONCE = 1 << 18
+_LONGEST_STRIDE = 1 << 12
 
 
 def banded_edits(
@@ -65,6 +67,7 @@ def within_edits(
     """
     close = np.zeros(len(left), bool)
     lengths = texts.lengths
+    windows = sliding_window_view(np.pad(texts.values, (0, _LONGEST_STRIDE)), _LONGEST_STRIDE)
     for part in slices_by_cost(2 * budgets + 1, _CELLS_AT_ONCE):
         pairs = np.arange(part.start, part.stop)
         reach = np.zeros((len(pairs), 1), np.int64)
@@ -74,7 +77,7 @@ def within_edits(
             limits = np.minimum(lengths[a], lengths[b] - diagonals)
             reach = np.minimum(reach, limits)
             here, there = texts.bounds[a] + reach, texts.bounds[b] + reach + diagonals
-            reach += _common_lengths(texts.values, here, there, limits - reach)
+            reach += _common_lengths(windows, here, there, limits - reach)
             at_both_ends = (reach == lengths[a]) & (diagonals == lengths[b] - lengths[a])
             close[pairs] = at_both_ends.any(axis=1)
 
@@ -88,20 +91,25 @@ def within_edits(
 
 
 def _common_lengths(
-    values: np.ndarray, here: np.ndarray, there: np.ndarray, room: np.ndarray
+    windows: np.ndarray, here: np.ndarray, there: np.ndarray, room: np.ndarray
 ) -> np.ndarray:
-    """How many values agree from two positions on, up to ``room``, compared in growing strides."""
+    """How many values agree from two positions on, up to ``room``, compared in growing strides.
+
+    Row ``i`` of ``windows`` holds the values from position ``i`` on, so a stride is copied whole.
+    """
     shape = room.shape
     here, there, room = here.ravel(), there.ravel(), room.ravel()
     common = np.zeros(len(room), np.int64)
+    values = windows[:, 0]
     begins_alike = values.take(here, mode="clip") == values.take(there, mode="clip")
     cells = np.flatnonzero(begins_alike & (room > 0))
-    stride = 1
+    stride = 2
     while len(cells):
-        stride = max(1, min(4 * stride, _CELLS_AT_ONCE // len(cells)))
-        steps = common[cells, None] + np.arange(stride)
-        ours, theirs = (values.take(at[cells, None] + steps, mode="clip") for at in (here, there))
-        agreed = np.logical_and.accumulate(ours == theirs, axis=1).sum(axis=1)
+        stride = max(1, min(4 * stride, _LONGEST_STRIDE, _CELLS_AT_ONCE // len(cells)))
+        ours, theirs = (windows[at[cells] + common[cells], :stride] for at in (here, there))
+        differs = np.ones((len(cells), stride + 1), bool)
+        np.not_equal(ours, theirs, out=differs[:, :stride])
+        agreed = differs.argmax(axis=1)
         common[cells] += agreed
         cells = cells[(agreed == stride) & (common[cells] < room[cells])]
     return np.minimum(common, room).reshape(shape)
