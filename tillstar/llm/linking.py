@@ -40,7 +40,7 @@ from tillstar.llm.corpus import map_batches, stored_result
 from tillstar.llm.counting import repeated_hashes
 from tillstar.operators.components import component_roots, smallest_reachable
 from tillstar.operators.lookup import broadcast_if_small, lookup
-from tillstar.runtime.limits import Limit
+from tillstar.runtime.limits import BROADCAST_BYTES, Limit, fits
 from tillstar.runtime.scratch import materialize
 
 TILE_SIDE = Limit("spark.tillstar.llm.tileSide", 256)
@@ -170,7 +170,9 @@ def _settle(tiles: DataFrame, items: DataFrame, texts: DataFrame, matcher: Match
         return map_batches(in_order, work, schema, matcher=matcher)
 
     def fetch(rows: DataFrame, stored: DataFrame) -> DataFrame:
-        return lookup(materialize(rows, "tiles"), stored, ["node"], "inner")
+        # Only a lookup in a large table reads the rows more than once.
+        rows = rows if fits(stored, BROADCAST_BYTES) else materialize(rows, "tiles")
+        return lookup(rows, stored, ["node"], "inner")
 
     candidates = per_tile(
         fetch(tiles, items.select("node", "size", "signature")),
