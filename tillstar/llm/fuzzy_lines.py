@@ -2,7 +2,8 @@
 
 Lines are normalised and fingerprinted with SimHash. Equal lines are reduced to one *variant* before
 anything is compared, so a footer on a billion pages is one row. Variants that agree on a block of
-their fingerprints are verified by edit similarity, and each connected group keeps one occurrence.
+their fingerprints are verified by edit similarity, which unites large families cheaply. An exact
+search between the groups then adds every link that is left, and each group keeps one occurrence.
 """
 
 from functools import partial
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from tillstar.llm.alignment import within_edits
 from tillstar.llm.arrays import Batches, Packed, small_batches, spread
 from tillstar.llm.corpus import distinct_documents, map_batches, stored_result, texts_of, valid_text
+from tillstar.llm.edit_join import united_groups
 from tillstar.llm.linking import Matcher, PairTest, linked_groups
 from tillstar.llm.simhash import BLOCK_BYTES, N_BLOCKS, digests, fingerprints, hamming_distances
 from tillstar.llm.text import normalise
@@ -36,8 +38,7 @@ def repeated_lines(docs: DataFrame, percent: int = 90) -> DataFrame:
     """For each document that has some: ``doc_id``, its ``removed_lines`` from 0, and ``emptied``.
 
     Lines end at line feeds and are compared without case, punctuation and spacing. Two are linked
-    if they are equal, or if their fingerprints share a block, lie within ``MAX_HAMMING_DISTANCE``,
-    and ``percent`` of the longer line survives the fewest edits between them. Of a connected group,
+    if ``percent`` of the longer line survives the fewest edits between them. Of a connected group,
     the first line of the document with the smallest id stays. Lines without a letter or digit all
     stay, and a document is emptied if it keeps no other.
 
@@ -72,14 +73,17 @@ def remove_repeated_lines(
 
 @stored_result
 def _repeated_lines(texts: DataFrame, percent: int) -> DataFrame:
+    if not 0 < percent <= 100:
+        raise ValueError("percent must be above 0 and at most 100")
     lines = _fingerprinted_lines(texts)
+    variants = lines.where("signature is not null")
     tests = (partial(test, percent=percent) for test in (_screen, _confirm))
     roots = linked_groups(
-        lines.where("signature is not null"),
+        variants,
         partial(_variant_texts, texts=texts),
         Matcher(N_BLOCKS, BLOCK_BYTES, *tests),
     )
-    grouped = _grouped_lines(lines, roots)
+    grouped = _grouped_lines(lines, _completed_roots(roots, variants, texts, percent))
     place = F.struct("doc_id", "line")
     keepers = materialize(grouped.groupBy("root").agg(F.min(place).alias("keeper")), "keepers")
     return (
@@ -118,14 +122,25 @@ def _grouped_lines(lines: DataFrame, roots: DataFrame) -> DataFrame:
     return lookup(lines, members, ["node"]).select(*places, root).where("root is not null")
 
 
-def _variant_texts(variants: DataFrame, texts: DataFrame) -> DataFrame:
-    place = F.struct("node", "line")
+@stored_result
+def _completed_roots(
+    roots: DataFrame, variants: DataFrame, texts: DataFrame, percent: int
+) -> DataFrame:
+    """The ``roots`` once the near variants whose fingerprints did not meet are linked as well."""
+    grouped = lookup(variants, roots, ["node"]).withColumn("group", F.coalesce("root", "node"))
+    united = united_groups(stored_result(_variant_texts)(grouped, texts, "group", "size"), percent)
+    moved = lookup(roots, united.toDF("root", "new_root"), ["root"])
+    return moved.select("node", F.coalesce("new_root", "root").alias("root")).union(united)
+
+
+def _variant_texts(variants: DataFrame, texts: DataFrame, *carried: str) -> DataFrame:
+    place = F.struct("node", "line", *carried)
     wanted = variants.groupBy("doc_id").agg(F.collect_list(place).alias("wanted"))
     return (
         texts.join(broadcast_if_small(materialize(wanted, "wanted-lines")), "doc_id")
         .withColumn("lines", _lines_of(F.col("text")))
         .select("lines", F.inline("wanted"))
-        .select("node", F.col("lines")[F.col("line")].alias("text"))
+        .select("node", *carried, F.col("lines")[F.col("line")].alias("text"))
     )
 
 
