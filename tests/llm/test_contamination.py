@@ -10,6 +10,34 @@ def items_of(spark, texts):
     return documents(spark, texts).toDF("item_id", "text")
 
 
+def best_rate(item: str, text: str) -> float | None:
+    """Of an item under 150 characters and all its windows of 100, the best within the budget."""
+    rates = [
+        edits / len(passage)
+        for passage in {item, *(item[at : at + 100] for at in range(len(item) - 99))}
+        if (edits := edit_distance(passage, text, True))
+        <= min(len(passage) // 10, len(passage) // 8 - 1)
+    ]
+    return min(rates, default=None)
+
+
+def test_a_quote_of_a_passages_length_is_found_wherever_it_starts(spark, rng):
+    items = [prose(rng, 120).replace(" ", "")[:n] for n in (101, 149, 150, 249, 394)]
+    texts, expected = [], {}
+    for item_id, item in enumerate(items):
+        for start in range(len(item) - 99):
+            quote = item[start : start + 100]
+            # The typos are made up, and use the whole budget.
+            mistyped = "".join("0" if at % 10 == 7 else c for at, c in enumerate(quote))
+            # The passages of an item of 150 characters have 75, and may match a little better.
+            passages = [item[at : at + 75] for at in (0, 37, 75) if len(item) == 150]
+            rate = min([0.1, *(edit_distance(part, mistyped, True) / 75 for part in passages)])
+            expected |= {len(texts): (item_id, 0.0), len(texts) + 1: (item_id, rate)}
+            texts += [quote, mistyped]
+    found = find_leaks(documents(spark, texts), items_of(spark, items))
+    assert by_id(found, "item_id", "edit_rate") == expected
+
+
 def test_case_punctuation_and_partial_quotes_do_not_hide_a_leak(spark, rng):
     item = prose(rng, 60)
     texts = [
@@ -36,11 +64,10 @@ def test_the_filter_loses_no_occurrence_within_the_budget(spark, rng, block_char
     # Edits that are spread evenly leave the fewest q-grams.
     texts += ["".join("Q" if at % 10 == 7 else c for at, c in enumerate(item)) for item in items]
     expected = {
-        (doc_id, item_id, edits / len(item))
+        (doc_id, item_id, rate)
         for doc_id, text in enumerate(texts)
         for item_id, item in enumerate(items)
-        if (edits := edit_distance(item, text.lower(), True))
-        <= min(len(item) // 10, len(item) // 8 - 1)
+        if (rate := best_rate(item, text.lower())) is not None
     }
     found = find_leaks(documents(spark, texts), items_of(spark, items), block_chars=block_chars)
     assert set(rows_in(found)) == expected

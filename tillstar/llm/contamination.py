@@ -9,11 +9,13 @@ The items go to the documents, in blocks of bounded size, so the corpus is never
 """
 
 import math
+from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,14 +42,16 @@ from tillstar.runtime.scratch import materialize
 Q = 8
 
 _HITS_AT_ONCE = 1 << 20
+_WINDOWS_AT_ONCE = 1 << 14
 _SLOTS_PER_GRAM = 8
 
 
 class Matching(NamedTuple):
     """What counts as a leak. Lengths are in characters of normalised text.
 
-    An item is cut into passages of about ``passage_chars`` that overlap by half, so a quoted part
-    is found too. A passage may differ by ``edit_rate`` of its length, but always by less than one
+    An item is cut into passages of about ``passage_chars`` that overlap by half. Every window of
+    exactly ``passage_chars`` counts as a passage too, so a quote of that length is found wherever
+    it starts. A passage may differ by ``edit_rate`` of its length, but always by less than one
     edit per ``Q`` characters, where the lemma ends. Items under ``min_item_chars``, such as a lone
     "yes", are no evidence of a leak and match nothing.
     """
@@ -56,15 +60,27 @@ class Matching(NamedTuple):
     passage_chars: int = 100
     min_item_chars: int = 24
 
+    def budgets(self, lengths: np.ndarray) -> np.ndarray:
+        return np.minimum((lengths * self.edit_rate + 1e-9).astype(np.int64), lengths // Q - 1)
+
+    def needed_hits(self, lengths: np.ndarray) -> np.ndarray:
+        return lengths - Q + 1 - self.budgets(lengths) * Q
+
 
 class _Index(NamedTuple):
-    """Passages of the items in ``points``, and their q-grams grouped by hash slot."""
+    """Passages of the items in ``points``, and their q-grams grouped by hash slot.
+
+    A passage stands for the ``n_windows`` windows that start before the next passage does, and has
+    their q-grams as well.
+    """
 
     points: np.ndarray
     item_ids: pa.Array
+    items: np.ndarray
     starts: np.ndarray
     lengths: np.ndarray
-    budgets: np.ndarray
+    n_windows: np.ndarray
+    needed: np.ndarray
     slot_bits: int
     slot_bounds: np.ndarray
     gram_passages: np.ndarray
@@ -131,9 +147,14 @@ def _build_index(items: pa.Table, matching: Matching) -> _Index:
         for step in (0, 2)
     )
     lengths = ends - starts
-    budgets = np.minimum((lengths * matching.edit_rate + 1e-9).astype(np.int64), lengths // Q - 1)
-
-    passage, offset = spread(lengths - Q + 1)
+    window = np.full_like(lengths, matching.passage_chars)
+    item_ends = texts.bounds[item + 1]
+    next_starts = np.where(ends < item_ends, np.roll(starts, -1), item_ends)
+    n_windows = np.maximum(np.minimum(next_starts, item_ends - window + 1) - starts, 0)
+    needed = np.minimum(*map(matching.needed_hits, (lengths, np.where(n_windows, window, lengths))))
+    covered = np.maximum(lengths, np.where(n_windows, n_windows - 1 + window, 0))
+
+    passage, offset = spread(covered - Q + 1)
     slot_bits = (_SLOTS_PER_GRAM * len(passage) + 1).bit_length()
     slots = _gram_slots(texts.values, slot_bits)[starts[passage] + offset]
     order = np.argsort(slots)
@@ -142,10 +163,12 @@ def _build_index(items: pa.Table, matching: Matching) -> _Index:
     np.cumsum(slot_bounds, out=slot_bounds, dtype=np.int32)
     return _Index(
         points=texts.values,
-        item_ids=items["item_id"].combine_chunks().take(item),
+        item_ids=items["item_id"].combine_chunks(),
+        items=item,
         starts=starts,
         lengths=lengths,
-        budgets=budgets,
+        n_windows=n_windows,
+        needed=needed,
         slot_bits=slot_bits,
         slot_bounds=slot_bounds,
         gram_passages=passage[order],
@@ -157,28 +180,77 @@ def _search_batches(batches: Batches, items: pa.Table, matching: Matching) -> Ba
     index = _build_index(items, matching)
     if not len(index.starts):
         return
-    most_edits = int(index.budgets.max())
-    width = most_edits + 1
+    width = int(matching.budgets(np.append(index.lengths, matching.passage_chars)).max()) + 1
     for batch in small_batches(batches):
         texts = _kept_apart(normalise(batch["text"]), width)
-        passage, diagonal = _promising_bands(texts.values, index, width)
-        lengths = index.lengths[passage]
+        for document, item, rate in _matches(texts, index, matching, width):
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"].take(document),
+                    "item_id": index.item_ids.take(item),
+                    "edit_rate": rate,
+                }
+            )
+
+
+def _matches(
+    texts: Packed, index: _Index, matching: Matching, width: int
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """The text, item and edit rate of matches: first those of passages, then those of windows.
+
+    Nothing betters a verbatim match, so an item's windows are skipped in a text that has one.
+    """
+    passage, diagonal, hits = _promising_bands(texts.values, index, width)
+    item, n_items, margin = index.items[passage], len(index.item_ids), width - 1
+
+    def aligned(band: np.ndarray, shift: np.ndarray | int, lengths: np.ndarray):
+        starts, first = index.starts[passage[band]] + shift, diagonal[band] + shift - margin
         edits, ends = banded_edits(
-            index.points,
-            index.starts[passage],
-            lengths,
-            texts.values,
-            diagonal - most_edits,
-            width + 2 * most_edits,
-        )
-        found = edits <= index.budgets[passage]
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(texts.owners_at((ends - lengths // 2)[found])),
-                "item_id": index.item_ids.take(passage[found]),
-                "edit_rate": (edits / lengths)[found],
-            }
+            index.points, starts, lengths, texts.values, first, width + 2 * margin
         )
+        found = edits <= matching.budgets(lengths)
+        document = texts.owners_at((ends - lengths // 2)[found])
+        return document, item[band[found]], (edits / lengths)[found]
+
+    def verbatim(document: np.ndarray, item: np.ndarray, rate: np.ndarray) -> np.ndarray:
+        return (document * n_items + item)[rate == 0]
+
+    band = np.flatnonzero(hits >= matching.needed_hits(index.lengths[passage]))
+    yield (matches := aligned(band, 0, index.lengths[passage[band]]))
+    settled = verbatim(*matches)
+
+    window = np.full_like(passage, matching.passage_chars)
+    n_windows = index.n_windows[passage] * (hits >= matching.needed_hits(window))
+    earliest, latest = (
+        texts.owners_at(diagonal + window // 2 + reach)
+        for reach in (-margin, n_windows + width + margin)
+    )
+    pair = np.where(earliest == latest, earliest * n_items + item, -1)
+    for part in slices_by_cost(n_windows, _WINDOWS_AT_ONCE):
+        bands = part.start + np.flatnonzero(n_windows[part] * ~np.isin(pair[part], settled))
+        row, shift = spread(n_windows[bands])
+        starts, n_chars = index.starts[passage[bands]], n_windows.max() + matching.passage_chars
+        shared = _shared_grams(index.points, starts, n_chars, texts.values, diagonal[bands], width)
+        n_shared = shared[row, shift + window[row] - Q + 1] - shared[row, shift]
+        enough = n_shared >= matching.needed_hits(window[row])
+        yield (matches := aligned(bands[row[enough]], shift[enough], window[row[enough]]))
+        settled = np.union1d(settled, verbatim(*matches))
+
+
+def _shared_grams(
+    patterns: np.ndarray,
+    starts: np.ndarray,
+    n_chars: int,
+    text: np.ndarray,
+    diagonals: np.ndarray,
+    width: int,
+) -> np.ndarray:
+    """For each band and offset, how many q-grams before that offset truly occur in the band."""
+    wanted = patterns.take(starts[:, None] + np.arange(n_chars), mode="clip")
+    seen = text.take(diagonals[:, None] + np.arange(n_chars + 2 * width - 1), mode="clip")
+    equal = sliding_window_view(seen, n_chars, axis=1) == wanted[:, None]
+    whole = reduce(np.logical_and, (equal[..., at : n_chars - Q + 1 + at] for at in range(Q)))
+    return np.pad(whole.any(axis=1).cumsum(axis=1), ((0, 0), (1, 0)))
 
 
 def _kept_apart(texts: Packed, gap: int) -> Packed:
@@ -189,8 +261,8 @@ def _kept_apart(texts: Packed, gap: int) -> Packed:
 
 def _promising_bands(
     points: np.ndarray, index: _Index, width: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The passage and first diagonal of each band that has the hits that the lemma asks for.
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The passage, first diagonal and hits of each band that has as many as the lemma asks for.
 
     Hits are counted in strips of ``width`` diagonals, and a band is a strip together with the next.
     """
@@ -198,10 +270,10 @@ def _promising_bands(
     first = index.slot_bounds[slots]
     n_hits = index.slot_bounds[slots + 1] - first
     hitting = np.flatnonzero(n_hits)
-    lead = int(index.lengths.max())
+    lead = int(index.gram_offsets.max()) + Q
     n_strips = (len(points) + lead) // width + 2
 
-    chosen = [np.empty(0, np.int64)]
+    chosen = [np.empty((2, 0), np.int64)]
     for part in slices_by_cost(n_hits[hitting], _HITS_AT_ONCE):
         # A part reaches far enough into the next to hold all hits of the bands that begin in it.
         stop = np.searchsorted(hitting, hitting[part.stop - 1] + lead + 2 * width)
@@ -212,8 +284,11 @@ def _promising_bands(
         strip = (position - index.gram_offsets[gram] + lead) // width
         keys, counts = np.unique(index.gram_passages[gram] * n_strips + strip, return_counts=True)
         counts[:-1] += counts[1:] * (np.diff(keys) == 1)
-        passage = keys // n_strips
-        needed = index.lengths[passage] - Q + 1 - index.budgets[passage] * Q
-        chosen.append(keys[counts >= needed])
-    passage, strip = np.divmod(np.unique(np.concatenate(chosen)), n_strips)
-    return passage, strip * width - lead
+        enough = counts >= index.needed[keys // n_strips]
+        chosen.append(np.stack([keys[enough], counts[enough]]))
+    keys, counts = np.concatenate(chosen, axis=1)
+    keys, band = np.unique(keys, return_inverse=True)
+    hits = np.zeros(len(keys), np.int64)
+    np.maximum.at(hits, band, counts)
+    passage, strip = np.divmod(keys, n_strips)
+    return passage, strip * width - lead, hits
