@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from itertools import permutations
 
 from tests.comparison import rows_in
 from tests.llm.corpora import by_id, documents
@@ -85,6 +86,19 @@ def test_a_common_word_is_no_pattern(spark):
     assert (n_learnt(), n_learnt("the end " * 3000)) == (1, 0)
 
 
+def test_copies_and_footers_do_not_cost_a_cue(spark):
+    # The addresses, the member number and the footers are made up.
+    words = map("".join, permutations("abcdefg"))
+    texts = [
+        *(f"contact user{i}@example.org" for i in range(9)),
+        "contact QX-55012-B",
+        *["Contact the shop"] * 2500,
+        *(f"{word}\nContact us, page {i}" for i, word in enumerate(words)),
+    ]
+    found = find_personal_data(documents(spark, texts), iterations=1)
+    assert rows_in(found.where("kind = 'identifier'"), "value") == {("QX-55012-B",): 1}
+
+
 def test_query_lists_and_digests_the_spans(spark, data_dirs):
     texts = by_id(tables.documents(spark, data_dirs["medium"]), "text")
     rows = queries.personal_data_spans(spark, data_dirs["medium"]).collect()

@@ -96,6 +96,7 @@ def find_personal_data(
     their scores over one more than the number of all its values, reaches ``min_confidence``. Values
     count once, so copies of a document add no evidence. A pattern also needs a *cue*: a word that
     stands beside a value in ``min_cue_share`` of its uses in the corpus, which ``the`` does not.
+    Lines with the same words count once among those uses, so copies do not weigh against a cue.
 
     Null and empty texts have no spans. Rows without an id are left out, rows that share one are one
     document, and an empty table gives an empty result.
@@ -124,13 +125,15 @@ def find_personal_data(
 def _pattern_graph(mentions: DataFrame, texts: DataFrame, min_cue_share: float) -> DataFrame:
     """The distinct pairs of a ``pattern`` that has a cue and a ``value`` that fills it."""
 
-    def each_word(text: Column) -> Column:
-        return F.explode(F.regexp_extract_all(text, F.lit(r"\p{L}++"), 0)).alias("word")
+    def words_of(text: Column) -> Column:
+        return F.regexp_extract_all(text, F.lit(r"\p{L}++"), 0)
 
     edges = mentions.select(F.explode("patterns").alias("pattern"), "value")
-    edges = edges.select("*", each_word(F.col("pattern")))
+    edges = edges.select("*", F.explode(words_of(F.col("pattern"))).alias("word"))
     beside_values = edges.groupBy("word").agg(F.count_distinct("value").alias("n_values"))
-    uses = texts.select(each_word(F.lower("text"))).groupBy("word").count()
+    lines = texts.select(F.explode(F.split(F.lower("text"), "\n")).alias("line"))
+    wordings = lines.select(F.array_join(words_of(F.col("line")), " ").alias("wording")).distinct()
+    uses = wordings.select(F.explode(F.split("wording", " ")).alias("word")).groupBy("word").count()
     words = beside_values.join(uses, "word")
     cues = materialize(words.where(F.col("n_values") >= min_cue_share * F.col("count")), "cues")
     return lookup(edges, cues, ["word"], "semi").select("pattern", "value").distinct()
