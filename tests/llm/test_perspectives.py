@@ -63,6 +63,17 @@ def test_a_long_dialogue_continues_in_parts_and_loses_no_turn(spark, either_limi
     assert trained(found[2, 0, "a"]) == ["short$"]
 
 
+def test_a_later_part_repeats_the_system_messages_and_the_turns_before_untrained(spark):
+    speakers = {0: "system", 300: "system", 1024: "cy"}
+    rows = [(1, i, speakers.get(i, ["ana", "bo"][i % 2]), f"t{i}") for i in range(1026)]
+    found = rotated(spark, rows, template=PLAIN)
+    assert set(found) == {(1, 0, "ana"), (1, 0, "bo"), (1, 1, "cy"), (1, 1, "bo")}
+    for speaker, own in [("cy", "t1024$"), ("bo", "t1025$")]:
+        shown = [message.content for message in found[1, 1, speaker].messages]
+        assert shown == [f"t{i}" for i in (0, 300, *range(768, 1026))]
+        assert trained(found[1, 1, speaker]) == [own]
+
+
 def test_query_trains_on_every_spoken_turn_once(spark, data_dirs):
     spoken = tables.conversations(spark, data_dirs["medium"]).where("role <> 'system'").collect()
     rows = queries.chat_perspectives(spark, data_dirs["medium"]).collect()

@@ -43,8 +43,9 @@ def rotate_perspectives(
     end excluded. Spans come from lengths, so a marker quoted in a text cannot move them.
 
     A dialogue of more than ``turns_per_part`` turns continues in parts 1, 2 and so on, each
-    rendered for those who speak in it. No turn is lost, and no row or task holds a dialogue of any
-    length.
+    rendered for those who speak a new turn in it. A later part opens with all earlier system
+    messages and the last quarter of the part before, which are context and not trained on again.
+    Every turn is new in one part, and only system messages take a row beyond ``turns_per_part``.
 
     Turns are ordered by number with nulls last, then by speaker and text; repeated rows all appear.
     A null text is empty. The speaker ``system`` keeps that role, a null speaker is the user
@@ -62,8 +63,9 @@ def rotate_perspectives(
         F.coalesce("text", F.lit("")).alias("text"),
     )
     parts = _in_parts(rows, turns_per_part).groupBy("conv_id", "part")
-    parts = parts.agg(F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))).alias("turns"))
-    participants = F.array_remove(F.array_compact(F.array_distinct("turns.speaker")), SYSTEM)
+    parts = parts.agg(F.sort_array(F.collect_list(F.struct(*_TURN_ORDER, "is_new"))).alias("turns"))
+    speakers = F.filter("turns", lambda turn: turn["is_new"])["speaker"]
+    participants = F.array_remove(F.array_compact(F.array_distinct(speakers)), SYSTEM)
     return (
         parts.withColumn("perspective", F.explode_outer(participants))
         .withColumn("messages", F.transform("turns", _as_message))
@@ -79,16 +81,28 @@ def rotate_perspectives(
 
 
 def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add ``part``. Only the turns of long dialogues are numbered, in ranges of even size."""
+    """Each turn once for every ``part`` that shows it, and whether it ``is_new`` there.
+
+    Only the turns of long dialogues are numbered, in ranges of even size.
+    """
     too_long = rows.groupBy("conv_id").count().where(F.col("count") > turns_per_part)
-    too_long = materialize(too_long.select("conv_id"), "long-dialogues")
-    first_part = F.lit(0).cast("bigint")
+    too_long = materialize(too_long.toDF("conv_id", "n_turns"), "long-dialogues")
+    in_first_part = {"part": F.lit(0).cast("bigint"), "is_new": F.lit(True)}
     if too_long.isEmpty():
-        return rows.withColumn("part", first_part)
-    short, long = (lookup(rows, too_long, ["conv_id"], how) for how in ("anti", "semi"))
+        return rows.withColumns(in_first_part)
+    short, long = (lookup(rows, too_long, ["conv_id"], how) for how in ("anti", "inner"))
     long = with_position(long, _TURN_ORDER, "position", by=["conv_id"])
-    long = long.withColumn("part", F.expr(f"(position - 1) div {turns_per_part}"))
-    return short.withColumn("part", first_part).unionByName(long.drop("position"))
+    stride = max(3 * turns_per_part // 4, 1)
+
+    def new_in(position: str) -> Column:
+        return F.expr(f"greatest({position} - 1 - {turns_per_part - stride}, 0) div {stride}")
+
+    first, final = new_in("position"), new_in("n_turns")
+    last = F.least(F.expr(f"(position - 1) div {stride}"), final)
+    last = F.when(F.col("speaker") == SYSTEM, final).otherwise(last)
+    long = long.withColumn("part", F.explode(F.sequence(first, last)))
+    long = long.withColumn("is_new", F.col("part") == first)
+    return short.withColumns(in_first_part).unionByName(long.drop("position", "n_turns"))
 
 
 def _as_message(turn: Column) -> Column:
@@ -98,7 +112,7 @@ def _as_message(turn: Column) -> Column:
         role.alias("role"),
         F.when(role == "user", F.coalesce(turn["speaker"], F.lit(UNKNOWN_SPEAKER))).alias("name"),
         turn["text"].alias("content"),
-        is_own.alias("trained"),
+        (is_own & turn["is_new"]).alias("trained"),
     )
 
 
