@@ -1,14 +1,16 @@
 """Edit distances (insert, delete, replace), computed only as far as a verification needs them."""
 
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tillstar.llm.arrays import Packed, slices_by_cost
+from tillstar.llm.arrays import Packed, run_bounds, slices_by_cost
 
 _CELLS_AT_ONCE = 1 << 18
 _LONGEST_STRIDE = 1 << 12
+# Up to this fraction of a budget, following diagonals costs far less than filling the whole band.
+_FEW_EDITS = 10
 
 
 def banded_edits(
@@ -60,10 +62,71 @@ def occurrences(pattern: np.ndarray, text: np.ndarray, budget: int) -> list[tupl
 def within_edits(
     texts: Packed, left: np.ndarray, right: np.ndarray, budgets: np.ndarray
 ) -> np.ndarray:
-    """Whether each pair of whole texts is at most its budget of edits apart.
+    """Whether each pair of whole texts is at most its budget of edits apart."""
+    close = _within_few_edits(texts, left, right, budgets // _FEW_EDITS)
+    lengths = texts.lengths
+    longer, shorter = np.where(lengths[left] >= lengths[right], [left, right], [right, left])
+    rest = np.flatnonzero(~close & (lengths[longer] - lengths[shorter] <= budgets))
+    cells = lengths[longer] + budgets + 1
+    rest = rest[np.argsort(cells[rest])]
+    for first, end in pairwise(run_bounds(np.floor(2 * np.log2(cells[rest]))).tolist()):
+        for part in slices_by_cost(cells[rest[first:end]], 2 * _CELLS_AT_ONCE):
+            pairs = rest[first:end][part]
+            close[pairs] = _within_band(texts, longer[pairs], shorter[pairs], budgets[pairs])
+    return close
+
+
+def _within_band(
+    texts: Packed, longer: np.ndarray, shorter: np.ndarray, budgets: np.ndarray
+) -> np.ndarray:
+    """Myers' bit vectors on the diagonals that a budget allows (Hyyrö, 2003).
+
+    Each pair has a lane of one long integer, with a bit for each diagonal and one that catches the
+    carry. ``up`` and ``down`` mark where a column's distances rise and fall. Both texts of a pair
+    are filled up with zeros, which changes no distance, so that all lanes end together.
+    """
+    sizes = [texts.bounds[side + 1] - texts.bounds[side] for side in (longer, shorter)]
+    excess, n_columns = sizes[0] - sizes[1], int(sizes[1].max())
+    above = (budgets - excess) // 2
+    n_bits = 8 * (max(int(budgets.max()) + 1, n_columns.bit_length()) // 8 + 1)
+    bit = np.broadcast_to(np.arange(n_bits), (len(budgets), n_bits))
+
+    def laid_out(side: np.ndarray, indents: np.ndarray) -> np.ndarray:
+        rows = np.zeros((len(side), n_columns + n_bits), texts.values.dtype)
+        spans = zip(indents.tolist(), texts.bounds[side].tolist(), texts.bounds[side + 1].tolist())
+        for row, (indent, start, end) in zip(rows, spans):
+            row[indent : indent + end - start] = texts.values[start:end]
+        return rows.astype(np.min_scalar_type(rows.max()))
+
+    def packed(bits: np.ndarray) -> int:
+        return int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
+
+    def unpacked(lanes: int) -> np.ndarray:
+        data = np.frombuffer(lanes.to_bytes(bit.size // 8, "little"), np.uint8)
+        return np.unpackbits(data, bitorder="little").view(np.int8).reshape(bit.shape)
+
+    ours, theirs = laid_out(longer, above), laid_out(shorter, 0 * above)
+    band, top, down = packed(bit < n_bits - 1), packed(bit == 0), packed(bit < above[:, None])
+    up, free_steps = band ^ down, 0
+    for column in range(n_columns):
+        equal = packed(ours[:, column : column + n_bits] == theirs[:, column, None])
+        free = ((((equal & up) + up) ^ up) | equal | down) & band
+        rises, falls, below = down | (band ^ (free | up)), free & up, free >> 1
+        up, down = falls | (band ^ ((below | rises) & band)), below & rises
+        free_steps += free & top
+
+    digits = np.arange(n_columns.bit_length())
+    at_top = above + n_columns - unpacked(free_steps)[:, digits] @ (1 << digits)
+    steps = (unpacked(up) - unpacked(down)) * (bit < (above + excess)[:, None])
+    return at_top + steps.sum(axis=1) <= budgets
+
+
+def _within_few_edits(
+    texts: Packed, left: np.ndarray, right: np.ndarray, budgets: np.ndarray
+) -> np.ndarray:
+    """Ukkonen's diagonal transition: after ``d`` edits it knows how far ``2d + 1`` diagonals get.
 
-    This is Ukkonen's diagonal transition: after ``d`` edits it knows how far each of ``2d + 1``
-    diagonals gets. The cost grows with the length plus the square of the edits that are needed.
+    The cost grows with the length plus the square of the edits that are needed.
     """
     close = np.zeros(len(left), bool)
     lengths = texts.lengths

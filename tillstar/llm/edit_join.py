@@ -1,199 +1,167 @@
 """An exact search for the texts that lie within a share of edits of each other.
 
-The longer text of a pair is cut into more *segments* than its budget has edits. An edit spoils one
-segment at most, so the others stand unchanged in the shorter text, and none of them has moved by
-more than half the budget from its place relative to the middle. Only pairs that share that many
-segments are aligned, and no pair within the budget is lost, however its edits are spread.
+Texts are cut, in order of length, into *blocks* of bounded size. A *tile* indexes the seeds of one
+block, and a few of the blocks that are long enough to hold its partners stream past. Only pairs
+that share a seed are aligned, and no pair within the budget is lost.
 
-Texts of about one length are indexed in blocks of bounded size, and those that are short enough to
-be their partners stream past. The work is quadratic in the number of blocks of one length.
+The work is linear while the texts within a budget of one length fill a single block. Beyond that,
+a text streams past each such block, which is quadratic in their number.
 """
 
 import math
 from collections.abc import Iterator
 from functools import reduce
 from itertools import groupby, pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.alignment import within_edits
 from tillstar.llm.arrays import (
-    GOLDEN,
+    BATCH_BYTES,
     Batches,
     Packed,
     bounds_of,
+    from_bytes,
     run_bounds,
     slices_by_cost,
     small_batches,
     spread,
 )
 from tillstar.llm.corpus import map_batches, stored_result
-from tillstar.llm.text import normalise
+from tillstar.llm.seed_index import SeedIndex, build_index, promising_pairs
+from tillstar.llm.text import code_points
 from tillstar.operators.components import component_roots, smallest_reachable
 from tillstar.runtime.limits import Limit
-from tillstar.runtime.scratch import materialize
 
-BLOCK_CHARS = Limit("spark.tillstar.llm.blockChars", 1 << 24)
+BLOCK_CHARS = Limit("spark.tillstar.llm.blockChars", 3 << 24)
 
 _STREAMED_BLOCKS = 4
-_BLOCKS_PER_SHUFFLE = 32
-_HITS_AT_ONCE = 1 << 18
-_BYTES_AT_ONCE = 1 << 18
-_CROWDED_SLOT = 32
-_GOLDEN_32 = np.uint32(GOLDEN >> 32)
-
-
-class _Index(NamedTuple):
-    """Texts in order of group. A sorted entry is a 32-bit hash above the number of a segment."""
-
-    texts: Packed
-    sizes: np.ndarray
-    groups: np.ndarray
-    budgets: np.ndarray
-    needed: np.ndarray
-    segment_chars: int
-    cell_width: int
-    segment_bounds: np.ndarray
-    owners: np.ndarray
-    places: np.ndarray
-    entries: np.ndarray
-    slot_shift: int
-    slot_bounds: np.ndarray
+_PAIRS_AT_ONCE = 1 << 17
+_BLOCKS_PER_SHUFFLE = 10
+# A block's lengths lie within this ratio, so that one length of segment suits all its texts.
+_CLASS_RATIO = 10 / 9
+# In a tile, HELD texts meet STREAMED ones. In a block's first tile they meet each other too.
+_HELD, _HELD_FIRST, _STREAMED = range(3)
 
 
 @stored_result
 def united_groups(texts: DataFrame, /, percent: int) -> DataFrame:
     """Map each group that is linked to others, as ``node``, to the smallest of them, its ``root``.
 
-    ``texts`` is a stored table of a ``text``, its normalised ``size`` and a bigint ``group``, which
-    equal texts share. Two groups are linked by any two of their texts of which ``percent`` of the
-    longer survives the fewest edits.
+    ``texts`` is a stored table of a ``text`` that is not empty, its ``size`` in code points and a
+    bigint ``group``, which equal texts share. Two groups are linked by any two of their texts of
+    which ``percent`` of the longer survives the fewest edits.
     """
-
-    def length_class(size: Column) -> Column:
-        return F.floor(10 * F.log(size))
-
-    def in_tiles(rows: DataFrame, streamed: bool) -> DataFrame:
-        own, other = ("stream", "block") if streamed else ("block", "stream")
-        return (
-            rows.join(F.broadcast(classes), "class")
-            .withColumn(own, F.pmod(F.xxhash64("text"), F.col(f"n_{own}s")))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"n_{other}s") - 1)))
-            .withColumn("tile", F.xxhash64("class", "block", "stream"))
-            .select("tile", F.lit(streamed).alias("streamed"), "group", "text")
-        )
-
+    # Texts of n characters in all have fewer than sqrt(2n) lengths, so this histogram stays small.
+    can_differ = f"(size * 100 div {percent}) * {100 - percent} >= 100"
+    lengths = texts.where(can_differ).groupBy("size").agg(F.sum("size").alias("chars"))
+    lengths = lengths.toArrow().sort_by("size")
+    if not len(lengths):
+        return texts.selectExpr("group as node", "group as root").limit(0)
+    sizes, chars = (column.to_numpy() for column in lengths.columns)
     side = BLOCK_CHARS.get(texts.sparkSession)
-    size, longest = F.col("size"), F.expr(f"size * 100 div {percent}")
-    indexed = texts.where(size * (100 - percent) >= 100).withColumn("class", length_class(size))
-    met = F.sequence(length_class(size), length_class(longest))
-    streamed = texts.withColumn("class", F.explode(met))
-    classes = (
-        indexed.groupBy("class")
-        .agg(F.sum(size).alias("held"))
-        .join(streamed.groupBy("class").agg(F.sum(size).alias("passing")), "class")
-        .withColumn("n_blocks", F.ceil(F.col("held") / side))
-        .withColumn("n_streams", F.ceil(F.col("passing") / (_STREAMED_BLOCKS * side)))
+    routes, loads = plan_tiles(sizes, chars, percent, side)
+    place = F.pmod("lot", "chars")
+    tiles = (
+        texts.withColumn("lot", F.xxhash64("text"))
+        .join(F.broadcast(texts.sparkSession.createDataFrame(routes)), "size")
+        .where((place >= F.col("start")) & (place < F.col("end")))
+        .select("tile", "role", "group", "text")
     )
-    classes = materialize(classes, "length-classes")
-    tiles = in_tiles(indexed, False).union(in_tiles(streamed, True))
 
     # Tiles are shuffled in turns, so that the disk holds about one copy of the texts at a time.
-    moved = F.expr("sum(held * n_streams + passing * n_blocks)")
-    at_once = F.greatest(F.sum("held"), F.lit(_BLOCKS_PER_SHUFFLE * side))
-    n_turns = math.ceil(classes.agg(moved / at_once).first()[0] or 1)
-    turns = (tiles.where(F.pmod("tile", F.lit(n_turns)) == turn) for turn in range(n_turns))
-    return component_roots(reduce(DataFrame.union, (_tile_links(rows, percent) for rows in turns)))
+    at_once = max(chars.sum(), _BLOCKS_PER_SHUFFLE * side)
+    n_turns = math.ceil(loads.sum() / at_once)
+    turns = slices_by_cost(loads, math.ceil(loads.sum() / n_turns))
+    links = (_tile_links(tiles, turn.start, loads[turn], percent) for turn in turns)
+    return component_roots(reduce(DataFrame.union, links))
+
+
+def plan_tiles(
+    sizes: np.ndarray, chars: np.ndarray, percent: int, block_chars: int
+) -> tuple[pa.Table, np.ndarray]:
+    """From the ascending sizes and the characters of each, the routes and each tile's load.
+
+    A text draws a place among the ``chars`` of its ``size``. A route sends the places from
+    ``start`` to ``end`` to a ``tile``, in a ``role``. The heaviest tiles have the lowest numbers.
+    """
+    bounds = bounds_of(chars)
+    classes = bounds[run_bounds(np.log(sizes) // np.log(_CLASS_RATIO))]
+    n_blocks = -(-np.diff(classes) // block_chars)
+    which, step = spread(n_blocks)
+    block_starts = classes[which] + step * (np.diff(classes) // n_blocks)[which]
+
+    # A piece is what one block holds of one size. It meets the blocks up to its longest partner's.
+    cuts = np.union1d(bounds, block_starts)
+    length, own = (edges.searchsorted(cuts[:-1], "right") - 1 for edges in (bounds, block_starts))
+    reach = bounds[sizes.searchsorted(sizes * 100 // percent, "right")]
+    piece, ahead = spread(block_starts.searchsorted(reach[length]) - own)
+    piece, ahead = piece[ahead > 0], ahead[ahead > 0]
+    met, stream = own[piece] + ahead, ahead // _STREAMED_BLOCKS
+    n_streams = np.ones(len(block_starts), np.int64)
+    np.maximum.at(n_streams, met, stream + 1)
+    held, copy = spread(n_streams[own])
+
+    tile = bounds_of(n_streams)[np.append(own[held], met)] + np.append(copy, stream)
+    role = np.append(np.where(copy, _HELD, _HELD_FIRST), np.full(len(piece), _STREAMED))
+    piece = np.append(held, piece)
+    loads = np.bincount(tile, np.diff(cuts)[piece]).astype(np.int64)
+    heaviest_first = np.argsort(-loads, kind="stable")
+    routes = {
+        "size": sizes[length[piece]],
+        "chars": chars[length[piece]],
+        "start": cuts[piece] - bounds[length[piece]],
+        "end": cuts[piece + 1] - bounds[length[piece]],
+        "tile": np.argsort(heaviest_first)[tile].astype(np.int32),
+        "role": role.astype(np.int32),
+    }
+    return pa.table(routes), loads[heaviest_first]
 
 
 @stored_result
-def _tile_links(tiles: DataFrame, percent: int) -> DataFrame:
-    in_order = tiles.repartition("tile").sortWithinPartitions("tile", "streamed", "group")
+def _tile_links(tiles: DataFrame, first: int, loads: np.ndarray, percent: int) -> DataFrame:
+    """Tiles are dealt in order, heaviest first. Hashing would give one task several heavy ones."""
+    n_tasks = min(len(loads), math.ceil(2 * loads.sum() / loads.max()))
+    in_order = (
+        tiles.where(F.col("tile").between(first, first + len(loads) - 1))
+        .repartitionById(n_tasks, F.pmod(F.col("tile") - first, F.lit(n_tasks)))
+        .sortWithinPartitions("tile", "role", "group")
+    )
     return map_batches(in_order, _link_batches, "node bigint, root bigint", percent=percent)
 
 
 def _link_batches(batches: Batches, percent: int) -> Batches:
     def pieces() -> Batches:
-        for batch in small_batches(batches, n_bytes=_BYTES_AT_ONCE):
-            cuts = np.union1d(*(run_bounds(np.asarray(batch[c])) for c in ("tile", "streamed")))
+        for batch in batches:
+            cuts = np.union1d(*(run_bounds(np.asarray(batch[c])) for c in ("tile", "role")))
             yield from (batch[start:end] for start, end in pairwise(cuts.tolist()))
 
     for _, tile in groupby(pieces(), lambda piece: piece["tile"][0].as_py()):
         index = None
-        for streamed, side in groupby(tile, lambda piece: piece["streamed"][0].as_py()):
-            if not streamed:
-                index = _build_index(side, percent)
-            elif index:
+        for role, side in groupby(tile, lambda piece: piece["role"][0].as_py()):
+            if role != _STREAMED:
+                index = build_index(*_gathered(side), percent)
+                side = [pa.record_batch({"group": index.groups, "text": index.texts})]
+            if index and role != _HELD:
                 yield from _spanning_links(index, side)
 
 
-def _gram_hashes(points: np.ndarray, n_chars: int) -> np.ndarray:
-    hashes = points * _GOLDEN_32
-    for step in range(1, n_chars):
-        hashes[:-step] += points[step:]
-        hashes *= _GOLDEN_32
-    return hashes
-
-
-def _in_cells(hashes: np.ndarray, places: np.ndarray, cell_width: int) -> np.ndarray:
-    return (hashes + (places // cell_width).astype(np.uint32)) * _GOLDEN_32
-
-
-def _build_index(batches: Batches, percent: int) -> _Index:
-    """Places count half characters from a text's middle. A segment is entered in two cells."""
-
-    def columns(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        points, bounds = normalise(batch["text"])
-        narrow = points.astype(np.min_scalar_type(points.max()))
-        return narrow, np.diff(bounds), batch["group"].to_numpy().copy()
-
-    points, sizes, groups = map(np.concatenate, zip(*map(columns, batches)))
-    texts, budgets = Packed(points, bounds_of(sizes)), sizes * (100 - percent) // 100
-    n_chars, cell_width = max(int((sizes // (budgets + 2)).min()), 1), 2 * int(budgets.max())
-    n_segments = sizes // n_chars
-    segment_bounds = bounds_of(n_segments)
-    owners, places = np.empty((2, segment_bounds[-1]), np.int32)
-    entries = np.empty((2, segment_bounds[-1]), np.uint64)
-    for part in slices_by_cost(sizes, _BYTES_AT_ONCE):
-        owner, number = spread(n_segments[part])
-        owner += part.start
-        first, end = texts.bounds[[part.start, part.stop]]
-        hashes = _gram_hashes(points[first:end], n_chars)
-        hashes = hashes[texts.bounds[owner] - first + number * n_chars]
-        segment, place = segment_bounds[owner] + number, 2 * number * n_chars - sizes[owner]
-        owners[segment], places[segment] = owner, place
-        for row, reach in zip(entries, (-cell_width // 2, cell_width // 2)):
-            keys = _in_cells(hashes, place + reach, cell_width)
-            row[segment] = keys.astype(np.uint64) << 32 | segment.view(np.uint64)
-    entries = entries.ravel()
-    entries.sort()
-
-    slot_bits = (2 * len(entries)).bit_length()
-    slot_bounds = np.zeros((1 << slot_bits) + 1, np.int32)
-    np.add.at(slot_bounds[1:], (entries >> 64 - slot_bits).view(np.int64), np.int32(1))
-    np.cumsum(slot_bounds, out=slot_bounds, dtype=np.int32)
-    return _Index(
-        texts=texts,
-        sizes=sizes,
-        groups=groups,
-        budgets=budgets,
-        needed=n_segments - budgets,
-        segment_chars=n_chars,
-        cell_width=cell_width,
-        segment_bounds=segment_bounds,
-        owners=owners,
-        places=places,
-        entries=entries,
-        slot_shift=32 - slot_bits,
-        slot_bounds=slot_bounds,
-    )
+def _gathered(batches: Batches) -> tuple[pa.Array, np.ndarray]:
+    """All texts and their groups. One buffer grows, so that no text is held twice."""
+    data, lengths, groups = bytearray(), [], []
+    for batch in batches:
+        texts = from_bytes(batch["text"])
+        data += texts.values.data
+        lengths.append(texts.lengths)
+        groups.append(batch["group"].to_numpy().copy())
+    texts = Packed(np.frombuffer(data, np.uint8), bounds_of(np.concatenate(lengths)))
+    return texts.to_binary().view(pa.string()), np.concatenate(groups)
 
 
-def _spanning_links(index: _Index, batches: Batches) -> Batches:
+def _spanning_links(index: SeedIndex, batches: Batches) -> Batches:
     """Links between groups. Pairs are tried in growing waves, and dropped once connected."""
 
     def links(groups: np.ndarray, roots: np.ndarray) -> pa.RecordBatch:
@@ -201,14 +169,19 @@ def _spanning_links(index: _Index, batches: Batches) -> Batches:
 
     n_held = len(index.groups)
     roots = index.groups.searchsorted(index.groups)
-    for batch in batches:
-        texts, groups = normalise(batch["text"]), batch["group"].to_numpy()
-        roots = np.append(roots[:n_held], n_held + np.arange(len(batch)))
-        for held, passing in _promising_pairs(index, texts, groups):
+    for batch in small_batches(batches, n_bytes=2 * BATCH_BYTES):
+        texts, groups = batch["text"], batch["group"].to_numpy()
+        # A text starts out connected to its own group, in the index or else in its batch.
+        known = index.groups.searchsorted(groups).clip(max=n_held - 1)
+        is_known = index.groups[known] == groups
+        own = np.where(is_known, roots[known], n_held + groups.searchsorted(groups))
+        roots = np.append(roots[:n_held], own)
+        for held, passing in _pooled(promising_pairs(index, code_points(texts), groups)):
             _, turn = spread(np.diff(run_bounds(passing)))
-            pairs, wave = np.stack([held, n_held + passing])[:, np.argsort(turn)], len(batch)
+            pairs = np.stack([held, n_held + passing])[:, np.argsort(turn)]
+            wave = 2 * np.count_nonzero(turn == 0)
             while (pairs := pairs[:, np.not_equal(*roots[pairs])]).size:
-                tried, pairs, wave = pairs[:, :wave], pairs[:, wave:], 2 * wave
+                tried, pairs, wave = pairs[:, :wave], pairs[:, wave:], 4 * wave
                 close = tried[:, _are_close(index, texts, tried[0], tried[1] - n_held)]
                 if close.size:
                     roots = smallest_reachable(len(roots), *roots[close])[roots]
@@ -217,66 +190,26 @@ def _spanning_links(index: _Index, batches: Batches) -> Batches:
     yield links(index.groups, index.groups[roots[:n_held]])
 
 
-def _are_close(index: _Index, texts: Packed, held: np.ndarray, passing: np.ndarray) -> np.ndarray:
-    rows, row_of = np.unique(held, return_inverse=True)
-    row, step = spread(index.sizes[rows])
-    points = np.append(texts.values, index.texts.values[index.texts.bounds[rows][row] + step])
-    both = Packed(points, bounds_of(np.append(texts.lengths, index.sizes[rows])))
-    return within_edits(both, len(texts.lengths) + row_of, passing, index.budgets[held])
-
-
-def _promising_pairs(
-    index: _Index, texts: Packed, groups: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Rows of the index and of ``texts`` that share as many segments as a close pair must."""
-    sizes, rows, n_held = texts.lengths, texts.owners(), len(index.groups)
-    places = np.arange(0, 2 * len(rows), 2) - np.repeat(texts.bounds[:-1] + texts.bounds[1:], sizes)
-    keys = _in_cells(_gram_hashes(texts.values, index.segment_chars), places, index.cell_width)
-    positions, firsts, n_hits = _entry_ranges(index, keys, rows, groups)
-
-    open_pairs = open_counts = np.empty(0, np.int64)
-    for part in slices_by_cost(n_hits, _HITS_AT_ONCE):
-        which, step = spread(n_hits[part])
-        at, entry = positions[part].take(which), index.entries.take(firsts[part].take(which) + step)
-        equal = np.flatnonzero(entry >> 32 == keys.take(at))
-        at, segment = at.take(equal), entry.take(equal).view(np.int64) & 0xFFFF_FFFF
-        shifts = abs(index.places.take(segment) - places.take(at))
-        near = np.flatnonzero(shifts <= index.cell_width // 2)
-        held, passing = index.owners.take(segment.take(near)), rows.take(at.take(near))
-        excess = index.sizes.take(held) - sizes.take(passing)
-        possible = (excess >= 0) & (excess <= index.budgets.take(held))
-
-        # The hits of a part's last text may go on in the next part, so their counts are carried.
-        pairs = np.append(open_pairs, (passing * n_held + held)[possible])
-        pairs, counts = np.unique(pairs, return_counts=True)
-        counts[pairs.searchsorted(open_pairs)] += open_counts - 1
-        passing, held = np.divmod(pairs, n_held)
-        is_open = passing == (rows[positions[part.stop]] if part.stop < len(positions) else -1)
-        open_pairs, open_counts = pairs[is_open], counts[is_open]
-        enough = ~is_open & (counts >= index.needed.take(held))
-        held, passing = held[enough], passing[enough]
-        apart = index.groups[held] != groups[passing]
-        yield held[apart], passing[apart]
-
-
-def _entry_ranges(
-    index: _Index, keys: np.ndarray, rows: np.ndarray, groups: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Positions in order, each with the start and the length of a range of entries to look at.
-
-    A crowded slot gives two ranges, around the text's own group, so a family does not meet itself.
-    """
-    slots = (keys >> index.slot_shift).astype(np.intp)
-    firsts, ends = index.slot_bounds.take(slots), index.slot_bounds[1:].take(slots)
-    positions = np.flatnonzero(ends > firsts)
-    firsts, ends = firsts.take(positions), ends.take(positions)
-    own = (index.groups.searchsorted(groups, side) for side in ("left", "right"))
-    crowded = np.flatnonzero(ends - firsts > _CROWDED_SLOT)
-    at = positions[crowded]
-    hashes = keys[at].astype(np.uint64) << 32
-    own_first, own_end = (
-        index.entries.searchsorted(hashes | index.segment_bounds[edge[rows[at]]].view(np.uint64))
-        for edge in own
-    )
-    firsts, ends = np.insert(firsts, crowded + 1, own_end), np.insert(ends, crowded, own_first)
-    return np.insert(positions, crowded, at), firsts, ends - firsts
+def _pooled(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
+    """The same pairs in fewer parts, since aligning many at once is cheaper."""
+    pool, n_pairs = [], 0
+    for pairs in parts:
+        pool.append(pairs)
+        n_pairs += len(pairs[0])
+        if n_pairs >= _PAIRS_AT_ONCE:
+            yield np.concatenate(pool, axis=1)
+            pool, n_pairs = [], 0
+    if n_pairs:
+        yield np.concatenate(pool, axis=1)
+
+
+def _are_close(
+    index: SeedIndex, texts: pa.Array, held: np.ndarray, passing: np.ndarray
+) -> np.ndarray:
+    close = np.zeros(len(held), bool)
+    for part in slices_by_cost(index.sizes[held], BATCH_BYTES // 2):
+        ours, our_row = np.unique(held[part], return_inverse=True)
+        theirs, their_row = np.unique(passing[part], return_inverse=True)
+        both = code_points(pa.concat_arrays([index.texts.take(ours), texts.take(theirs)]))
+        close[part] = within_edits(both, our_row, len(ours) + their_row, index.budgets[held[part]])
+    return close

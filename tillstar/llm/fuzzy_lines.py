@@ -20,7 +20,7 @@ from tillstar.llm.corpus import distinct_documents, map_batches, stored_result,
 from tillstar.llm.edit_join import united_groups
 from tillstar.llm.linking import Matcher, PairTest, linked_groups
 from tillstar.llm.simhash import BLOCK_BYTES, N_BLOCKS, digests, fingerprints, hamming_distances
-from tillstar.llm.text import normalise
+from tillstar.llm.text import normalise, to_strings
 from tillstar.operators.lookup import broadcast_if_small, lookup
 from tillstar.runtime.scratch import materialize
 
@@ -128,11 +128,24 @@ def _completed_roots(
 ) -> DataFrame:
     """The ``roots`` once the near variants whose fingerprints did not meet are linked as well."""
     grouped = lookup(variants, roots, ["node"]).withColumn("group", F.coalesce("root", "node"))
-    united = united_groups(stored_result(_variant_texts)(grouped, texts, "group", "size"), percent)
+    united = united_groups(_normalised_variants(grouped, texts), percent)
     moved = lookup(roots, united.toDF("root", "new_root"), ["root"])
     return moved.select("node", F.coalesce("new_root", "root").alias("root")).union(united)
 
 
+@stored_result
+def _normalised_variants(variants: DataFrame, texts: DataFrame) -> DataFrame:
+    lines = _variant_texts(variants, texts, "group").drop("node")
+    return map_batches(lines, _normalised_batches, "group bigint, size bigint, text string")
+
+
+def _normalised_batches(batches: Batches) -> Batches:
+    for batch in small_batches(batches):
+        lines = normalise(batch["text"])
+        columns = {"group": batch["group"], "size": lines.lengths, "text": to_strings(lines)}
+        yield pa.record_batch(columns)
+
+
 def _variant_texts(variants: DataFrame, texts: DataFrame, *carried: str) -> DataFrame:
     place = F.struct("node", "line", *carried)
     wanted = variants.groupBy("doc_id").agg(F.collect_list(place).alias("wanted"))

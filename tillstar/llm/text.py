@@ -68,6 +68,16 @@ def code_points(column: pa.Array) -> Packed:
     return Packed(np.frombuffer(wide, "<u4"), bounds_of(pc.utf8_length(column).to_numpy()))
 
 
+def to_strings(texts: Packed) -> pa.StringArray:
+    """The reverse of ``code_points``."""
+    points, bounds = texts
+    data = np.frombuffer(str(points.data, "utf-32-le").encode(), np.uint8)
+    wide = np.flatnonzero(points >= _N_ASCII)
+    extra_bytes = np.searchsorted([_N_ASCII, 0x800, 0x10000], points[wide], "right")
+    bounds = bounds + bounds_of(extra_bytes)[wide.searchsorted(bounds)]
+    return Packed(data, bounds).to_binary().view(pa.string())
+
+
 def translate(points: np.ndarray, rule: Callable[[str], int], dtype: type) -> np.ndarray:
     """Apply a rule for one character to all code points, calling it once per distinct one."""
     seen = np.zeros(points.max(initial=_N_ASCII) + 1, bool)
