@@ -6,23 +6,32 @@ Each task first settles what it can see by itself, which spares a small graph al
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.runtime.limits import BROADCAST_BYTES
 from tillstar.runtime.scratch import materialize
 from tillstar.runtime.tasks import sent_with_tasks
 
+_EDGE_BYTES = 16
+_MOST_TASKS = 2**31 - 1
+
 
 def component_roots(edges: DataFrame) -> DataFrame:
     """For edges between two bigint columns, map each ``node`` to its component's smallest one.
 
     The smallest node itself, the ``root``, has no row.
     """
-    links = edges.toDF("node", "root").where("node <> root").distinct()
-    links = materialize(links.mapInArrow(_contract_batches, "node bigint, root bigint"), "links")
+    links = materialize(edges.toDF("node", "root").where("node <> root"), "edges")
+    # Thinly spread edges settle nothing, so a task gets as many as it could be sent by broadcast.
+    at_once = max(BROADCAST_BYTES.get(edges.sparkSession) // _EDGE_BYTES, 1)
+    links = links.coalesce(min(links.count() // at_once + 1, _MOST_TASKS))
+    contract = partial(_contract_batches, at_once=at_once)
+    links = materialize(links.mapInArrow(contract, "node bigint, root bigint"), "links")
     while not _are_stars(links):
         links = materialize(_relink_smaller(_relink_larger(links)), "links")
     return links
@@ -40,10 +49,22 @@ def smallest_reachable(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.
     return roots
 
 
-@sent_with_tasks
-def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the edges of each batch by stars that connect the same nodes."""
+def _gathered(batches: Iterator[pa.RecordBatch], at_once: int) -> Iterator[pa.RecordBatch]:
+    held, n_held = [], 0
     for batch in batches:
+        held.append(batch)
+        n_held += len(batch)
+        if n_held >= at_once:
+            yield pa.concat_batches(held)
+            held, n_held = [], 0
+    if n_held:
+        yield pa.concat_batches(held)
+
+
+@sent_with_tasks
+def _contract_batches(batches: Iterator[pa.RecordBatch], at_once: int) -> Iterator[pa.RecordBatch]:
+    """Replace about ``at_once`` edges at a time by stars that connect the same nodes."""
+    for batch in _gathered(batches, at_once):
         nodes, ends = np.unique(np.concatenate(batch.columns), return_inverse=True)
         roots = nodes[smallest_reachable(len(nodes), *np.split(ends, 2))]
         is_leaf = nodes != roots
