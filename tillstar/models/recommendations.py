@@ -1,6 +1,7 @@
 """Recommend products that buyers of a customer's own products also bought."""
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,12 @@ POPULARITY_WEIGHT = 0.1
 CUSTOMERS_PER_SHARD = (5_000, 500_000)
 VOTES_PER_TILE = 8_000_000
 VOTES_PER_CHUNK = 200_000
+CELLS_PER_CHUNK = 50_000
+# Votes are laid out in a full table if that takes at most this many cells for each of them.
+CELLS_PER_VOTE = 4
+
+# Rows of customers in order, rows of candidates in order for each, and their scores.
+_Contenders = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 _SCORES = pa.schema({"customer_id": pa.int64(), "product_id": pa.int64(), "score": pa.float64()})
 
@@ -102,37 +109,91 @@ def _votes(purchases: DataFrame, products: DataFrame) -> DataFrame:
 
 @sent_with_tasks
 def _best_in_block(customers: pa.Table, candidates: pa.Table, n_best: int) -> pa.Table:
-    """Multiply the baskets by the votes, both sparse, and keep each customer's ``n_best``."""
+    """Multiply the baskets by the votes and keep each customer's ``n_best``."""
     if not candidates.num_rows or not customers.num_rows:
         return _SCORES.empty_table()
     candidates = candidates.sort_by("product_id")
     popularity = candidates["popularity"].to_numpy()
-    voters, targets, weights = _votes_by_voter(candidates)
+    baskets, votes = customers["owned"].combine_chunks(), _votes_by_voter(candidates)
 
-    # Each owned product casts one run of the votes, and each customer one run of the fillers.
-    baskets = customers["owned"].combine_chunks()
+    # A long history links nearly every product to every other.
+    is_dense = len(np.unique(votes[0])) * len(candidates) <= CELLS_PER_VOTE * len(votes[0])
+    contenders = _dense_contenders if is_dense else _sparse_contenders
+    best = []
+    for owner, target, scores in contenders(baskets, *votes, popularity, n_best):
+        ranked = np.lexsort((-scores, owner))
+        top = ranked[np.arange(len(ranked)) - owner.searchsorted(owner) < n_best]
+        top = top[np.isfinite(scores[top])]
+        best.append((owner[top], target[top], scores[top]))
+    owner, target, scores = map(np.concatenate, zip(*best))
+    ids = customers["customer_id"].take(owner), candidates["product_id"].take(target)
+    return pa.table([*ids, scores], schema=_SCORES)
+
+
+def _dense_contenders(
+    baskets: pa.ListArray,
+    voters: np.ndarray,
+    targets: np.ndarray,
+    weights: np.ndarray,
+    popularity: np.ndarray,
+    n_best: int,
+) -> Iterator[_Contenders]:
+    """Each owned product adds its whole row of a table of votes. The last row has no votes."""
+    known, row_of_vote = np.unique(voters, return_inverse=True)
+    table = np.zeros((len(known) + 1, len(popularity)))
+    table[row_of_vote, targets[: len(voters)]] = weights[: len(voters)]
+    owned, n_owned = baskets.flatten().to_numpy(), baskets.value_lengths().to_numpy()
+    rows = np.where(np.isin(owned, known), known.searchsorted(owned), len(known))
+    starts, at_once = n_owned.cumsum() - n_owned, max(CELLS_PER_CHUNK // len(popularity), 1)
+
+    by_size = np.argsort(n_owned, kind="stable")
+    for alike in np.split(by_size, np.flatnonzero(np.diff(n_owned[by_size])) + 1):
+        for owners in np.split(alike, range(at_once, len(alike), at_once)):
+            firsts = starts[owners]
+            scores = table[rows[firsts]]
+            for step in range(1, n_owned[owners[0]]):
+                scores += table[rows[firsts + step]]
+            scores += popularity
+            yield _leading(owners, scores, n_best)
+
+
+def _sparse_contenders(
+    baskets: pa.ListArray,
+    voters: np.ndarray,
+    targets: np.ndarray,
+    weights: np.ndarray,
+    popularity: np.ndarray,
+    n_best: int,
+) -> Iterator[_Contenders]:
+    """Each owned product casts one run of the votes, and each customer one run of the fillers."""
+    n_candidates = len(popularity)
     owned, n_owned = baskets.flatten().to_numpy(), baskets.value_lengths().to_numpy()
-    first, n_fillers = voters.searchsorted(owned), np.minimum(n_owned + n_best, len(candidates))
+    first, n_fillers = voters.searchsorted(owned), np.minimum(n_owned + n_best, n_candidates)
     starts = np.insert(first, n_owned.cumsum(), len(voters))
     lengths = np.insert(voters.searchsorted(owned, "right") - first, n_owned.cumsum(), n_fillers)
-    owners = np.repeat(np.arange(len(customers)), n_owned + 1)
+    owners = np.repeat(np.arange(len(baskets)), n_owned + 1)
     chunks = (np.bincount(owners, lengths).cumsum() // VOTES_PER_CHUNK)[owners]
 
-    best = []
     for runs in np.split(np.arange(len(owners)), np.flatnonzero(np.diff(chunks)) + 1):
-        n_cast = lengths[runs]
+        n_cast, chunk = lengths[runs], np.arange(owners[runs[0]], owners[runs[-1]] + 1)
         cast = np.arange(n_cast.sum()) + np.repeat(starts[runs] + n_cast - n_cast.cumsum(), n_cast)
-        cells = np.repeat(owners[runs], n_cast) * len(candidates) + targets[cast]
-        cells, cell_of_vote = np.unique(cells, return_inverse=True)
-        owner, target = np.divmod(cells, len(candidates))
-        scores = np.bincount(cell_of_vote, weights[cast]) + popularity[target]
-
-        ranked = np.lexsort((-scores, owner))
-        top = ranked[np.arange(len(ranked)) - owner.searchsorted(owner) < n_best]
-        top = top[np.isfinite(scores[top])]
-        ids = customers["customer_id"].take(owner[top]), candidates["product_id"].take(target[top])
-        best.append(pa.table([*ids, scores[top]], schema=_SCORES))
-    return pa.concat_tables(best)
+        cells = np.repeat(owners[runs] - chunk[0], n_cast) * n_candidates + targets[cast]
+        if len(chunk) * n_candidates <= CELLS_PER_VOTE * len(cells):
+            sums = np.bincount(cells, weights[cast], len(chunk) * n_candidates)
+            yield _leading(chunk, sums.reshape(len(chunk), -1) + popularity, n_best)
+        else:
+            cells, cell_of_vote = np.unique(cells, return_inverse=True)
+            owner, target = np.divmod(cells, n_candidates)
+            scores = np.bincount(cell_of_vote, weights[cast]) + popularity[target]
+            yield chunk[owner], target, scores
+
+
+def _leading(owners: np.ndarray, scores: np.ndarray, n_best: int) -> _Contenders:
+    """The cells that reach the ``n_best``-th score of their row, found without sorting it."""
+    place = -min(max(n_best, 1), scores.shape[1])
+    cells = np.flatnonzero(scores >= np.partition(scores, place)[:, [place]])
+    owner, target = np.divmod(cells, scores.shape[1])
+    return owners[owner], target, scores.take(cells)
 
 
 def _votes_by_voter(candidates: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
