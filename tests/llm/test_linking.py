@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from tillstar.llm.linking import open_tiles
+from tillstar.llm.linking import fetch, open_tiles
 from tillstar.runtime.scratch import materialize
 
 
@@ -15,3 +15,18 @@ def test_no_task_gets_the_whole_of_a_huge_bucket(spark, as_if_large, with_settin
     assert tiles.node.nunique() == 40_000
     assert tiles.task.value_counts(normalize=True).max() < 0.15
     assert tiles.tile.value_counts().max() < 400
+
+
+def test_only_the_wanted_texts_are_shuffled(spark, as_if_large, with_settings):
+    with_settings({"spark.tillstar.broadcastBytes": "20000", "spark.sql.adaptive.enabled": "false"})
+    texts = spark.range(5000).selectExpr("id as node", "sha2(string(id), 256) as text")
+    rows = spark.range(0, 40, numPartitions=1).selectExpr("id div 2 as node")
+    found = fetch(rows, materialize(texts, "texts"))
+    assert sorted(found.collect()) == sorted(rows.join(texts, "node").collect())
+
+    def shuffled(step) -> int:
+        own, inputs = step.metrics().get("shuffleRecordsWritten"), step.children()
+        before = sum(shuffled(inputs.apply(number)) for number in range(inputs.size()))
+        return before + (own.get().value() if own.isDefined() else 0)
+
+    assert shuffled(found._jdf.queryExecution().executedPlan()) == 40 + 20

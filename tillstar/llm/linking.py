@@ -39,7 +39,7 @@ from tillstar.llm.arrays import (
 from tillstar.llm.corpus import map_batches, stored_result
 from tillstar.llm.counting import repeated_hashes
 from tillstar.operators.components import component_roots, smallest_reachable
-from tillstar.operators.lookup import broadcast_if_small, lookup
+from tillstar.operators.lookup import broadcast_if_small, entries_for, lookup
 from tillstar.runtime.limits import BROADCAST_BYTES, Limit, fits
 from tillstar.runtime.scratch import materialize
 
@@ -161,6 +161,22 @@ def open_tiles(members: DataFrame, roots: DataFrame) -> DataFrame:
     )
 
 
+def fetch(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows, each with the wide columns that a stored table has for its ``node``.
+
+    While the wanted nodes can be broadcast, the table's other rows stay out of the shuffle.
+    """
+    if not fits(stored, BROADCAST_BYTES):
+        # Only a lookup in a large table reads the rows more than once.
+        rows = materialize(rows, "tiles")
+        wanted = rows.select("node")
+        if not fits(wanted, BROADCAST_BYTES):
+            wanted = materialize(wanted.distinct(), "wanted-nodes")
+        if fits(wanted, BROADCAST_BYTES):
+            stored = entries_for(wanted, stored, ["node"])
+    return lookup(rows, stored, ["node"], "inner")
+
+
 @stored_result
 def _settle(tiles: DataFrame, items: DataFrame, texts: DataFrame, matcher: Matcher) -> DataFrame:
     """The roots of the groups that the confirmed pairs of some tiles unite."""
@@ -169,11 +185,6 @@ def _settle(tiles: DataFrame, items: DataFrame, texts: DataFrame, matcher: Match
         in_order = rows.repartition("tile").sortWithinPartitions("tile")
         return map_batches(in_order, work, schema, matcher=matcher)
 
-    def fetch(rows: DataFrame, stored: DataFrame) -> DataFrame:
-        # Only a lookup in a large table reads the rows more than once.
-        rows = rows if fits(stored, BROADCAST_BYTES) else materialize(rows, "tiles")
-        return lookup(rows, stored, ["node"], "inner")
-
     candidates = per_tile(
         fetch(tiles, items.select("node", "size", "signature")),
         _screen_batches,
