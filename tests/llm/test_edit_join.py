@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import edit_distance
-from tillstar.llm import alignment
+from tillstar.llm import alignment, seed_index
 from tillstar.llm.edit_join import plan_tiles
 from tillstar.llm.seed_index import build_index, promising_pairs
 from tillstar.llm.text import code_points, to_strings
@@ -46,6 +46,46 @@ def test_common_words_alone_make_few_candidates(rng):
     assert len(candidates(lines[:300], lines[300:], 90)) < 0.01 * 300 * 300
 
 
+def chant(rng, size: int) -> str:
+    """A few letters of its own, then one short phrase over and over."""
+    return ("".join(rng.choices(LETTERS, k=rng.randint(0, size // 4))) + "ab éš " * size)[:size]
+
+
+def test_a_repeated_phrase_does_not_meet_itself_at_every_place(rng, monkeypatch):
+    n_hits, ranges = [], seed_index._entry_ranges
+
+    def counted(*arguments):
+        seeds, firsts, lengths = ranges(*arguments)
+        n_hits.append(lengths.sum())
+        return seeds, firsts, lengths
+
+    monkeypatch.setattr(seed_index, "_entry_ranges", counted)
+    for size in (2000, 8000):
+        held = [chant(rng, size) for _ in range(2)]
+        assert {(0, 0), (1, 1)} <= candidates(held, [text[7:] for text in held], 90)
+        assert n_hits.pop() < size
+
+
+@pytest.mark.parametrize("are_held", [False, True])
+@pytest.mark.parametrize("percent", [40, 90, 97])
+def test_close_pairs_are_found_whether_or_not_their_seeds_recur(rng, percent, are_held):
+    for size in [*range(2, 30), 100, 300, 700, 1500] * 3:
+        for text in (chant(rng, size), "".join(rng.choices(LETTERS, k=size))):
+            partner = edited(rng, text, size * (100 - percent) // 100)
+            texts = pa.array(sorted([text, partner], key=len, reverse=True))
+            index = build_index(texts[: 1 + are_held], np.arange(1 + are_held), percent)
+            parts = promising_pairs(index, code_points(texts[1:]), np.array([1]), are_held)
+            assert (0, 0) in {pair for part in parts for pair in zip(*part)}
+
+
+def test_an_alignment_ends_once_it_is_over_its_budget(rng, monkeypatch):
+    texts = code_points(pa.array(["".join(rng.choices(LETTERS, k=3000)) for _ in range(2)]))
+    columns, pack = [], np.packbits
+    monkeypatch.setattr(np, "packbits", lambda *a, **k: columns.append(1) or pack(*a, **k))
+    assert not alignment.within_edits(texts, np.array([0]), np.array([1]), np.array([300])).any()
+    assert 0 < len(columns) < 1000
+
+
 def test_a_wide_budget_is_not_searched_edit_by_edit(rng, monkeypatch):
     texts = []
     for size in [*range(40), 120, 200] * 3:

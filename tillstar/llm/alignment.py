@@ -9,6 +9,7 @@ from tillstar.llm.arrays import Packed, run_bounds, slices_by_cost
 
 _CELLS_AT_ONCE = 1 << 18
 _LONGEST_STRIDE = 1 << 12
+_SHORTEST_LEG = 64
 # Up to this fraction of a budget, following diagonals costs far less than filling the whole band.
 _FEW_EDITS = 10
 
@@ -84,12 +85,15 @@ def _within_band(
     Each pair has a lane of one long integer, with a bit for each diagonal and one that catches the
     carry. ``up`` and ``down`` mark where a column's distances rise and fall. Both texts of a pair
     are filled up with zeros, which changes no distance, so that all lanes end together.
+
+    Distances never fall along a diagonal, so a pair leaves its lane once the diagonal on which it
+    ends is over the budget.
     """
     sizes = [texts.bounds[side + 1] - texts.bounds[side] for side in (longer, shorter)]
     excess, n_columns = sizes[0] - sizes[1], int(sizes[1].max())
     above = (budgets - excess) // 2
     n_bits = 8 * (max(int(budgets.max()) + 1, n_columns.bit_length()) // 8 + 1)
-    bit = np.broadcast_to(np.arange(n_bits), (len(budgets), n_bits))
+    digits = np.arange(n_columns.bit_length())
 
     def laid_out(side: np.ndarray, indents: np.ndarray) -> np.ndarray:
         rows = np.zeros((len(side), n_columns + n_bits), texts.values.dtype)
@@ -106,19 +110,30 @@ def _within_band(
         return np.unpackbits(data, bitorder="little").view(np.int8).reshape(bit.shape)
 
     ours, theirs = laid_out(longer, above), laid_out(shorter, 0 * above)
-    band, top, down = packed(bit < n_bits - 1), packed(bit == 0), packed(bit < above[:, None])
-    up, free_steps = band ^ down, 0
-    for column in range(n_columns):
-        equal = packed(ours[:, column : column + n_bits] == theirs[:, column, None])
-        free = ((((equal & up) + up) ^ up) | equal | down) & band
-        rises, falls, below = down | (band ^ (free | up)), free & up, free >> 1
-        up, down = falls | (band ^ ((below | rises) & band)), below & rises
-        free_steps += free & top
-
-    digits = np.arange(n_columns.bit_length())
-    at_top = above + n_columns - unpacked(free_steps)[:, digits] @ (1 << digits)
-    steps = (unpacked(up) - unpacked(down)) * (bit < (above + excess)[:, None])
-    return at_top + steps.sum(axis=1) <= budgets
+    pairs, at_top = np.arange(len(budgets)), above.copy()
+    steps = np.where(np.arange(n_bits) < above[:, None], -1, 1)
+    leg = max(n_bits // 2, _SHORTEST_LEG)
+    for first in range(0, n_columns, leg):
+        bit = np.broadcast_to(np.arange(n_bits), steps.shape)
+        band, top = packed(bit < n_bits - 1), packed(bit == 0)
+        up, down, free_steps = packed(steps > 0) & band, packed(steps < 0), 0
+        n_steps = min(leg, n_columns - first)
+        our_leg, their_leg = (side[pairs, first : first + leg + n_bits] for side in (ours, theirs))
+        for column in range(n_steps):
+            equal = packed(our_leg[:, column : column + n_bits] == their_leg[:, column, None])
+            free = ((((equal & up) + up) ^ up) | equal | down) & band
+            rises, falls, below = down | (band ^ (free | up)), free & up, free >> 1
+            up, down = falls | (band ^ ((below | rises) & band)), below & rises
+            free_steps += free & top
+
+        at_top[pairs] += n_steps - unpacked(free_steps)[:, digits] @ (1 << digits)
+        steps = unpacked(up) - unpacked(down)
+        edits = at_top[pairs] + (steps * (bit < (above + excess)[pairs, None])).sum(axis=1)
+        go_on = edits <= budgets[pairs]
+        pairs, steps = pairs[go_on], steps[go_on]
+        if not len(pairs):
+            break
+    return np.isin(np.arange(len(budgets)), pairs)
 
 
 def _within_few_edits(

@@ -146,7 +146,7 @@ def _link_batches(batches: Batches, percent: int) -> Batches:
                 index = build_index(*_gathered(side), percent)
                 side = [pa.record_batch({"group": index.groups, "text": index.texts})]
             if index and role != _HELD:
-                yield from _spanning_links(index, side)
+                yield from _spanning_links(index, side, role != _STREAMED)
 
 
 def _gathered(batches: Batches) -> tuple[pa.Array, np.ndarray]:
@@ -161,7 +161,7 @@ def _gathered(batches: Batches) -> tuple[pa.Array, np.ndarray]:
     return texts.to_binary().view(pa.string()), np.concatenate(groups)
 
 
-def _spanning_links(index: SeedIndex, batches: Batches) -> Batches:
+def _spanning_links(index: SeedIndex, batches: Batches, are_held: bool) -> Batches:
     """Links between groups. Pairs are tried in growing waves, and dropped once connected."""
 
     def links(groups: np.ndarray, roots: np.ndarray) -> pa.RecordBatch:
@@ -176,12 +176,14 @@ def _spanning_links(index: SeedIndex, batches: Batches) -> Batches:
         is_known = index.groups[known] == groups
         own = np.where(is_known, roots[known], n_held + groups.searchsorted(groups))
         roots = np.append(roots[:n_held], own)
-        for held, passing in _pooled(promising_pairs(index, code_points(texts), groups)):
-            _, turn = spread(np.diff(run_bounds(passing)))
-            pairs = np.stack([held, n_held + passing])[:, np.argsort(turn)]
-            wave = 2 * np.count_nonzero(turn == 0)
+        for held, passing in _pooled(promising_pairs(index, code_points(texts), groups, are_held)):
+            pairs, wave = np.stack([held, n_held + passing])[:, np.argsort(_turns(passing))], 2
             while (pairs := pairs[:, np.not_equal(*roots[pairs])]).size:
-                tried, pairs, wave = pairs[:, :wave], pairs[:, wave:], 4 * wave
+                # One link serves all connected texts: they share their turns, and spread them out.
+                ours, theirs = roots[pairs]
+                pairs = pairs[:, np.argsort(_turns(theirs * len(roots) + ours), kind="stable")]
+                is_due = _turns(roots[pairs[1]]) < wave
+                tried, pairs, wave = pairs[:, is_due], pairs[:, ~is_due], 8 * wave
                 close = tried[:, _are_close(index, texts, tried[0], tried[1] - n_held)]
                 if close.size:
                     roots = smallest_reachable(len(roots), *roots[close])[roots]
@@ -190,6 +192,13 @@ def _spanning_links(index: SeedIndex, batches: Batches) -> Batches:
     yield links(index.groups, index.groups[roots[:n_held]])
 
 
+def _turns(keys: np.ndarray) -> np.ndarray:
+    """For each key, how many equal ones stand before it."""
+    order, turns = np.argsort(keys, kind="stable"), np.empty(len(keys), np.int64)
+    _, turns[order] = spread(np.diff(run_bounds(keys[order])))
+    return turns
+
+
 def _pooled(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
     """The same pairs in fewer parts, since aligning many at once is cheaper."""
     pool, n_pairs = [], 0

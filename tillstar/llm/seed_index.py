@@ -8,6 +8,10 @@ the second, moved by one character at most.
 
 Such a segment and a half are a *seed*. Every close pair shares one, however its edits are spread,
 and unrelated texts, which share single segments all the time, seldom do.
+
+Few edits cannot move a seed far, so its hash includes the *zone* of the text in which it stands. A
+seed that recurs all over one zone, as in a phrase that is repeated again and again, is listed once
+and fits anywhere in that zone. Otherwise each of its places would meet each of the partner's.
 """
 
 from collections.abc import Iterator
@@ -26,6 +30,8 @@ _HITS_AT_ONCE = 1 << 17
 _CROWDED_SLOT = 16
 _FEW_SEEDS = 4
 _SEGMENTS_AHEAD = 4
+# At least one, so that a seed can move into two zones at most.
+_BUDGETS_PER_ZONE = 1.5
 _GOLDEN_32 = np.uint32(GOLDEN >> 32)
 _LOW_HALF = 0xFFFF_FFFF
 
@@ -33,76 +39,99 @@ _LOW_HALF = 0xFFFF_FFFF
 class SeedIndex(NamedTuple):
     """Texts in order of group. A sorted entry is a seed's hash above ``row * stride + segment``.
 
-    A hash's top bits are its slot. ``marks`` is a Bloom filter with one word for each slot.
+    A seed that recurs has ``stride - 1`` for its segment. A hash's top bits are its slot in three
+    Bloom filters. ``marks`` holds the seeds, and ``twins`` those with several entries. ``sequels``
+    holds halves in the slot of their segment, so one word answers for all the seeds at a position.
     """
 
     texts: pa.Array
     sizes: np.ndarray
     groups: np.ndarray
     budgets: np.ndarray
+    percent: int
     segment_chars: int
+    zone_chars: int
     stride: int
     entries: np.ndarray
     slot_shift: int
     slot_bounds: np.ndarray
     marks: np.ndarray
+    sequels: np.ndarray
+    twins: np.ndarray
 
 
 def build_index(texts: pa.Array, groups: np.ndarray, percent: int) -> SeedIndex:
     """Index texts of about one length, sorted by group, of which ``percent`` must survive."""
     sizes = pc.utf8_length(texts).to_numpy().astype(np.int64)
     budgets = sizes * (100 - percent) // 100
-    n_chars, stride = max(int((sizes // (budgets + 2)).min()), 1), int(budgets.max()) + 1
-    bounds = bounds_of(budgets + 1)
-    entries = np.empty((2, bounds[-1]), np.uint64)
+    n_chars, stride = max(int((sizes // (budgets + 2)).min()), 1), int(budgets.max()) + 2
+    zone_chars = int(_BUDGETS_PER_ZONE * stride)
+    slot_bits = (2 * int((budgets + 1).sum()) // 3 + 1).bit_length()
+    marks, sequels = np.zeros((2, 1 << slot_bits), np.uint32)
+    listed = bytearray()
     for part in slices_by_cost(sizes, _CHARS_AT_ONCE):
         points, starts = code_points(texts[part])
         row, segment = spread(budgets[part] + 1)
+        # The partner is no longer, so what it gains before a seed it must lose again after it.
+        zone = segment * (n_chars - 1) // zone_chars
+        furthest = segment * n_chars + np.minimum(segment, budgets[part][row] - segment)
+        across = _where(furthest // zone_chars > zone, row, segment, zone + 1)
+        row, segment, zone = map(np.append, (row, segment, zone), across)
         at, number = starts[row] + segment * n_chars, (part.start + row) * stride + segment
-        whole, halves = _seed_hashes(points, n_chars)
-        for filled, half in zip(entries[:, bounds[part.start] : bounds[part.stop]], halves):
-            filled[:] = (whole[at] + half[at]).astype(np.uint64) << 32 | number.view(np.uint64)
-    entries = entries.ravel()
+        whole, first, second = _seed_hashes(points, n_chars)
+        whole, halves = whole[at] + _zone_hashes(zone), np.stack([first[at], second[at + 1]])
+        np.bitwise_or.at(sequels, whole >> 32 - slot_bits, np.bitwise_or(*_marks_of(halves)))
+        found = np.sort((whole + halves).astype(np.uint64) << 32 | number.view(np.uint64), None)
+        anywhere = found >> 32 << 32 | (found.astype(np.uint32) // stride + 1) * stride - 1
+        kept, recurs = _without_recurrences(anywhere)
+        listed += np.where(recurs, anywhere, found)[kept].data
+    entries = np.frombuffer(listed, np.uint64)
     entries.sort()
 
-    slot_bits = (len(entries) // 3 + 1).bit_length()
-    marks = np.zeros(1 << slot_bits, np.uint32)
-    slot_bounds = np.zeros(len(marks) + 1, np.int32)
+    slot_bounds, twins = np.zeros(len(marks) + 1, np.int32), np.zeros(len(marks), np.uint8)
     for first in range(0, len(entries), _HITS_AT_ONCE):
         keys = (entries[first : first + _HITS_AT_ONCE] >> 32).astype(np.uint32)
         runs = run_bounds(keys >> 32 - slot_bits)
         slots = keys[runs[:-1]] >> 32 - slot_bits
         marks[slots] |= np.bitwise_or.reduceat(_marks_of(keys), runs[:-1])
         slot_bounds[slots + 1] = first + runs[1:]
+        after = (entries[first + 1 :][:_HITS_AT_ONCE] >> 32).astype(np.uint32)
+        again = after[after == keys[: len(after)]]
+        np.bitwise_or.at(twins, again >> 32 - slot_bits, (1 << (again & 7)).astype(np.uint8))
     np.maximum.accumulate(slot_bounds, out=slot_bounds)
-    return SeedIndex(
-        texts, sizes, groups, budgets, n_chars, stride, entries, 32 - slot_bits, slot_bounds, marks
-    )
+    tables = entries, 32 - slot_bits, slot_bounds, marks, sequels, twins
+    return SeedIndex(texts, sizes, groups, budgets, percent, n_chars, zone_chars, stride, *tables)
 
 
 def promising_pairs(
-    index: SeedIndex, texts: Packed, groups: np.ndarray
+    index: SeedIndex, texts: Packed, groups: np.ndarray, are_held: bool = False
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Rows of the index, and rows of ``texts`` in order, that are no longer and may be close."""
+    """Rows of the index, and rows of ``texts`` in order, that are no longer and may be close.
+
+    A text's partners with the most seeds in common come first. ``are_held`` promises that the texts
+    are in the index themselves, which spares them finding their own seeds.
+    """
     n_held, given = len(index.groups), np.empty(0, np.int64)
-    for held, segment, passing, at in _shared_seeds(index, texts, groups):
+    for held, segment, passing, at in _shared_seeds(index, texts, groups, are_held):
         keys = passing * n_held + held
         pairs, pair_of, counts = np.unique(keys, return_inverse=True, return_counts=True)
         passes = counts > _FEW_SEEDS
+        passes[pair_of[segment == index.stride - 1]] = True
         few = np.flatnonzero(~passes[pair_of])
         passes[pair_of[few[_go_on_alike(index, texts, held[few], segment[few], at[few])]]] = True
 
         # The seeds of the last text may go on in the next part, which need not repeat its pairs.
-        pairs = np.setdiff1d(pairs[passes], given, assume_unique=True)
+        pairs = pairs[passes][np.lexsort([-counts[passes], pairs[passes] // n_held])]
+        pairs = pairs[~np.isin(pairs, given, assume_unique=True, kind="sort")]
         given = np.append(given, pairs)
         given = given[given >= passing[-1] * n_held]
         yield pairs % n_held, pairs // n_held
 
 
-def _seed_hashes(points: np.ndarray, n_chars: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """At each position, the hashes of a segment and of four halves, each to be added to it.
+def _seed_hashes(points: np.ndarray, n_chars: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """At each position, the hashes of a segment and of the next one's halves, to be added to it.
 
-    The first two halves are those of the next segment. The others are its second half, moved.
+    The second halves begin one position early and end one late, since they may have moved.
     """
     low = np.zeros(len(points) + 2 * n_chars + 8, np.uint8)
     low[: len(points)] = points
@@ -119,35 +148,77 @@ def _seed_hashes(points: np.ndarray, n_chars: int) -> tuple[np.ndarray, list[np.
 
     n, half = len(points), n_chars // 2
     first, second = grams(half, 1), grams(n_chars - half, 2)
-    seconds = [second[n_chars + half + shift :][:n] for shift in (0, -1, 1)]
-    return grams(n_chars, 0)[:n], [first[n_chars:][:n], *seconds]
+    return grams(n_chars, 0)[:n], first[n_chars:][:n], second[n_chars + half - 1 :][: n + 2]
+
+
+def _where(mask: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
+    rows = np.flatnonzero(mask)
+    return [column.take(rows) for column in columns]
+
+
+def _zone_hashes(zones: np.ndarray) -> np.ndarray:
+    return zones.astype(np.uint32, copy=False) * _GOLDEN_32
+
+
+def _without_recurrences(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Masks of the sorted seeds to keep, and of those among them that stand for a long run."""
+    recurs = np.zeros(len(seeds), bool)
+    recurs[:-_FEW_SEEDS] = seeds[:-_FEW_SEEDS] == seeds[_FEW_SEEDS:]
+    kept = np.ones(len(seeds), bool)
+    for step in range(1, _FEW_SEEDS + 1):
+        kept[step:] &= ~recurs[:-step]
+    return kept, recurs & kept
 
 
 def _marks_of(keys: np.ndarray) -> np.ndarray:
     return np.uint32(1) << (keys & 31) | np.uint32(1) << (keys >> 5 & 31)
 
 
-def _marked_seeds(index: SeedIndex, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The positions in order, and the hashes, of the seeds that pass the Bloom filter."""
+def _segment_starts(index: SeedIndex, texts: Packed) -> np.ndarray:
+    """A mask of the positions at which the index has seeds of these texts, which it holds."""
+    row, segment = spread(texts.lengths * (100 - index.percent) // 100 + 1)
+    is_start = np.zeros(len(texts.values), bool)
+    is_start[texts.bounds[row] + segment * index.segment_chars] = True
+    return is_start
+
+
+def _marked_seeds(index: SeedIndex, texts: Packed, are_held: bool) -> tuple[np.ndarray, ...]:
+    """Of the seeds that pass the filters: the positions in order, hashes, and which recur."""
     found, n_chars = [], index.segment_chars
-    for first in range(0, len(points), _CHARS_AT_ONCE):
-        whole, halves = _seed_hashes(points[first:][: _CHARS_AT_ONCE + 2 * n_chars], n_chars)
-        for half in halves:
-            keys = (whole + half)[:_CHARS_AT_ONCE]
-            marks = index.marks.take(keys >> index.slot_shift, mode="clip")
-            at = np.flatnonzero(_marks_of(keys) & ~marks == 0)
-            found.append(first + at << 32 | keys.take(at))
-    found = np.concatenate(found)
+    starts = np.repeat(texts.bounds[:-1].astype(np.uint32), texts.lengths)
+    is_own = _segment_starts(index, texts) if are_held else None
+    for first in range(0, len(starts), _CHARS_AT_ONCE):
+        end = min(first + _CHARS_AT_ONCE, len(starts))
+        whole, *halves = _seed_hashes(texts.values[first : end + 2 * n_chars], n_chars)
+        offsets = np.arange(first, end, dtype=np.uint32) - starts[first:end]
+        whole = whole[: end - first] + _zone_hashes(offsets // index.zone_chars)
+        absent, marked = ~index.sequels.take(whole >> index.slot_shift, mode="clip"), []
+        for half, n_places in zip(halves, (1, 3)):
+            wanted = _marks_of(half)
+            for moved in range(n_places):
+                at = np.flatnonzero(wanted[moved:][: len(whole)] & absent == 0)
+                keys = whole.take(at) + half[moved:].take(at)
+                if are_held and moved == n_places // 2:
+                    has_twin = index.twins.take(keys >> index.slot_shift) >> (keys & 7) & 1 == 1
+                    at, keys = _where(has_twin | ~is_own[first:].take(at), at, keys)
+                marks = index.marks.take(keys >> index.slot_shift, mode="clip")
+                at, keys = _where(_marks_of(keys) & ~marks == 0, at, keys)
+                marked.append(keys.astype(np.int64) << 32 | first + at)
+        marked = np.sort(np.concatenate(marked))
+        at = marked & _LOW_HALF
+        kept, recurs = _without_recurrences(marked - at + starts.take(at))
+        found.append((2 * at + recurs << 32 | marked >> 32 & _LOW_HALF)[kept])
+    found = np.concatenate(found).view(np.uint64)
     found.sort()
-    return found >> 32, (found & _LOW_HALF).view(np.uint64)
+    return (found >> 33).view(np.int64), found & _LOW_HALF, found >> 32 & 1 == 1
 
 
 def _shared_seeds(
-    index: SeedIndex, texts: Packed, groups: np.ndarray
+    index: SeedIndex, texts: Packed, groups: np.ndarray, are_held: bool
 ) -> Iterator[tuple[np.ndarray, ...]]:
     """The index's row and segment, and the text's row and position, of seeds in fitting places."""
-    sizes = texts.lengths
-    positions, keys = _marked_seeds(index, texts.values)
+    sizes, anywhere = texts.lengths, index.stride - 1
+    positions, keys, recurs = _marked_seeds(index, texts, are_held)
     rows = np.repeat(np.arange(len(sizes)), np.diff(positions.searchsorted(texts.bounds)))
     seeds, firsts, n_hits = _entry_ranges(index, keys, rows, groups)
     for part in slices_by_cost(n_hits, _HITS_AT_ONCE):
@@ -157,12 +228,13 @@ def _shared_seeds(
         equal = np.flatnonzero(entry >> 32 == keys.take(seed))
         seed, number = seed.take(equal), entry.take(equal).view(np.int64) & _LOW_HALF
         held, passing, at = number // index.stride, rows.take(seed), positions.take(seed)
-        segment = number - held * index.stride
+        segment = np.where(recurs.take(seed), anywhere, number - held * index.stride)
 
         # The edits before a seed must explain its shift, and those left over the lengths after it.
         shift = at - texts.bounds.take(passing) - segment * index.segment_chars
-        excess = index.sizes.take(held) - sizes.take(passing)
-        fits = (abs(shift) <= segment) & (abs(shift + excess) <= index.budgets.take(held) - segment)
+        excess, budgets = index.sizes.take(held) - sizes.take(passing), index.budgets.take(held)
+        fits = (abs(shift) <= segment) & (abs(shift + excess) <= budgets - segment)
+        fits |= (segment == anywhere) & (excess <= budgets)
         kept = np.flatnonzero(fits & (excess >= 0))
         kept = kept[index.groups.take(held.take(kept)) != groups.take(passing.take(kept))]
         if len(kept):
