@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.alignment import within_edits
-from tillstar.llm.arrays import Batches, Packed, small_batches, spread
+from tillstar.llm.arrays import Batches, Packed, bounds_of, small_batches, spread
 from tillstar.llm.corpus import distinct_documents, map_batches, stored_result, texts_of, valid_text
 from tillstar.llm.edit_join import united_groups
 from tillstar.llm.linking import Matcher, PairTest, linked_groups
@@ -28,8 +28,9 @@ from tillstar.runtime.scratch import materialize
 MAX_HAMMING_DISTANCE = 3 * N_BLOCKS * BLOCK_BYTES
 
 _DIGEST = ["high", "low"]
+_SERIAL_BITS = 40
 _LINE_SCHEMA = (
-    "doc_id bigint, n_worded bigint, line int, "
+    "doc_id bigint, n_worded bigint, line int, serial bigint, "
     "high bigint, low bigint, size bigint, signature binary"
 )
 
@@ -83,7 +84,7 @@ def _repeated_lines(texts: DataFrame, percent: int) -> DataFrame:
         partial(_variant_texts, texts=texts),
         Matcher(N_BLOCKS, BLOCK_BYTES, *tests),
     )
-    grouped = _grouped_lines(lines, _completed_roots(roots, variants, texts, percent))
+    grouped = _grouped_lines(lines, _completed_roots(roots, lines, texts, percent))
     place = F.struct("doc_id", "line")
     keepers = materialize(grouped.groupBy("root").agg(F.min(place).alias("keeper")), "keepers")
     return (
@@ -103,9 +104,13 @@ def _lines_of(text: Column) -> Column:
 
 @stored_result
 def _fingerprinted_lines(texts: DataFrame) -> DataFrame:
-    """Each line as a ``node``. Equal ones share a ``variant``, which alone keeps its signature."""
+    """Each line as a ``node``. Equal ones share a ``variant``, which alone keeps its signature.
+
+    Within a document, nodes count up with the numbers of the lines.
+    """
     lines = map_batches(texts, _line_batches, _LINE_SCHEMA)
-    lines = materialize(lines.withColumn("node", F.monotonically_increasing_id()), "lines")
+    node = F.shiftleft(F.spark_partition_id().cast("bigint"), _SERIAL_BITS) + F.col("serial")
+    lines = materialize(lines.withColumn("node", node).drop("serial"), "lines")
     copies = lines.groupBy(*_DIGEST).agg(F.min("node").alias("variant"), F.count("*").alias("n"))
     copies = materialize(copies.where("n > 1").drop("n"), "copies")
     signature = F.expr("if(variant <> node, null, signature)")
@@ -124,41 +129,67 @@ def _grouped_lines(lines: DataFrame, roots: DataFrame) -> DataFrame:
 
 @stored_result
 def _completed_roots(
-    roots: DataFrame, variants: DataFrame, texts: DataFrame, percent: int
+    roots: DataFrame, lines: DataFrame, texts: DataFrame, percent: int
 ) -> DataFrame:
     """The ``roots`` once the near variants whose fingerprints did not meet are linked as well."""
-    grouped = lookup(variants, roots, ["node"]).withColumn("group", F.coalesce("root", "node"))
-    united = united_groups(_normalised_variants(grouped, texts), percent)
+    united = united_groups(_normalised_variants(_outlines(lines, roots), texts), percent)
     moved = lookup(roots, united.toDF("root", "new_root"), ["root"])
     return moved.select("node", F.coalesce("new_root", "root").alias("root")).union(united)
 
 
 @stored_result
-def _normalised_variants(variants: DataFrame, texts: DataFrame) -> DataFrame:
-    lines = _variant_texts(variants, texts, "group").drop("node")
-    return map_batches(lines, _normalised_batches, "group bigint, size bigint, text string")
+def _outlines(lines: DataFrame, roots: DataFrame) -> DataFrame:
+    """Per document with a variant: the node of its line 0, its ``copies`` and its ``linked`` lines.
 
+    Most lines are groups of their own and need no mention, so this is far smaller than ``lines``.
+    """
+    lines = lookup(lines.select("doc_id", "line", "node", "variant"), roots, ["node"])
+    outlines = lines.groupBy("doc_id").agg(
+        F.expr("min(node - line) as first_node"),
+        F.expr("collect_list(struct(line)) filter (where variant <> node) as copies"),
+        F.expr("collect_list(struct(line, root)) filter (where root is not null) as linked"),
+        F.count("*").alias("n"),
+    )
+    return outlines.where("size(copies) < n").drop("n")
 
-def _normalised_batches(batches: Batches) -> Batches:
-    for batch in small_batches(batches):
-        lines = normalise(batch["text"])
-        columns = {"group": batch["group"], "size": lines.lengths, "text": to_strings(lines)}
-        yield pa.record_batch(columns)
 
+@stored_result
+def _normalised_variants(outlines: DataFrame, texts: DataFrame) -> DataFrame:
+    outlined = texts.join(broadcast_if_small(outlines), "doc_id")
+    return map_batches(outlined, _normalised_batches, "group bigint, size bigint, text string")
+
+
+def _normalised_batches(batches: Batches) -> Batches:
+    def rows_of(listed: pa.ListArray, n_lines: np.ndarray) -> np.ndarray:
+        firsts = np.repeat(bounds_of(n_lines)[:-1], pc.list_value_length(listed).to_numpy())
+        return firsts + listed.flatten().field("line").to_numpy()
 
-def _variant_texts(variants: DataFrame, texts: DataFrame, *carried: str) -> DataFrame:
-    place = F.struct("node", "line", *carried)
+    for batch in small_batches(batches):
+        by_document = pc.split_pattern(batch["text"], "\n")
+        n_lines = pc.list_value_length(by_document).to_numpy()
+        document, number = spread(n_lines)
+        groups = batch["first_node"].to_numpy()[document] + number
+        groups[rows_of(batch["linked"], n_lines)] = batch["linked"].flatten().field("root")
+        kept = np.delete(np.arange(len(groups)), rows_of(batch["copies"], n_lines))
+        lines = normalise(by_document.flatten().take(kept))
+        columns = {"group": groups[kept], "size": lines.lengths, "text": to_strings(lines)}
+        yield pa.record_batch(columns).filter(lines.lengths > 0)
+
+
+def _variant_texts(variants: DataFrame, texts: DataFrame) -> DataFrame:
+    place = F.struct("node", "line")
     wanted = variants.groupBy("doc_id").agg(F.collect_list(place).alias("wanted"))
     return (
         texts.join(broadcast_if_small(materialize(wanted, "wanted-lines")), "doc_id")
         .withColumn("lines", _lines_of(F.col("text")))
         .select("lines", F.inline("wanted"))
-        .select("node", *carried, F.col("lines")[F.col("line")].alias("text"))
+        .select("node", F.col("lines")[F.col("line")].alias("text"))
     )
 
 
 def _line_batches(batches: Batches) -> Batches:
     """Each line's place, a 128-bit digest in two halves, its length and its fingerprint."""
+    n_before = 0
     for batch in small_batches(batches):
         by_document = pc.split_pattern(batch["text"], "\n")
         document, number = spread(pc.list_value_length(by_document).to_numpy())
@@ -175,12 +206,14 @@ def _line_batches(batches: Batches) -> Batches:
                 "doc_id": batch["doc_id"].take(document),
                 "n_worded": np.bincount(document)[document],
                 "line": number[has_words].astype(np.int32),
+                "serial": n_before + np.flatnonzero(has_words),
                 "high": high,
                 "low": low,
                 "size": lines.lengths,
                 "signature": signatures.to_binary(),
             }
         )
+        n_before += len(has_words)
 
 
 def _edit_budgets(ours: np.ndarray, theirs: np.ndarray, percent: int) -> np.ndarray:
