@@ -1,6 +1,7 @@
 """The array code that the operators share, against plain Python."""
 
 import re
+import unicodedata
 from itertools import groupby
 
 import numpy as np
@@ -40,6 +41,17 @@ def test_normalising_leaves_lower_case_words(strings):
     assert ["".join(map(chr, points)) for points in found] == expected
 
 
+@thoroughly
+@given(st.lists(st.text("aZ É—\xa0中😀𐐀İȺ", max_size=8) | st.text(max_size=8), max_size=4))
+def test_normalising_folds_characters_of_every_width(strings):
+    def folded(character: str) -> str:
+        return character.lower()[0] if unicodedata.category(character)[0] in "LMN" else " "
+
+    found = normalise(pa.array(["skipped", *strings])[1:]).split()
+    expected = [" ".join("".join(map(folded, text)).split()) for text in strings]
+    assert ["".join(map(chr, points)) for points in found] == expected
+
+
 @thoroughly
 @given(st.lists(st.integers(0, 5), max_size=40).map(sorted), st.integers(1, 2000))
 def test_groups_are_never_split_between_batches(keys, n_bytes):

@@ -1,14 +1,14 @@
-from itertools import product
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpora import edit_distance
-from tillstar.llm import alignment, seed_index
+from tests.llm.corpora import edit_distance, smallest_connected
+from tillstar.llm import alignment, edit_join, seed_index
 from tillstar.llm.edit_join import plan_tiles
 from tillstar.llm.seed_index import build_index, promising_pairs
-from tillstar.llm.text import code_points, to_strings
+from tillstar.llm.text import code_points, compact_texts, to_strings
 
 # All texts here are made up, from few letters so that many alignments are nearly as good.
 LETTERS = "abéš中𐐨"
@@ -118,6 +118,74 @@ def test_tiles_are_bounded_and_meet_all_partners(rng, percent, block_chars):
             assert len(asking[shorter] & held[longer]) == 1
 
 
+def test_a_text_is_looked_up_once_while_its_length_fits_a_block():
+    sizes = np.arange(100, 1000)
+    routes, _ = plan_tiles(sizes, 50 * sizes, 90, 1 << 24)
+    assert sorted(routes["size"].filter(routes["role"].to_numpy() > 0).to_pylist()) == list(sizes)
+
+
+def tile_roots(texts: list[str], groups: list[int], percent: int) -> dict[int, int]:
+    columns = {"tile": [0] * len(texts), "role": [1] * len(texts), "group": groups, "text": texts}
+    links = pa.concat_batches(list(edit_join._link_batches([pa.record_batch(columns)], percent)))
+    return smallest_connected(sorted(set(groups)), list(zip(*links.to_pydict().values())))
+
+
+def test_texts_that_share_only_a_passage_are_not_aligned(rng, monkeypatch):
+    aligned, align = [], edit_join.within_edits
+    monkeypatch.setattr(edit_join, "within_edits", lambda *a: aligned.extend(a[1]) or align(*a))
+    passage = rng.randbytes(50).hex()
+    texts = [passage + rng.randbytes(150).hex() for _ in range(30)]
+    roots = tile_roots([*texts, texts[3][:-40]], list(range(31)), 90)
+    assert {node: root for node, root in roots.items() if node != root} == {30: 3}
+    assert len(aligned) == 1
+
+
+@pytest.mark.parametrize("at_once", [None, 64])
+@pytest.mark.parametrize("percent", [60, 90])
+def test_a_tile_matches_brute_force_however_it_is_cut(rng, monkeypatch, percent, at_once):
+    for unit in ("PLACES", "SEGMENTS", "HITS", "PROBES") if at_once else ():
+        monkeypatch.setattr(seed_index, f"_{unit}_AT_ONCE", at_once)
+    texts = [chant(rng, 50), *("".join(rng.choices(LETTERS, k=50)) for _ in range(6))]
+    for _ in range(30):
+        texts.append(edited(rng, rng.choice(texts), rng.randint(1, 105 - percent)))
+    family = [edited(rng, texts[-1], 2) for _ in range(20)]
+    texts, groups = texts + family, [*range(len(texts)), *[len(texts)] * len(family)]
+    links = [
+        (group, other)
+        for (ours, group), (theirs, other) in combinations(zip(texts, groups), 2)
+        if 100 * edit_distance(ours, theirs) <= (100 - percent) * max(len(ours), len(theirs))
+    ]
+    assert tile_roots(texts, groups, percent) == smallest_connected(sorted(set(groups)), links)
+
+
+def test_counting_grams_never_overstates_the_edits(rng):
+    texts = []
+    for size in [*range(1, 60)] * 4:
+        texts.append(rng.randbytes(size).hex()[:size])
+        texts.append(edited(rng, texts[-1], rng.randint(0, 3)))
+    left = np.arange(0, len(texts), 2)
+    least = alignment.least_edits(compact_texts([pa.array(texts)]).low, left, left + 1)
+    assert (least <= [edit_distance(*pair) for pair in zip(texts[::2], texts[1::2])]).all()
+    assert least.max() > 1
+
+
+def test_few_columns_are_compared_for_unrelated_texts(rng, monkeypatch):
+    texts = code_points(pa.array(["".join(rng.choices(LETTERS, k=3000)) for _ in range(2)]))
+    columns, compare = [], alignment._equalities
+    monkeypatch.setattr(alignment, "_equalities", lambda *a: columns.extend(a[1].T) or compare(*a))
+    assert not alignment.within_edits(texts, np.array([0]), np.array([1]), np.array([300])).any()
+    assert 0 < len(columns) < 1000
+
+
+def test_letters_that_share_their_low_byte_stay_different():
+    assert tile_roots(["ab" * 20, "šb" * 20, "šb" * 19], [0, 1, 2], 90) == {0: 0, 1: 1, 2: 1}
+    texts = ["", LETTERS, "plain", "ÿé", "\x7f\x80\u0100\u07ff\u0800\uffff\U0010ffff"]
+    compact = compact_texts([pa.array(texts)[:2], pa.array(texts)[2:]])
+    for rows in ([4, 0, 1, 3, 1], [3, 2]):
+        found = compact.code_points(np.array(rows)).split()
+        assert ["".join(map(chr, points)) for points in found] == [texts[row] for row in rows]
+
+
 def test_code_points_turn_back_into_strings():
     texts = ["", LETTERS, "plain", "", "\x7f\x80߿ࠀ￿\U00010000"]
     assert to_strings(code_points(pa.array(texts))).to_pylist() == texts

@@ -1,17 +1,21 @@
 """Edit distances (insert, delete, replace), computed only as far as a verification needs them."""
 
+from collections.abc import Iterator
 from itertools import count, pairwise
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tillstar.llm.arrays import Packed, run_bounds, slices_by_cost
+from tillstar.llm.arrays import GOLDEN, Packed, run_bounds, slices_by_cost
 
 _CELLS_AT_ONCE = 1 << 18
 _LONGEST_STRIDE = 1 << 12
 _SHORTEST_LEG = 64
 # Up to this fraction of a budget, following diagonals costs far less than filling the whole band.
 _FEW_EDITS = 10
+_GRAM_BYTES = 4
+_BINS_PER_GRAM = 2
+_MOST_BIN_BITS = 16
 
 
 def banded_edits(
@@ -28,20 +32,23 @@ def banded_edits(
     position at which it ends. Beyond its two ends the text repeats its first and last value.
     """
     edits, ends = np.zeros((2, len(starts)), np.int64)
-    band = np.arange(width, dtype=np.int32)[:, None]
+    jumps = [1 << power for power in range(int(width - 1).bit_length())]
     for part in slices_by_cost(lengths + width, _CELLS_AT_ONCE):
         longest = lengths[part].max()
         wanted = patterns.take(starts[part] + np.arange(longest)[:, None], mode="clip")
         seen = text.take(diagonals[part] + np.arange(longest + width)[:, None], mode="clip")
-        costs = np.zeros((width, wanted.shape[1]), np.int32)
+        costs = np.zeros((width, wanted.shape[1]), np.min_scalar_type(longest + width))
+        last_rows = set(np.unique(lengths[part] - 1).tolist())
         for row in range(longest):
             skipped = costs[1:] + 1
             costs += seen[row : row + width] != wanted[row]
             np.minimum(costs[:-1], skipped, out=costs[:-1])
-            costs = np.minimum.accumulate(costs - band) + band
-            done = np.flatnonzero(lengths[part] == row + 1)
-            edits[part][done] = costs[:, done].min(axis=0)
-            ends[part][done] = costs[:, done].argmin(axis=0)
+            for jump in jumps:
+                np.minimum(costs[jump:], costs[:-jump] + jump, out=costs[jump:])
+            if row in last_rows:
+                done = np.flatnonzero(lengths[part] == row + 1)
+                edits[part][done] = costs[:, done].min(axis=0)
+                ends[part][done] = costs[:, done].argmin(axis=0)
     return edits, diagonals + lengths + ends
 
 
@@ -60,6 +67,29 @@ def occurrences(pattern: np.ndarray, text: np.ndarray, budget: int) -> list[tupl
     return [(*divmod(int(cells[end]), unit), int(end)) for end in ends]
 
 
+def least_edits(texts: Packed, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """A lower bound on the edits between pairs of texts of bytes, all of about one length.
+
+    An edit destroys at most four of a text's 4-grams, which are counted here in hashed bins.
+    """
+    lengths = texts.lengths
+    bits = min(int(_BINS_PER_GRAM * lengths.max()).bit_length(), _MOST_BIN_BITS)
+    counts = np.empty((len(lengths), 1 << bits), np.min_scalar_type(lengths.max()))
+    padded = np.pad(texts.values, (0, _GRAM_BYTES))
+    grams = np.ndarray(len(texts.values), "<u4", padded, strides=(1,))
+    for part in slices_by_cost(lengths + (1 << bits), _CELLS_AT_ONCE // 4):
+        bins = grams[texts.bounds[part.start] : texts.bounds[part.stop]] * np.uint32(GOLDEN >> 32)
+        rows = np.repeat(np.arange(part.stop - part.start) << bits, lengths[part])
+        found = np.bincount(rows + (bins >> 32 - bits), minlength=counts[part].size)
+        counts[part] = found.reshape(-1, 1 << bits)
+
+    common = np.zeros(len(left), np.int64)
+    for part in slices_by_cost(np.full(len(left), 1 << bits), _CELLS_AT_ONCE):
+        common[part] = np.minimum(counts[left[part]], counts[right[part]]).sum(1, counts.dtype)
+    # Rounding down allows for the last three grams of a text, which run on into the next.
+    return (np.maximum(lengths[left], lengths[right]) - common) // _GRAM_BYTES
+
+
 def within_edits(
     texts: Packed, left: np.ndarray, right: np.ndarray, budgets: np.ndarray
 ) -> np.ndarray:
@@ -119,8 +149,7 @@ def _within_band(
         up, down, free_steps = packed(steps > 0) & band, packed(steps < 0), 0
         n_steps = min(leg, n_columns - first)
         our_leg, their_leg = (side[pairs, first : first + leg + n_bits] for side in (ours, theirs))
-        for column in range(n_steps):
-            equal = packed(our_leg[:, column : column + n_bits] == their_leg[:, column, None])
+        for equal in _equalities(our_leg, their_leg[:, :n_steps], n_bits):
             free = ((((equal & up) + up) ^ up) | equal | down) & band
             rises, falls, below = down | (band ^ (free | up)), free & up, free >> 1
             up, down = falls | (band ^ ((below | rises) & band)), below & rises
@@ -136,6 +165,19 @@ def _within_band(
     return np.isin(np.arange(len(budgets)), pairs)
 
 
+def _equalities(ours: np.ndarray, theirs: np.ndarray, n_bits: int) -> Iterator[int]:
+    """For each column of ``theirs``, a lane per row: which of our next values equal theirs."""
+    windows = sliding_window_view(ours, n_bits, axis=1)[:, : theirs.shape[1]].swapaxes(0, 1)
+    n_bytes = len(ours) * n_bits // 8
+    at_once = _CELLS_AT_ONCE // (8 * n_bytes) + 1
+    for first in range(0, len(windows), at_once):
+        part = slice(first, first + at_once)
+        equal = np.equal(windows[part], theirs.T[part, :, None], order="C")
+        data = np.packbits(equal, bitorder="little").tobytes()
+        for start in range(0, len(data), n_bytes):
+            yield int.from_bytes(data[start : start + n_bytes], "little")
+
+
 def _within_few_edits(
     texts: Packed, left: np.ndarray, right: np.ndarray, budgets: np.ndarray
 ) -> np.ndarray:

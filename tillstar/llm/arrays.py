@@ -42,6 +42,17 @@ class Packed(NamedTuple):
     def split(self) -> list[np.ndarray]:
         return [self.values[start:end] for start, end in pairwise(self.bounds.tolist())]
 
+    def part(self, first: int, end: int) -> "Packed":
+        """Consecutive sequences, without a copy of their values."""
+        bounds = self.bounds[first : end + 1]
+        return Packed(self.values[bounds[0] : bounds[-1]], bounds - bounds[0])
+
+    def take(self, rows: np.ndarray) -> "Packed":
+        buffers = [None, *map(pa.py_buffer, (self.bounds * self.values.itemsize, self.values))]
+        whole = pa.Array.from_buffers(pa.large_binary(), len(self.bounds) - 1, buffers)
+        data, bounds = from_bytes(whole.take(rows))
+        return Packed(data.view(self.values.dtype), bounds // self.values.itemsize)
+
     def without(self, dropped: np.ndarray) -> "Packed":
         """The same sequences, less the values that a mask marks."""
         shifts = np.searchsorted(np.flatnonzero(dropped), self.bounds)
@@ -93,6 +104,19 @@ def slices_by_cost(costs: np.ndarray, budget: int) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise(cuts.tolist()))
 
 
+def pooled(parts: Iterable[tuple[np.ndarray, ...]], at_once: int) -> Iterator[np.ndarray]:
+    """The same columns in fewer parts, each but the last with at least ``at_once`` rows."""
+    pool, n_rows = [], 0
+    for columns in parts:
+        pool.append(columns)
+        n_rows += len(columns[0])
+        if n_rows >= at_once:
+            yield np.concatenate(pool, axis=1)
+            pool, n_rows = [], 0
+    if n_rows:
+        yield np.concatenate(pool, axis=1)
+
+
 def small_batches(
     batches: Iterable[pa.RecordBatch], column: str = "text", n_bytes: int = BATCH_BYTES
 ) -> Batches:

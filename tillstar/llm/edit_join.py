@@ -1,15 +1,16 @@
 """An exact search for the texts that lie within a share of edits of each other.
 
-Texts are cut, in order of length, into *blocks* of bounded size. A *tile* indexes the seeds of one
-block, and a few of the blocks that are long enough to hold its partners stream past. Only pairs
-that share a seed are aligned, and no pair within the budget is lost.
+Texts are cut, in order of length, into *blocks* of bounded size. A *tile* looks up one block in an
+index of two of the blocks that are long enough to hold its partners, since looking up a text costs
+more than indexing it. Only pairs that share a seed are aligned, and no pair within the budget is
+lost.
 
 The work is linear while the texts within a budget of one length fill a single block. Beyond that,
-a text streams past each such block, which is quadratic in their number.
+a text meets each such block, which is quadratic in their number.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import groupby, pairwise
 
@@ -18,33 +19,33 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.alignment import within_edits
+from tillstar.llm.alignment import least_edits, within_edits
 from tillstar.llm.arrays import (
     BATCH_BYTES,
     Batches,
     Packed,
     bounds_of,
-    from_bytes,
+    pooled,
     run_bounds,
     slices_by_cost,
     small_batches,
     spread,
 )
 from tillstar.llm.corpus import map_batches, stored_result
-from tillstar.llm.seed_index import SeedIndex, build_index, promising_pairs
-from tillstar.llm.text import code_points
+from tillstar.llm.seed_index import build_index, promising_pairs
+from tillstar.llm.text import CompactTexts, compact_texts
 from tillstar.operators.components import component_roots, smallest_reachable
 from tillstar.runtime.limits import Limit
 
 BLOCK_CHARS = Limit("spark.tillstar.llm.blockChars", 3 << 24)
 
-_STREAMED_BLOCKS = 4
+_HELD_BLOCKS = 2
 _PAIRS_AT_ONCE = 1 << 17
 _BLOCKS_PER_SHUFFLE = 10
 # A block's lengths lie within this ratio, so that one length of segment suits all its texts.
 _CLASS_RATIO = 10 / 9
-# In a tile, HELD texts meet STREAMED ones. In a block's first tile they meet each other too.
-_HELD, _HELD_FIRST, _STREAMED = range(3)
+# In a tile, PASSING texts are looked up among HELD ones. In its first tile, a block is BOTH.
+_HELD, _BOTH, _PASSING = range(3)
 
 
 @stored_result
@@ -98,16 +99,17 @@ def plan_tiles(
     cuts = np.union1d(bounds, block_starts)
     length, own = (edges.searchsorted(cuts[:-1], "right") - 1 for edges in (bounds, block_starts))
     reach = bounds[sizes.searchsorted(sizes * 100 // percent, "right")]
-    piece, ahead = spread(block_starts.searchsorted(reach[length]) - own)
-    piece, ahead = piece[ahead > 0], ahead[ahead > 0]
-    met, stream = own[piece] + ahead, ahead // _STREAMED_BLOCKS
-    n_streams = np.ones(len(block_starts), np.int64)
-    np.maximum.at(n_streams, met, stream + 1)
-    held, copy = spread(n_streams[own])
-
-    tile = bounds_of(n_streams)[np.append(own[held], met)] + np.append(copy, stream)
-    role = np.append(np.where(copy, _HELD, _HELD_FIRST), np.full(len(piece), _STREAMED))
-    piece = np.append(held, piece)
+    passing, turn = spread((block_starts.searchsorted(reach[length]) - own - 1) // _HELD_BLOCKS + 1)
+    n_tiles = np.ones(len(block_starts), np.int64)
+    np.maximum.at(n_tiles, own[passing], turn + 1)
+    # It is held for the earlier blocks, back to its shortest partner's.
+    shortest = bounds[sizes.searchsorted(-(-sizes * percent // 100))]
+    held, back = spread(own + 1 - block_starts.searchsorted(shortest[length], "right"))
+
+    blocks = np.append(own[passing], own[held] - back - 1)
+    tile = bounds_of(n_tiles)[blocks] + np.append(turn, (back + 1) // _HELD_BLOCKS)
+    role = np.append(np.where(turn, _PASSING, _BOTH), np.full(len(held), _HELD))
+    piece = np.append(passing, held)
     loads = np.bincount(tile, np.diff(cuts)[piece]).astype(np.int64)
     heaviest_first = np.argsort(-loads, kind="stable")
     routes = {
@@ -128,68 +130,62 @@ def _tile_links(tiles: DataFrame, first: int, loads: np.ndarray, percent: int) -
     in_order = (
         tiles.where(F.col("tile").between(first, first + len(loads) - 1))
         .repartitionById(n_tasks, F.pmod(F.col("tile") - first, F.lit(n_tasks)))
-        .sortWithinPartitions("tile", "role", "group")
+        .sortWithinPartitions("tile", "role")
     )
     return map_batches(in_order, _link_batches, "node bigint, root bigint", percent=percent)
 
 
 def _link_batches(batches: Batches, percent: int) -> Batches:
     def pieces() -> Batches:
-        for batch in batches:
-            cuts = np.union1d(*(run_bounds(np.asarray(batch[c])) for c in ("tile", "role")))
+        for batch in small_batches(batches, n_bytes=BATCH_BYTES // 2):
+            cuts = run_bounds(batch["tile"].to_numpy())
             yield from (batch[start:end] for start, end in pairwise(cuts.tolist()))
 
     for _, tile in groupby(pieces(), lambda piece: piece["tile"][0].as_py()):
-        index = None
-        for role, side in groupby(tile, lambda piece: piece["role"][0].as_py()):
-            if role != _STREAMED:
-                index = build_index(*_gathered(side), percent)
-                side = [pa.record_batch({"group": index.groups, "text": index.texts})]
-            if index and role != _HELD:
-                yield from _spanning_links(index, side, role != _STREAMED)
-
-
-def _gathered(batches: Batches) -> tuple[pa.Array, np.ndarray]:
-    """All texts and their groups. One buffer grows, so that no text is held twice."""
-    data, lengths, groups = bytearray(), [], []
-    for batch in batches:
-        texts = from_bytes(batch["text"])
-        data += texts.values.data
-        lengths.append(texts.lengths)
-        groups.append(batch["group"].to_numpy().copy())
-    texts = Packed(np.frombuffer(data, np.uint8), bounds_of(np.concatenate(lengths)))
-    return texts.to_binary().view(pa.string()), np.concatenate(groups)
-
-
-def _spanning_links(index: SeedIndex, batches: Batches, are_held: bool) -> Batches:
-    """Links between groups. Pairs are tried in growing waves, and dropped once connected."""
+        yield _spanning_links(*_gathered(tile), percent)
+
+
+def _gathered(batches: Batches) -> tuple[CompactTexts, np.ndarray, np.ndarray]:
+    """All texts, their groups and their roles."""
+    labels = []
+
+    def columns() -> Iterator[pa.Array]:
+        for batch in batches:
+            labels.append(np.stack([batch[name].to_numpy() for name in ("group", "role")]))
+            yield batch["text"]
 
-    def links(groups: np.ndarray, roots: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"node": groups, "root": roots}).filter(groups != roots)
-
-    n_held = len(index.groups)
-    roots = index.groups.searchsorted(index.groups)
-    for batch in small_batches(batches, n_bytes=2 * BATCH_BYTES):
-        texts, groups = batch["text"], batch["group"].to_numpy()
-        # A text starts out connected to its own group, in the index or else in its batch.
-        known = index.groups.searchsorted(groups).clip(max=n_held - 1)
-        is_known = index.groups[known] == groups
-        own = np.where(is_known, roots[known], n_held + groups.searchsorted(groups))
-        roots = np.append(roots[:n_held], own)
-        for held, passing in _pooled(promising_pairs(index, code_points(texts), groups, are_held)):
-            pairs, wave = np.stack([held, n_held + passing])[:, np.argsort(_turns(passing))], 2
-            while (pairs := pairs[:, np.not_equal(*roots[pairs])]).size:
-                # One link serves all connected texts: they share their turns, and spread them out.
-                ours, theirs = roots[pairs]
-                pairs = pairs[:, np.argsort(_turns(theirs * len(roots) + ours), kind="stable")]
-                is_due = _turns(roots[pairs[1]]) < wave
-                tried, pairs, wave = pairs[:, is_due], pairs[:, ~is_due], 8 * wave
-                close = tried[:, _are_close(index, texts, tried[0], tried[1] - n_held)]
-                if close.size:
-                    roots = smallest_reachable(len(roots), *roots[close])[roots]
-        joined = roots[n_held:] < n_held
-        yield links(groups[joined], index.groups[roots[n_held:][joined]])
-    yield links(index.groups, index.groups[roots[:n_held]])
+    return compact_texts(columns()), *np.concatenate(labels, axis=1)
+
+
+def _spanning_links(
+    texts: CompactTexts, groups: np.ndarray, roles: np.ndarray, percent: int
+) -> pa.RecordBatch:
+    """Links between groups. Pairs are tried in growing waves, and dropped once connected."""
+    names, roots = np.unique(groups, return_inverse=True)
+    for pairs in pooled(_candidates(texts.low, groups, roles, percent), _PAIRS_AT_ONCE):
+        pairs, wave = pairs[:, np.argsort(_turns(pairs[1]))], 2
+        while (pairs := pairs[:, np.not_equal(*roots[pairs])]).size:
+            # One link serves all connected texts: they share their turns, and spread them out.
+            ours, theirs = roots[pairs]
+            pairs = pairs[:, np.argsort(_turns(theirs * len(names) + ours), kind="stable")]
+            is_due = _turns(roots[pairs[1]]) < wave
+            tried, pairs, wave = pairs[:, is_due], pairs[:, ~is_due], 8 * wave
+            close = tried[:, _are_close(texts, tried, percent)]
+            if close.size:
+                roots = smallest_reachable(len(names), *roots[close])[roots]
+    return pa.record_batch({"node": groups, "root": names[roots]}).filter(groups != names[roots])
+
+
+def _candidates(
+    texts: Packed, groups: np.ndarray, roles: np.ndarray, percent: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows of held and of passing texts, which are in order of role, that may be close."""
+    first, n_held = roles.searchsorted([_BOTH, _PASSING]).tolist()
+    if n_held:
+        index = build_index(texts.part(0, n_held), groups[:n_held], percent)
+        asking = texts.part(first, len(groups))
+        for held, passing in promising_pairs(index, asking, groups[first:], n_held == len(groups)):
+            yield held, first + passing
 
 
 def _turns(keys: np.ndarray) -> np.ndarray:
@@ -199,26 +195,21 @@ def _turns(keys: np.ndarray) -> np.ndarray:
     return turns
 
 
-def _pooled(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
-    """The same pairs in fewer parts, since aligning many at once is cheaper."""
-    pool, n_pairs = [], 0
-    for pairs in parts:
-        pool.append(pairs)
-        n_pairs += len(pairs[0])
-        if n_pairs >= _PAIRS_AT_ONCE:
-            yield np.concatenate(pool, axis=1)
-            pool, n_pairs = [], 0
-    if n_pairs:
-        yield np.concatenate(pool, axis=1)
-
-
-def _are_close(
-    index: SeedIndex, texts: pa.Array, held: np.ndarray, passing: np.ndarray
-) -> np.ndarray:
-    close = np.zeros(len(held), bool)
-    for part in slices_by_cost(index.sizes[held], BATCH_BYTES // 2):
-        ours, our_row = np.unique(held[part], return_inverse=True)
-        theirs, their_row = np.unique(passing[part], return_inverse=True)
-        both = code_points(pa.concat_arrays([index.texts.take(ours), texts.take(theirs)]))
-        close[part] = within_edits(both, our_row, len(ours) + their_row, index.budgets[held[part]])
+def _are_close(texts: CompactTexts, pairs: np.ndarray, percent: int) -> np.ndarray:
+    """Pairs that share only a passage or a phrase fail on their grams, without being aligned."""
+
+    def paired(some: np.ndarray, read: Callable[[np.ndarray], Packed]) -> tuple:
+        rows, numbers = np.unique(pairs[:, some], return_inverse=True)
+        return read(rows), *numbers.reshape(2, -1)
+
+    sizes = texts.low.bounds[pairs[0] + 1] - texts.low.bounds[pairs[0]]
+    close, budgets = np.zeros(len(sizes), bool), sizes * (100 - percent) // 100
+    rest = np.lexsort([pairs[0], sizes])
+    for part in slices_by_cost(sizes[rest], 2 * BATCH_BYTES):
+        some = rest[part]
+        close[some] = least_edits(*paired(some, texts.low.take)) <= budgets[some]
+    rest = rest[close[rest]]
+    for part in slices_by_cost(sizes[rest], BATCH_BYTES // 2):
+        some = rest[part]
+        close[some] = within_edits(*paired(some, texts.code_points), budgets[some])
     return close

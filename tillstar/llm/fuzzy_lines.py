@@ -15,12 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.alignment import within_edits
-from tillstar.llm.arrays import Batches, Packed, bounds_of, small_batches, spread
+from tillstar.llm.arrays import Batches, Packed, bounds_of, from_bytes, small_batches, spread
 from tillstar.llm.corpus import distinct_documents, map_batches, stored_result, texts_of, valid_text
 from tillstar.llm.edit_join import united_groups
 from tillstar.llm.linking import Matcher, PairTest, linked_groups
 from tillstar.llm.simhash import BLOCK_BYTES, N_BLOCKS, digests, fingerprints, hamming_distances
-from tillstar.llm.text import normalise, to_strings
+from tillstar.llm.text import code_points, normalise, normalised_strings
 from tillstar.operators.lookup import broadcast_if_small, lookup
 from tillstar.runtime.scratch import materialize
 
@@ -171,9 +171,10 @@ def _normalised_batches(batches: Batches) -> Batches:
         groups = batch["first_node"].to_numpy()[document] + number
         groups[rows_of(batch["linked"], n_lines)] = batch["linked"].flatten().field("root")
         kept = np.delete(np.arange(len(groups)), rows_of(batch["copies"], n_lines))
-        lines = normalise(by_document.flatten().take(kept))
-        columns = {"group": groups[kept], "size": lines.lengths, "text": to_strings(lines)}
-        yield pa.record_batch(columns).filter(lines.lengths > 0)
+        lines = normalised_strings(by_document.flatten().take(kept))
+        sizes = pc.utf8_length(lines).to_numpy().astype(np.int64)
+        columns = {"group": groups[kept], "size": sizes, "text": lines}
+        yield pa.record_batch(columns).filter(sizes > 0)
 
 
 def _variant_texts(variants: DataFrame, texts: DataFrame) -> DataFrame:
@@ -193,11 +194,10 @@ def _line_batches(batches: Batches) -> Batches:
     for batch in small_batches(batches):
         by_document = pc.split_pattern(batch["text"], "\n")
         document, number = spread(pc.list_value_length(by_document).to_numpy())
-        lines = normalise(by_document.flatten())
-        has_words = lines.lengths > 0
-        lines = Packed(lines.values, lines.bounds[np.append(has_words, True)])
-        document = document[has_words]
-        line_digests = digests(lines)
+        strings = normalised_strings(by_document.flatten())
+        has_words = pc.binary_length(strings).to_numpy() > 0
+        strings, document = strings.filter(has_words), document[has_words]
+        lines, line_digests = code_points(strings), digests(from_bytes(strings))
         high, low = line_digests.view(np.int64).T
         prints = fingerprints(lines, line_digests)
         signatures = Packed(prints.ravel(), np.arange(len(prints) + 1) * prints.shape[1])

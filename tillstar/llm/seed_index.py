@@ -9,98 +9,88 @@ the second, moved by one character at most.
 Such a segment and a half are a *seed*. Every close pair shares one, however its edits are spread,
 and unrelated texts, which share single segments all the time, seldom do.
 
-Few edits cannot move a seed far, so its hash includes the *zone* of the text in which it stands. A
-seed that recurs all over one zone, as in a phrase that is repeated again and again, is listed once
-and fits anywhere in that zone. Otherwise each of its places would meet each of the partner's.
+Few edits cannot move a seed far, so texts are matched one *zone* of positions at a time. The seeds
+of the held segments, the *entries*, are sorted together with the *probes* from all positions of the
+passing texts, and only the few that meet are kept. A seed that recurs all over one zone, as in a
+phrase that is repeated again and again, is listed once and fits anywhere in that zone. Otherwise
+each of its places would meet each of the partner's.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from tillstar.llm.alignment import banded_edits
-from tillstar.llm.arrays import GOLDEN, Packed, bounds_of, run_bounds, slices_by_cost, spread
+from tillstar.llm.arrays import GOLDEN, Packed, bounds_of, pooled, run_bounds, slices_by_cost
 from tillstar.llm.text import code_points
 
-_CHARS_AT_ONCE = 1 << 16
-_HITS_AT_ONCE = 1 << 17
-_CROWDED_SLOT = 16
+_PLACES_AT_ONCE = 1 << 16
+_SEGMENTS_AT_ONCE = 1 << 15
+_HITS_AT_ONCE = 1 << 16
+_PROBES_AT_ONCE = 3 << 24
+_CROWDED_RUN = 16
 _FEW_SEEDS = 4
 _SEGMENTS_AHEAD = 4
-# At least one, so that a seed can move into two zones at most.
-_BUDGETS_PER_ZONE = 1.5
+# Narrower zones make fewer chance meetings, but list more seeds twice.
+_BUDGETS_PER_ZONE = 1.25
 _GOLDEN_32 = np.uint32(GOLDEN >> 32)
-_LOW_HALF = 0xFFFF_FFFF
+_BASE = 0x85EB_CA6B
+# These tell the two halves from each other, and from the segment to which they are added.
+_SALTS = 0x27D4_EB2F, 0xC2B2_AE35
+
+# Parts of a list of seeds: the hashes, and the bits below them.
+_Found = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
 class SeedIndex(NamedTuple):
-    """Texts in order of group. A sorted entry is a seed's hash above ``row * stride + segment``.
+    """The low bytes of the held texts, and how they are cut. ``by_group`` puts the rows in order.
 
-    A seed that recurs has ``stride - 1`` for its segment. A hash's top bits are its slot in three
-    Bloom filters. ``marks`` holds the seeds, and ``twins`` those with several entries. ``sequels``
-    holds halves in the slot of their segment, so one word answers for all the seeds at a position.
+    A seed is one integer: its hash, then in ``seed_bits`` its text's number and, in ``place_bits``
+    of those, twice its place. Held texts are numbered in order of group, and passing ones after
+    them. An entry's place is its segment, and a probe's its position. A probe that is known to
+    have an entry of its own is odd. A seed that recurs has all bits of its place set.
     """
 
-    texts: pa.Array
+    texts: Packed
     sizes: np.ndarray
     groups: np.ndarray
     budgets: np.ndarray
+    by_group: np.ndarray
     percent: int
     segment_chars: int
     zone_chars: int
-    stride: int
+    n_zones: int
+    place_bits: int
+    seed_bits: int = 0
+
+
+class _Matches(NamedTuple):
+    """The seeds that met, for the passing texts before ``end``. Equal ones form a numbered *run*.
+
+    ``entries`` have the run in place of their hash, and ``run_bounds`` divides them. ``probes``
+    have it below their other bits, and are thereby in order of text.
+    """
+
     entries: np.ndarray
-    slot_shift: int
-    slot_bounds: np.ndarray
-    marks: np.ndarray
-    sequels: np.ndarray
-    twins: np.ndarray
+    run_bounds: np.ndarray
+    probes: np.ndarray
+    end: int
 
 
-def build_index(texts: pa.Array, groups: np.ndarray, percent: int) -> SeedIndex:
-    """Index texts of about one length, sorted by group, of which ``percent`` must survive."""
-    sizes = pc.utf8_length(texts).to_numpy().astype(np.int64)
+def build_index(texts: pa.Array | Packed, groups: np.ndarray, percent: int) -> SeedIndex:
+    """Index strings, or their low bytes, of about one length, of which ``percent`` must survive."""
+    texts = _low_bytes(texts if isinstance(texts, Packed) else code_points(texts))
+    sizes = texts.lengths
     budgets = sizes * (100 - percent) // 100
-    n_chars, stride = max(int((sizes // (budgets + 2)).min()), 1), int(budgets.max()) + 2
-    zone_chars = int(_BUDGETS_PER_ZONE * stride)
-    slot_bits = (2 * int((budgets + 1).sum()) // 3 + 1).bit_length()
-    marks, sequels = np.zeros((2, 1 << slot_bits), np.uint32)
-    listed = bytearray()
-    for part in slices_by_cost(sizes, _CHARS_AT_ONCE):
-        points, starts = code_points(texts[part])
-        row, segment = spread(budgets[part] + 1)
-        # The partner is no longer, so what it gains before a seed it must lose again after it.
-        zone = segment * (n_chars - 1) // zone_chars
-        furthest = segment * n_chars + np.minimum(segment, budgets[part][row] - segment)
-        across = _where(furthest // zone_chars > zone, row, segment, zone + 1)
-        row, segment, zone = map(np.append, (row, segment, zone), across)
-        at, number = starts[row] + segment * n_chars, (part.start + row) * stride + segment
-        whole, first, second = _seed_hashes(points, n_chars)
-        whole, halves = whole[at] + _zone_hashes(zone), np.stack([first[at], second[at + 1]])
-        np.bitwise_or.at(sequels, whole >> 32 - slot_bits, np.bitwise_or(*_marks_of(halves)))
-        found = np.sort((whole + halves).astype(np.uint64) << 32 | number.view(np.uint64), None)
-        anywhere = found >> 32 << 32 | (found.astype(np.uint32) // stride + 1) * stride - 1
-        kept, recurs = _without_recurrences(anywhere)
-        listed += np.where(recurs, anywhere, found)[kept].data
-    entries = np.frombuffer(listed, np.uint64)
-    entries.sort()
-
-    slot_bounds, twins = np.zeros(len(marks) + 1, np.int32), np.zeros(len(marks), np.uint8)
-    for first in range(0, len(entries), _HITS_AT_ONCE):
-        keys = (entries[first : first + _HITS_AT_ONCE] >> 32).astype(np.uint32)
-        runs = run_bounds(keys >> 32 - slot_bits)
-        slots = keys[runs[:-1]] >> 32 - slot_bits
-        marks[slots] |= np.bitwise_or.reduceat(_marks_of(keys), runs[:-1])
-        slot_bounds[slots + 1] = first + runs[1:]
-        after = (entries[first + 1 :][:_HITS_AT_ONCE] >> 32).astype(np.uint32)
-        again = after[after == keys[: len(after)]]
-        np.bitwise_or.at(twins, again >> 32 - slot_bits, (1 << (again & 7)).astype(np.uint8))
-    np.maximum.accumulate(slot_bounds, out=slot_bounds)
-    tables = entries, 32 - slot_bits, slot_bounds, marks, sequels, twins
-    return SeedIndex(texts, sizes, groups, budgets, percent, n_chars, zone_chars, stride, *tables)
+    n_chars, n_segments = max(int((sizes // (budgets + 2)).min()), 1), int(budgets.max()) + 2
+    n_places = int(budgets.max()) * n_chars + 1
+    n_zones = max(int(n_places / (_BUDGETS_PER_ZONE * n_segments)), 1)
+    zone_chars = -(-n_places // n_zones)
+    layout = n_chars, zone_chars, n_zones, max(n_segments, n_zones * zone_chars).bit_length() + 1
+    return SeedIndex(texts, sizes, groups, budgets, np.argsort(groups), percent, *layout)
 
 
 def promising_pairs(
@@ -108,15 +98,18 @@ def promising_pairs(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Rows of the index, and rows of ``texts`` in order, that are no longer and may be close.
 
-    A text's partners with the most seeds in common come first. ``are_held`` promises that the texts
-    are in the index themselves, which spares them finding their own seeds.
+    ``texts`` are code points, or their low bytes. A call goes through the whole index, so it should
+    bring many. A text's partners with the most seeds in common come first. ``are_held`` promises
+    that the texts are in the index themselves, which spares them finding their own seeds.
     """
-    n_held, given = len(index.groups), np.empty(0, np.int64)
-    for held, segment, passing, at in _shared_seeds(index, texts, groups, are_held):
+    n_held, given, texts = len(index.groups), np.empty(0, np.int64), _low_bytes(texts)
+    index = index._replace(seed_bits=(n_held + len(groups)).bit_length() + index.place_bits)
+    hits = _shared_seeds(index, texts, groups, are_held)
+    for held, segment, passing, at in pooled(hits, _HITS_AT_ONCE):
         keys = passing * n_held + held
         pairs, pair_of, counts = np.unique(keys, return_inverse=True, return_counts=True)
         passes = counts > _FEW_SEEDS
-        passes[pair_of[segment == index.stride - 1]] = True
+        passes[pair_of[segment < 0]] = True
         few = np.flatnonzero(~passes[pair_of])
         passes[pair_of[few[_go_on_alike(index, texts, held[few], segment[few], at[few])]]] = True
 
@@ -128,136 +121,257 @@ def promising_pairs(
         yield pairs % n_held, pairs // n_held
 
 
-def _seed_hashes(points: np.ndarray, n_chars: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """At each position, the hashes of a segment and of the next one's halves, to be added to it.
+def _low_bytes(texts: Packed) -> Packed:
+    """No two texts are more edits apart in this short form than they are in full."""
+    return Packed(texts.values.astype(np.uint8, copy=False), texts.bounds)
+
+
+def _parts(first: int, end: int, size: int) -> Iterator[slice]:
+    return (slice(start, min(start + size, end)) for start in range(first, end, size))
 
-    The second halves begin one position early and end one late, since they may have moved.
-    """
-    low = np.zeros(len(points) + 2 * n_chars + 8, np.uint8)
-    low[: len(points)] = points
-    words = np.ndarray(len(low) - 3, "<u4", low, strides=(1,)).copy()
 
-    def grams(length: int, salt: int) -> np.ndarray:
-        hashes = (words & (1 << 8 * min(length, 4)) - 1) * (_GOLDEN_32 + np.uint32(2 * salt))
-        hashes ^= hashes >> 15
-        for step in range(length - 4, 0, -4):
-            hashes *= _GOLDEN_32
-            hashes[:-step] += words[step:]
-        hashes *= _GOLDEN_32
-        return hashes
+def _stripes(texts: Packed, part: slice, offset: int, width: int) -> np.ndarray:
+    """A row for each text of a part, from an offset on. It may run into the texts that follow."""
+    values = texts.values[texts.bounds[part.start] :]
+    starts = texts.bounds[part] - texts.bounds[part.start] + offset
+    if len(values) < starts[-1] + width:
+        values = np.pad(values, (0, starts[-1] + width - len(values)))
+    windows = np.ndarray(len(values) - width + 1, f"V{width}", values, strides=(1,))
+    return windows[starts].view(np.uint8).reshape(-1, width)
 
-    n, half = len(points), n_chars // 2
-    first, second = grams(half, 1), grams(n_chars - half, 2)
-    return grams(n_chars, 0)[:n], first[n_chars:][:n], second[n_chars + half - 1 :][: n + 2]
 
+def _marks_of(hashes: np.ndarray) -> np.ndarray:
+    first, second = hashes & 31, hashes >> 27
+    np.left_shift(1, first, out=first)
+    first |= np.left_shift(1, second, out=second)
+    return first
 
-def _where(mask: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
-    rows = np.flatnonzero(mask)
-    return [column.take(rows) for column in columns]
 
+def _set_bits(table: np.ndarray, slots: np.ndarray, bits: np.ndarray) -> None:
+    """A faster ``np.bitwise_or.at``. Of the writes to a slot one lasts, so the rest are redone."""
+    table[slots] = table.take(slots, mode="wrap") | bits
+    lost = np.flatnonzero(bits & ~table[slots] != 0)
+    np.bitwise_or.at(table, slots[lost], bits[lost])
 
-def _zone_hashes(zones: np.ndarray) -> np.ndarray:
-    return zones.astype(np.uint32, copy=False) * _GOLDEN_32
 
+def _slots(sequels: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> 33 - len(sequels).bit_length()).astype(np.intp)
 
-def _without_recurrences(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Masks of the sorted seeds to keep, and of those among them that stand for a long run."""
-    recurs = np.zeros(len(seeds), bool)
-    recurs[:-_FEW_SEEDS] = seeds[:-_FEW_SEEDS] == seeds[_FEW_SEEDS:]
-    kept = np.ones(len(seeds), bool)
+
+def _append(seeds: np.ndarray, n_seeds: int, found: _Found, seed_bits: int) -> int:
+    """Write further seeds after the first ``n_seeds``, and return how many there are then."""
+    for hashes, places in found:
+        added = seeds[n_seeds : n_seeds + len(hashes)]
+        np.bitwise_or(hashes.astype(np.uint64) << seed_bits, places.view(np.uint64), out=added)
+        n_seeds += len(hashes)
+    return n_seeds
+
+
+def _entries(index: SeedIndex, sequels: np.ndarray, zone: int) -> _Found:
+    """The entries of a zone, which are also added to the Bloom filter ``sequels``.
+
+    That holds halves in the slot of their segment, so one word answers for all seeds at a position.
+    """
+    # The partner is no longer, so what it gains before a seed it must lose again after it. A
+    # segment is thus listed if its text's budget covers both its number and its way to the zone.
+    n_chars, segments = index.segment_chars, np.arange(index.budgets.max() + 1)
+    ways = zone * index.zone_chars - segments * n_chars
+    segments = segments[np.maximum(ways, 1 - index.zone_chars - ways) <= segments]
+    n_held, n_columns = len(index.groups), len(segments) + 1
+    if not len(segments):
+        return
+    least_budgets = np.append(segments + ways[segments].clip(min=0), index.budgets.max() + 1)
+    numbers = np.empty(n_held, np.int64)
+    numbers[index.by_group] = np.arange(n_held) << index.place_bits
+
+    for part in _parts(0, n_held, _SEGMENTS_AT_ONCE // n_columns + 1):
+        stripes = _stripes(index.texts, part, segments[0] * n_chars, n_columns * n_chars)
+        first, second = halves = np.zeros((2, len(stripes) * n_columns), np.uint32)
+        for step, column in enumerate(stripes.reshape(-1, n_chars).T):
+            half = first if step < n_chars // 2 else second
+            half *= _BASE
+            half += column.astype(np.uint32)
+        halves *= _GOLDEN_32
+        at = np.flatnonzero(least_budgets <= index.budgets[part, None])
+        whole = (first * pow(_BASE, -(-n_chars // 2), 1 << 32) + second)[at]
+        first, second = first[1:][at] * _SALTS[0], second[1:][at] * _SALTS[1]
+        _set_bits(sequels, _slots(sequels, whole), _marks_of(first) | _marks_of(second))
+        places = (numbers[part, None] + 2 * (segments[0] + np.arange(n_columns))).ravel()[at]
+        yield whole + first, places
+        yield whole + second, places
+
+
+def _sliding_hashes(low: np.ndarray, n_chars: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Along the first axis, the hashes of a segment and of the next one's halves, to add to it.
+
+    They are polynomials, so that a gram's hash follows from those of two shorter ones. The second
+    halves begin one position early, since they may have moved.
+    """
+    single = low.astype(np.uint32, order="C")
+    single *= _GOLDEN_32
+    grams = {0: np.broadcast_to(np.uint32(0), single.shape), 1: single}
+    for power in reversed(range(n_chars.bit_length())):
+        for length in sorted({n_chars >> power, -(-n_chars >> power)} - grams.keys()):
+            tail = grams[length - length // 2][length // 2 :]
+            grams[length] = grams[length // 2][: len(tail)] * pow(_BASE, -(-length // 2), 1 << 32)
+            grams[length] += tail
+    half = n_chars // 2
+    first, second = grams[half][n_chars:], grams[n_chars - half][n_chars + half - 1 :]
+    return grams[n_chars], first * _SALTS[0], second * _SALTS[1]
+
+
+def _probes(
+    index: SeedIndex, sequels: np.ndarray, zone: int, texts: Packed, part: slice, n_own: int
+) -> _Found:
+    """The probes of a zone that the filter admits. The first ``n_own`` segments have entries."""
+    n_chars, n_steps, n_rows = index.segment_chars, index.zone_chars, part.stop - part.start
+    stripes = _stripes(texts, part, zone * n_steps, n_steps + 2 * n_chars)
+    whole, first, second = (hashes.ravel() for hashes in _sliding_hashes(stripes.T, n_chars))
+    whole = whole[: n_steps * n_rows]
+    absent = ~sequels.take(_slots(sequels, whole), mode="wrap")
+    offsets = zone * n_steps + np.arange(n_steps)
+    is_own = (offsets % n_chars == 0) & (offsets < n_own * n_chars)
+    # A cell is `step * n_rows + row`. Shifted, and with its step's share of this, it is a place.
+    to_place = (len(index.groups) + part.start - np.arange(n_steps) * n_rows) << index.place_bits
+    to_place += 2 * offsets
+    for half, n_moves in ((first, 1), (second, 3)):
+        wanted = _marks_of(half[: len(whole) + (n_moves - 1) * n_rows])
+        for move in range(n_moves):
+            cells = np.flatnonzero(wanted[move * n_rows :][: len(whole)] & absent == 0)
+            places = (to_place + (is_own & (move == n_moves // 2)))[cells // n_rows]
+            places += cells << index.place_bits
+            yield whole[cells] + half[move * n_rows :][cells], places
+
+
+def _whole_runs(index: SeedIndex, seeds: np.ndarray) -> Iterator[np.ndarray]:
+    """The sorted seeds in small parts, none of which ends within a run."""
+    cuts = seeds.searchsorted(seeds[:: 2 * _PLACES_AT_ONCE] >> index.seed_bits << index.seed_bits)
+    return (seeds[start:end] for start, end in pairwise([*np.unique(cuts), len(seeds)]))
+
+
+def _met_seeds(index: SeedIndex, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Without hashes, the runs that hold more than a probe's own entry, and a mask of entries."""
+    joined = np.zeros(len(seeds) + 1, bool)
+    joined[1:-1] = seeds[1:] ^ seeds[:-1] < 1 << index.seed_bits
+    joined[1:-1] &= joined[:-2] | joined[2:] | (seeds[1:].astype(np.uint8) & 1 == 0)
+    seeds = seeds[np.flatnonzero(joined[:-1] | joined[1:])]
+
+    recurs, kept = np.zeros(len(seeds), bool), np.ones(len(seeds), bool)
+    recurs[:-_FEW_SEEDS] = seeds[:-_FEW_SEEDS] ^ seeds[_FEW_SEEDS:] < 1 << index.place_bits
     for step in range(1, _FEW_SEEDS + 1):
         kept[step:] &= ~recurs[:-step]
-    return kept, recurs & kept
-
-
-def _marks_of(keys: np.ndarray) -> np.ndarray:
-    return np.uint32(1) << (keys & 31) | np.uint32(1) << (keys >> 5 & 31)
-
-
-def _segment_starts(index: SeedIndex, texts: Packed) -> np.ndarray:
-    """A mask of the positions at which the index has seeds of these texts, which it holds."""
-    row, segment = spread(texts.lengths * (100 - index.percent) // 100 + 1)
-    is_start = np.zeros(len(texts.values), bool)
-    is_start[texts.bounds[row] + segment * index.segment_chars] = True
-    return is_start
-
-
-def _marked_seeds(index: SeedIndex, texts: Packed, are_held: bool) -> tuple[np.ndarray, ...]:
-    """Of the seeds that pass the filters: the positions in order, hashes, and which recur."""
-    found, n_chars = [], index.segment_chars
-    starts = np.repeat(texts.bounds[:-1].astype(np.uint32), texts.lengths)
-    is_own = _segment_starts(index, texts) if are_held else None
-    for first in range(0, len(starts), _CHARS_AT_ONCE):
-        end = min(first + _CHARS_AT_ONCE, len(starts))
-        whole, *halves = _seed_hashes(texts.values[first : end + 2 * n_chars], n_chars)
-        offsets = np.arange(first, end, dtype=np.uint32) - starts[first:end]
-        whole = whole[: end - first] + _zone_hashes(offsets // index.zone_chars)
-        absent, marked = ~index.sequels.take(whole >> index.slot_shift, mode="clip"), []
-        for half, n_places in zip(halves, (1, 3)):
-            wanted = _marks_of(half)
-            for moved in range(n_places):
-                at = np.flatnonzero(wanted[moved:][: len(whole)] & absent == 0)
-                keys = whole.take(at) + half[moved:].take(at)
-                if are_held and moved == n_places // 2:
-                    has_twin = index.twins.take(keys >> index.slot_shift) >> (keys & 7) & 1 == 1
-                    at, keys = _where(has_twin | ~is_own[first:].take(at), at, keys)
-                marks = index.marks.take(keys >> index.slot_shift, mode="clip")
-                at, keys = _where(_marks_of(keys) & ~marks == 0, at, keys)
-                marked.append(keys.astype(np.int64) << 32 | first + at)
-        marked = np.sort(np.concatenate(marked))
-        at = marked & _LOW_HALF
-        kept, recurs = _without_recurrences(marked - at + starts.take(at))
-        found.append((2 * at + recurs << 32 | marked >> 32 & _LOW_HALF)[kept])
-    found = np.concatenate(found).view(np.uint64)
-    found.sort()
-    return (found >> 33).view(np.int64), found & _LOW_HALF, found >> 32 & 1 == 1
+    seeds[recurs] |= (1 << index.place_bits) - 1
+
+    bounds = run_bounds(seeds >> index.seed_bits)
+    seeds &= (1 << index.seed_bits) - 1
+    is_entry = seeds < len(index.groups) << index.place_bits
+    kept &= np.repeat(is_entry[bounds[:-1]] & ~is_entry[bounds[1:] - 1], np.diff(bounds))
+    return seeds[kept], is_entry[kept]
+
+
+def _matches(index: SeedIndex, texts: Packed, first: int, are_held: bool) -> _Matches:
+    """Match as many texts from ``first`` on as make a bounded number of probes."""
+    n_own = int(texts.lengths.min()) * (100 - index.percent) // 100 + 1 if are_held else 0
+    entries, probes, lengths = bytearray(), bytearray(), bytearray()
+    end, n_runs, bits = len(texts.bounds) - 1, 0, index.seed_bits
+    n_segments, most_probes = int((index.budgets + 1).sum()), _PROBES_AT_ONCE // (index.n_zones + 1)
+    seeds = np.empty(2 * n_segments + most_probes + 4 * (_PLACES_AT_ONCE + index.zone_chars), "u8")
+    sequels = np.empty(1 << (n_segments // index.n_zones + 1).bit_length(), np.uint32)
+    for zone in range(index.n_zones):
+        sequels.fill(0)
+        n_seeds = n_listed = _append(seeds, 0, _entries(index, sequels, zone), bits)
+        for part in _parts(first, end, _PLACES_AT_ONCE // index.zone_chars + 1):
+            found = _probes(index, sequels, zone, texts, part, n_own)
+            n_seeds = _append(seeds, n_seeds, found, bits)
+            if n_seeds > n_listed + most_probes:
+                end = part.stop
+                break
+        seeds[:n_seeds].sort()
+        for some in _whole_runs(index, seeds[:n_seeds]):
+            met, is_entry = _met_seeds(index, some)
+            n_entries, n_probes = np.diff(run_bounds(is_entry)).reshape(-1, 2).T
+            runs = np.arange(n_runs, n_runs + len(n_entries), dtype=np.uint64)
+            entries += (runs.repeat(n_entries) << bits | met.compress(is_entry)).data
+            probes += (met.compress(~is_entry) << 64 - bits | runs.repeat(n_probes)).data
+            lengths += n_entries.astype(np.int32).data
+            n_runs += len(runs)
+    probes = np.frombuffer(probes, np.uint64)
+    probes.sort()
+    beyond = np.uint64(len(index.groups) + end << 64 - index.seed_bits + index.place_bits)
+    probes, bounds = probes[: probes.searchsorted(beyond)], bounds_of(np.frombuffer(lengths, "i4"))
+    return _Matches(np.frombuffer(entries, np.int64), bounds, probes, end)
 
 
 def _shared_seeds(
     index: SeedIndex, texts: Packed, groups: np.ndarray, are_held: bool
 ) -> Iterator[tuple[np.ndarray, ...]]:
-    """The index's row and segment, and the text's row and position, of seeds in fitting places."""
-    sizes, anywhere = texts.lengths, index.stride - 1
-    positions, keys, recurs = _marked_seeds(index, texts, are_held)
-    rows = np.repeat(np.arange(len(sizes)), np.diff(positions.searchsorted(texts.bounds)))
-    seeds, firsts, n_hits = _entry_ranges(index, keys, rows, groups)
-    for part in slices_by_cost(n_hits, _HITS_AT_ONCE):
-        seed, bounds = np.repeat(seeds[part], n_hits[part]), bounds_of(n_hits[part])
-        places = np.repeat(firsts[part] - bounds[:-1], n_hits[part]) + np.arange(bounds[-1])
-        entry = index.entries.take(places)
-        equal = np.flatnonzero(entry >> 32 == keys.take(seed))
-        seed, number = seed.take(equal), entry.take(equal).view(np.int64) & _LOW_HALF
-        held, passing, at = number // index.stride, rows.take(seed), positions.take(seed)
-        segment = np.where(recurs.take(seed), anywhere, number - held * index.stride)
-
-        # The edits before a seed must explain its shift, and those left over the lengths after it.
-        shift = at - texts.bounds.take(passing) - segment * index.segment_chars
-        excess, budgets = index.sizes.take(held) - sizes.take(passing), index.budgets.take(held)
-        fits = (abs(shift) <= segment) & (abs(shift + excess) <= budgets - segment)
-        fits |= (segment == anywhere) & (excess <= budgets)
-        kept = np.flatnonzero(fits & (excess >= 0))
-        kept = kept[index.groups.take(held.take(kept)) != groups.take(passing.take(kept))]
-        if len(kept):
-            yield held.take(kept), segment.take(kept), passing.take(kept), at.take(kept)
+    """The index's row and segment, and the text's row and position, of seeds in fitting places.
+
+    The segment is -1 if the seed recurs in one of the two texts.
+    """
+    in_order, sizes, first = index.groups[index.by_group], texts.lengths, 0
+    families = [in_order.searchsorted(groups, side) for side in ("left", "right")]
+    while first < len(groups):
+        matches = _matches(index, texts, first, are_held)
+        for entries, probes in _meetings(index, matches, families):
+            numbers, segment, recurs = _unpacked(index, entries)
+            passing, at, repeats = _unpacked(index, probes)
+            held, passing = index.by_group[numbers], passing - len(in_order)
+
+            # The edits before a seed must explain its shift, and the others the lengths after it.
+            shift = at - segment * index.segment_chars
+            excess, budgets = index.sizes[held] - sizes[passing], index.budgets[held]
+            fits = (abs(shift) <= segment) & (abs(shift + excess) <= budgets - segment)
+            fits |= (recurs | repeats) & (excess <= budgets)
+            segment[recurs | repeats] = -1
+            kept = np.flatnonzero(fits & (excess >= 0))
+            kept = kept[index.groups[held[kept]] != groups[passing[kept]]]
+            yield held[kept], segment[kept], passing[kept], texts.bounds[passing[kept]] + at[kept]
+        first = matches.end
+
+
+def _unpacked(index: SeedIndex, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of seeds without hashes: the numbers of their texts, their places, and which recur."""
+    anywhere = (1 << index.place_bits) - 1
+    places = seeds & anywhere
+    return seeds >> index.place_bits, places >> 1, places == anywhere
+
+
+def _meetings(
+    index: SeedIndex, matches: _Matches, families: list[np.ndarray]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each probe, in order, beside each entry of its run."""
+    for some in _parts(0, len(matches.probes), _HITS_AT_ONCE):
+        probes, firsts, n_hits = _entry_ranges(index, matches, some, families)
+        for part in slices_by_cost(n_hits, _HITS_AT_ONCE // 2):
+            bounds = bounds_of(n_hits[part])
+            places = np.repeat(firsts[part] - bounds[:-1], n_hits[part]) + np.arange(bounds[-1])
+            entries = matches.entries[places] & (1 << index.seed_bits) - 1
+            yield entries, np.repeat(probes[part], n_hits[part])
 
 
 def _entry_ranges(
-    index: SeedIndex, keys: np.ndarray, rows: np.ndarray, groups: np.ndarray
+    index: SeedIndex, matches: _Matches, some: slice, families: list[np.ndarray]
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Numbers of seeds in order, each with the start and the length of a range of entries.
+    """Some probes in order, each with the start and the length of a range of entries.
 
-    A crowded slot gives two ranges, around the text's own group, so a family does not meet itself.
+    ``families`` has the first and the end of the held texts in each passing text's group. A crowded
+    run gives two ranges, around those, so that a family does not meet itself.
     """
-    slots = (keys >> index.slot_shift).view(np.int64)
-    firsts, ends = index.slot_bounds.take(slots), index.slot_bounds[1:].take(slots)
-    own = (index.groups.searchsorted(groups, side) * index.stride for side in ("left", "right"))
-    crowded = np.flatnonzero(ends - firsts > _CROWDED_SLOT)
-    hashes = keys[crowded] << 32
+    run_bits = 64 - index.seed_bits
+    probes = (matches.probes[some] >> run_bits).view(np.int64)
+    runs = (matches.probes[some] & (1 << run_bits) - 1).view(np.int64)
+    firsts, ends = matches.run_bounds[runs], matches.run_bounds[1:][runs]
+    crowded = np.flatnonzero(ends - firsts > _CROWDED_RUN)
+    rows = (probes[crowded] >> index.place_bits) - len(index.groups)
+    has_family = families[1][rows] - families[0][rows] > 1
+    crowded, rows = crowded[has_family], rows[has_family]
     own_first, own_end = (
-        index.entries.searchsorted(hashes | edge[rows[crowded]].view(np.uint64)) for edge in own
+        matches.entries.searchsorted(runs[crowded] << index.seed_bits | e[rows] << index.place_bits)
+        for e in families
     )
     firsts, ends = np.insert(firsts, crowded + 1, own_end), np.insert(ends, crowded, own_first)
-    return np.insert(np.arange(len(keys)), crowded, crowded), firsts, ends - firsts
+    return np.insert(probes, crowded, probes[crowded]), firsts, ends - firsts
 
 
 def _go_on_alike(
@@ -267,11 +381,6 @@ def _go_on_alike(
     n_chars, ahead = index.segment_chars, _SEGMENTS_AHEAD
     starts = (segment + 1) * n_chars
     lengths = np.minimum(ahead * n_chars, index.sizes[held] - starts)
-    edits = np.zeros(len(held), np.int64)
-    for part in slices_by_cost(index.sizes[held], 16 * _CHARS_AT_ONCE):
-        points, bounds = code_points(index.texts.take(held[part]))
-        firsts, diagonals = bounds[:-1] + starts[part], at[part] + n_chars - ahead
-        edits[part], _ = banded_edits(
-            points, firsts, lengths[part], texts.values, diagonals, 2 * ahead + 1
-        )
+    ours = index.texts.values, index.texts.bounds[held] + starts, lengths
+    edits, _ = banded_edits(*ours, texts.values, at + n_chars - ahead, 2 * ahead + 1)
     return edits <= np.minimum(ahead, index.budgets[held] - segment)

@@ -12,6 +12,7 @@ edit seldom touches those, and unrelated lines hardly ever have the same ones.
 """
 
 import hashlib
+from itertools import pairwise
 
 import numpy as np
 
@@ -36,8 +37,9 @@ _VOTES_PER_LANE = 255
 
 def digests(texts: Packed) -> np.ndarray:
     """A row of two 64-bit integers that stands for each whole text."""
-    joined = b"".join(hashlib.sha256(text).digest()[:16] for text in texts.split())
-    return np.frombuffer(joined, "<u8").reshape(-1, 2)
+    data, bounds = texts.values.tobytes(), texts.bounds * texts.values.itemsize
+    found = [hashlib.sha256(data[start:end]).digest() for start, end in pairwise(bounds.tolist())]
+    return np.frombuffer(b"".join(found), "<u8").reshape(-1, 4)[:, :2]
 
 
 def fingerprints(texts: Packed, text_digests: np.ndarray) -> np.ndarray:
@@ -96,14 +98,26 @@ def _block_values(voters: Packed) -> np.ndarray:
 
 def _majorities(voters: Packed, n_bytes: int) -> np.ndarray:
     """For each group of ballots, ``n_bytes`` of the bits that most of them set."""
-    n_turns = -(-voters.lengths // _VOTES_PER_LANE)
-    group, turn = spread(n_turns)
-    starts = voters.bounds[group] + turn * _VOTES_PER_LANE
-    lanes = [np.add.reduceat(voters.values >> bit & _LANES, starts) for bit in range(n_bytes)]
-    counts = np.column_stack(lanes).view(np.uint8).astype(np.int32)
-    ayes = counts[turn == 0]
-    np.add.at(ayes, group[turn > 0], counts[turn > 0])
-    return np.packbits(ayes > voters.lengths[:, None] // 2, axis=1)
+    n_voters = voters.lengths
+    crowded = np.flatnonzero(n_voters > _VOTES_PER_LANE)
+    group, turn = spread((n_voters[crowded] - 1) // _VOTES_PER_LANE)
+    later = voters.bounds[crowded[group]] + (turn + 1) * _VOTES_PER_LANE
+    starts = np.insert(voters.bounds[:-1], crowded[group] + 1, later)
+    lanes, votes = np.empty((len(starts), n_bytes), "<u8"), np.empty_like(voters.values)
+    for bit in range(n_bytes):
+        np.right_shift(voters.values, bit, out=votes)
+        votes &= _LANES
+        lanes[:, bit] = np.add.reduceat(votes, starts)
+
+    # Only a crowded group has further turns, and counts that outgrow a byte.
+    further = crowded[group] + 1 + np.arange(len(group))
+    counts = lanes.view(np.uint8)
+    ayes = counts.take(np.delete(np.arange(len(starts)), further), axis=0)
+    wins = ayes > (n_voters // 2).astype(np.uint8)[:, None]
+    totals = ayes[crowded].astype(np.int32)
+    np.add.at(totals, group, counts[further])
+    wins[crowded] = totals > n_voters[crowded, None] // 2
+    return np.packbits(wins).reshape(-1, n_bytes)
 
 
 def hamming_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:

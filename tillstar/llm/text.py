@@ -2,7 +2,7 @@
 
 import re
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +33,44 @@ class Words(NamedTuple):
         return words_and_gaps.take(np.arange(0, len(words_and_gaps), 2))
 
 
+class CompactTexts(NamedTuple):
+    """The low byte of every code point, and the ``high`` ones of the texts that need them."""
+
+    low: Packed
+    high: Packed
+
+    def code_points(self, rows: np.ndarray) -> Packed:
+        low, high = self.low.take(rows), self.high.take(rows)
+        if not len(high.values):
+            return low
+        points = low.values.astype(np.uint32)
+        points[np.repeat(high.lengths > 0, low.lengths)] |= high.values.astype(np.uint32) << 8
+        return Packed(points, low.bounds)
+
+
+def compact_texts(columns: Iterable[pa.Array]) -> CompactTexts:
+    """The strings of several columns. Two buffers grow, so that no text is held twice."""
+    low, high, lengths, are_wide = bytearray(), bytearray(), [], []
+    for column in columns:
+        data, bounds = from_bytes(column)
+        # A byte 10xxxxxx continues a character. It takes two bits from the byte before, which goes.
+        is_continued = np.zeros(len(data), bool)
+        is_continued[:-1] = data[1:] & 0xC0 == 0x80
+        before, merged = np.flatnonzero(is_continued), data.copy()
+        merged[before + 1] = data[before] << 6 | data[before + 1] & 0x3F
+        low += merged[~is_continued].data
+        # Code points above 255 begin with the byte 0xC4 or a greater one.
+        is_wide = np.diff(before[data[before] >= 0xC4].searchsorted(bounds)) > 0
+        high += (code_points(column.filter(is_wide)).values >> 8).astype(np.uint16).data
+        lengths.append(np.diff(bounds - before.searchsorted(bounds)))
+        are_wide.append(is_wide)
+    lengths, are_wide = np.concatenate(lengths), np.concatenate(are_wide)
+    return CompactTexts(
+        Packed(np.frombuffer(low, np.uint8), bounds_of(lengths)),
+        Packed(np.frombuffer(high, np.uint16), bounds_of(lengths * are_wide)),
+    )
+
+
 def byte_classes(*patterns: bytes) -> np.ndarray:
     """For each byte, the number from 1 of the first character class that has it; else 0."""
     members = [[bool(re.match(p, bytes([byte]))) for byte in range(256)] for p in patterns]
@@ -73,8 +111,7 @@ def to_strings(texts: Packed) -> pa.StringArray:
     points, bounds = texts
     data = np.frombuffer(str(points.data, "utf-32-le").encode(), np.uint8)
     wide = np.flatnonzero(points >= _N_ASCII)
-    extra_bytes = np.searchsorted([_N_ASCII, 0x800, 0x10000], points[wide], "right")
-    bounds = bounds + bounds_of(extra_bytes)[wide.searchsorted(bounds)]
+    bounds = bounds + bounds_of(_utf8_widths(points[wide]) - 1)[wide.searchsorted(bounds)]
     return Packed(data, bounds).to_binary().view(pa.string())
 
 
@@ -88,21 +125,41 @@ def translate(points: np.ndarray, rule: Callable[[str], int], dtype: type) -> np
 
 
 def normalise(column: pa.Array) -> Packed:
-    """Each text as the code points of its lower-cased words, with one space between two words.
+    """The code points of ``normalised_strings``."""
+    return code_points(normalised_strings(column))
+
+
+def normalised_strings(column: pa.Array) -> pa.StringArray:
+    """Each text as its lower-cased words, with one space between two words.
 
     Words consist of letters, marks and numbers; everything else only separates them.
     """
-    points, bounds = code_points(column)
-    points = translate(points, _folded, np.uint32)
-    is_space = points == _SPACE
-    follows_gap = np.append(True, is_space)
-    follows_gap[bounds] = True
-    texts = Packed(points, bounds).without(is_space & follows_gap[:-1])
-
-    last = texts.bounds[1:][texts.lengths > 0] - 1
-    trails = np.zeros(len(texts.values), bool)
-    trails[last] = texts.values[last] == _SPACE
-    return texts.without(trails)
+    texts = _folded_bytes(column)
+    is_space = texts.values == _SPACE
+    texts = texts.without(is_space & np.append(True, is_space)[:-1])
+    return pc.ascii_trim(texts.to_binary().view(pa.string()), " ")
+
+
+def _folded_bytes(column: pa.Array) -> Packed:
+    """The texts in lower case and with spaces for separators. Only what is not ASCII is decoded."""
+    data, bounds = from_bytes(column)
+    wide = np.flatnonzero(data >= _N_ASCII)
+    points = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), "<u4")
+    folded, widths = translate(points, _folded, np.uint32), _utf8_widths(points)
+    is_space = folded == _SPACE
+    if ((_utf8_widths(folded) != widths) & ~is_space).any():
+        # A few capitals are longer or shorter than their small letters, which moves all bytes.
+        points, bounds = code_points(column)
+        return from_bytes(to_strings(Packed(translate(points, _folded, np.uint32), bounds)))
+    table = bytes(_folded(chr(byte)) for byte in range(_N_ASCII)).ljust(256)
+    data = np.frombuffer(bytearray(data).translate(table), np.uint8)
+    folded = np.repeat(folded, np.where(is_space, widths, 1))
+    data[wide] = np.frombuffer(str(folded.data, "utf-32-le").encode(), np.uint8)
+    return Packed(data, bounds)
+
+
+def _utf8_widths(points: np.ndarray) -> np.ndarray:
+    return np.uint8(1) + (points >= _N_ASCII) + (points >= 0x800) + (points >= 0x10000)
 
 
 def _folded(character: str) -> int:
