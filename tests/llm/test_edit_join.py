@@ -46,6 +46,30 @@ def test_common_words_alone_make_few_candidates(rng):
     assert len(candidates(lines[:300], lines[300:], 90)) < 0.01 * 300 * 300
 
 
+def test_texts_that_are_alike_are_judged_by_pair_and_not_by_seed(rng, monkeypatch):
+    n_seeds, shared = [], seed_index._shared_seeds
+
+    def counted(*arguments):
+        for columns in shared(*arguments):
+            n_seeds.append(len(columns[0]))
+            yield columns
+
+    monkeypatch.setattr(seed_index, "_shared_seeds", counted)
+    text = rng.randbytes(250).hex()
+    family = [f"{text[:at]}_{text[at + 1 :]}" for at in range(0, 500, 10)]
+    assert candidates(family[:25], family[25:], 90) == set(product(range(25), repeat=2))
+    assert sum(n_seeds) == 25 * 25
+
+
+def test_seeds_shared_within_a_small_group_are_not_kept(rng, monkeypatch):
+    texts = [rng.randbytes(100).hex() for _ in range(50)]
+    texts = pa.array([variant for text in texts for variant in (text, text[:-1])])
+    groups, kept = np.arange(100) // 2, []
+    monkeypatch.setattr(seed_index, "_meetings", lambda _, met, __: kept.append(met.probes) or [])
+    list(promising_pairs(build_index(texts, groups, 90), code_points(texts), groups, True))
+    assert [len(probes) for probes in kept] == [0]
+
+
 def chant(rng, size: int) -> str:
     """A few letters of its own, then one short phrase over and over."""
     return ("".join(rng.choices(LETTERS, k=rng.randint(0, size // 4))) + "ab éš " * size)[:size]

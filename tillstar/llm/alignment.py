@@ -74,14 +74,14 @@ def least_edits(texts: Packed, left: np.ndarray, right: np.ndarray) -> np.ndarra
     """
     lengths = texts.lengths
     bits = min(int(_BINS_PER_GRAM * lengths.max()).bit_length(), _MOST_BIN_BITS)
-    counts = np.empty((len(lengths), 1 << bits), np.min_scalar_type(lengths.max()))
+    counts = np.zeros((len(lengths), 1 << bits), np.min_scalar_type(lengths.max()))
     padded = np.pad(texts.values, (0, _GRAM_BYTES))
     grams = np.ndarray(len(texts.values), "<u4", padded, strides=(1,))
     for part in slices_by_cost(lengths + (1 << bits), _CELLS_AT_ONCE // 4):
         bins = grams[texts.bounds[part.start] : texts.bounds[part.stop]] * np.uint32(GOLDEN >> 32)
         rows = np.repeat(np.arange(part.stop - part.start) << bits, lengths[part])
-        found = np.bincount(rows + (bins >> 32 - bits), minlength=counts[part].size)
-        counts[part] = found.reshape(-1, 1 << bits)
+        rows += bins >> 32 - bits
+        np.add.at(counts[part].ravel(), rows, counts.dtype.type(1))
 
     common = np.zeros(len(left), np.int64)
     for part in slices_by_cost(np.full(len(left), 1 << bits), _CELLS_AT_ONCE):

@@ -56,7 +56,7 @@ class Packed(NamedTuple):
     def without(self, dropped: np.ndarray) -> "Packed":
         """The same sequences, less the values that a mask marks."""
         shifts = np.searchsorted(np.flatnonzero(dropped), self.bounds)
-        return Packed(self.values[~dropped], self.bounds - shifts)
+        return Packed(selected(self.values, ~dropped), self.bounds - shifts)
 
     def to_lists(self) -> pa.ListArray:
         return pa.ListArray.from_arrays(pa.array(self.bounds, pa.int32()), self.values)
@@ -85,6 +85,13 @@ def from_bytes(column: pa.Array) -> Packed:
     return Packed(np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0])
 
 
+def selected(values: np.ndarray, kept: np.ndarray) -> np.ndarray:
+    """A read-only ``values[kept]``. Arrow copies whole runs, which is faster if most are kept."""
+    bits = pa.py_buffer(np.packbits(kept, bitorder="little"))
+    mask = pa.Array.from_buffers(pa.bool_(), len(kept), [None, bits])
+    return pa.array(values).filter(mask).to_numpy()
+
+
 def spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each index as often as its count says, and the number of each such copy from 0."""
     index = np.repeat(np.arange(len(counts)), counts)

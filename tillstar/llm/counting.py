@@ -24,7 +24,8 @@ _RANGES_PER_TASK = 16
 def repeated_hashes(hashes: DataFrame, n_hashes: int) -> DataFrame:
     """Each ``hash`` that a bigint column without nulls holds more than once, and its count ``n``.
 
-    ``n_hashes`` is about the number of rows. It sizes the ranges and has no effect on the result.
+    The column may hold arrays of hashes, which cost far less than a row for each. ``n_hashes`` is
+    about their number in all. It sizes the ranges and has no effect on the result.
     """
     spark = hashes.sparkSession
     at_once = HASHES_AT_ONCE.get(spark)
@@ -39,8 +40,10 @@ def repeated_hashes(hashes: DataFrame, n_hashes: int) -> DataFrame:
 def _gathered(batches: Batches, at_once: int) -> Iterator[np.ndarray]:
     held, n_held = [], 0
     for batch in batches:
-        held.append(batch.column(0).to_numpy().view(np.uint64))
-        n_held += len(batch)
+        column = batch.column(0)
+        hashes = column if column.type == pa.int64() else column.flatten()
+        held.append(hashes.to_numpy().view(np.uint64))
+        n_held += len(hashes)
         if n_held >= at_once:
             yield np.concatenate(held)
             held, n_held = [], 0

@@ -42,29 +42,36 @@ BLOCK_CHARS = Limit("spark.tillstar.llm.blockChars", 3 << 24)
 _HELD_BLOCKS = 2
 _PAIRS_AT_ONCE = 1 << 17
 _BLOCKS_PER_SHUFFLE = 10
-# A block's lengths lie within this ratio, so that one length of segment suits all its texts.
-_CLASS_RATIO = 10 / 9
+# A block's lengths lie within this ratio, so that one length of segment suits all its texts. Only
+# those within a budget of its shortest are held a second time, for the block before.
+_CLASS_RATIO = (10 / 9) ** 2
 # In a tile, PASSING texts are looked up among HELD ones. In its first tile, a block is BOTH.
 _HELD, _BOTH, _PASSING = range(3)
 
 
 @stored_result
-def united_groups(texts: DataFrame, /, percent: int) -> DataFrame:
+def united_groups(texts: DataFrame, /, sized: DataFrame, percent: int) -> DataFrame:
     """Map each group that is linked to others, as ``node``, to the smallest of them, its ``root``.
 
-    ``texts`` is a stored table of a ``text`` that is not empty, its ``size`` in code points and a
-    bigint ``group``, which equal texts share. Two groups are linked by any two of their texts of
-    which ``percent`` of the longer survives the fewest edits.
+    ``texts`` has a ``text`` that is not empty, its ``size`` in code points and a bigint ``group``,
+    which equal texts share. It is computed once; the work is planned from ``sized``, which has just
+    the ``size`` of each text. Two groups are linked by any two of their texts of which ``percent``
+    of the longer survives the fewest edits.
     """
     # Texts of n characters in all have fewer than sqrt(2n) lengths, so this histogram stays small.
     can_differ = f"(size * 100 div {percent}) * {100 - percent} >= 100"
-    lengths = texts.where(can_differ).groupBy("size").agg(F.sum("size").alias("chars"))
+    lengths = sized.where(can_differ).groupBy("size").agg(F.sum("size").alias("chars"))
     lengths = lengths.toArrow().sort_by("size")
     if not len(lengths):
         return texts.selectExpr("group as node", "group as root").limit(0)
     sizes, chars = (column.to_numpy() for column in lengths.columns)
     side = BLOCK_CHARS.get(texts.sparkSession)
     routes, loads = plan_tiles(sizes, chars, percent, side)
+
+    # Many tiles are shuffled in turns, so that the disk holds about two copies of the texts.
+    at_once, n_turns = max(chars.sum(), _BLOCKS_PER_SHUFFLE * side), 1
+    if loads.sum() > chars.sum() + at_once:
+        texts, n_turns = _stored_texts(texts), math.ceil(loads.sum() / at_once)
     place = F.pmod("lot", "chars")
     tiles = (
         texts.withColumn("lot", F.xxhash64("text"))
@@ -72,15 +79,16 @@ def united_groups(texts: DataFrame, /, percent: int) -> DataFrame:
         .where((place >= F.col("start")) & (place < F.col("end")))
         .select("tile", "role", "group", "text")
     )
-
-    # Tiles are shuffled in turns, so that the disk holds about one copy of the texts at a time.
-    at_once = max(chars.sum(), _BLOCKS_PER_SHUFFLE * side)
-    n_turns = math.ceil(loads.sum() / at_once)
     turns = slices_by_cost(loads, math.ceil(loads.sum() / n_turns))
     links = (_tile_links(tiles, turn.start, loads[turn], percent) for turn in turns)
     return component_roots(reduce(DataFrame.union, links))
 
 
+@stored_result
+def _stored_texts(texts: DataFrame) -> DataFrame:
+    return texts
+
+
 def plan_tiles(
     sizes: np.ndarray, chars: np.ndarray, percent: int, block_chars: int
 ) -> tuple[pa.Table, np.ndarray]:
@@ -130,7 +138,7 @@ def _tile_links(tiles: DataFrame, first: int, loads: np.ndarray, percent: int) -
     in_order = (
         tiles.where(F.col("tile").between(first, first + len(loads) - 1))
         .repartitionById(n_tasks, F.pmod(F.col("tile") - first, F.lit(n_tasks)))
-        .sortWithinPartitions("tile", "role")
+        .sortWithinPartitions(F.col("tile").cast("bigint") * (_PASSING + 1) + F.col("role"))
     )
     return map_batches(in_order, _link_batches, "node bigint, root bigint", percent=percent)
 

@@ -16,21 +16,24 @@ from pyspark.sql import functions as F
 
 from tillstar.llm.alignment import within_edits
 from tillstar.llm.arrays import Batches, Packed, bounds_of, from_bytes, small_batches, spread
-from tillstar.llm.corpus import distinct_documents, map_batches, stored_result, texts_of, valid_text
+from tillstar.llm.corpus import distinct_documents, map_batches, stored_result, valid_text
 from tillstar.llm.edit_join import united_groups
 from tillstar.llm.linking import Matcher, PairTest, linked_groups
 from tillstar.llm.simhash import BLOCK_BYTES, N_BLOCKS, digests, fingerprints, hamming_distances
-from tillstar.llm.text import code_points, normalise, normalised_strings
+from tillstar.llm.text import code_points, normalise, normalised_strings, valid_strings
 from tillstar.operators.lookup import broadcast_if_small, lookup
 from tillstar.runtime.scratch import materialize
+from tillstar.runtime.session import changed_settings
 
 # Three eighths of the bits. Unrelated lines differ in nearly half of them.
 MAX_HAMMING_DISTANCE = 3 * N_BLOCKS * BLOCK_BYTES
 
 _DIGEST = ["high", "low"]
 _SERIAL_BITS = 40
+# Spark's usual 4,096 rows at a time make buffers of many megabytes when they are documents.
+_SHORT_READS = {"spark.sql.parquet.columnarReaderBatchSize": "256"}
 _LINE_SCHEMA = (
-    "doc_id bigint, n_worded bigint, line int, serial bigint, "
+    "doc_id bigint, n_worded bigint, line int, is_first boolean, serial bigint, "
     "high bigint, low bigint, size bigint, signature binary"
 )
 
@@ -46,7 +49,7 @@ def repeated_lines(docs: DataFrame, percent: int = 90) -> DataFrame:
     Null and empty texts lose nothing. Rows without an id are left out, rows that share one are one
     document, and an empty table gives an empty result.
     """
-    return _repeated_lines(texts_of(distinct_documents(docs)), percent)
+    return _repeated_lines(distinct_documents(docs), percent)
 
 
 def remove_repeated_lines(
@@ -58,7 +61,7 @@ def remove_repeated_lines(
     of the removed lines. Without ``keep_emptied``, a document goes if it loses all its words.
     """
     docs = distinct_documents(docs)
-    removals = broadcast_if_small(_repeated_lines(texts_of(docs), percent))
+    removals = broadcast_if_small(_repeated_lines(docs, percent))
     rows = docs.select("doc_id", F.struct("*").alias("row")).join(removals, "doc_id", "left")
     if not keep_emptied:
         rows = rows.where("emptied is not true")
@@ -73,18 +76,22 @@ def remove_repeated_lines(
 
 
 @stored_result
-def _repeated_lines(texts: DataFrame, percent: int) -> DataFrame:
+def _repeated_lines(docs: DataFrame, percent: int) -> DataFrame:
     if not 0 < percent <= 100:
         raise ValueError("percent must be above 0 and at most 100")
-    lines = _fingerprinted_lines(texts)
-    variants = lines.where("signature is not null")
+    # The encoding is checked where a text is used, since Arrow does that faster than Spark.
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text"))
     tests = (partial(test, percent=percent) for test in (_screen, _confirm))
-    roots = linked_groups(
-        variants,
-        partial(_variant_texts, texts=texts),
-        Matcher(N_BLOCKS, BLOCK_BYTES, *tests),
-    )
-    grouped = _grouped_lines(lines, _completed_roots(roots, lines, texts, percent))
+    with changed_settings(docs.sparkSession, _SHORT_READS):
+        lines = _fingerprinted_lines(texts)
+        roots = linked_groups(
+            lines.where("signature is not null"),
+            partial(_variant_texts, texts=texts),
+            Matcher(N_BLOCKS, BLOCK_BYTES, *tests),
+        )
+        roots = _completed_roots(roots, lines, texts, percent)
+    grouped = _grouped_lines(lines, roots)
     place = F.struct("doc_id", "line")
     keepers = materialize(grouped.groupBy("root").agg(F.min(place).alias("keeper")), "keepers")
     return (
@@ -132,7 +139,8 @@ def _completed_roots(
     roots: DataFrame, lines: DataFrame, texts: DataFrame, percent: int
 ) -> DataFrame:
     """The ``roots`` once the near variants whose fingerprints did not meet are linked as well."""
-    united = united_groups(_normalised_variants(_outlines(lines, roots), texts), percent)
+    sized = lines.where("variant is null or variant = node").select("size")
+    united = united_groups(_normalised_variants(_outlines(lines, roots), texts), sized, percent)
     moved = lookup(roots, united.toDF("root", "new_root"), ["root"])
     return moved.select("node", F.coalesce("new_root", "root").alias("root")).union(united)
 
@@ -143,17 +151,17 @@ def _outlines(lines: DataFrame, roots: DataFrame) -> DataFrame:
 
     Most lines are groups of their own and need no mention, so this is far smaller than ``lines``.
     """
-    lines = lookup(lines.select("doc_id", "line", "node", "variant"), roots, ["node"])
-    outlines = lines.groupBy("doc_id").agg(
+    lines = lookup(lines.drop("size", "signature"), roots, ["node"])
+    telling = lines.where("is_first or variant <> node or root is not null")
+    outlines = telling.groupBy("doc_id").agg(
         F.expr("min(node - line) as first_node"),
         F.expr("collect_list(struct(line)) filter (where variant <> node) as copies"),
         F.expr("collect_list(struct(line, root)) filter (where root is not null) as linked"),
-        F.count("*").alias("n"),
+        F.max("n_worded").alias("n"),
     )
     return outlines.where("size(copies) < n").drop("n")
 
 
-@stored_result
 def _normalised_variants(outlines: DataFrame, texts: DataFrame) -> DataFrame:
     outlined = texts.join(broadcast_if_small(outlines), "doc_id")
     return map_batches(outlined, _normalised_batches, "group bigint, size bigint, text string")
@@ -165,7 +173,7 @@ def _normalised_batches(batches: Batches) -> Batches:
         return firsts + listed.flatten().field("line").to_numpy()
 
     for batch in small_batches(batches):
-        by_document = pc.split_pattern(batch["text"], "\n")
+        by_document = pc.split_pattern(valid_strings(batch["text"]), "\n")
         n_lines = pc.list_value_length(by_document).to_numpy()
         document, number = spread(n_lines)
         groups = batch["first_node"].to_numpy()[document] + number
@@ -185,6 +193,7 @@ def _variant_texts(variants: DataFrame, texts: DataFrame) -> DataFrame:
         .withColumn("lines", _lines_of(F.col("text")))
         .select("lines", F.inline("wanted"))
         .select("node", F.col("lines")[F.col("line")].alias("text"))
+        .withColumn("text", valid_text("text"))
     )
 
 
@@ -192,7 +201,7 @@ def _line_batches(batches: Batches) -> Batches:
     """Each line's place, a 128-bit digest in two halves, its length and its fingerprint."""
     n_before = 0
     for batch in small_batches(batches):
-        by_document = pc.split_pattern(batch["text"], "\n")
+        by_document = pc.split_pattern(valid_strings(batch["text"]), "\n")
         document, number = spread(pc.list_value_length(by_document).to_numpy())
         strings = normalised_strings(by_document.flatten())
         has_words = pc.binary_length(strings).to_numpy() > 0
@@ -206,6 +215,7 @@ def _line_batches(batches: Batches) -> Batches:
                 "doc_id": batch["doc_id"].take(document),
                 "n_worded": np.bincount(document)[document],
                 "line": number[has_words].astype(np.int32),
+                "is_first": np.diff(document, prepend=-1) > 0,
                 "serial": n_before + np.flatnonzero(has_words),
                 "high": high,
                 "low": low,

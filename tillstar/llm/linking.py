@@ -90,13 +90,19 @@ def linked_groups(
 @stored_result
 def _shared_buckets(items: DataFrame, matcher: Matcher) -> DataFrame:
     """The members of each ``bucket`` that has several. Its low bits are the number of its band."""
-    band = F.col("band")
-    values = F.substring("signature", band * matcher.band_bytes + 1, F.lit(matcher.band_bytes))
-    bucket = F.shiftleft(F.xxhash64(values), _BAND_BITS).bitwiseOR(band)
-    bands = items.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(matcher.n_bands - 1))))
-    members = bands.select(bucket.alias("bucket"), "node")
-    shared = repeated_hashes(members.select("bucket"), items.count() * matcher.n_bands)
+    width = matcher.band_bytes
+    bands = (
+        f"shiftleft(xxhash64(substring(signature, {band * width + 1}, {width})), {_BAND_BITS})"
+        f" | {band}"
+        for band in range(matcher.n_bands)
+    )
+    buckets = F.expr(f"array({', '.join(bands)})")
+    shared = repeated_hashes(items.select(buckets.alias("all")), items.count() * matcher.n_bands)
     shared = materialize(shared.toDF("bucket", "bucket_size"), "shared-buckets")
+    members = items.select(F.explode(buckets).alias("bucket"), "node")
+    if fits(shared, BROADCAST_BYTES):
+        # A bucket is never null, and plain equality lets Spark look it up as a single integer.
+        return members.join(F.broadcast(shared), "bucket")
     return lookup(members, shared, ["bucket"], "inner")
 
 

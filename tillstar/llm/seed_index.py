@@ -13,10 +13,11 @@ Few edits cannot move a seed far, so texts are matched one *zone* of positions a
 of the held segments, the *entries*, are sorted together with the *probes* from all positions of the
 passing texts, and only the few that meet are kept. A seed that recurs all over one zone, as in a
 phrase that is repeated again and again, is listed once and fits anywhere in that zone. Otherwise
-each of its places would meet each of the partner's.
+each of its places would meet each of the partner's. Texts that are alike share most of their seeds,
+so these *hits* are judged by pair of texts, and one by one only where that leaves a doubt.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -32,13 +33,17 @@ _SEGMENTS_AT_ONCE = 1 << 15
 _HITS_AT_ONCE = 1 << 16
 _PROBES_AT_ONCE = 3 << 24
 _CROWDED_RUN = 16
+_FEW_ENTRIES = 4
 _FEW_SEEDS = 4
+_MANY_SEEDS = 12
+_WORD_BYTES = 4
 _SEGMENTS_AHEAD = 4
 # Narrower zones make fewer chance meetings, but list more seeds twice.
 _BUDGETS_PER_ZONE = 1.25
+# A fuller filter admits more probes in vain, but is more likely to stay in the cache.
+_SEGMENTS_PER_SLOT = 4
 _GOLDEN_32 = np.uint32(GOLDEN >> 32)
-_BASE = 0x85EB_CA6B
-# These tell the two halves from each other, and from the segment to which they are added.
+# These tell the two halves of a segment from each other.
 _SALTS = 0x27D4_EB2F, 0xC2B2_AE35
 
 # Parts of a list of seeds: the hashes, and the bits below them.
@@ -49,9 +54,9 @@ class SeedIndex(NamedTuple):
     """The low bytes of the held texts, and how they are cut. ``by_group`` puts the rows in order.
 
     A seed is one integer: its hash, then in ``seed_bits`` its text's number and, in ``place_bits``
-    of those, twice its place. Held texts are numbered in order of group, and passing ones after
-    them. An entry's place is its segment, and a probe's its position. A probe that is known to
-    have an entry of its own is odd. A seed that recurs has all bits of its place set.
+    of those, its place. Held texts are numbered in order of group, and passing ones after them. An
+    entry's place is its segment, and a probe's its position. A seed that recurs has all bits of its
+    place set. For each number, ``traits`` has a code of the group above 32 bits of the size.
     """
 
     texts: Packed
@@ -65,6 +70,7 @@ class SeedIndex(NamedTuple):
     n_zones: int
     place_bits: int
     seed_bits: int = 0
+    traits: np.ndarray | None = None
 
 
 class _Matches(NamedTuple):
@@ -80,6 +86,19 @@ class _Matches(NamedTuple):
     end: int
 
 
+class _Hits(NamedTuple):
+    """Meetings of an entry and one of ``probes``, divided by pair of texts.
+
+    A key has the row of the passing text's first probe, the entry, and in ``row_bits`` the row of
+    its own probe.
+    """
+
+    keys: np.ndarray
+    pair_bounds: np.ndarray
+    probes: np.ndarray
+    row_bits: int
+
+
 def build_index(texts: pa.Array | Packed, groups: np.ndarray, percent: int) -> SeedIndex:
     """Index strings, or their low bytes, of about one length, of which ``percent`` must survive."""
     texts = _low_bytes(texts if isinstance(texts, Packed) else code_points(texts))
@@ -89,7 +108,7 @@ def build_index(texts: pa.Array | Packed, groups: np.ndarray, percent: int) -> S
     n_places = int(budgets.max()) * n_chars + 1
     n_zones = max(int(n_places / (_BUDGETS_PER_ZONE * n_segments)), 1)
     zone_chars = -(-n_places // n_zones)
-    layout = n_chars, zone_chars, n_zones, max(n_segments, n_zones * zone_chars).bit_length() + 1
+    layout = n_chars, zone_chars, n_zones, max(n_segments, n_zones * zone_chars).bit_length()
     return SeedIndex(texts, sizes, groups, budgets, np.argsort(groups), percent, *layout)
 
 
@@ -100,14 +119,16 @@ def promising_pairs(
 
     ``texts`` are code points, or their low bytes. A call goes through the whole index, so it should
     bring many. A text's partners with the most seeds in common come first. ``are_held`` promises
-    that the texts are in the index themselves, which spares them finding their own seeds.
+    that the texts are the last of the index, so that their entries can serve as probes too.
     """
     n_held, given, texts = len(index.groups), np.empty(0, np.int64), _low_bytes(texts)
-    index = index._replace(seed_bits=(n_held + len(groups)).bit_length() + index.place_bits)
+    _, codes = np.unique(np.append(index.groups[index.by_group], groups), return_inverse=True)
+    traits = codes << 32 | np.append(index.sizes[index.by_group], texts.lengths)
+    index = index._replace(seed_bits=len(traits).bit_length() + index.place_bits, traits=traits)
     hits = _shared_seeds(index, texts, groups, are_held)
-    for held, segment, passing, at in pooled(hits, _HITS_AT_ONCE):
-        keys = passing * n_held + held
-        pairs, pair_of, counts = np.unique(keys, return_inverse=True, return_counts=True)
+    for held, segment, passing, at, n_seeds in pooled(hits, _HITS_AT_ONCE):
+        pairs, pair_of = np.unique(passing * n_held + held, return_inverse=True)
+        counts = np.bincount(pair_of, n_seeds)
         passes = counts > _FEW_SEEDS
         passes[pair_of[segment < 0]] = True
         few = np.flatnonzero(~passes[pair_of])
@@ -117,7 +138,7 @@ def promising_pairs(
         pairs = pairs[passes][np.lexsort([-counts[passes], pairs[passes] // n_held])]
         pairs = pairs[~np.isin(pairs, given, assume_unique=True, kind="sort")]
         given = np.append(given, pairs)
-        given = given[given >= passing[-1] * n_held]
+        given = given[given >= passing.max() * n_held]
         yield pairs % n_held, pairs // n_held
 
 
@@ -130,18 +151,41 @@ def _parts(first: int, end: int, size: int) -> Iterator[slice]:
     return (slice(start, min(start + size, end)) for start in range(first, end, size))
 
 
-def _stripes(texts: Packed, part: slice, offset: int, width: int) -> np.ndarray:
-    """A row for each text of a part, from an offset on. It may run into the texts that follow."""
-    values = texts.values[texts.bounds[part.start] :]
+def _ranges(firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The integers of several ranges, end to end."""
+    bounds = bounds_of(lengths)
+    return np.repeat(firsts - bounds[:-1], lengths) + np.arange(bounds[-1])
+
+
+def _words(texts: Packed, part: slice, offset: int, n_places: int) -> np.ndarray:
+    """For each text of a part, a row of the four bytes at each position from an offset on.
+
+    A row may run into the texts that follow.
+    """
+    values, width = texts.values[texts.bounds[part.start] :], n_places + _WORD_BYTES - 1
     starts = texts.bounds[part] - texts.bounds[part.start] + offset
     if len(values) < starts[-1] + width:
         values = np.pad(values, (0, starts[-1] + width - len(values)))
-    windows = np.ndarray(len(values) - width + 1, f"V{width}", values, strides=(1,))
-    return windows[starts].view(np.uint8).reshape(-1, width)
+    stripes = np.ndarray(len(values) - width + 1, f"V{width}", values, strides=(1,))[starts]
+    return np.ndarray((len(starts), n_places), "<u4", stripes, strides=(width, 1))
+
+
+def _half_hashes(words_at: Callable[[int], np.ndarray], n_chars: int) -> Iterator[np.ndarray]:
+    """The hashes of both halves of some segments, from their words at each offset, flattened."""
+    for (start, end), salt in zip(pairwise([0, n_chars // 2, n_chars]), _SALTS):
+        if end - start < _WORD_BYTES:
+            hashes = (words_at(start) & (1 << 8 * (end - start)) - 1) * salt
+        else:
+            hashes = words_at(end - _WORD_BYTES) * salt
+        for offset in range(start, end - _WORD_BYTES, _WORD_BYTES):
+            hashes += words_at(offset)
+            hashes *= salt
+        yield hashes.ravel()
 
 
 def _marks_of(hashes: np.ndarray) -> np.ndarray:
-    first, second = hashes & 31, hashes >> 27
+    first, second = hashes >> 22, hashes >> 27
+    first &= 31
     np.left_shift(1, first, out=first)
     first |= np.left_shift(1, second, out=second)
     return first
@@ -162,85 +206,74 @@ def _append(seeds: np.ndarray, n_seeds: int, found: _Found, seed_bits: int) -> i
     """Write further seeds after the first ``n_seeds``, and return how many there are then."""
     for hashes, places in found:
         added = seeds[n_seeds : n_seeds + len(hashes)]
-        np.bitwise_or(hashes.astype(np.uint64) << seed_bits, places.view(np.uint64), out=added)
+        added[:] = hashes
+        added <<= seed_bits
+        added |= places.view(np.uint64)
         n_seeds += len(hashes)
     return n_seeds
 
 
-def _entries(index: SeedIndex, sequels: np.ndarray, zone: int) -> _Found:
-    """The entries of a zone, which are also added to the Bloom filter ``sequels``.
+def _entries(index: SeedIndex, sequels: np.ndarray, zone: int, longest: int) -> _Found:
+    """A zone's entries for texts up to ``longest``, also added to the Bloom filter ``sequels``.
 
-    That holds halves in the slot of their segment, so one word answers for all seeds at a position.
+    That holds halves in the slot of their segment, so one read answers for all seeds at a position.
+    A slot has 32 bits for first halves, and 32 for second ones.
     """
     # The partner is no longer, so what it gains before a seed it must lose again after it. A
-    # segment is thus listed if its text's budget covers both its number and its way to the zone.
+    # segment is thus listed if its text's budget covers its number, its way to the zone and the
+    # least difference in length.
     n_chars, segments = index.segment_chars, np.arange(index.budgets.max() + 1)
     ways = zone * index.zone_chars - segments * n_chars
     segments = segments[np.maximum(ways, 1 - index.zone_chars - ways) <= segments]
     n_held, n_columns = len(index.groups), len(segments) + 1
     if not len(segments):
         return
-    least_budgets = np.append(segments + ways[segments].clip(min=0), index.budgets.max() + 1)
+    beyond = index.budgets.max() + 1
+    for_number, for_way = np.append(segments, beyond), np.append(segments + ways[segments], beyond)
+    spare = index.budgets - (index.sizes - longest).clip(0, index.budgets)
     numbers = np.empty(n_held, np.int64)
     numbers[index.by_group] = np.arange(n_held) << index.place_bits
 
     for part in _parts(0, n_held, _SEGMENTS_AT_ONCE // n_columns + 1):
-        stripes = _stripes(index.texts, part, segments[0] * n_chars, n_columns * n_chars)
-        first, second = halves = np.zeros((2, len(stripes) * n_columns), np.uint32)
-        for step, column in enumerate(stripes.reshape(-1, n_chars).T):
-            half = first if step < n_chars // 2 else second
-            half *= _BASE
-            half += column.astype(np.uint32)
-        halves *= _GOLDEN_32
-        at = np.flatnonzero(least_budgets <= index.budgets[part, None])
-        whole = (first * pow(_BASE, -(-n_chars // 2), 1 << 32) + second)[at]
-        first, second = first[1:][at] * _SALTS[0], second[1:][at] * _SALTS[1]
-        _set_bits(sequels, _slots(sequels, whole), _marks_of(first) | _marks_of(second))
-        places = (numbers[part, None] + 2 * (segments[0] + np.arange(n_columns))).ravel()[at]
+        words = _words(index.texts, part, segments[0] * n_chars, n_columns * n_chars)
+        first, second = _half_hashes(lambda at, words=words: words[:, at::n_chars].copy(), n_chars)
+        is_listed = (for_number <= index.budgets[part, None]) & (for_way <= spare[part, None])
+        at = np.flatnonzero(is_listed)
+        whole = (first + second).take(at) * _GOLDEN_32
+        first, second = first[1:].take(at), second[1:].take(at)
+        marks = _marks_of(second).astype(np.uint64) << 32 | _marks_of(first)
+        _set_bits(sequels, _slots(sequels, whole), marks)
+        places = (numbers[part, None] + (segments[0] + np.arange(n_columns))).take(at)
         yield whole + first, places
         yield whole + second, places
 
 
-def _sliding_hashes(low: np.ndarray, n_chars: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Along the first axis, the hashes of a segment and of the next one's halves, to add to it.
-
-    They are polynomials, so that a gram's hash follows from those of two shorter ones. The second
-    halves begin one position early, since they may have moved.
-    """
-    single = low.astype(np.uint32, order="C")
-    single *= _GOLDEN_32
-    grams = {0: np.broadcast_to(np.uint32(0), single.shape), 1: single}
-    for power in reversed(range(n_chars.bit_length())):
-        for length in sorted({n_chars >> power, -(-n_chars >> power)} - grams.keys()):
-            tail = grams[length - length // 2][length // 2 :]
-            grams[length] = grams[length // 2][: len(tail)] * pow(_BASE, -(-length // 2), 1 << 32)
-            grams[length] += tail
-    half = n_chars // 2
-    first, second = grams[half][n_chars:], grams[n_chars - half][n_chars + half - 1 :]
-    return grams[n_chars], first * _SALTS[0], second * _SALTS[1]
-
-
 def _probes(
-    index: SeedIndex, sequels: np.ndarray, zone: int, texts: Packed, part: slice, n_own: int
+    index: SeedIndex, sequels: np.ndarray, zone: int, texts: Packed, part: slice, n_own: np.ndarray
 ) -> _Found:
-    """The probes of a zone that the filter admits. The first ``n_own`` segments have entries."""
+    """The probes of a zone that the filter admits, but for each text's first ``n_own`` entries."""
     n_chars, n_steps, n_rows = index.segment_chars, index.zone_chars, part.stop - part.start
-    stripes = _stripes(texts, part, zone * n_steps, n_steps + 2 * n_chars)
-    whole, first, second = (hashes.ravel() for hashes in _sliding_hashes(stripes.T, n_chars))
-    whole = whole[: n_steps * n_rows]
-    absent = ~sequels.take(_slots(sequels, whole), mode="wrap")
+    words = _words(texts, part, zone * n_steps, n_steps + 2 * n_chars).T.copy()
+    halves = list(_half_hashes(lambda at: words[at : at + n_steps + n_chars + 1], n_chars))
+    whole = halves[0][: n_steps * n_rows] + halves[1][: n_steps * n_rows]
+    whole *= _GOLDEN_32
+    present = sequels.take(_slots(sequels, whole), mode="wrap").view("<u4").reshape(-1, 2)
     offsets = zone * n_steps + np.arange(n_steps)
-    is_own = (offsets % n_chars == 0) & (offsets < n_own * n_chars)
+    in_step = slice(-offsets[0] % n_chars, None, n_chars)
+    is_new = offsets[in_step, None] // n_chars >= n_own[part]
     # A cell is `step * n_rows + row`. Shifted, and with its step's share of this, it is a place.
     to_place = (len(index.groups) + part.start - np.arange(n_steps) * n_rows) << index.place_bits
-    to_place += 2 * offsets
-    for half, n_moves in ((first, 1), (second, 3)):
-        wanted = _marks_of(half[: len(whole) + (n_moves - 1) * n_rows])
-        for move in range(n_moves):
-            cells = np.flatnonzero(wanted[move * n_rows :][: len(whole)] & absent == 0)
-            places = (to_place + (is_own & (move == n_moves // 2)))[cells // n_rows]
-            places += cells << index.place_bits
-            yield whole[cells] + half[move * n_rows :][cells], places
+    to_place += offsets
+    for half, marks, moves in zip(halves, present.T, ([0], [-1, 0, 1])):
+        wanted, absent = _marks_of(half), ~marks
+        for move in moves:
+            sequel = slice((n_chars + move) * n_rows, (n_chars + move + n_steps) * n_rows)
+            admitted = wanted[sequel] & absent == 0
+            if not move:
+                admitted.reshape(n_steps, n_rows)[in_step] &= is_new
+            (cells,) = admitted.nonzero()
+            places = to_place.take(cells // n_rows) + (cells << index.place_bits)
+            yield whole.take(cells) + half[sequel].take(cells), places
 
 
 def _whole_runs(index: SeedIndex, seeds: np.ndarray) -> Iterator[np.ndarray]:
@@ -249,37 +282,97 @@ def _whole_runs(index: SeedIndex, seeds: np.ndarray) -> Iterator[np.ndarray]:
     return (seeds[start:end] for start, end in pairwise([*np.unique(cuts), len(seeds)]))
 
 
-def _met_seeds(index: SeedIndex, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Without hashes, the runs that hold more than a probe's own entry, and a mask of entries."""
+def _met_seeds(index: SeedIndex, seeds: np.ndarray) -> Packed:
+    """Without hashes, the runs of sorted seeds that are more than a single one."""
     joined = np.zeros(len(seeds) + 1, bool)
     joined[1:-1] = seeds[1:] ^ seeds[:-1] < 1 << index.seed_bits
-    joined[1:-1] &= joined[:-2] | joined[2:] | (seeds[1:].astype(np.uint8) & 1 == 0)
-    seeds = seeds[np.flatnonzero(joined[:-1] | joined[1:])]
-
-    recurs, kept = np.zeros(len(seeds), bool), np.ones(len(seeds), bool)
-    recurs[:-_FEW_SEEDS] = seeds[:-_FEW_SEEDS] ^ seeds[_FEW_SEEDS:] < 1 << index.place_bits
-    for step in range(1, _FEW_SEEDS + 1):
-        kept[step:] &= ~recurs[:-step]
-    seeds[recurs] |= (1 << index.place_bits) - 1
+    seeds = seeds.compress(joined[:-1] | joined[1:])
 
+    recurs = np.flatnonzero(seeds[:-_FEW_SEEDS] ^ seeds[_FEW_SEEDS:] < 1 << index.place_bits)
+    if len(recurs):
+        seeds[recurs] |= (1 << index.place_bits) - 1
+        seeds = np.delete(seeds, recurs + np.arange(1, _FEW_SEEDS + 1)[:, None])
     bounds = run_bounds(seeds >> index.seed_bits)
-    seeds &= (1 << index.seed_bits) - 1
-    is_entry = seeds < len(index.groups) << index.place_bits
-    kept &= np.repeat(is_entry[bounds[:-1]] & ~is_entry[bounds[1:] - 1], np.diff(bounds))
-    return seeds[kept], is_entry[kept]
+    return Packed(seeds.view(np.int64) & (1 << index.seed_bits) - 1, bounds)
+
+
+def _own_probes(
+    index: SeedIndex, entries: np.ndarray, zone: int, askers: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which entries stand for a probe of this zone, and those probes.
+
+    ``askers`` has each held text's number as a passing one, or 0.
+    """
+    numbers, segments, recurs = _unpacked(index, entries)
+    numbers, places = askers.take(numbers), segments * index.segment_chars
+    own = np.flatnonzero((numbers > 0) & (recurs | (places // index.zone_chars == zone)))
+    places[recurs] = segments[recurs]
+    return own, (numbers << index.place_bits | places).take(own)
+
+
+def _judged(
+    index: SeedIndex, entries: np.ndarray, probes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Whether groups and lengths allow a link for each hit, and whether its places do so too."""
+    held, segment, recurs = _unpacked(index, entries)
+    passing, at, repeats = _unpacked(index, probes)
+    ours, theirs = index.traits.take(held), index.traits.take(passing)
+    sizes = ours & 0xFFFF_FFFF
+    excess, budgets = sizes - (theirs & 0xFFFF_FFFF), sizes * (100 - index.percent) // 100
+    allowed = (excess >= 0) & (excess <= budgets) & (ours ^ theirs > 0xFFFF_FFFF)
+
+    # The edits before a seed must explain its shift, and the others the lengths after it.
+    shift = at - segment * index.segment_chars
+    fits = (abs(shift) <= segment) & (abs(shift + excess) <= budgets - segment)
+    return allowed, allowed & (fits | recurs | repeats)
+
+
+def _matched_runs(
+    index: SeedIndex, seeds: np.ndarray, zone: int, askers: np.ndarray, first_run: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of the runs that may hold a fitting hit: the entries, how many each has, and the probes."""
+    met, bounds = _met_seeds(index, seeds)
+    is_entry = met < len(index.groups) << index.place_bits
+    runs = np.zeros(len(met), np.int64)
+    runs[bounds[1:-1]] = 1
+    runs = runs.cumsum()
+    n_entries = np.bincount(runs.compress(is_entry), minlength=len(bounds) - 1)
+    has_partner = n_entries.take(runs) > is_entry
+    listed, asking = np.flatnonzero(has_partner & is_entry), np.flatnonzero(has_partner & ~is_entry)
+    own, probes = _own_probes(index, met[listed], zone, askers)
+    probes, runs = np.append(probes, met[asking]), runs[np.append(listed[own], asking)]
+
+    # Most short runs are chance meetings, which are cheaper to rule out than to keep.
+    n_hits = n_entries.take(runs)
+    kept = n_hits > _FEW_ENTRIES
+    rows = [np.flatnonzero(~kept & (n_hits > step)) for step in range(_FEW_ENTRIES)]
+    places = np.concatenate([bounds[runs[some]] + step for step, some in enumerate(rows)])
+    rows = np.concatenate(rows)
+    kept[rows.compress(_judged(index, met[places], probes[rows])[1])] = True
+    probes, runs = probes.compress(kept), runs.compress(kept)
+
+    numbers = np.bincount(runs, minlength=len(n_entries))
+    asked = np.flatnonzero(numbers > 0)
+    numbers[asked], lengths = first_run + np.arange(len(asked)), n_entries[asked]
+    entries = met[_ranges(bounds[asked], lengths)]
+    entries |= np.repeat(numbers[asked] << index.seed_bits, lengths)
+    return entries, lengths.astype(np.int32), probes << 64 - index.seed_bits | numbers[runs]
 
 
 def _matches(index: SeedIndex, texts: Packed, first: int, are_held: bool) -> _Matches:
     """Match as many texts from ``first`` on as make a bounded number of probes."""
-    n_own = int(texts.lengths.min()) * (100 - index.percent) // 100 + 1 if are_held else 0
-    entries, probes, lengths = bytearray(), bytearray(), bytearray()
-    end, n_runs, bits = len(texts.bounds) - 1, 0, index.seed_bits
+    n_held, end, n_runs, bits = len(index.groups), len(texts.bounds) - 1, 0, index.seed_bits
+    n_own = are_held * (texts.lengths * (100 - index.percent) // 100 + 1)
+    askers = (index.by_group + end) * (are_held & (index.by_group + end >= n_held + first))
+    buffers = entries, lengths, probes = bytearray(), bytearray(), bytearray()
     n_segments, most_probes = int((index.budgets + 1).sum()), _PROBES_AT_ONCE // (index.n_zones + 1)
     seeds = np.empty(2 * n_segments + most_probes + 4 * (_PLACES_AT_ONCE + index.zone_chars), "u8")
-    sequels = np.empty(1 << (n_segments // index.n_zones + 1).bit_length(), np.uint32)
+    longest = texts.lengths.max()
+    n_slots = n_segments // (_SEGMENTS_PER_SLOT * index.n_zones) + 1
+    sequels = np.empty(1 << n_slots.bit_length(), np.uint64)
     for zone in range(index.n_zones):
         sequels.fill(0)
-        n_seeds = n_listed = _append(seeds, 0, _entries(index, sequels, zone), bits)
+        n_seeds = n_listed = _append(seeds, 0, _entries(index, sequels, zone, longest), bits)
         for part in _parts(first, end, _PLACES_AT_ONCE // index.zone_chars + 1):
             found = _probes(index, sequels, zone, texts, part, n_own)
             n_seeds = _append(seeds, n_seeds, found, bits)
@@ -288,16 +381,13 @@ def _matches(index: SeedIndex, texts: Packed, first: int, are_held: bool) -> _Ma
                 break
         seeds[:n_seeds].sort()
         for some in _whole_runs(index, seeds[:n_seeds]):
-            met, is_entry = _met_seeds(index, some)
-            n_entries, n_probes = np.diff(run_bounds(is_entry)).reshape(-1, 2).T
-            runs = np.arange(n_runs, n_runs + len(n_entries), dtype=np.uint64)
-            entries += (runs.repeat(n_entries) << bits | met.compress(is_entry)).data
-            probes += (met.compress(~is_entry) << 64 - bits | runs.repeat(n_probes)).data
-            lengths += n_entries.astype(np.int32).data
-            n_runs += len(runs)
+            matched = _matched_runs(index, some, zone, askers, n_runs)
+            for buffer, values in zip(buffers, matched):
+                buffer += values.data
+            n_runs += len(matched[1])
     probes = np.frombuffer(probes, np.uint64)
     probes.sort()
-    beyond = np.uint64(len(index.groups) + end << 64 - index.seed_bits + index.place_bits)
+    beyond = np.uint64(n_held + end << 64 - index.seed_bits + index.place_bits)
     probes, bounds = probes[: probes.searchsorted(beyond)], bounds_of(np.frombuffer(lengths, "i4"))
     return _Matches(np.frombuffer(entries, np.int64), bounds, probes, end)
 
@@ -307,47 +397,65 @@ def _shared_seeds(
 ) -> Iterator[tuple[np.ndarray, ...]]:
     """The index's row and segment, and the text's row and position, of seeds in fitting places.
 
-    The segment is -1 if the seed recurs in one of the two texts.
+    The segment is -1 if the seed recurs in one of the two texts. A last column has the number of
+    seeds that each stands for, since one that fits is enough for a pair with many.
     """
-    in_order, sizes, first = index.groups[index.by_group], texts.lengths, 0
+    in_order, first = index.groups[index.by_group], 0
     families = [in_order.searchsorted(groups, side) for side in ("left", "right")]
     while first < len(groups):
         matches = _matches(index, texts, first, are_held)
-        for entries, probes in _meetings(index, matches, families):
+        for hits in _meetings(index, matches, families):
+            chosen, n_seeds = _fitting_hits(index, hits)
+            entries, probes = _seeds_of(index, hits, chosen)
             numbers, segment, recurs = _unpacked(index, entries)
             passing, at, repeats = _unpacked(index, probes)
-            held, passing = index.by_group[numbers], passing - len(in_order)
-
-            # The edits before a seed must explain its shift, and the others the lengths after it.
-            shift = at - segment * index.segment_chars
-            excess, budgets = index.sizes[held] - sizes[passing], index.budgets[held]
-            fits = (abs(shift) <= segment) & (abs(shift + excess) <= budgets - segment)
-            fits |= (recurs | repeats) & (excess <= budgets)
             segment[recurs | repeats] = -1
-            kept = np.flatnonzero(fits & (excess >= 0))
-            kept = kept[index.groups[held[kept]] != groups[passing[kept]]]
-            yield held[kept], segment[kept], passing[kept], texts.bounds[passing[kept]] + at[kept]
+            passing -= len(in_order)
+            yield index.by_group[numbers], segment, passing, texts.bounds[passing] + at, n_seeds
         first = matches.end
 
 
+def _fitting_hits(index: SeedIndex, hits: _Hits) -> tuple[np.ndarray, np.ndarray]:
+    """The hits in fitting places, and how many each stands for."""
+    starts, n_hits = hits.pair_bounds[:-1], np.diff(hits.pair_bounds)
+    middles = starts + n_hits // 2
+    allowed, fits = _judged(index, *_seeds_of(index, hits, middles))
+    settled = fits & (n_hits > _MANY_SEEDS)
+    in_doubt = np.flatnonzero(allowed & ~settled & (fits | (n_hits > 1)))
+    rest = _ranges(starts[in_doubt], n_hits[in_doubt])
+    rest = rest.compress(_judged(index, *_seeds_of(index, hits, rest))[1])
+    return np.append(middles[settled], rest), np.append(n_hits[settled], np.ones_like(rest))
+
+
 def _unpacked(index: SeedIndex, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Of seeds without hashes: the numbers of their texts, their places, and which recur."""
     anywhere = (1 << index.place_bits) - 1
     places = seeds & anywhere
-    return seeds >> index.place_bits, places >> 1, places == anywhere
+    return seeds >> index.place_bits, places, places == anywhere
 
 
-def _meetings(
-    index: SeedIndex, matches: _Matches, families: list[np.ndarray]
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each probe, in order, beside each entry of its run."""
-    for some in _parts(0, len(matches.probes), _HITS_AT_ONCE):
+def _meetings(index: SeedIndex, matches: _Matches, families: list[np.ndarray]) -> Iterator[_Hits]:
+    """Each probe, in order of text, beside each entry of its run."""
+    row_bits = (63 - index.seed_bits) // 2
+    for some in _parts(0, len(matches.probes), min(_HITS_AT_ONCE, 1 << row_bits - 1)):
         probes, firsts, n_hits = _entry_ranges(index, matches, some, families)
-        for part in slices_by_cost(n_hits, _HITS_AT_ONCE // 2):
-            bounds = bounds_of(n_hits[part])
-            places = np.repeat(firsts[part] - bounds[:-1], n_hits[part]) + np.arange(bounds[-1])
-            entries = matches.entries[places] & (1 << index.seed_bits) - 1
-            yield entries, np.repeat(probes[part], n_hits[part])
+        by_text = run_bounds(probes >> index.place_bits)
+        rows = np.repeat(by_text[:-1] << index.seed_bits + row_bits, np.diff(by_text))
+        rows |= np.arange(len(probes))
+        for part in slices_by_cost(n_hits, _HITS_AT_ONCE):
+            keys = matches.entries.take(_ranges(firsts[part], n_hits[part]))
+            keys &= (1 << index.seed_bits) - 1
+            keys <<= row_bits
+            keys |= np.repeat(rows[part], n_hits[part])
+            keys.sort()
+            yield _Hits(keys, run_bounds(keys >> index.place_bits + row_bits), probes, row_bits)
+
+
+def _seeds_of(index: SeedIndex, hits: _Hits, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The entry and the probe of some hits."""
+    keys = hits.keys.take(chosen)
+    entries = keys >> hits.row_bits & (1 << index.seed_bits) - 1
+    return entries, hits.probes.take(keys & (1 << hits.row_bits) - 1)
 
 
 def _entry_ranges(
@@ -366,10 +474,9 @@ def _entry_ranges(
     rows = (probes[crowded] >> index.place_bits) - len(index.groups)
     has_family = families[1][rows] - families[0][rows] > 1
     crowded, rows = crowded[has_family], rows[has_family]
-    own_first, own_end = (
-        matches.entries.searchsorted(runs[crowded] << index.seed_bits | e[rows] << index.place_bits)
-        for e in families
-    )
+    low, high = (runs[crowded] << index.seed_bits | e[rows] << index.place_bits for e in families)
+    _, distinct, same = np.unique(low, return_index=True, return_inverse=True)
+    own_first, own_end = (matches.entries.searchsorted(e[distinct])[same] for e in (low, high))
     firsts, ends = np.insert(firsts, crowded + 1, own_end), np.insert(ends, crowded, own_first)
     return np.insert(probes, crowded, probes[crowded]), firsts, ends - firsts
 

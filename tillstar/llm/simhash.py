@@ -16,7 +16,7 @@ from itertools import pairwise
 
 import numpy as np
 
-from tillstar.llm.arrays import GOLDEN, Packed, bounds_of, mix, run_bounds, spread
+from tillstar.llm.arrays import GOLDEN, Packed, mix, run_bounds, selected, slices_by_cost, spread
 
 N_BLOCKS = 8
 BLOCK_BYTES = 6
@@ -28,10 +28,13 @@ _MIN_VOTERS = 4
 # A feature has 32 bits, which sort fast: the number of its text, then the hash of its gram.
 _HASH_BITS = 22
 _TEXTS_AT_ONCE = 1 << (32 - _HASH_BITS)
+_CHARS_AT_ONCE = 1 << 17
 _BITS_BELOW_BLOCK = _HASH_BITS - (N_BLOCKS.bit_length() - 1)
 _GOLDEN_32 = np.uint32(GOLDEN >> 32)
+_BALLOTS = mix(np.arange(1 << 16, dtype=np.uint64) + GOLDEN)
 # The lowest bit of each byte: one addition counts up to 255 votes for each of eight bits.
 _LANES = np.uint64(0x0101_0101_0101_0101)
+_LANES_TO_BITS = np.uint64(0x8040_2010_0804_0201)
 _VOTES_PER_LANE = 255
 
 
@@ -51,13 +54,12 @@ def fingerprints(texts: Packed, text_digests: np.ndarray) -> np.ndarray:
     """
     n_texts = len(text_digests)
     votes, turnout = np.zeros((2, n_texts, N_BLOCKS), "<u8")
-    ballots = mix(np.arange(1 << 16, dtype=np.uint64) + GOLDEN)
-    for first in range(0, n_texts, _TEXTS_AT_ONCE):
-        bounds = texts.bounds[first : first + _TEXTS_AT_ONCE + 1]
-        features = _distinct_grams(Packed(texts.values[bounds[0] : bounds[-1]], bounds - bounds[0]))
+    costs = np.maximum(texts.lengths, _CHARS_AT_ONCE // _TEXTS_AT_ONCE)
+    for part in slices_by_cost(costs, _CHARS_AT_ONCE):
+        features = _distinct_grams(texts.part(part.start, part.stop))
         block_of = features >> _BITS_BELOW_BLOCK
-        voters = Packed(ballots.take(features.astype(np.uint16)), run_bounds(block_of))
-        voted = first * N_BLOCKS + block_of[voters.bounds[:-1]]
+        voters = Packed(_BALLOTS.take(features & 0xFFFF, mode="wrap"), run_bounds(block_of))
+        voted = part.start * N_BLOCKS + block_of[voters.bounds[:-1]]
         votes.put(voted, _block_values(voters))
         turnout.put(voted, voters.lengths)
 
@@ -80,22 +82,30 @@ def _distinct_grams(texts: Packed) -> np.ndarray:
         starts_gram[texts.bounds - step] = False
     hashes >>= 32 - _HASH_BITS
     hashes |= np.repeat(np.arange(len(texts.lengths), dtype=np.uint32) << _HASH_BITS, texts.lengths)
-    features = hashes[starts_gram[: len(hashes)]]
-    features.sort()
-    return features.take(run_bounds(features)[:-1])
+    features = np.sort(selected(hashes, starts_gram[: len(hashes)]))
+    is_first = np.ones(len(features), bool)
+    is_first[1:] = features[1:] != features[:-1]
+    return selected(features, is_first)
 
 
 def _block_values(voters: Packed) -> np.ndarray:
     """Each block as an integer: the vote of all its voters, then that of its leaders."""
     n_bytes, n_leaders = BLOCK_BYTES - _LEADER_BYTES, np.minimum(voters.lengths, _N_LEADERS)
-    block, place = spread(n_leaders)
-    leaders = Packed(voters.values[voters.bounds[block] + place] >> n_bytes, bounds_of(n_leaders))
+    places = np.arange(_N_LEADERS)[:, None]
+    leaders = voters.values.take(voters.bounds[:-1] + places, mode="clip") * (places < n_leaders)
     values = np.zeros((len(n_leaders), 8), np.uint8)
     values[:, :n_bytes] = _majorities(voters, n_bytes)
-    values[:, n_bytes:BLOCK_BYTES] = _majorities(leaders, _LEADER_BYTES)
+    for bit in range(n_bytes, BLOCK_BYTES):
+        values[:, bit] = _winners((leaders >> bit & _LANES).sum(axis=0), n_leaders)
     return values.view("<u8")
 
 
+def _winners(lanes: np.ndarray, n_voters: np.ndarray) -> np.ndarray:
+    """A byte for each eight counts, with a bit for each that is over half of its voters."""
+    carried = lanes + (127 - n_voters // 2).view(np.uint64) * _LANES
+    return ((carried >> 7 & _LANES) * _LANES_TO_BITS >> 56).astype(np.uint8)
+
+
 def _majorities(voters: Packed, n_bytes: int) -> np.ndarray:
     """For each group of ballots, ``n_bytes`` of the bits that most of them set."""
     n_voters = voters.lengths
@@ -103,21 +113,21 @@ def _majorities(voters: Packed, n_bytes: int) -> np.ndarray:
     group, turn = spread((n_voters[crowded] - 1) // _VOTES_PER_LANE)
     later = voters.bounds[crowded[group]] + (turn + 1) * _VOTES_PER_LANE
     starts = np.insert(voters.bounds[:-1], crowded[group] + 1, later)
-    lanes, votes = np.empty((len(starts), n_bytes), "<u8"), np.empty_like(voters.values)
+    lanes, votes = np.empty((n_bytes, len(starts)), "<u8"), np.empty_like(voters.values)
     for bit in range(n_bytes):
         np.right_shift(voters.values, bit, out=votes)
         votes &= _LANES
-        lanes[:, bit] = np.add.reduceat(votes, starts)
+        np.add.reduceat(votes, starts, out=lanes[bit])
 
     # Only a crowded group has further turns, and counts that outgrow a byte.
     further = crowded[group] + 1 + np.arange(len(group))
-    counts = lanes.view(np.uint8)
-    ayes = counts.take(np.delete(np.arange(len(starts)), further), axis=0)
-    wins = ayes > (n_voters // 2).astype(np.uint8)[:, None]
-    totals = ayes[crowded].astype(np.int32)
+    firsts = np.delete(np.arange(len(starts)), further)
+    wins = _winners(lanes.take(firsts, axis=1), n_voters).T
+    counts = lanes.view(np.uint8).reshape(n_bytes, -1, 8).swapaxes(0, 1)
+    totals = counts[firsts[crowded]].astype(np.int32)
     np.add.at(totals, group, counts[further])
-    wins[crowded] = totals > n_voters[crowded, None] // 2
-    return np.packbits(wins).reshape(-1, n_bytes)
+    wins[crowded] = np.packbits(totals > n_voters[crowded, None, None] // 2).reshape(-1, n_bytes)
+    return wins
 
 
 def hamming_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:

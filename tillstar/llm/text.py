@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillstar.llm.arrays import GOLDEN, Packed, bounds_of, from_bytes, hash_slices, spread
+from tillstar.llm.arrays import GOLDEN, Packed, bounds_of, from_bytes, hash_slices, selected, spread
 
 _SPACE = ord(" ")
 _N_ASCII = 128
@@ -54,11 +54,10 @@ def compact_texts(columns: Iterable[pa.Array]) -> CompactTexts:
     for column in columns:
         data, bounds = from_bytes(column)
         # A byte 10xxxxxx continues a character. It takes two bits from the byte before, which goes.
-        is_continued = np.zeros(len(data), bool)
-        is_continued[:-1] = data[1:] & 0xC0 == 0x80
-        before, merged = np.flatnonzero(is_continued), data.copy()
+        before, is_last = np.flatnonzero(data.view(np.int8) < -0x40) - 1, np.ones(len(data), bool)
+        is_last[before], merged = False, data.copy()
         merged[before + 1] = data[before] << 6 | data[before + 1] & 0x3F
-        low += merged[~is_continued].data
+        low += selected(merged, is_last).data
         # Code points above 255 begin with the byte 0xC4 or a greater one.
         is_wide = np.diff(before[data[before] >= 0xC4].searchsorted(bounds)) > 0
         high += (code_points(column.filter(is_wide)).values >> 8).astype(np.uint16).data
@@ -101,6 +100,16 @@ def ngram_hashes(words: Packed, n: int) -> Packed:
     return Packed(rolled[words.bounds[text] + position], bounds_of(counts))
 
 
+def valid_strings(column: pa.Array) -> pa.Array:
+    """A string column without nulls, with U+FFFD for what is not UTF-8."""
+    try:
+        column.validate(full=True)
+    except pa.ArrowInvalid:
+        texts = column.cast(pa.large_binary()).to_pylist()
+        return pa.array([text.decode(errors="replace") for text in texts], column.type)
+    return column
+
+
 def code_points(column: pa.Array) -> Packed:
     wide = from_bytes(column).values.tobytes().decode().encode("utf-32-le")
     return Packed(np.frombuffer(wide, "<u4"), bounds_of(pc.utf8_length(column).to_numpy()))
