coupon_redemption_audit: shuffle the offers once

Symptom: Auditing 2.0M sales against 2.15M offers (0.04 GB) wrote and read 479 MB of shuffle.
Evidence: Offers were scanned three times and doubled into their two ends before being regrouped by ever different keys: 10 exchanges, the largest of 168 and 99 MB.
Fix: Offers and days of use meet in one shuffle by customer and code, which serves both the covering and the nearest offer; only offers that cover a use are then cut into pieces, and a hot key's offers are thinned out beforehand.
Effect: at 1 GB of input CPU 1075 -> 512 s, shuffle 6.07 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.59 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 608 -> 185 MB; at 6 GB of input CPU 4468 -> 1458 s, shuffle 37.48 -> 5.84 GB, spill 7.89 -> 0.00 GB, read 4.99 -> 3.53 GB, longest task 33 -> 10 s, peak JVM execution memory of a task 1342 -> 369 MB; with hot keys, at 1 GB of input CPU 774 -> 517 s, shuffle 4.95 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.67 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 608 -> 151 MB.

@@ -1,6 +1,6 @@
 """Trace each use of a coupon to the offer that allowed it. The shop's till does not check that."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillstar.functions.coupons import COUPON, used_coupon
@@ -32,16 +32,15 @@ def audit_redemptions(transactions: DataFrame, offers: DataFrame) -> DataFrame:
     offer, or ``not_offered``. Without a customer it is ``anonymous``. Ties go to the smaller id.
     """
     uses = transactions.where(F.isnotnull(DATE) & used_coupon()).select(POSITION, *_KEY, DATE)
-    days = materialize(uses.select(*_KEY, F.col(DATE).alias("day")).dropna().distinct(), "days")
+    days = uses.select(*_KEY, F.col(DATE).alias("day")).dropna().distinct()
     offers = usable_offers(offers)
     is_sent, offer_id = F.col("arm") == SENT, F.col("offer_id")
 
     valid, held_out = (_finding(status, F.lit(0), offer_id) for status in ("valid", "held_out"))
     finding = F.when(is_sent, valid).otherwise(held_out)
     periods = offers.select(*_KEY, "valid_from", "valid_to", finding)
-    covered = least_covering(days, periods.toDF(*_KEY, "first_day", "last_day", "value"), _KEY)
-    findings = covered.unionByName(_nearest_offers(days, offers.where(is_sent)))
-    best = findings.groupBy(*_KEY, F.col("day").alias(DATE)).agg(F.min("value").alias("best"))
+    periods = periods.toDF(*_KEY, "first_day", "last_day", "value")
+    best = least_covering(days, periods, _KEY, otherwise=_nearest_offers).toDF(*_KEY, DATE, "best")
 
     unmatched = F.when(F.isnull("customer_id"), "anonymous").otherwise("not_offered")
     status = F.coalesce(F.get(F.lit(list(STATUSES)), "best.precedence"), unmatched)
@@ -56,26 +55,19 @@ def _finding(status: str, days_outside: Column, offer_id: Column) -> Column:
     return F.struct(precedence, days_outside.alias("days_outside"), offer_id.alias("offer_id"))
 
 
-def _nearest_offers(days: DataFrame, offers: DataFrame) -> DataFrame:
-    """For each day, the last offer to end before it or else the first to start after it.
+def _nearest_offers(by_end: WindowSpec) -> Column:
+    """For a day that no offer covers, the last sent offer to end before it or else the first one.
 
-    Offers are reduced to one row per day first, so the calendar bounds the windows.
+    If none has ended, all of them start after the day, so the first is also the nearest.
     """
-    edges = F.stack(F.lit(2), "valid_to", F.lit("expired"), "valid_from", F.lit("early"))
-    events = offers.select(*_KEY, "offer_id", edges.alias("day", "edge"))
-    events = events.unionByName(days, allowMissingColumns=True).groupBy(*_KEY, "day").agg(
-        F.min(F.expr("if(edge = 'expired', offer_id, null)")).alias("expired"),
-        F.min(F.expr("if(edge = 'early', offer_id, null)")).alias("early"),
-        F.bool_or(F.isnull("edge")).alias("is_used"),
-    )
+    is_sent = F.col("value.precedence") == STATUSES.index("valid")
+    start, end = F.unix_date("first_day"), F.unix_date("last_day")
 
-    def nearest(status: str, order: Column) -> Column:
-        passed = Window.partitionBy(*_KEY).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        offer = F.when(F.isnotnull(status), F.struct("day", status))
-        offer = F.last(offer, ignorenulls=True).over(passed)
-        distance = F.abs(F.datediff("day", offer["day"]))
-        return F.when(offer.isNotNull(), _finding(status, distance, offer[status]))
+    def least_by(order: Column, last_row: int) -> Column:
+        offer = F.when(is_sent, F.struct(order.alias("order"), "value.offer_id"))
+        return F.min(offer).over(by_end.rowsBetween(Window.unboundedPreceding, last_row))
 
-    value = F.coalesce(nearest("expired", F.asc("day")), nearest("early", F.desc("day")))
-    found = events.withColumn("value", value).where("is_used and value is not null")
-    return found.select(*_KEY, "day", "value")
+    ended, first = least_by(-end, Window.currentRow), least_by(start, Window.unboundedFollowing)
+    expired = _finding("expired", start + ended["order"], ended["offer_id"])
+    early = _finding("early", first["order"] - end, first["offer_id"])
+    return F.when(ended.isNotNull(), expired).when(first.isNotNull(), early)

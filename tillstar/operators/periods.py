@@ -3,37 +3,90 @@
 Halve the calendar again and again. Every period lies across exactly one of the cuts first, so it is
 the end of one half and the beginning of the next. Within a half, all such pieces reach the cut, and
 a running minimum towards the cut tells each day the best piece that covers it.
+
+Days and periods are shuffled once, by key, and are only then cut into pieces.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillstar.operators.hot_keys import hot_key_test
+
+_ENDS = ["first_day", "last_day"]
 
-def least_covering(days: DataFrame, periods: DataFrame, keys: Sequence[str]) -> DataFrame:
+
+def least_covering(
+    days: DataFrame,
+    periods: DataFrame,
+    keys: Sequence[str],
+    otherwise: Callable[[WindowSpec], Column] | None = None,
+) -> DataFrame:
     """For each key and ``day`` that any period covers, the least ``value`` of those that do.
 
     ``periods`` has the keys, a ``first_day``, a ``last_day`` and a ``value``. Null keys match
-    nothing. The calendar bounds each window, however many periods a key has and however they
-    overlap.
+    nothing. A hot key's periods are thinned out first, so the calendar bounds its windows, however
+    many periods it has and however they overlap.
+
+    ``otherwise`` may give a value to the days that no period covers. It gets a window over the
+    key's periods by ``last_day``, in which each day stands as a one-day period with a null value.
+    Of periods with the same first day, or the same last day, only the least is sure to be there.
     """
-    differing_bits = _day_number("first_day").bitwiseXOR(_day_number("last_day"))
-    pieces = (
-        periods.withColumn("level", F.length(F.bin(differing_bits)) - 1)
-        .withColumn("day", F.explode(F.array("first_day", "last_day")))
-        .groupBy(*keys, "level", "day")
-        .agg(F.min("value").alias("value"))
+    is_asked, first_day, last_day = map(F.col, ["is_asked", *_ENDS])
+    by_end = Window.partitionBy(*keys).orderBy(last_day)
+    covers_a_day = F.max(F.when(is_asked, last_day)).over(by_end) >= first_day
+    fallback = F.when(is_asked, otherwise(by_end) if otherwise else None)
+    rows = _timelines(days, _thinned(periods, keys), keys)
+    rows = rows.withColumns({"fallback": fallback, "is_needed": covers_a_day})
+
+    # A day is asked at each level that its key's periods have. A period has a piece at each end.
+    levels = F.collect_set(F.when(is_asked.isNull(), _level())).over(Window.partitionBy(*keys))
+    events = (
+        rows.where("is_needed")
+        .withColumn("levels", F.when(is_asked, levels).otherwise(F.array(_level())))
+        .withColumn("level", F.explode_outer("levels"))
+        .withColumn("day", F.explode(F.array_distinct(F.array(*_ENDS))))
     )
-    asked = days.join(pieces.select(*keys, "level").distinct(), list(keys))
-    events = pieces.unionByName(asked.withColumn("is_asked", F.lit(True)), allowMissingColumns=True)
 
     number = _day_number("day")
     half = F.call_function("shiftright", number, F.col("level"))
     towards_cut = F.when(half % 2 == 0, number).otherwise(-number)
     least = F.min("value").over(Window.partitionBy(*keys, "level", half).orderBy(towards_cut))
-    found = events.withColumn("value", least).where("is_asked and value is not null")
-    return found.groupBy(*keys, "day").agg(F.min("value").alias("value"))
+    found = events.withColumn("value", least).where(is_asked).groupBy(*keys, "day")
+    found = found.agg(F.coalesce(F.min("value"), F.min("fallback")).alias("value"))
+    return found.where("value is not null")
+
+
+def _timelines(days: DataFrame, periods: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's periods and asked days in one task, in the order in which they end."""
+    ends = (F.col("day").alias(end) for end in _ENDS)
+    asked = days.select(*keys, *ends, F.lit(True).alias("is_asked"))
+    rows = periods.unionByName(asked, allowMissingColumns=True)
+    for key in keys:
+        rows = rows.where(F.isnotnull(key))
+    # The rows grow after the shuffle, so partitions must not be merged by their shuffled size.
+    n_tasks = int(days.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(n_tasks, *keys).sortWithinPartitions(*keys, "last_day")
+
+
+def _thinned(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of a hot key's periods, keep for each level the least to start and to end on each day."""
+    periods = periods.select(*keys, *_ENDS, "value")
+    is_hot = hot_key_test(periods, keys)
+    if is_hot is None:
+        return periods
+    pieces = periods.where(is_hot).select("*", F.posexplode(F.array(*_ENDS)).alias("end", "day"))
+    least = pieces.groupBy(*keys, _level(), "end", "day").agg(
+        F.min_by(F.struct(*_ENDS, "value"), "value").alias("period")
+    )
+    return periods.where(~is_hot).unionByName(least.select(*keys, "period.*"))
+
+
+def _level() -> Column:
+    """The cut that a period lies across, as the highest bit in which its two ends differ."""
+    differing_bits = _day_number("first_day").bitwiseXOR(_day_number("last_day"))
+    return F.length(F.bin(differing_bits)) - 1
 
 
 def _day_number(day: str) -> Column:
