@@ -1,18 +1,26 @@
 """A refresh publishes everything or nothing, and can stop anywhere. Bad records are made up."""
 
 from collections import defaultdict
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from tests.comparison import rows_in
-from tests.examples import SIX_RECORDS, csv_line, write_export
+from tests.examples import SIX_RECORDS, csv_line, sale, transactions, write_export
 from tillstar.errors import ConflictError, InvalidRecordsError, MissingInputError
 from tillstar.plans.maintenance import unused_folders
 from tillstar.plans.published import audit_stars, read_star
-from tillstar.plans.refresh import Refresh, RefreshOptions, read_extract, refresh_marts
+from tillstar.plans.refresh import (
+    Refresh,
+    RefreshOptions,
+    publish_marts,
+    read_extract,
+    refresh_marts,
+)
 from tillstar.runtime import files
 from tillstar.sources.destination import Destination
+from tillstar.warehouse.dimensions import build_dimension
 from tillstar.warehouse.marts import MARTS, SALES
 
 SALES_ONLY = RefreshOptions(marts=("sales",))
@@ -36,6 +44,45 @@ def contents(spark, destination):
     return {name: rows_in(published.read(name)) for name in published.tables}
 
 
+def count_scans(spark, destination, options):
+    """How often publishing the marts reads a sale."""
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    sales = transactions(spark, [sale()])
+    publish_marts(sales.mapInArrow(counted, sales.schema), destination, options)
+    return n_read.value
+
+
+def test_twelve_dimensions_take_two_scans_and_each_fact_one(spark, destination):
+    assert count_scans(spark, destination, RefreshOptions()) == 2 + len(MARTS)
+
+
+@pytest.mark.parametrize("ordered", [False, True])
+def test_odd_members_survive_the_shared_scan(spark, destination, ordered):
+    days = [date.max, date.min, date(1582, 10, 10), date(1969, 12, 31), date(1970, 1, 2)]
+    ids = [2**63 - 1, -(2**63), None, 0, 1]
+    texts = ["1", "", None, "01", " 1"]
+    sales = transactions(
+        spark,
+        (
+            sale(transaction_date=day, customer_id=n, product_id=n, city=text, coupon_code=text)
+            for day, n, text in 2 * list(zip(days, ids, texts))
+        ),
+    )
+    publish_marts(sales, destination, RefreshOptions(ordered=ordered))
+    published = Destination(spark, destination)
+    for mart in MARTS.values():
+        assert published.read(mart.fact_table).count() == 10
+        for name, dimension in mart.dimensions.items():
+            alone, table = build_dimension(sales, dimension), published.read(name)
+            assert (table.dtypes, rows_in(table)) == (alone.dtypes, rows_in(alone))
+
+
 def test_csv_warehouse_is_sound_and_a_second_run_changes_nothing(spark, dirty_export, destination):
     options = RefreshOptions(file_format="csv", on_invalid="reject")
     refresh_marts(spark, dirty_export, destination, options)

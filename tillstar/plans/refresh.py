@@ -25,12 +25,12 @@ from tillstar.operators.ordering import sorted_for_files
 from tillstar.plans.append import last_position
 from tillstar.plans.staging import OnInvalid, Staged, enforce, stage
 from tillstar.runtime.concurrent import run_together
-from tillstar.runtime.scratch import job_scratch
+from tillstar.runtime.scratch import job_scratch, materialize
 from tillstar.schema import POSITION
 from tillstar.sources.destination import Destination, Table, fixed_folder
 from tillstar.sources.export import read_export, steady_splits
 from tillstar.sources.tables import TRANSACTIONS_SCHEMA
-from tillstar.warehouse.dimensions import Dimension, build_dimension, stored_dimensions
+from tillstar.warehouse.dimensions import CUSTOMER, Dimension, build_dimension, stored_dimensions
 from tillstar.warehouse.marts import MARTS, with_keys
 
 log = logging.getLogger(__name__)
@@ -141,10 +141,8 @@ class Refresh:
             self._record({f"built/{name}": table})
 
         if unbuilt := [name for name in self.tables if not self.journal.holds(f"built/{name}")]:
-            uses = Counter(self._dimensions.values())
-            read_again = [d for d, n_tables in uses.items() if d.surrogate_key or n_tables > 1]
             with job_scratch(self.spark):
-                stored = stored_dimensions(transactions, read_again)
+                stored = self._store_dimensions(transactions)
                 run_together(self.spark, build_table, unbuilt)
 
     def load(self, only: Collection[str] | None = None, on_missing: OnMissing = "fail") -> bool:
@@ -164,6 +162,18 @@ class Refresh:
         self._publish()
         return True
 
+    def _store_dimensions(self, transactions: DataFrame) -> dict[Dimension, DataFrame]:
+        """Store all dimensions but the customers from one scan, and those if two marts need them.
+
+        Customers grow with the sales, and would scatter the others over many tiny files.
+        """
+        uses = Counter(self._dimensions.values())
+        stored = stored_dimensions(transactions, [d for d in uses if d != CUSTOMER])
+        if uses[CUSTOMER] > 1:
+            customers = build_dimension(transactions, CUSTOMER, keep_position=self.options.ordered)
+            stored[CUSTOMER] = materialize(customers, "customers")
+        return stored
+
     def _rows_of(
         self, name: str, transactions: DataFrame, stored: Mapping[Dimension, DataFrame]
     ) -> DataFrame:

@@ -7,16 +7,14 @@ change when the input is reordered.
 
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType
 
 from tillstar.functions.coupons import COUPON, mart_coupon
 from tillstar.functions.dates import DATE, date_id
 from tillstar.functions.delivery import speed_category
-from tillstar.runtime.concurrent import run_together
 from tillstar.runtime.scratch import scratch_path
 from tillstar.schema import POSITION
 from tillstar.sources.destination import Destination
@@ -83,19 +81,24 @@ def build_dimension(
 def stored_dimensions(
     transactions: DataFrame, dimensions: Collection[Dimension]
 ) -> dict[Dimension, DataFrame]:
-    """Each dimension as a stored table, with first positions. The keyed ones share one scan."""
+    """Each dimension as a stored table, with first positions. They all share one scan."""
+    if not dimensions:
+        return {}
     spark = transactions.sparkSession
+    values = values_of(*dimensions)
+    types = {field.name: field.dataType for field in transactions.withColumns(values).schema}
+    # Each stacked row's label is hashed, so numbers are much cheaper than the dimensions' names.
+    labels = {name: str(number) for number, name in enumerate(values)}
+    texts = {labels[name]: _as_text(value, types[name]) for name, value in values.items()}
+    folder = Destination(spark, scratch_path(spark, "dimensions"))
+    table = folder.write_parts(first_positions(transactions, texts), "members", F.col("dimension"))
 
-    def store(group: tuple[Dimension, ...]) -> dict[Dimension, DataFrame]:
-        folder = Destination(spark, scratch_path(spark, "dimensions"))
-        stacked = first_positions(transactions, values_of(*group))
-        table = folder.write_parts(stacked, "members", F.col("dimension"))
-        parts = {d: folder.read(table.only([d.name]).select("member", POSITION)) for d in group}
-        return {d: _described(members.toDF(d.member, POSITION), d) for d, members in parts.items()}
+    def read(dimension: Dimension) -> DataFrame:
+        members = folder.read(table.only([labels[dimension.name]]))
+        member = _from_text(F.col("member"), types[dimension.name])
+        return _described(members.withColumn(dimension.member, member), dimension)
 
-    keyed = tuple(dimension for dimension in dimensions if dimension.surrogate_key)
-    groups = [keyed, *((dimension,) for dimension in dimensions if dimension not in keyed)]
-    return reduce(or_, run_together(spark, store, filter(None, groups)).values(), {})
+    return {dimension: read(dimension) for dimension in dimensions}
 
 
 def stack_members(rows: DataFrame, members: Mapping[str, Column], *keep: str) -> DataFrame:
@@ -116,6 +119,15 @@ def values_of(*dimensions: Dimension) -> dict[str, Column]:
     return {dimension.name: dimension.value() for dimension in dimensions}
 
 
+def _as_text(member: Column, kind: DataType) -> Column:
+    """Text that ``_from_text`` turns back, so that members of any type can share a column."""
+    return (F.unix_date(member) if kind == DateType() else member).cast("string")
+
+
+def _from_text(text: Column, kind: DataType) -> Column:
+    return F.date_from_unix_date(text.cast("int")) if kind == DateType() else text.cast(kind)
+
+
 def _described(members: DataFrame, dimension: Dimension) -> DataFrame:
     added = {name: derive(dimension.member) for name, derive in dimension.attributes}
     if dimension.surrogate_key:
