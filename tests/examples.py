@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -67,3 +68,15 @@ def transactions(spark: SparkSession, sales: Iterable[dict]) -> DataFrame:
 
 def feed(spark: SparkSession, *arrivals: dict) -> DataFrame:
     return frame(spark, arrivals, FEED_SCHEMA)
+
+
+def counted(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and how many of them all scans have read so far."""
+    n_read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), n_read

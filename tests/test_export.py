@@ -6,7 +6,7 @@ import random
 import pytest
 
 from tests.comparison import rows_in
-from tests.examples import HEADER, csv_line, frame, write_export
+from tests.examples import HEADER, counted, csv_line, frame, write_export
 from tillstar.errors import HiddenFilesError, MissingInputError
 from tillstar.functions.cells import MISSING_TOKENS
 from tillstar.sources.export import read_export, records_from_lines
@@ -85,6 +85,46 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     ]
 
 
+def test_headers_need_no_scan_of_their_own(spark):
+    headers = [HEADER, '\ufeff"transaction_date",city', "city,transaction_date"]
+    given = [(2 * n + 1, f"{n}.csv", "a,b") for n in range(3)]
+    given += [(2 * n, f"{n}.csv", header) for n, header in enumerate(headers)]
+    lines, n_read = counted(frame(spark, given, LINES_SCHEMA))
+    records = rows_in(records_from_lines(lines), "row_ordinal", "city")
+    assert records == {(1, None): 1, (2, "b"): 1, (3, "a"): 1}
+    assert n_read.value == 2 * len(given)
+
+
+def test_only_the_first_line_is_a_header_whatever_it_names(spark, either_plan):
+    files = {
+        "a.csv": [None, " ", "city,transaction_date", "transaction_date,city", "Solo"],
+        "b.csv": ["city", "transaction_date", "", "Medan"],
+        "c.csv": ["transaction_date"],
+        "d.csv": ['city,"transaction_date', "Bogor"],
+        "e.csv": ["transaction_date,city"] * 2,
+        "f.csv": [""],
+    }
+    given = [(name, text) for name, texts in files.items() for text in texts]
+    lines = frame(spark, reversed([(n, *line) for n, line in enumerate(given)]), LINES_SCHEMA)
+    records = records_from_lines(lines, block_bits=2)
+    assert in_order(records, "row_ordinal", "is_broken", "city") == [
+        (1, False, "transaction_date"),
+        (2, False, "Solo"),
+        (3, False, "transaction_date"),
+        (4, False, "Medan"),
+        (5, True, None),
+        (6, False, "city"),
+    ]
+
+
+def test_a_record_may_repeat_its_id_but_a_header_may_not(spark):
+    header, record = (1, "a.csv", HEADER), (2, "a.csv", csv_line())
+    records = records_from_lines(frame(spark, [header, record, record], LINES_SCHEMA))
+    assert in_order(records, "row_ordinal") == [(1,), (2,)]
+    with pytest.raises(Exception, match="has changed"):
+        records_from_lines(frame(spark, [header, header, record], LINES_SCHEMA)).collect()
+
+
 def test_only_a_line_feed_ends_a_line(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b"delivery_time,city\r\n2\rhari,Solo\r\n\r\n3,Medan\r\r\n")
     records = in_order(read_export(spark, str(tmp_path)), "row_ordinal", "delivery_time", "city")

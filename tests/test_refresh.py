@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests.comparison import rows_in
-from tests.examples import SIX_RECORDS, csv_line, sale, transactions, write_export
+from tests.examples import SIX_RECORDS, counted, csv_line, sale, transactions, write_export
 from tillstar.errors import ConflictError, InvalidRecordsError, MissingInputError
 from tillstar.plans.maintenance import unused_folders
 from tillstar.plans.published import audit_stars, read_star
@@ -46,15 +46,8 @@ def contents(spark, destination):
 
 def count_scans(spark, destination, options):
     """How often publishing the marts reads a sale."""
-    n_read = spark.sparkContext.accumulator(0)
-
-    def counted(batches):
-        for batch in batches:
-            n_read.add(batch.num_rows)
-            yield batch
-
-    sales = transactions(spark, [sale()])
-    publish_marts(sales.mapInArrow(counted, sales.schema), destination, options)
+    sales, n_read = counted(transactions(spark, [sale()]))
+    publish_marts(sales, destination, options)
     return n_read.value
 
 

@@ -20,6 +20,13 @@ def has_content(line: ColumnOrName) -> Column:
     return (line >= "!") | line.rlike(r"[^ \t]")
 
 
+def has_cell(line: ColumnOrName, text: str) -> Column:
+    """Whether this text, bare or quoted, stands between commas or at an end of the line."""
+    line = column(line)
+    # Most lines are settled by a plain search.
+    return line.contains(text) & line.rlike(rf'(?:\A\x{{FEFF}}?|,)"?\Q{text}\E"?(?:,|\z)')
+
+
 def split_cells(line: ColumnOrName) -> Column:
     """A line's cells, quotes still on; null if a quoted cell does not end at a comma or the end."""
     line = column(line)

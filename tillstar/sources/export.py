@@ -18,16 +18,18 @@ from pyspark.sql.streaming import DataStreamReader
 from tillstar.errors import HiddenFilesError, MissingInputError
 from tillstar.functions.cells import null_if_missing
 from tillstar.functions.csv_lines import (
+    has_cell,
     has_content,
     header_names,
     joined_cells,
     split_cells,
     unquote,
 )
+from tillstar.functions.dates import DATE
 from tillstar.operators.lookup import broadcast_if_small
 from tillstar.operators.ordering import with_running_totals
 from tillstar.runtime.files import FileSystem
-from tillstar.runtime.limits import BROADCAST_BYTES, fits
+from tillstar.runtime.limits import BROADCAST_BYTES, SINGLE_TASK_BYTES, fits
 from tillstar.runtime.scratch import materialize
 from tillstar.runtime.session import changed_settings
 from tillstar.schema import POSITION, TRANSACTION_COLUMNS
@@ -98,7 +100,11 @@ def records_from_lines(lines: DataFrame, block_bits: int = BLOCK_BITS) -> DataFr
         "line_text",
     )
     in_block = Window.partitionBy(*_BLOCK).orderBy("line_id")
-    return _numbered_records(lines, F.col("file"), F.row_number().over(in_block) - 1)
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
+    # A second line with the header's id would leave a gap in the positions, so it fails the job.
+    two_headers = F.nth_value("line_id", 2).over(so_far).eqNullSafe(F.col("header_id"))
+    index = F.when(~two_headers, F.row_number().over(so_far) - 1)
+    return _numbered_records(lines, F.col("file"), index)
 
 
 def file_lines(reader: DataFrameReader | DataStreamReader, source: str) -> DataFrame:
@@ -125,18 +131,34 @@ def name_below(folder_depth: int) -> Column:
 
 
 def line_blocks(lines: DataFrame) -> DataFrame:
-    """A stored table with the ``n_lines`` and the ``first_id`` of each block of each file."""
-    blocks = lines.groupBy(*_BLOCK).agg(
-        F.count("*").alias("n_lines"), F.min("line_id").alias("first_id")
+    """A stored table with the ``n_lines`` and the ``first_id`` of each block of each file.
+
+    ``line_text`` is the block's first line if that names the date column, as the header of any
+    file with a valid record does, and else empty. Such lines are few, so they can be grouped by,
+    whereas aggregating the text of all lines would make Spark sort them.
+    """
+    text = F.when(has_cell("line_text", DATE), F.col("line_text")).otherwise("")
+    by_text = lines.groupBy(*_BLOCK, text.alias("line_text")).agg(
+        F.count("*").alias("n_lines"), F.min("line_id").alias("line_id")
+    )
+    blocks = by_text.groupBy(*_BLOCK).agg(
+        F.sum("n_lines").alias("n_lines"),
+        F.min("line_id").alias("first_id"),
+        F.min_by("line_text", "line_id").alias("line_text"),
     )
     return materialize(blocks, "blocks")
 
 
 def file_headers(lines: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Per file: the id of its header line, the header's width and the place of each column."""
-    first_lines = lines.withColumnRenamed("line_id", "header_id").join(
-        broadcast_if_small(_header_ids(blocks)), ["file", "header_id"], "semi"
-    )
+    """Per file: the id of its header line, the header's width and the place of each column.
+
+    Headers whose text the blocks lack are fetched from the lines. If there are none, adaptive
+    execution drops that scan.
+    """
+    headers, header_key = _header_ids(blocks), ["file", "header_id"]
+    lacking = broadcast_if_small(headers.where("line_text = ''"))
+    fetched = lines.withColumnRenamed("line_id", "header_id").join(lacking, header_key, "semi")
+    first_lines = headers.where("line_text != ''").union(fetched.select(*headers.columns))
     places = F.transform(
         F.lit(list(TRANSACTION_COLUMNS)), lambda name: F.array_position("names", name) - 1
     )
@@ -168,7 +190,13 @@ def _split_of_row() -> list[Column]:
 
 
 def _header_ids(blocks: DataFrame) -> DataFrame:
-    return blocks.groupBy("file").agg(F.min_by("first_id", "block").alias("header_id"))
+    """Per file: the id of its header line, and the text if the blocks hold it."""
+    if fits(blocks, SINGLE_TASK_BYTES):
+        blocks = blocks.coalesce(1)
+    return blocks.groupBy("file").agg(
+        F.min_by("first_id", "block").alias("header_id"),
+        F.min_by("line_text", "block").alias("line_text"),
+    )
 
 
 def _records_as_lines(spark: SparkSession, source: str) -> DataFrame:
@@ -194,10 +222,10 @@ def _records_as_lines(spark: SparkSession, source: str) -> DataFrame:
 def _numbered_records(lines: DataFrame, file_name: Column, index_in_block: Column) -> DataFrame:
     """Number and cut lines, given each line's index, from 0, within its block."""
     blocks = line_blocks(lines)
-    named = blocks.join(_header_ids(blocks), "file").withColumn("file_name", file_name)
+    headers = materialize(file_headers(lines, blocks), "headers")
+    named = blocks.drop("line_text").join(headers, "file").withColumn("file_name", file_name)
     n_records = F.col("n_lines") - (F.col("first_id") == F.col("header_id")).cast("int")
     offsets = with_running_totals(named, ["file_name", "block"], {"last_position": n_records})
-    offsets = offsets.drop("header_id").join(file_headers(lines, blocks), "file")
     if fits(blocks, BROADCAST_BYTES):
         offsets = F.broadcast(offsets)
 
