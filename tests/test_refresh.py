@@ -44,15 +44,25 @@ def contents(spark, destination):
     return {name: rows_in(published.read(name)) for name in published.tables}
 
 
-def count_scans(spark, destination, options):
-    """How often publishing the marts reads a sale."""
+def test_twelve_dimensions_take_two_scans_and_each_fact_one(spark, destination):
     sales, n_read = counted(transactions(spark, [sale()]))
-    publish_marts(sales, destination, options)
-    return n_read.value
+    publish_marts(sales, destination)
+    assert n_read.value == 2 + len(MARTS)
 
 
-def test_twelve_dimensions_take_two_scans_and_each_fact_one(spark, destination):
-    assert count_scans(spark, destination, RefreshOptions()) == 2 + len(MARTS)
+def test_the_last_position_needs_no_scan_of_the_accepted_rows(spark, destination):
+    sales, n_read = counted(transactions(spark, [sale()]))
+    run = Refresh(spark, destination, RefreshOptions(("sales",), keep_positions=True))
+    run.build(sales, transactions(spark, []))
+    assert (run.journal.notes["last_position"], n_read.value) == (1, 3)
+
+
+@pytest.mark.parametrize("dated", [[], [False], [True, False], [False, True, True]])
+def test_appends_begin_after_the_last_row_whether_dated_or_not(spark, destination, dated):
+    sales = (sale() if is_dated else sale(transaction_date=None) for is_dated in dated)
+    options = RefreshOptions(("sales",), keep_positions=True)
+    publish_marts(transactions(spark, sales), destination, options)
+    assert Destination(spark, destination).notes[SALES.offset_note] == len(dated)
 
 
 @pytest.mark.parametrize("ordered", [False, True])

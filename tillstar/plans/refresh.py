@@ -30,7 +30,14 @@ from tillstar.schema import POSITION
 from tillstar.sources.destination import Destination, Table, fixed_folder
 from tillstar.sources.export import read_export, steady_splits
 from tillstar.sources.tables import TRANSACTIONS_SCHEMA
-from tillstar.warehouse.dimensions import CUSTOMER, Dimension, build_dimension, stored_dimensions
+from tillstar.warehouse.dimensions import (
+    CALENDAR,
+    CUSTOMER,
+    LAST_POSITION,
+    Dimension,
+    build_dimension,
+    stored_dimensions,
+)
 from tillstar.warehouse.marts import MARTS, with_keys
 
 log = logging.getLogger(__name__)
@@ -132,8 +139,6 @@ class Refresh:
 
         The ``rejected`` rows only count towards the position at which later appends begin.
         """
-        if self.options.keep_positions and "last_position" not in self.journal.notes:
-            self._record({}, last_position=last_position(transactions.unionByName(rejected)))
 
         def build_table(name: str) -> None:
             rows = self._rows_of(name, transactions, stored)
@@ -143,6 +148,9 @@ class Refresh:
         if unbuilt := [name for name in self.tables if not self.journal.holds(f"built/{name}")]:
             with job_scratch(self.spark):
                 stored = self._store_dimensions(transactions)
+                if self.options.keep_positions and "last_position" not in self.journal.notes:
+                    ends = rejected.select(POSITION).union(stored[CALENDAR].select(LAST_POSITION))
+                    self._record({}, last_position=last_position(ends))
                 run_together(self.spark, build_table, unbuilt)
 
     def load(self, only: Collection[str] | None = None, on_missing: OnMissing = "fail") -> bool:
@@ -168,7 +176,8 @@ class Refresh:
         Customers grow with the sales, and would scatter the others over many tiny files.
         """
         uses = Counter(self._dimensions.values())
-        stored = stored_dimensions(transactions, [d for d in uses if d != CUSTOMER])
+        shared = [dimension for dimension in uses if dimension != CUSTOMER]
+        stored = stored_dimensions(transactions, shared, keep_last=self.options.keep_positions)
         if uses[CUSTOMER] > 1:
             customers = build_dimension(transactions, CUSTOMER, keep_position=self.options.ordered)
             stored[CUSTOMER] = materialize(customers, "customers")

@@ -19,6 +19,9 @@ from tillstar.runtime.scratch import scratch_path
 from tillstar.schema import POSITION
 from tillstar.sources.destination import Destination
 
+# The position of a member's last row.
+LAST_POSITION = "last_position"
+
 
 @dataclass(frozen=True)
 class Dimension:
@@ -79,9 +82,9 @@ def build_dimension(
 
 
 def stored_dimensions(
-    transactions: DataFrame, dimensions: Collection[Dimension]
+    transactions: DataFrame, dimensions: Collection[Dimension], keep_last: bool = False
 ) -> dict[Dimension, DataFrame]:
-    """Each dimension as a stored table, with first positions. They all share one scan."""
+    """Each dimension as a stored table, with first and, if asked, last positions, from one scan."""
     if not dimensions:
         return {}
     spark = transactions.sparkSession
@@ -91,7 +94,8 @@ def stored_dimensions(
     labels = {name: str(number) for number, name in enumerate(values)}
     texts = {labels[name]: _as_text(value, types[name]) for name, value in values.items()}
     folder = Destination(spark, scratch_path(spark, "dimensions"))
-    table = folder.write_parts(first_positions(transactions, texts), "members", F.col("dimension"))
+    stacked = first_positions(transactions, texts, keep_last=keep_last)
+    table = folder.write_parts(stacked, "members", F.col("dimension"))
 
     def read(dimension: Dimension) -> DataFrame:
         members = folder.read(table.only([labels[dimension.name]]))
@@ -108,11 +112,18 @@ def stack_members(rows: DataFrame, members: Mapping[str, Column], *keep: str) ->
 
 
 def first_positions(
-    rows: DataFrame, members: Mapping[str, Column], position: str = POSITION
+    rows: DataFrame,
+    members: Mapping[str, Column],
+    position: str = POSITION,
+    keep_last: bool = False,
 ) -> DataFrame:
-    """The members of several dimensions with their smallest ``position``, from one scan."""
+    """The members of several dimensions with their smallest ``position``, from one scan.
+
+    ``keep_last`` adds their largest as ``last_position``.
+    """
     stacked = stack_members(rows, members, position)
-    return stacked.groupBy("dimension", "member").agg(F.min(position).alias(position))
+    last = [F.max(position).alias(LAST_POSITION)] if keep_last else []
+    return stacked.groupBy("dimension", "member").agg(F.min(position).alias(position), *last)
 
 
 def values_of(*dimensions: Dimension) -> dict[str, Column]:
@@ -132,4 +143,5 @@ def _described(members: DataFrame, dimension: Dimension) -> DataFrame:
     added = {name: derive(dimension.member) for name, derive in dimension.attributes}
     if dimension.surrogate_key:
         added[dimension.surrogate_key] = F.col(POSITION)
-    return members.withColumns(added).select(*dimension.columns, POSITION)
+    positions = (name for name in (POSITION, LAST_POSITION) if name in members.columns)
+    return members.withColumns(added).select(*dimension.columns, *positions)
